@@ -1,4 +1,7 @@
-"""Aggregates with bookkeeping's view of nulls."""
+"""Bookkeeping's view of nulls."""
+
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +12,8 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     if where is not None:
         value = F.when(where, F.col(value) if isinstance(value, str) else value)
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this reaches the Parquet scan."""
+    return reduce(and_, (F.col(name).isNotNull() for name in names))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,3 +41,19 @@ def terminal_owners(terminals: DataFrame, merchants: DataFrame) -> DataFrame:
 def with_merchant(rows: DataFrame, owners: DataFrame, how: str = "inner") -> DataFrame:
     """Add the `merchant_id` of each row's terminal. By default rows without one drop out."""
     return lookup(rows, owners, "terminal_id", how)
+
+
+def sum_by_merchant(
+    rows: DataFrame, owners: DataFrame, by: Sequence[str] = (), **sums: Column
+) -> DataFrame:
+    """Counts and sums per merchant and `by` columns.
+
+    They are taken per terminal first, so the join sees one row per terminal and `by` value
+    however busy the terminal is.
+    """
+    by_terminal = rows.groupBy("terminal_id", *by).agg(*(s.alias(name) for name, s in sums.items()))
+    return (
+        by_terminal.join(owners, "terminal_id")
+        .groupBy("merchant_id", *by)
+        .agg(*(F.sum(name).alias(name) for name in sums))
+    )

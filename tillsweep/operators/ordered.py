@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillsweep.sources.scratch import materialize
+
 # Inputs of up to this many rows are not worth slicing; the session setting overrides it.
 SLICE_ABOVE_SETTING = "spark.tillsweep.sliceAboveRows"
 SLICE_ABOVE_ROWS = 250_000
@@ -111,8 +113,8 @@ class OrderedGroups:
         """Group by `keys` (none for a single group) and sort ascending, nulls first, by `order`.
 
         Rows that tie on `order` share a slice, so it should end in something unique. Choosing the
-        cuts counts and samples the rows; if they are costly to compute, either materialize them
-        or name a cheaper table with the same columns and much the same spread in `spread_like`.
+        cuts counts and samples the rows. If they are costly to compute, pass a cheaper table with
+        much the same spread of keys as `spread_like`; the rows are then computed only once.
         """
         sort_columns = {
             f"_order_{n}": F.col(column) if isinstance(column, str) else column
@@ -120,6 +122,8 @@ class OrderedGroups:
         }
         sampled = rows if spread_like is None else spread_like
         cuts = _Cuts.choose(sampled.withColumns(sort_columns), keys, list(sort_columns))
+        if cuts and spread_like is not None:
+            rows = materialize(rows)
         rows = rows.withColumns(sort_columns)
         return cls(cuts.assign(rows) if cuts else rows, keys, list(sort_columns), cuts)
 

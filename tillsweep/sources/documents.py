@@ -6,6 +6,7 @@ than one part's worth of a document; `cat NAME/*/*.txt` prints it in order.
 """
 
 import re
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,19 +57,19 @@ def put_in_place(files: Files, staged: str, target: str) -> None:
     An earlier edition may already have been sent on, so it is kept under `_superseded/`.
     """
     if files.exists(target):
-        folder, _, name = target.rpartition("/")
-        files.move(target, f"{folder}/{SUPERSEDED_FOLDER}/{unique_name(name)}")
+        edition = unique_name(PurePosixPath(target).name)
+        files.move(target, f"{files.parent(target)}/{SUPERSEDED_FOLDER}/{edition}")
     files.move(staged, target)
 
 
 def publish_documents(lines: DataFrame, folder: str, part_lines: int = PART_LINES) -> list[str]:
-    """Write documents into a folder, in place of those of the same names; returns their paths."""
+    """Write documents into a folder, in place of those of the same names; returns their names."""
     files = Files(lines.sparkSession, folder)
     staging = files.temporary_folder(folder, "_staging")
     staged = stage_documents(lines, f"{staging}/text", part_lines)
     for name, path in staged.items():
         put_in_place(files, path, f"{folder}/{name}")
-    return [f"{folder}/{name}" for name in staged]
+    return list(staged)
 
 
 def read_documents(spark: SparkSession, paths: str | list[str], pattern: str = "*") -> DataFrame:

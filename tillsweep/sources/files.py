@@ -21,6 +21,12 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._fs.getFileStatus(self._path(path)).isFile()
+
+    def parent(self, path: str) -> str:
+        return self._fs.makeQualified(self._path(path)).getParent().toString()
+
     def names(self, folder: str) -> list[str]:
         """Sorted entries of a folder, without the hidden ones; none if it does not exist."""
         if not self.exists(folder):
@@ -45,7 +51,7 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = f"{path.rpartition('/')[0]}/{unique_name('_draft')}"
+        draft = f"{self.parent(path)}/{unique_name('_draft')}"
         stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())

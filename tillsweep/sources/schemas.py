@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame
+
 Schema = Mapping[str, str]
 
 FEED = {
@@ -62,3 +64,8 @@ REFERENCE_VALUES = {"reference_id": "string", "value": "string"}
 
 def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
+
+
+def conform(rows: DataFrame, schema: Schema) -> DataFrame:
+    """Exactly the schema's columns, in its order and with its types."""
+    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in schema.items()))

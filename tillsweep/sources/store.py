@@ -7,6 +7,8 @@ stopped job wrote is listed nowhere and is never read. Nothing is overwritten or
 """
 
 import json
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +18,8 @@ from tillsweep.sources.files import Files, unique_name
 from tillsweep.sources.schemas import Schema, ddl
 from tillsweep.sources.tables import empty_table
 
+log = logging.getLogger(__name__)
+
 # Upserts that a keyed table collects before they are folded into one folder again.
 MAX_CHANGE_SETS = 16
 
@@ -29,15 +33,21 @@ class Table:
     key: tuple[str, ...] = ()
 
 
+def log_write(what: str) -> None:
+    log.info("wrote %s", what)
+
+
 class Store:
     """The store as last committed, plus the writes made through this object since.
 
     `notes` holds small facts that must commit with the data, such as a stream's last batch.
+    `on_write` is told of each finished write, to follow a job's progress or to stop it there.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, on_write: Callable[[str], None] = log_write):
         self.spark = spark
         self.root = root
+        self.on_write = on_write
         self._files = Files(spark, root)
         commits = self._files.names(f"{root}/commits")
         state = {"version": 0, "tables": {}, "notes": {}}
@@ -53,6 +63,7 @@ class Store:
         state = {"version": version, "tables": self._folders, "notes": self.notes}
         self._files.create_text(f"{self.root}/commits/{version:012d}.json", json.dumps(state))
         self.version = version
+        self.on_write("commit")
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written, even without rows."""
@@ -91,6 +102,7 @@ class Store:
             folders = self._folders.setdefault(table.name, [])
             if self._files.exists(f"{self.root}/{part}"):
                 folders.append(part)
+        self.on_write(met.name)
 
     def upsert(self, table: Table, rows: DataFrame, delete_if: Column | None = None) -> None:
         """Insert, replace or delete by key, writing only the given rows, at most one per key."""
@@ -110,6 +122,7 @@ class Store:
         folder = f"data/{unique_name(table.name)}"
         rows.write.parquet(f"{self.root}/{folder}")
         self._folders.setdefault(table.name, []).append(folder)
+        self.on_write(table.name)
         return folder
 
     def _scan(self, folders: list[str], schema: Schema) -> DataFrame:

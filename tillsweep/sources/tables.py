@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsweep.errors import InputError
+from tillsweep.operators.joins import terminal_owners
 from tillsweep.sources import schemas
 from tillsweep.sources.schemas import Schema
 
@@ -28,7 +29,7 @@ def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
             raise InputError(f"{path} lacks column {name}")
         if found[name] != kind and found[name] not in _CONVERTIBLE.get(kind, ()):
             raise InputError(f"column {name} of {path} is {found[name]}, not {kind}")
-    return stored.selectExpr(*(f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in schema.items()))
+    return schemas.conform(stored, schema)
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -65,3 +66,7 @@ class Tables:
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
+
+    @cached_property
+    def owners(self) -> DataFrame:
+        return terminal_owners(self.terminals, self.merchants)
