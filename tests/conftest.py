@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.helpers import configured
+from tests.schemes import awkward_scheme, small_scheme, write_tables
 from tillsweep.operators.ordered import SLICE_ABOVE_SETTING
 from tillsweep.session import build_session
 
@@ -39,3 +40,20 @@ def slicing(request, spark):
     settings = {SLICE_ABOVE_SETTING: "0"} if request.param == "sliced" else {}
     with configured(spark, settings):
         yield request.param
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> Path:
+    """A folder of small tables full of the values that break careless code."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_scheme())
+
+
+@pytest.fixture
+def scheme(tmp_path):
+    """Writes the small example scheme, with any of its tables replaced, and returns its folder."""
+    return lambda **tables: str(write_tables(tmp_path / "input", {**small_scheme(), **tables}))
+
+
+@pytest.fixture
+def store_dir(tmp_path) -> str:
+    return str(tmp_path / "store")

@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
+from tillsweep.sources.schemas import ddl
 from tillsweep.sql_checks import check_sql
 
 _ARROW_TYPES = {
@@ -41,7 +42,7 @@ def arrow_table(schema, rows) -> pa.Table:
 
 
 def frame(spark, schema, rows):
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), ddl(schema))
 
 
 def in_order(rows) -> list[tuple]:
@@ -101,3 +102,12 @@ def assert_matches_sql(result, folder: Path, name: str) -> None:
     types = (_SPARK_TYPES[str(kind)] for kind in expected.types)
     assert result.dtypes == list(zip(expected.columns, types))
     assert_same_rows(result.collect(), expected.fetchall())
+
+
+def lines_of(path) -> list[str]:
+    """The lines of a text file, split on line feeds alone."""
+    return Path(path).read_bytes().decode().split("\n")[:-1]
+
+
+def visible_names(folder) -> list[str]:
+    return sorted(path.name for path in Path(folder).glob("[!._]*"))

@@ -108,3 +108,12 @@ def test_chained_measures_of_ordinary_groups_shuffle_and_sort_once(spark):
     )
     plan = final_plan(chained.rows)
     assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
+
+
+def test_the_plan_stays_small_with_thousands_of_cuts(spark):
+    settings = {SLICE_ABOVE_SETTING: "0", "spark.sql.shuffle.partitions": "1024"}
+    with configured(spark, settings):
+        groups = OrderedGroups.of(spark.range(40_000), [], ["id"])
+    wrong = groups.measure(place=ordered.position()).rows.where(F.col("place") != F.col("id") + 1)
+    assert 12 < final_plan(wrong).count("CASE WHEN") < 60
+    assert wrong.isEmpty()

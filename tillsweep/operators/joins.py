@@ -44,7 +44,7 @@ def with_merchant(rows: DataFrame, owners: DataFrame, how: str = "inner") -> Dat
 
 
 def sum_by_merchant(
-    rows: DataFrame, owners: DataFrame, by: Sequence[str] = (), **sums: Column
+    rows: DataFrame, owners: DataFrame, /, by: Sequence[str] = (), **sums: Column
 ) -> DataFrame:
     """Counts and sums per merchant and `by` columns.
 

@@ -116,20 +116,18 @@ class OrderedGroups:
         cuts counts and samples the rows. If they are costly to compute, pass a cheaper table with
         much the same spread of keys as `spread_like`; the rows are then computed only once.
         """
-        sort_columns = {
-            f"_order_{n}": F.col(column) if isinstance(column, str) else column
-            for n, column in enumerate(order)
-        }
+        names = [item if isinstance(item, str) else f"_order_{n}" for n, item in enumerate(order)]
+        derived = {name: item for name, item in zip(names, order) if not isinstance(item, str)}
         sampled = rows if spread_like is None else spread_like
-        cuts = _Cuts.choose(sampled.withColumns(sort_columns), keys, list(sort_columns))
+        cuts = _Cuts.choose(sampled.withColumns(derived), keys, names)
         if cuts and spread_like is not None:
             rows = materialize(rows)
-        rows = rows.withColumns(sort_columns)
-        return cls(cuts.assign(rows) if cuts else rows, keys, list(sort_columns), cuts)
+        rows = rows.withColumns(derived)
+        return cls(cuts.assign(rows) if cuts else rows, keys, names, cuts)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop("_slice", *self._order)
+        return self._rows.drop("_slice", *(f"_order_{n}" for n in range(len(self._order))))
 
     def where(self, condition: Column) -> Self:
         return replace(self, _rows=self._rows.where(condition))
@@ -157,7 +155,7 @@ class OrderedGroups:
         """What each slice of a cut group inherits from the group's other slices."""
         order = F.struct(*self._order)
         summaries = (
-            self._rows.where(self._cuts.is_cut())
+            self._rows.where(self._cuts.is_cut)
             .groupBy(*self._keys, "_slice")
             .agg(*(m.summary(order).alias(name) for name, m in measures.items()))
         )
@@ -177,8 +175,9 @@ class _Cuts:
 
     points: Column
     count: int
-    keys: Sequence[str]
-    order: Sequence[str]
+    # A row's own point, and whether its group has any cut.
+    point: Column
+    is_cut: Column
 
     @classmethod
     def choose(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self | None:
@@ -193,42 +192,38 @@ class _Cuts:
         slice_rows = max(row_count // slices, slice_above // _SLICES_PER_PARTITION) + 1
         step = min(_SAMPLES_PER_SLICE, slice_rows)
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        points = (
+        point = F.struct(*keys, *order)
+        key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
+        cuts = (
             rows.select(*keys, *order)
             .sample(step / slice_rows, seed=0)
             .withColumn("_rank", rank)
             .where(F.col("_rank") % step == 0)
-            .select(F.struct(*keys, *order).alias("point"))
+            .select(point.alias("point"), F.expr(key_hash).alias("key_hash"))
         )
-        distinct = F.collect_set("point")
-        count, as_json = points.agg(F.size(distinct), F.to_json(distinct, _JSON_OPTIONS)).first()
+        points = F.collect_set("point")
+        count, as_json, hashes = cuts.agg(
+            F.size(points), F.to_json(points, _JSON_OPTIONS), F.collect_set("key_hash")
+        ).first()
         if not count:
             return None
-        array_type = ArrayType(points.schema["point"].dataType)
-        literal = F.sort_array(F.from_json(F.lit(as_json), array_type, _JSON_OPTIONS))
-        return cls(literal, count, keys, order)
+        parsed = F.from_json(F.lit(as_json), ArrayType(cuts.schema["point"].dataType), _JSON_OPTIONS)
+        is_cut = F.expr(f"{key_hash} IN ({', '.join(map(str, hashes))})")
+        return cls(F.sort_array(parsed), count, point, is_cut)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`, the number of cuts at or before the row, by an unrolled binary search."""
-        point = F.struct(*self.keys, *self.order)
+        """Add `_slice`: 0 in a whole group, else the number of cuts at or before the row.
+
+        This is a binary search, one projection per step. Never filter on `_slice`: pushing the
+        filter down would inline the steps into each other and double its size with each.
+        """
         found = F.col("_slice")
-        rows = rows.withColumn("_slice", F.lit(0))
+        rows = rows.withColumns({"_slice": F.lit(0), "_point": F.when(self.is_cut, self.point)})
         for bit in reversed(range(self.count.bit_length())):
             stride = 1 << bit
-            is_past = F.get(self.points, found + (stride - 1)) <= point
+            is_past = F.col("_point") >= F.get(self.points, found + (stride - 1))
             rows = rows.withColumn("_slice", found + F.when(is_past, stride).otherwise(0))
-        return rows
-
-    def is_cut(self) -> Column:
-        """Whether the row's group was cut: then a cut next to its slice has its key."""
-        if not self.keys:
-            return F.lit(True)
-
-        def has_key(index: Column) -> Column:
-            cut = F.get(self.points, index)
-            return F.struct(*(cut[key].alias(key) for key in self.keys)) == F.struct(*self.keys)
-
-        return has_key(F.col("_slice")) | has_key(F.col("_slice") - 1)
+        return rows.drop("_point")
 
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}

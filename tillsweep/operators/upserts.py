@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def within_range_of(rows: DataFrame, batch: DataFrame, name: str) -> DataFrame:
-    """The rows between a batch's lowest and highest value of a column.
+def in_range_of(batch: DataFrame, name: str) -> Column:
+    """Whether a column lies between its lowest and highest value in a batch.
 
-    Stored tables are written in arrival order, so this lets the scan skip most of history.
+    Stored tables are written in arrival order, so this filter lets a scan skip most of history.
+    The bounds travel as text, which keeps times clear of any time zone.
     """
-    lowest, highest = (batch.agg(bound(name)).scalar() for bound in (F.min, F.max))
-    return rows.where((F.col(name) >= lowest) & (F.col(name) <= highest))
+    bounds = batch.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
+    return F.col(name).between(*(F.lit(bound).cast(batch.schema[name].dataType) for bound in bounds))
 
 
 def add_totals(

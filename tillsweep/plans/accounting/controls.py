@@ -108,28 +108,32 @@ def run_calendar(
     """Each day's minimum, runs, deliveries and payments, so that missed days stand out."""
 
     def by_day(rows: DataFrame, time: str, *figures: Column) -> DataFrame:
-        dated = rows.where(period.covers(time)).groupBy(day_of(time).alias("business_date"))
-        return dated.agg(*figures)
+        return rows.groupBy(day_of(time).alias("business_date")).agg(*figures)
 
     day = F.col("business_date")
-    outcomes = F.count("*").alias("attempts"), F.some(succeeded()).alias("succeeded")
-    credited = total("amount_cents").alias("credit_cents")
+    delivered = transactions.where(period.covers("download_ts"))
+    credits = ledger.where(is_credit() & period.covers("created_ts"))
     days = period.calendar(run_log.sparkSession)
+    # All runs are kept until the end, since the last success may lie before the period.
     for figures in (
-        by_day(run_log, "start_ts", *outcomes),
-        by_day(transactions, "download_ts", F.count("*").alias("downloaded_txns")),
-        by_day(ledger.where(is_credit()), "created_ts", credited),
+        by_day(run_log, "start_ts", F.count("*").alias("runs"), F.some(succeeded()).alias("ok")),
+        by_day(delivered, "download_ts", F.count("*").alias("rows")),
+        by_day(credits, "created_ts", F.sum("amount_cents").alias("cents")),
     ):
-        days = days.join(figures, "business_date", "left")
-    filled = days.fillna(0).fillna(False)
-    return filled.select(
-        day,
-        minimum_on(day, minimum_cents).alias("minimum_cents"),
-        "attempts",
-        "succeeded",
-        F.max(F.when(F.col("succeeded"), day)).over(Window.orderBy(day)).alias("last_success"),
-        "downloaded_txns",
-        "credit_cents",
+        days = days.unionByName(figures, allowMissingColumns=True)
+    had_success = F.count_if("ok") > 0
+    return (
+        days.groupBy(day)
+        .agg(
+            minimum_on(day, minimum_cents).alias("minimum_cents"),
+            total("runs").alias("attempts"),
+            had_success.alias("succeeded"),
+            F.when(had_success, day).alias("last_success"),
+            total("rows").alias("downloaded_txns"),
+            total("cents").alias("credit_cents"),
+        )
+        .withColumn("last_success", F.max("last_success").over(Window.orderBy(day)))
+        .where(day.between(period.first, period.last))
     )
 
 

@@ -12,28 +12,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsweep.functions.nulls import total
-from tillsweep.functions.rules import minimum_on
 from tillsweep.functions.times import day_of
 from tillsweep.operators.calendar import Period
 from tillsweep.operators.joins import sum_by_merchant
 
 CANDIDATE_MINIMUMS = (0, 1_000, 2_000, 5_000, 10_000)
 
-_CLOSINGS = (
-    "array<struct<business_date date, carried_cents bigint, due_cents bigint,"
-    " txn_count bigint, is_paid boolean>>"
-)
-
 
 def replay_payments(
     transactions: DataFrame, owners: DataFrame, period: Period, minimum_cents: int
 ) -> DataFrame:
     """The payments that daily runs would have made, ignoring stamps and bank details."""
+    in_time = Window.partitionBy("merchant_id").orderBy("business_date", "is_sweep")
+    gathered = F.col("rows_so_far") - F.lag("rows_so_far", default=0).over(in_time)
     return (
-        _merchant_days(transactions, owners, period)
-        .select("merchant_id", F.inline(_closings(F.lit(minimum_cents))))
+        _close_days(_merchant_days(transactions, owners, period), F.lit(minimum_cents))
+        .withColumn("rows_so_far", F.sum("rows").over(in_time))
         .where("is_paid")
-        .select("business_date", "merchant_id", F.col("due_cents").alias("amount_cents"), "txn_count")
+        .select(
+            "business_date",
+            "merchant_id",
+            F.col("due_cents").alias("amount_cents"),
+            gathered.alias("txn_count"),
+        )
     )
 
 
@@ -53,9 +54,7 @@ def compare_minimums(
     held_before = F.greatest("carried_cents", F.lit(0))
     held = F.when(F.col("is_paid"), 0).otherwise(F.greatest("due_cents", F.lit(0)))
     daily = (
-        _merchant_days(transactions, owners, period)
-        .withColumn("minimum_cents", each_minimum)
-        .select("minimum_cents", F.inline(_closings(F.col("minimum_cents"))))
+        _close_days(_merchant_days(transactions, owners, period), each_minimum)
         .groupBy(*key)
         .agg(
             F.count_if("is_paid").alias("payment_count"),
@@ -77,12 +76,12 @@ def compare_minimums(
 def _merchant_days(transactions: DataFrame, owners: DataFrame, period: Period) -> DataFrame:
     """Per merchant, the sorted `days` on which it can be paid: its deliveries and the month ends.
 
-    Earlier deliveries count on the first day. A month end is added as an empty delivery after
-    that day's real one.
+    Earlier deliveries count on the first day. A month end is a sweep: an empty delivery after
+    that day's real one, to which no minimum applies.
     """
 
-    def entry(day: Column, is_sweep: bool, cents: Column, count: Column) -> Column:
-        fields = {"day": day, "is_sweep": F.lit(is_sweep), "cents": cents, "count": count}
+    def entry(day: Column, is_sweep: bool, cents: Column, rows: Column) -> Column:
+        fields = {"business_date": day, "is_sweep": F.lit(is_sweep), "cents": cents, "rows": rows}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     delivered = day_of("download_ts")
@@ -92,32 +91,32 @@ def _merchant_days(transactions: DataFrame, owners: DataFrame, period: Period) -
         owners,
         by=["day"],
         cents=total("amount_cents"),
-        count=F.count("*"),
+        rows=F.count("*"),
     )
     nothing = F.lit(0).cast("long")
     month_ends = [day for day in period.days() if (day + timedelta(1)).day == 1]
     sweeps = F.array(*(entry(F.lit(day), True, nothing, nothing) for day in month_ends))
-    days = F.collect_list(entry(F.col("day"), False, F.col("cents"), F.col("count")))
+    days = F.collect_list(entry(F.col("day"), False, F.col("cents"), F.col("rows")))
     return deliveries.groupBy("merchant_id").agg(F.sort_array(F.concat(days, sweeps)).alias("days"))
 
 
-def _closings(minimum_cents: Column) -> Column:
-    """How each of a merchant's `days` closes: what was carried in, what is due, whether it is paid."""
+def _close_days(merchants: DataFrame, minimum_cents: Column) -> DataFrame:
+    """One row for each of the `days`: what was carried in, what is due and whether it is paid."""
 
-    def close(closings: Column, today: Column) -> Column:
-        before = F.try_element_at(closings, F.lit(-1))
+    def is_paid(due: Column, is_sweep: Column) -> Column:
+        return due > F.when(is_sweep, 0).otherwise(F.col("minimum_cents"))
 
-        def carried(name: str) -> Column:
-            return F.when(~before["is_paid"], before[name]).otherwise(0)
+    def carry(carried: Column, day: Column) -> Column:
+        due = F.element_at(carried, -1) + day["cents"]
+        return F.concat(carried, F.array(F.when(is_paid(due, day["is_sweep"]), 0).otherwise(due)))
 
-        due = carried("due_cents") + today["cents"]
-        closing = F.struct(
-            today["day"].alias("business_date"),
-            carried("due_cents").alias("carried_cents"),
-            due.alias("due_cents"),
-            (carried("txn_count") + today["count"]).alias("txn_count"),
-            (due > minimum_on(today["day"], minimum_cents)).alias("is_paid"),
-        )
-        return F.concat(closings, F.array(closing))
-
-    return F.aggregate("days", F.array().cast(_CLOSINGS), close)
+    opening = F.lit([0]).cast("array<bigint>")
+    carried_in = F.slice(F.aggregate("days", opening, carry), 1, F.size("days"))
+    each_day = F.inline(F.arrays_zip("days", carried_in)).alias("day", "carried_cents")
+    return (
+        merchants.withColumn("minimum_cents", minimum_cents)
+        .select("merchant_id", "minimum_cents", each_day)
+        .select("merchant_id", "minimum_cents", "day.*", "carried_cents")
+        .withColumn("due_cents", F.col("carried_cents") + F.col("cents"))
+        .withColumn("is_paid", is_paid(F.col("due_cents"), F.col("is_sweep")))
+    )

@@ -13,7 +13,7 @@ from tillsweep.plans.banking.bank_file import bank_file_lines, detail_line, foot
 from tillsweep.plans.defaults import AS_OF, FILE_TAG, SUMMARY_DATE, TO_DATE
 from tillsweep.plans.settlement.books import Books
 from tillsweep.plans.settlement.settle import Terms, settle
-from tillsweep.sources.documents import publish_documents, read_documents
+from tillsweep.sources.documents import read_documents
 from tillsweep.sources.outbox import deliver_documents, queue_documents
 from tillsweep.sources.scratch import work_folder
 from tillsweep.sources.settings import Settings, read_payer
@@ -59,8 +59,8 @@ def archive_payouts_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
 def banking_summary(spark: SparkSession, data_dir: str, day: date = SUMMARY_DATE) -> DataFrame:
     """Print a day's banking summary and return its credit, debit and total lines."""
     tables = Tables(spark, data_dir)
-    lines = summary.summary_lines(tables.ledger, Period(day, day), FILE_TAG)
-    publish_documents(lines, _output_folder(tables))
+    folder = _output_folder(tables)
+    lines = summary.print_summaries(tables.ledger, Period(day, day), FILE_TAG, folder)
     return lines.where(F.col("line_kind").isin("credit", "debit", "total")).drop("file_name")
 
 
@@ -70,7 +70,7 @@ def banking_summary_backfill(
     """Print the summaries of a whole period and describe each report as it was written."""
     tables = Tables(spark, data_dir)
     folder = _output_folder(tables)
-    publish_documents(summary.summary_lines(tables.ledger, period, FILE_TAG), folder)
+    summary.print_summaries(tables.ledger, period, FILE_TAG, folder)
     return summary.describe_reports(read_documents(spark, folder))
 
 

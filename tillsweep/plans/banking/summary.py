@@ -17,7 +17,7 @@ from tillsweep.operators.calendar import Period
 from tillsweep.operators.ordered import OrderedGroups, nulls_last, position
 from tillsweep.plans.banking import layout
 from tillsweep.plans.settlement.ledger import control_totals
-from tillsweep.sources.documents import dated_name
+from tillsweep.sources.documents import dated_name, publish_documents
 from tillsweep.sources.scratch import materialize
 
 FILE_PREFIX = "DailyBankingSummary"
@@ -88,6 +88,13 @@ def summary_lines(ledger: DataFrame, period: Period, tag: str) -> DataFrame:
     return body.unionByName(frames).select(name, "line_no", "line_kind", "line")
 
 
+def print_summaries(ledger: DataFrame, period: Period, tag: str, folder: str) -> DataFrame:
+    """Publish the period's reports, leaving those of other days alone, and return their lines."""
+    lines = summary_lines(ledger, period, tag)
+    publish_documents(lines, folder)
+    return lines
+
+
 def describe_reports(lines: DataFrame) -> DataFrame:
     """The date, length and total line of each report among the lines of written summaries."""
     printed_date = F.substring("file_name", len(FILE_PREFIX) + 2, len("ddMMyyyy"))

@@ -10,8 +10,10 @@ from tillsweep.functions.rules import is_purchase, is_refund
 from tillsweep.functions.times import day_of
 from tillsweep.operators.calendar import Period
 from tillsweep.operators.forest import BLOCK_NODES, trace_roots
+from tillsweep.operators.joins import lookup
 from tillsweep.operators.ordered import OrderedGroups, latest_before
-from tillsweep.plans.fraud.breaks import card_order, card_sequence, jump
+from tillsweep.plans.fraud.breaks import card_sequence, jump
+from tillsweep.sources.scratch import materialize
 
 DORMANT_AFTER_DAYS = 30
 
@@ -91,22 +93,12 @@ def rebuild_chains(transactions: DataFrame, block_rows: int = BLOCK_NODES) -> Da
     An honest card is one unbranched chain. The copies of a cloned card each form their own, and
     a balance that was spent more than once has more than one child.
     """
-    placed = card_sequence(transactions).rows.select(
-        "card_id", "txn_ts", "txn_id", "position", "old_cents", "new_cents"
-    )
-    node = F.struct(F.col("txn_id").alias("id"), "position")
-    linked = (
-        OrderedGroups.of(
-            _openings_and_closings(placed),
-            ["card_id", "balance"],
-            [*card_order(), "closes"],
-            spread_like=_openings_and_closings(transactions),
+    placed = materialize(
+        card_sequence(transactions, "txn_id").rows.select(
+            "card_id", F.col("txn_id").alias("id"), "position", "old_cents", "new_cents", "prev"
         )
-        .measure(parent=latest_before(F.when(F.col("closes"), node)))
-        .rows.where(~F.col("closes"))
-        .withColumnRenamed("txn_id", "id")
     )
-    traced = trace_roots(linked, "card_id", block_rows)
+    traced = trace_roots(_with_parents(placed), "card_id", block_rows)
     children = traced.groupBy(F.col("parent_id").alias("id")).agg(F.count("*").alias("children"))
     return traced.join(children, "id", "left").select(
         F.col("id").alias("txn_id"),
@@ -118,11 +110,28 @@ def rebuild_chains(transactions: DataFrame, block_rows: int = BLOCK_NODES) -> Da
     )
 
 
-def _openings_and_closings(transactions: DataFrame) -> DataFrame:
-    """Each transaction under its opening `balance`, and again under its closing one if known."""
-    sides = F.stack(F.lit(2), "old_cents", F.lit(False), "new_cents", F.lit(True))
-    return (
-        transactions.select("*", sides.alias("balance", "closes"))
-        .where(present("balance") | ~F.col("closes"))
-        .drop("old_cents", "new_cents")
+def _with_parents(placed: DataFrame) -> DataFrame:
+    """(card_id, id, position, parent) of each row.
+
+    Nearly every row continues the one just before it. The few strays that do not are sorted in
+    among the rows that closed with their opening balance, and take the last of those before them.
+    """
+    node = "card_id", "id", "position"
+    key = "card_id", "balance"
+    continues = F.coalesce(F.col("old_cents") == F.col("prev.new_cents"), F.lit(False))
+    is_stray = present("old_cents", "prev") & ~continues
+    just_before = F.struct(F.col("prev.txn_id").alias("id"), (F.col("position") - 1).alias("position"))
+    in_line = placed.where(~is_stray).select(*node, F.when(continues, just_before).alias("parent"))
+
+    def under(balance: str, closes: bool) -> list[Column | str]:
+        return [*node, F.col(balance).alias("balance"), F.lit(closes).alias("closes")]
+
+    strays = materialize(placed.where(is_stray).select(*under("old_cents", closes=False)))
+    closings = placed.select(*under("new_cents", closes=True))
+    events = materialize(strays.unionByName(lookup(closings, strays.select(*key).distinct(), key)))
+    relinked = (
+        OrderedGroups.of(events, key, ["position", "closes"])
+        .measure(parent=latest_before(F.when(F.col("closes"), F.struct("id", "position"))))
+        .rows.where(~F.col("closes"))
     )
+    return in_line.unionByName(relinked.select(*in_line.columns))

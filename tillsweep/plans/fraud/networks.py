@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillsweep.functions.nulls import present
 from tillsweep.operators.components import linked_groups
 from tillsweep.operators.joins import lookup
-from tillsweep.operators.ordered import group_sum
 from tillsweep.plans.fraud.breaks import card_sequence, is_raise
 from tillsweep.sources.scratch import materialize
 
@@ -14,8 +13,6 @@ RAISES_PER_LINK = 2
 RANK_ITERATIONS = 10
 DAMPING = 0.85
 
-_PASSES_PER_PLAN = 5
-
 
 def fraud_rings(transactions: DataFrame, raises_per_link: int = RAISES_PER_LINK) -> DataFrame:
     """Cards grouped through the terminals at which they repeatedly show raised balances."""
@@ -47,29 +44,28 @@ def terminal_risk(
     side of each earlier iteration. Computing only those sides halves the work, with the same
     result as updating all nodes `iterations` times.
     """
-    edges = materialize(
+    visits = materialize(
         card_sequence(transactions)
-        .measure(raises=group_sum(is_raise().cast("int")))
-        .rows.where(present("terminal_id"))
-        .select("card_id", "terminal_id", (F.col("raises") > 0).alias("is_suspect"))
-        .distinct()
+        .rows.groupBy("card_id", "terminal_id")
+        .agg(F.some(is_raise()).alias("raised"))
     )
-    suspects = edges.where("is_suspect").select("card_id").distinct().count()
-    seed = F.when(F.some("is_suspect"), 1 / max(suspects, 1)).otherwise(0.0)
-    inflow = damping * F.sum("share")
-
-    def scores(rows: DataFrame, node: str, score: Column) -> DataFrame:
-        return rows.groupBy(node).agg(F.count("*").alias("degree"), score.alias("score"))
+    edges = visits.where(present("terminal_id")).drop("raised")
+    cards = materialize(
+        visits.groupBy("card_id")
+        .agg(F.count("terminal_id").alias("degree"), F.some("raised").alias("is_suspect"))
+        .where(F.col("degree") > 0)
+    )
+    seed = F.when(F.col("is_suspect"), 1 / max(cards.where("is_suspect").count(), 1)).otherwise(0.0)
 
-    def sent_by(senders: DataFrame, node: str) -> DataFrame:
-        shares = senders.select(node, (F.col("score") / F.col("degree")).alias("share"))
-        return lookup(edges, shares, node)
+    def flow(senders: DataFrame, score: Column, source: str, target: str) -> DataFrame:
+        shares = senders.select(source, (score / F.col("degree")).alias("share"))
+        received = lookup(edges, shares, source).groupBy(target)
+        return received.agg(F.count("*").alias("degree"), (damping * F.sum("share")).alias("inflow"))
 
-    cards = scores(edges, "card_id", seed if iterations % 2 else (1 - damping) * seed)
-    terminals = scores(sent_by(cards, "card_id"), "terminal_id", inflow)
-    for done in range(1, (iterations + 1) // 2):
-        if done % _PASSES_PER_PLAN == 0:
-            terminals = materialize(terminals)
-        cards = scores(sent_by(terminals, "terminal_id"), "card_id", (1 - damping) * seed + inflow)
-        terminals = scores(sent_by(cards, "card_id"), "terminal_id", inflow)
-    return terminals.withColumnsRenamed({"degree": "card_count", "score": "risk_score"})
+    restart, inflow = (1 - damping) * seed, F.col("inflow")
+    terminals = flow(cards, seed if iterations % 2 else restart, "card_id", "terminal_id")
+    for _ in range((iterations - 1) // 2):
+        reached = flow(materialize(terminals), inflow, "terminal_id", "card_id")
+        scored = materialize(reached.join(cards.drop("degree"), "card_id"))
+        terminals = flow(scored, restart + inflow, "card_id", "terminal_id")
+    return terminals.withColumnsRenamed({"degree": "card_count", "inflow": "risk_score"})

@@ -8,7 +8,7 @@ from tillsweep.functions.nulls import present
 from tillsweep.operators.calendar import Period
 from tillsweep.plans.defaults import FILE_TAG, TO_DATE, TODAY
 from tillsweep.plans.fraud import breaks, cards, causes, exposure, networks, report, watchlist
-from tillsweep.sources.documents import publish_documents, read_documents
+from tillsweep.sources.documents import read_documents
 from tillsweep.sources.scratch import work_folder
 from tillsweep.sources.settings import Settings
 from tillsweep.sources.store import Store
@@ -18,8 +18,7 @@ from tillsweep.sources.tables import Tables
 def fraud_report(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Print the fraud report and return its transaction lines."""
     tables = Tables(spark, data_dir)
-    lines = report.report_lines(tables.transactions, today, FILE_TAG)
-    publish_documents(lines, _output_folder(tables))
+    lines = report.print_report(tables.transactions, today, FILE_TAG, _output_folder(tables))
     return lines.where(present("txn_id")).drop("file_name")
 
 
@@ -27,7 +26,7 @@ def published_fraud_report(spark: SparkSession, data_dir: str, today: date = TOD
     """Print the fraud report and read all its lines back from the text."""
     tables = Tables(spark, data_dir)
     folder = _output_folder(tables)
-    publish_documents(report.report_lines(tables.transactions, today, FILE_TAG), folder)
+    report.print_report(tables.transactions, today, FILE_TAG, folder)
     return read_documents(spark, folder)
 
 

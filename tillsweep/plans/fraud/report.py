@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsweep.functions.money import dollar_text
+from tillsweep.functions.nulls import total
 from tillsweep.functions.reports import HEAD_LINES, ending, heading, numbered
 from tillsweep.functions.text import left_aligned, right_aligned
 from tillsweep.functions.times import day_of, report_date
-from tillsweep.operators.ordered import OrderedGroups, position
+from tillsweep.operators.joins import lookup
+from tillsweep.operators.ordered import OrderedGroups, running_sum
 from tillsweep.plans.fraud.breaks import fraud_trail
-from tillsweep.sources.documents import dated_name
+from tillsweep.sources.documents import dated_name, publish_documents
 from tillsweep.sources.scratch import materialize
 
 FILE_PREFIX = "FR"
@@ -56,22 +58,33 @@ def trail_line() -> Column:
 def report_lines(transactions: DataFrame, today: date, tag: str) -> DataFrame:
     """(file_name, line_no, line) of the complete report, with each body line's transaction.
 
-    The report has no upper bound on its length, so its lines are numbered in slices.
+    The report can be as long as the table, so its lines are never sorted to be numbered. Only the
+    cards are, and a line's number is its place on its card plus the lines of the cards before.
     """
     described = "card_id", "txn_id", "trail_status"
     trail = materialize(
         fraud_trail(transactions).select(*described, "position", trail_line().alias("line"))
     )
-    body = (
-        OrderedGroups.of(trail, [], ["card_id", "position"])
-        .measure(place=position())
-        .rows.select((F.col("place") + HEAD_LINES).alias("line_no"), *described, "line")
+    cards = trail.groupBy("card_id").agg(F.count("*").alias("lines"))
+    offsets = materialize(
+        OrderedGroups.of(cards, [], ["card_id"], spread_like=trail.where(F.col("position") == 1))
+        .measure(lines_so_far=running_sum(F.col("lines")))
+        .rows
     )
+    line_no = HEAD_LINES + F.col("lines_so_far") - F.col("lines") + F.col("position")
+    body = lookup(trail, offsets, "card_id").select(line_no.alias("line_no"), *described, "line")
     day = F.lit(today)
     frame = F.concat(
         numbered(heading(TITLE, day, COLUMNS), "heading", F.lit(1)),
         numbered([CLOSING_RULE, *ending(day)], "trailer", F.col("body_lines") + HEAD_LINES + 1),
     )
-    frames = trail.agg(F.count("*").alias("body_lines")).select(F.inline(frame)).drop("line_kind")
+    frames = offsets.agg(total("lines").alias("body_lines")).select(F.inline(frame)).drop("line_kind")
     lines = body.unionByName(frames, allowMissingColumns=True)
     return lines.select(dated_name(FILE_PREFIX, day, tag).alias("file_name"), "*")
+
+
+def print_report(transactions: DataFrame, today: date, tag: str, folder: str) -> DataFrame:
+    """Publish the report, in place of an earlier one of that day, and return its lines."""
+    lines = report_lines(transactions, today, tag)
+    publish_documents(lines, folder)
+    return lines

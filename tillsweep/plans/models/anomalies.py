@@ -5,13 +5,11 @@ them. Each transaction is given five signals, all in nats of surprise so that th
 its size and its time of day, judged against the card and against the terminal, and how soon the
 card turned up after being used at another terminal.
 
-A profile is a few sums, so it costs one aggregate however busy the key. The transaction itself
+A profile is a few sums, so it stays small however busy the key. The transaction itself
 is taken out of its profiles again, so it cannot vouch for itself, and a thin profile leans on a
 broader one: a card on the scheme, a terminal on its merchant, and the merchant on the scheme.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from tillsweep.functions.nulls import present, total
 from tillsweep.functions.rules import is_purchase
 from tillsweep.functions.times import seconds_between
 from tillsweep.operators.joins import lookup, with_merchant
-from tillsweep.operators.ordered import OrderedGroups, previous
+from tillsweep.operators.ordered import OrderedGroups, group_sum, previous
 from tillsweep.plans.fraud.breaks import card_order
 from tillsweep.sources.scratch import materialize
 
@@ -38,14 +36,6 @@ _DAY_PARTS = 6
 _SUMS = ("sized", "size_sum", "size_squares", "timed", *(f"part_{n}" for n in range(_DAY_PARTS)))
 
 
-class _Expectation(NamedTuple):
-    """What a profile expects of a transaction's log amount and of its part of the day."""
-
-    mean: Column
-    variance: Column
-    part_share: Column
-
-
 def anomaly_scores(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     """Every transaction with its signals, their sum as `anomaly_score`, and the largest's name.
 
@@ -57,28 +47,29 @@ def anomaly_scores(transactions: DataFrame, owners: DataFrame) -> DataFrame:
             "part": F.floor(F.hour("txn_ts") * _DAY_PARTS / 24).cast("int"),
         }
     )
-    by_terminal = materialize(with_merchant(_profiles(readings, "terminal_id"), owners, "left"))
+    added_up = [total(value).alias(name) for name, value in _contributions().items()]
+    by_terminal = materialize(with_merchant(readings.groupBy("terminal_id").agg(*added_up), owners, "left"))
     merged = [total(name).alias(name) for name in _SUMS]
     by_merchant = by_terminal.groupBy("merchant_id").agg(F.struct(*merged).alias("merchant"))
-    overall = by_terminal.agg(*merged).first()
-    places = lookup(
-        by_terminal.select("terminal_id", "merchant_id", F.struct(*_SUMS).alias("terminal")),
-        by_merchant,
-        "merchant_id",
-        "left",
-    )
-    cards = _profiles(readings, "card_id").select("card_id", F.struct(*_SUMS).alias("card"))
-
-    scheme = _scheme_expectation(overall.asDict())
-    on_card = _expect(F.col("card"), scheme)
-    at_terminal = _expect(F.col("terminal"), _expect(F.col("merchant"), scheme))
-    ordered = OrderedGroups.of(readings, ["card_id"], card_order())
-    sequenced = ordered.measure(prev=previous("txn_ts", "terminal_id")).rows
-    card_scored = lookup(sequenced, cards, "card_id", "left").withColumns(
-        {**_signals("card", on_card), "card_pace": _pace_surprise()}
+    terminals = by_terminal.select("terminal_id", "merchant_id", F.struct(*_SUMS).alias("terminal"))
+    places = materialize(lookup(terminals, by_merchant, "merchant_id", "left"))
+    scheme = _scheme_expectation(by_terminal.agg(*merged).first().asDict())
+
+    on_card = (
+        OrderedGroups.of(readings, ["card_id"], card_order())
+        .measure(
+            prev=previous("txn_ts", "terminal_id"),
+            **{name: group_sum(value) for name, value in _contributions().items()},
+        )
+        .rows.withColumn("card", F.when(present("card_id"), F.struct(*_SUMS)))
+        .withColumn("expected", _expect(F.col("card"), scheme))
+        .withColumns({**_signals("card"), "card_pace": _pace_surprise()})
     )
-    scored = lookup(card_scored, places, "terminal_id", "left").withColumns(
-        _signals("terminal", at_terminal)
+    scored = (
+        lookup(on_card, places, "terminal_id", "left")
+        .withColumn("expected", _expect(F.col("merchant"), scheme))
+        .withColumn("expected", _expect(F.col("terminal"), F.col("expected")))
+        .withColumns(_signals("terminal"))
     )
     score = sum(map(F.col, SIGNALS))
     ranked = (F.struct(F.col(name).alias("value"), F.lit(name).alias("name")) for name in SIGNALS)
@@ -94,16 +85,22 @@ def anomaly_scores(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(readings: DataFrame, key: str) -> DataFrame:
-    size = F.col("size")
-    sums = (
-        F.count(size),
-        total(size),
-        total(size * size),
-        F.count("part"),
-        *(F.count_if(F.col("part") == n) for n in range(_DAY_PARTS)),
+def _contributions() -> dict[str, Column]:
+    """What a transaction adds to each sum of a profile."""
+    size = F.coalesce("size", F.lit(0.0))
+    values = (
+        present("size").cast("int"),
+        size,
+        size * size,
+        present("part").cast("int"),
+        *(F.col("part").eqNullSafe(n).cast("int") for n in range(_DAY_PARTS)),
     )
-    return readings.groupBy(key).agg(*(s.alias(name) for s, name in zip(sums, _SUMS, strict=True)))
+    return dict(zip(_SUMS, values, strict=True))
+
+
+def _expectation(mean: Column, variance: Column, part_share: Column) -> Column:
+    """What is expected of a transaction's log amount, and how common its part of the day is."""
+    return F.struct(mean.alias("mean"), variance.alias("variance"), part_share.alias("part_share"))
 
 
 def _in_own_part(profile: Column | dict) -> Column:
@@ -111,14 +108,14 @@ def _in_own_part(profile: Column | dict) -> Column:
     return F.get(F.array(*(F.lit(profile[f"part_{n}"]) for n in range(_DAY_PARTS))), "part")
 
 
-def _scheme_expectation(sums: dict) -> _Expectation:
+def _scheme_expectation(sums: dict) -> Column:
     count = max(sums["sized"], 1)
     mean = sums["size_sum"] / count
     variance = sums["size_squares"] / count - mean**2
-    return _Expectation(F.lit(mean), F.lit(variance), _in_own_part(sums) / max(sums["timed"], 1))
+    return _expectation(F.lit(mean), F.lit(variance), _in_own_part(sums) / max(sums["timed"], 1))
 
 
-def _expect(profile: Column, broader: _Expectation) -> _Expectation:
+def _expect(profile: Column, broader: Column) -> Column:
     """A profile without the row itself, blended with a broader one; that alone if it is null."""
     size, others = F.col("size"), profile["sized"] - 1
 
@@ -128,15 +125,16 @@ def _expect(profile: Column, broader: _Expectation) -> _Expectation:
 
     size_sum = profile["size_sum"] - size
     deviations = profile["size_squares"] - size * size - F.try_divide(size_sum * size_sum, others)
-    return _Expectation(
+    return _expectation(
         mean=blended(size_sum, others, broader.mean),
         variance=blended(deviations, others, broader.variance),
         part_share=blended(_in_own_part(profile) - 1, profile["timed"] - 1, broader.part_share),
     )
 
 
-def _signals(subject: str, expected: _Expectation) -> dict[str, Column]:
-    """The amount and hour signals against one profile; null where the row has none."""
+def _signals(subject: str) -> dict[str, Column]:
+    """The amount and hour signals against what is `expected`; null without that profile."""
+    expected = F.col("expected")
     squared_z = (F.col("size") - expected.mean) ** 2 / (expected.variance + MIN_VARIANCE)
     amount = (TAIL_DEGREES + 1) / 2 * F.log1p(squared_z / TAIL_DEGREES)
     # Only a part of the day that is rarer than an even spread would make it counts.

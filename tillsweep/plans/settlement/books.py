@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsweep.functions.rules import is_settled
-from tillsweep.operators.id_sets import without_known
 from tillsweep.operators.joins import lookup
+from tillsweep.operators.upserts import in_range_of
 from tillsweep.plans.feed.verdicts import accepted, rejected, unstamped
 from tillsweep.plans.settlement.payouts import BAD_ACCOUNT
 from tillsweep.sources import schemas
@@ -100,6 +100,10 @@ class Books:
     def ledger(self) -> DataFrame:
         return self.tables.ledger.unionByName(self.store.read(LEDGER))
 
+    def quarantine(self) -> DataFrame:
+        """The feed rows that loads have rejected, each with its reason."""
+        return self.store.read(QUARANTINE)
+
     def held_merchants(self) -> DataFrame:
         """Merchants that a settlement would have paid but for their bank details."""
         return self.store.read(PAYOUTS).where(F.col("outcome") == BAD_ACCOUNT)
@@ -111,9 +115,10 @@ class Books:
         Returns the transactions added.
         """
         if self.store.has(ADDED):
-            judged = without_known(judged, self.stored_transactions(), "txn_id")
-        known_rejects = self.store.read(QUARANTINE)
-        rejects = lookup(rejected(judged), known_rejects, schemas.FEED, "left_anti", nulls_match=True)
+            stored = self.stored_transactions().where(in_range_of(judged, "txn_id"))
+            judged = lookup(judged, stored, "txn_id", "left_anti")
+        known = self.quarantine()
+        rejects = lookup(rejected(judged), known, schemas.FEED, "left_anti", nulls_match=True)
         self.store.append(QUARANTINE, rejects)
         return self.store.append(ADDED, unstamped(accepted(judged)))
 

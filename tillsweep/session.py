@@ -13,7 +13,10 @@ TUNING = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Recording the Python call site of each column expression triples the time to build a plan.
+    # A job is dozens of short steps, repeated for every day or batch. These let the steps share
+    # generated code, and skip noting the Python call site of each column expression.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -61,6 +61,20 @@ PARAMETERS = {
 ORGANISATIONS = {"org_id": "bigint", "bsb": "string", "account_nr": "string", "title": "string"}
 REFERENCE_VALUES = {"reference_id": "string", "value": "string"}
 
+INPUT_TABLES = {
+    "txn_feed": FEED,
+    "card_txns": TRANSACTIONS,
+    "ledger_entries": LEDGER,
+    "merchants": MERCHANTS,
+    "terminals": TERMINALS,
+    "bank_archive": LINES,
+    "card_reviews": CARD_REVIEWS,
+    "run_log": RUN_LOG,
+    "app_parameters": PARAMETERS,
+    "organisations": ORGANISATIONS,
+    "reference_values": REFERENCE_VALUES,
+}
+
 
 def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())

@@ -38,7 +38,8 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).where(F.lit(False))
 
 
-def _input(name: str, schema: Schema) -> cached_property:
+def _input(name: str) -> cached_property:
+    schema = schemas.INPUT_TABLES[name]
     return cached_property(lambda self: read_table(self.spark, self.path(name), schema))
 
 
@@ -48,17 +49,17 @@ class Tables:
     Each is listed when first used and then kept, so all steps of a job see the same files.
     """
 
-    feed = _input("txn_feed", schemas.FEED)
-    transactions = _input("card_txns", schemas.TRANSACTIONS)
-    ledger = _input("ledger_entries", schemas.LEDGER)
-    merchants = _input("merchants", schemas.MERCHANTS)
-    terminals = _input("terminals", schemas.TERMINALS)
-    bank_archive = _input("bank_archive", schemas.LINES)
-    card_reviews = _input("card_reviews", schemas.CARD_REVIEWS)
-    run_log = _input("run_log", schemas.RUN_LOG)
-    parameters = _input("app_parameters", schemas.PARAMETERS)
-    organisations = _input("organisations", schemas.ORGANISATIONS)
-    reference_values = _input("reference_values", schemas.REFERENCE_VALUES)
+    feed = _input("txn_feed")
+    transactions = _input("card_txns")
+    ledger = _input("ledger_entries")
+    merchants = _input("merchants")
+    terminals = _input("terminals")
+    bank_archive = _input("bank_archive")
+    card_reviews = _input("card_reviews")
+    run_log = _input("run_log")
+    parameters = _input("app_parameters")
+    organisations = _input("organisations")
+    reference_values = _input("reference_values")
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillsweep.functions.nulls import present, total
 from tillsweep.functions.rules import is_settled
 from tillsweep.operators.joins import sum_by_merchant
-from tillsweep.operators.upserts import add_totals, within_range_of
+from tillsweep.operators.upserts import add_totals, in_range_of
 from tillsweep.plans.feed.verdicts import unloaded_versions
 from tillsweep.sources.schemas import FEED
 from tillsweep.sources.store import Store, Table
@@ -36,10 +36,9 @@ def start(tables: Tables, feed_dir: str, store_dir: str, pace: Pace = CATCH_UP)
         opening.commit()
 
     def apply(store: Store, batch: DataFrame) -> None:
-        loaded = within_range_of(tables.transactions, batch, "txn_id")
-        versions = unloaded_versions(batch.where(present("txn_id")), loaded)
-        earlier = within_range_of(store.read(RECEIVED), versions, "txn_id")
-        _add(store, signed_changes(earlier, versions), tables.owners)
+        in_range = in_range_of(batch, "txn_id")
+        versions = unloaded_versions(batch.where(in_range), tables.transactions.where(in_range))
+        _add(store, signed_changes(store.read(RECEIVED).where(in_range), versions), tables.owners)
         store.append(RECEIVED, versions)
 
     arrivals = read_arrivals(tables.spark, feed_dir, FEED, pace)

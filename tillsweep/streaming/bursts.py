@@ -14,7 +14,7 @@ from tillsweep.functions.rules import is_purchase
 from tillsweep.functions.times import seconds
 from tillsweep.operators.joins import lookup
 from tillsweep.operators.ordered import OrderedGroups, previous, running_sum
-from tillsweep.operators.upserts import changes, is_gone, within_range_of
+from tillsweep.operators.upserts import changes, in_range_of, is_gone
 from tillsweep.sources.schemas import TRANSACTIONS
 from tillsweep.sources.scratch import materialize
 from tillsweep.sources.store import Store, Table
@@ -95,7 +95,7 @@ def _apply(store: Store, batch: DataFrame) -> None:
         .agg(F.min("from_ts").alias("from_ts"), F.max("to_ts").alias("to_ts"))
     )
     span_ends = spans.select(F.explode(F.array("from_ts", "to_ts")).alias("txn_ts"))
-    recent = within_range_of(store.read(PURCHASES), span_ends, "txn_ts")
+    recent = store.read(PURCHASES).where(in_range_of(span_ends, "txn_ts"))
     in_span = F.col("txn_ts").between(F.col("from_ts"), F.col("to_ts"))
     regrouped = find_bursts(materialize(lookup(recent, spans, "card_id").where(in_span)))
     changed = changes(touched.select(*BURSTS.schema), regrouped, BURSTS.key)

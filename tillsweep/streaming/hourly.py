@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsweep.functions.nulls import present, total
 from tillsweep.functions.times import DAY_SECONDS, hour_of, seconds
-from tillsweep.operators.upserts import add_totals, within_range_of
+from tillsweep.operators.upserts import add_totals, in_range_of
 from tillsweep.sources.schemas import TRANSACTIONS
 from tillsweep.sources.store import Store, Table
 from tillsweep.streaming.runner import CATCH_UP, Pace, apply_batches, read_arrivals
@@ -44,11 +44,13 @@ def start(
 
 
 def _apply(store: Store, batch: DataFrame) -> None:
-    increments = batch.groupBy(*HOURLY.key).agg(
+    hours = batch.groupBy(*HOURLY.key).agg(
         F.count("*").alias("txn_count"),
         total("amount_cents").alias("net_cents"),
         F.count_if("is_error").alias("error_count"),
         F.count_if("is_late").alias("late_count"),
     )
-    stored = within_range_of(store.read(HOURLY), batch, "hour_start")
-    store.upsert(HOURLY, add_totals(stored, increments, HOURLY.key, _SUMS))
+    if store.has(HOURLY):
+        stored = store.read(HOURLY).where(in_range_of(batch, "hour_start"))
+        hours = add_totals(stored, hours, HOURLY.key, _SUMS)
+    store.upsert(HOURLY, hours)

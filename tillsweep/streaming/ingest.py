@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsweep.functions.nulls import present
 from tillsweep.operators.joins import lookup
-from tillsweep.operators.upserts import within_range_of
+from tillsweep.operators.upserts import in_range_of
 from tillsweep.plans.feed.verdicts import CONFLICT, NULL_ID, unloaded_versions, unstamped
 from tillsweep.plans.settlement.books import ADDED, QUARANTINE, Books
 from tillsweep.sources.schemas import FEED
@@ -31,8 +31,9 @@ def start(tables: Tables, feed_dir: str, store_dir: str, pace: Pace = CATCH_UP)
 
 def load_batch(books: Books, batch: DataFrame) -> None:
     """Add the batch's new numbers. Of versions that come together, the earliest delivered wins."""
-    versions = unloaded_versions(batch, within_range_of(books.tables.transactions, batch, "txn_id"))
-    stored = within_range_of(books.stored_transactions(), versions, "txn_id")
+    in_range = in_range_of(batch, "txn_id")
+    versions = unloaded_versions(batch, books.tables.transactions.where(in_range))
+    stored = books.stored_transactions().where(in_range)
     firsts = (
         versions.where(present("txn_id"))
         .groupBy("txn_id")
