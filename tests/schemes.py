@@ -21,12 +21,12 @@ SETTINGS = {
 }
 
 # The bank file that settling the small scheme gives on 30 January 2024.
-_DETAIL_END = "999-001100200300CARD SETTLEMENTS00000000"
+_TAIL = "999-001100200300CARD SETTLEMENTS00000000"
 BANK_FILE = [
     "0                 01BNK       Example Card Services     999001SETTLEMENT  300124" + " " * 40,
-    "1062-000012345678 500000002500HARBOUR CAFE                     F 202401300000001" + _DETAIL_END,
-    "1033-123987654321 500000003100NORTHERN BEACHES NEWSAGENCY AND  F 202401300000002" + _DETAIL_END,
-    "1999-001100200300 130000005600EXAMPLE CARD SERVICES            N 202401300000003" + _DETAIL_END,
+    "1062-000012345678 500000002500HARBOUR CAFE                     F 202401300000001" + _TAIL,
+    "1033-123987654321 500000003100NORTHERN BEACHES NEWSAGENCY AND  F 202401300000002" + _TAIL,
+    "1999-001100200300 130000005600EXAMPLE CARD SERVICES            N 202401300000003" + _TAIL,
     "7999-999            000000000000000056000000005600                        000003" + " " * 40,
 ]
 
@@ -115,15 +115,18 @@ def awkward_scheme(seed: int = 0) -> dict[str, list]:
     feed += [_with_nulls(rng, row, 0.1) for row in rng.sample(transactions, 90)]
     feed += [transactions[-1]] * 400
     ledger = [_awkward_entry(rng) for _ in range(400)]
+    ledger += [{**ledger[0], "created_ts": at("2024-01-31")}] * 150
     names = ["Straße 😀 " * 6, " padded ", "two\r\nlines", "", None, "商店", 'The "Corner"']
     return {
         **empty_scheme(),
         "app_parameters": parameters(TRACE="short") * 2,
         "txn_feed": feed,
         "card_txns": loaded,
-        "ledger_entries": ledger + [{**ledger[0], "created_ts": at("2024-01-31")}] * 150 + _sound_day(),
+        "ledger_entries": ledger + _sound_day(),
         "merchants": [(n, names[n % len(names)], *_awkward_account(rng)) for n in range(-1, 30)],
-        "terminals": [("T0", 1), ("T1", None), ("T2", 99), *((f"T{n}", n - 4) for n in range(3, 32))],
+        "terminals": [
+            ("T0", 1), ("T1", None), ("T2", 99), *((f"T{n}", n - 4) for n in range(3, 32))
+        ],
         "bank_archive": _awkward_archive(),
         "card_reviews": [(str(n), _awkward_time(rng), rng.choice([0, 1, None])) for n in range(50)],
         "run_log": [
@@ -170,7 +173,9 @@ def _awkward_transactions(rng) -> list[dict]:
             "card_id": rng.choice(["7", "7", "7", "007", "", *[str(rng.randrange(50))] * 4]),
             "txn_ts": _awkward_time(rng),
             "old_cents": rng.choice([0, 500, 500, 1000, -20]),
-            "amount_cents": rng.choice([500, 500, 500, 5, 0, -150, 2000, rng.choice([1] * 9 + [10**7])]),
+            "amount_cents": rng.choice(
+                [500, 500, 500, 5, 0, -150, 2000, rng.choice([1] * 9 + [10**7])]
+            ),
             "new_cents": rng.choice([0, 500, 500, 1000]),
             "status": rng.choice("AAAEea"),
             "error_code": rng.choice([None] * 8 + ["X", ""]),

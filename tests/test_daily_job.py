@@ -6,14 +6,19 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import at, lines_of, rows_of, visible_names
+from tests.helpers import at, database, lines_of, rows_of, visible_names
 from tests.schemes import BANK_FILE, parameters, small_scheme, txn, write_tables
 from tillsweep.errors import InputError, SettingError
 from tillsweep.operators.calendar import Period
+from tillsweep.plans.banking import records
+from tillsweep.plans.banking.bank_file import FILE_LIMITS
 from tillsweep.plans.fraud.report import print_report
 from tillsweep.plans.settlement.daily import DailySettlement
 from tillsweep.plans.settlement.drills import Killed, killed_after
+from tillsweep.plans.settlement.payouts import BatchLimits
+from tillsweep.plans.settlement.queries import split_settlement
 from tillsweep.plans.settlement.runs import run_log
+from tillsweep.sql_checks import check_sql
 
 EVENING = at("2024-01-30 18:00")
 FIRST_PAYMENTS = [
@@ -129,6 +134,39 @@ def test_a_kill_after_any_write_shows_nothing_and_a_retry_pays_once(spark, schem
     assert [outcome for outcome, _ in outcomes(job)].count("SUCCESS") == 1
 
 
+@pytest.mark.parametrize("limits", [FILE_LIMITS, BatchLimits(3, FILE_LIMITS.cents)])
+def test_a_day_too_large_for_one_file_is_split_into_valid_ones(spark, scheme, store_dir, limits):
+    half = limits.cents // 2
+    amounts = [half - 1, half, 5, half + 1, limits.cents, -7, *[3000] * 8, half, half, 3000]
+    input_dir = scheme(
+        card_txns=[txn(n, n, "2024-01-29", f"T{n}", 0, cents) for n, cents in enumerate(amounts)],
+        txn_feed=[],
+        terminals=[(f"T{n}", n) for n in range(len(amounts))],
+        merchants=[(n, "Shop", "062000", "1") for n in range(len(amounts))],
+    )
+    job = DailySettlement(spark, input_dir, store_dir, "TST", limits)
+    job.run(EVENING)
+
+    lines = records.read_bank_files(spark, str(output(job)))
+    files = records.validate_files(lines).collect()
+    assert all(file.is_valid and file.detail_count <= limits.credits + 1 for file in files)
+    further = {f"DS_30012024_TST-{n}.dat" for n in range(2, len(files) + 1)}
+    assert {file.file_name for file in files} == {"DS_30012024_TST.dat", *further}
+    booked = payments(job)
+    assert len({number for number, *_ in booked}) == len(booked)
+    assert [row[3] for row in booked if row[1] == 50] == [n for n in amounts if n > 2000]
+    published = rows_of(records.payment_records(lines), "lodgement_nr", "amount_cents")
+    assert published == [(row[0], row[3]) for row in booked]
+
+
+def test_split_files_of_the_sample_tables_add_up_to_the_single_debit(spark, sample_data):
+    folder = sample_data / "sf0.01"
+    files = split_settlement(spark, str(folder), limits=BatchLimits(20, 200_000)).collect()
+    single = database(folder).sql(check_sql("daily_settlement")).filter("tran_code = 13")
+    assert len(files) > 1 and all(file.is_valid for file in files)
+    assert [(sum(file.debit_cents for file in files),)] == single["amount_cents"].fetchall()
+
+
 def test_even_a_killed_run_blocks_its_day(spark, scheme, store_dir):
     job = DailySettlement(spark, scheme(), store_dir, "TST")
     with killed_after(job, "commit"):
@@ -150,7 +188,9 @@ def test_even_a_killed_run_blocks_its_day(spark, scheme, store_dir):
         ({"txn_feed": [txn(2, 1, "2024-01-29", "T1", 0, 10**10)]}, Exception, "1 to 10 digits"),
     ],
 )
-def test_a_failed_run_is_logged_and_publishes_nothing(spark, scheme, store_dir, tables, error, message):
+def test_a_failed_run_is_logged_and_publishes_nothing(
+    spark, scheme, store_dir, tables, error, message
+):
     job = DailySettlement(spark, scheme(**tables), store_dir, "TST")
     with pytest.raises(error, match=message):
         job.run(EVENING)

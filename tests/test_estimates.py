@@ -72,7 +72,7 @@ def test_amount_quantiles(spark, folder):
 def test_heavy_hitters(spark, folder):
     found = rows_of(queries.approx_heavy_hitters(spark, str(folder)))
     for kind in ("card", "terminal"):
-        counts = f"SELECT {kind}_id, count(*) FROM txn_feed WHERE {kind}_id IS NOT NULL GROUP BY ALL"
+        counts = f"SELECT {kind}_id, count(*) FROM txn_feed WHERE {kind}_id IS NOT NULL GROUP BY 1"
         exact = dict(database(folder).sql(counts).fetchall())
         rows = sum(exact.values())
         reported = {key: (count, total) for of_kind, key, count, total in found if of_kind == kind}

@@ -58,7 +58,8 @@ def test_times_are_wall_clock_even_where_daylight_saving_skips_them(spark):
     skipped = at("2023-10-01 02:30")
     expected = {skipped: 1696127400, at("1969-12-31 23:59:59.5"): -1, None: None}
     assert mapping(spark, "timestamp_ntz", expected, epoch_seconds(F.col("x"))) == expected
-    assert mapping(spark, "timestamp_ntz", [skipped], hour_of("x")) == {skipped: at("2023-10-01 02")}
+    hours = mapping(spark, "timestamp_ntz", [skipped], hour_of("x"))
+    assert hours == {skipped: at("2023-10-01 02:00")}
 
 
 def test_account_problems(spark):

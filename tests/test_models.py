@@ -24,7 +24,7 @@ def tables(spark, sample_data):
     return Tables(spark, str(sample_data / "sf0.1"))
 
 
-def test_the_classifier_ranks_test_cards_well_without_seeing_their_verdicts(spark, tables, store_dir):
+def test_the_classifier_ranks_test_cards_well_without_their_verdicts(spark, tables, store_dir):
     store = Store(spark, store_dir)
     scores = classifier.train_and_score(store, tables.transactions, tables.card_reviews, HELD_FROM)
     cards = scores.join(tables.card_reviews, "card_id", "left").toPandas()
@@ -60,7 +60,7 @@ def test_the_forecast_beats_last_week_without_seeing_the_week(spark, tables):
     takings = {(m, day): cents for m, day, cents in database(tables.folder).sql(daily).fetchall()}
     first_day = date(2024, 2, 10)
     assert [row[:4] for row in result] == [
-        (merchant, day, takings.get((merchant, day), 0), takings.get((merchant, day - timedelta(7)), 0))
+        (merchant, day, *(takings.get((merchant, day - timedelta(back)), 0) for back in (0, 7)))
         for merchant in sorted({merchant for merchant, day in takings if day < first_day})
         for day in (first_day + timedelta(ahead) for ahead in range(7))
     ]
@@ -113,7 +113,9 @@ def test_segments_are_tight_and_each_merchant_is_in_its_nearest(spark, tables):
 def test_fewer_kinds_of_merchant_than_segments(spark, amounts, distinct):
     rows = [txn(n, 1, "2024-01-01", f"T{n}", 0, amount) for n, amount in enumerate(amounts)] * 20
     owners = frame(spark, TERMINALS, [(f"T{n}", n) for n in range(3)])
-    result = rows_of(segments.segment_merchants(frame(spark, TRANSACTIONS, rows), owners), "segment")
+    result = rows_of(
+        segments.segment_merchants(frame(spark, TRANSACTIONS, rows), owners), "segment"
+    )
     assert (len(result), len(set(result))) == (len(amounts), distinct)
 
 

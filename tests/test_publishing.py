@@ -78,7 +78,9 @@ def test_scanning_a_folder_quarantines_malformed_lines_once(spark, tmp_path, sto
 def test_a_backfill_replaces_its_own_days_only(spark, tmp_path):
     ledger = frame(spark, LEDGER, [entry(day, 50, 7) for day in (1, 2, 3)])
     print_summaries(ledger, Period(date(2024, 1, 1), date(2024, 1, 3)), "TST", str(tmp_path))
-    print_summaries(ledger.limit(0), Period(date(2024, 1, 2), date(2024, 1, 2)), "TST", str(tmp_path))
+    print_summaries(
+        ledger.limit(0), Period(date(2024, 1, 2), date(2024, 1, 2)), "TST", str(tmp_path)
+    )
     assert [len(lines_of(tmp_path / name)) for name in visible_names(tmp_path)] == [14, 13, 14]
 
 
@@ -98,4 +100,5 @@ def test_an_export_replaces_the_previous_one(spark, tmp_path):
     folder = str(tmp_path / "export")
     export_transactions(transactions, folder)
     export_transactions(transactions.where("txn_id = 8"), folder)
-    assert rows_of(spark.read.parquet(folder), "txn_id", "amount_dollars") == [(8, "00-1.50")]
+    exported = spark.read.parquet(f"{folder}/transactions.parquet")
+    assert rows_of(exported, "txn_id", "amount_dollars") == [(8, "00-1.50")]

@@ -52,7 +52,9 @@ def test_the_output_folder_stays_inside_its_root(spark):
 
 
 @pytest.mark.parametrize(
-    ("org_id", "problem"), [("2", "no_bsb"), ("3", "0 organisations"), ("one", "not an organisation")]
+    ("org_id", "problem"), [
+        ("2", "no_bsb"), ("3", "0 organisations"), ("one", "not an organisation")
+    ]
 )
 def test_an_unusable_payer_is_refused(spark, org_id, problem):
     organisations = frame(spark, schemas.ORGANISATIONS, empty_scheme()["organisations"])

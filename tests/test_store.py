@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, in_order, rows_of
 from tillsweep.errors import StorageError
-from tillsweep.sources.store import MAX_CHANGE_SETS, Store, Table
+from tillsweep.sources.store import MAX_FOLDERS, Store, Table
 
 SCHEMA = {"key": "string", "value": "bigint"}
 LOG = Table("log", SCHEMA)
@@ -44,14 +44,40 @@ def test_divide_keeps_every_row_and_allows_an_empty_side(spark, store_dir):
     assert rows_of(store.read(OTHER)) == [("b", None)]
 
 
-def test_upserts_and_deletes_hold_through_compaction(spark, store_dir):
+def folders_of(table) -> set[str]:
+    return {file.rpartition("/")[0] for file in table.inputFiles()}
+
+
+def test_a_reader_finds_the_last_of_any_number_of_commits(spark, store_dir):
+    writer = Store(spark, store_dir)
+    for version in range(1, 20):
+        writer.commit()
+        assert Store(spark, store_dir).version == version
+
+
+@pytest.mark.parametrize(("history_rows", "is_rewritten"), [(3, True), (20_000, False)])
+def test_upserts_hold_through_a_merge_that_spares_a_large_history(
+    spark, store_dir, history_rows, is_rewritten
+):
     rng = random.Random(0)
-    store, expected = Store(spark, store_dir), {}
-    for step in range(MAX_CHANGE_SETS + 3):
-        keys = rng.sample([None, *"abcdefg"], 3)
+    store, expected = Store(spark, store_dir), {str(n): n for n in range(history_rows)}
+    store.upsert(KEYED, frame(spark, SCHEMA, expected.items()))
+    history = folders_of(store.read(KEYED))
+    for step in range(MAX_FOLDERS + 1):
+        keys = {str(step), *rng.sample([None, *"01234"], 2)}
         batch = {key: rng.choice([-1, None, step]) for key in keys}
         store.upsert(KEYED, frame(spark, SCHEMA, batch.items()), delete_if=F.col("value") < 0)
         expected = {key: value for key, value in {**expected, **batch}.items() if value != -1}
-        if step % 3 == 0:
+        if step % 6 == 0:
             assert rows_of(store.read(KEYED)) == in_order(expected.items())
-    assert len({file.rpartition("/")[0] for file in store.read(KEYED).inputFiles()}) == 3
+    assert len(folders_of(store.read(KEYED))) <= 4
+    assert history.isdisjoint(folders_of(store.read(KEYED))) == is_rewritten
+
+
+def test_appended_rows_survive_a_merge(spark, store_dir):
+    store = Store(spark, store_dir)
+    rows = [("a", n) for n in range(MAX_FOLDERS + 1)]
+    for row in rows:
+        store.append(LOG, frame(spark, SCHEMA, [row]))
+    assert rows_of(store.read(LOG)) == rows
+    assert len(folders_of(store.read(LOG))) == 2

@@ -18,7 +18,16 @@ from tillsweep.sources.schemas import TRANSACTIONS
 from tillsweep.sources.store import Store
 from tillsweep.sources.tables import Tables
 from tillsweep.sql_checks import check_sql
-from tillsweep.streaming import alerts, balances, bursts, hourly, ingest, matching, queries, settlement
+from tillsweep.streaming import (
+    alerts,
+    balances,
+    bursts,
+    hourly,
+    ingest,
+    matching,
+    queries,
+    settlement,
+)
 from tillsweep.streaming.runner import Pace
 
 
@@ -42,7 +51,7 @@ def landing(awkward_data, tmp_path):
 
 @pytest.fixture
 def run_with_stops(monkeypatch):
-    """Delivers each part and restarts the stream, which dies once before and once after a commit."""
+    """Restarts the stream after each delivery; it dies once before and once after a commit."""
     commit = Store.commit
 
     def die(store: Store, after_commit: bool) -> None:
@@ -90,7 +99,9 @@ def test_payment_matching(spark, awkward_data, landing, run_with_stops, store_di
     assert_matches_sql(open_items, awkward_data, "stream_payment_matching")
 
 
-def test_balances_withdraw_contested_numbers(spark, awkward_data, landing, run_with_stops, store_dir):
+def test_balances_withdraw_contested_numbers(
+    spark, awkward_data, landing, run_with_stops, store_dir
+):
     tables, source = Tables(spark, str(awkward_data)), landing("txn_feed")
     run_with_stops(lambda: balances.start(tables, source.folder, store_dir), source)
     stored = Store(spark, store_dir).read(balances.BALANCES)
@@ -100,7 +111,9 @@ def test_balances_withdraw_contested_numbers(spark, awkward_data, landing, run_w
 
 def assert_one_whole_version_of_each_new_number(added, folder) -> set[tuple]:
     """Returns the other unloaded feed rows."""
-    unloaded = set(database(folder).sql("FROM txn_feed ANTI JOIN card_txns USING (txn_id)").fetchall())
+    unloaded = set(
+        database(folder).sql("FROM txn_feed ANTI JOIN card_txns USING (txn_id)").fetchall()
+    )
     rows = rows_of(added)
     assert [row[0] for row in rows] == sorted({row[0] for row in unloaded} - {None})
     assert {row[-1] for row in rows} == {None}
@@ -108,7 +121,9 @@ def assert_one_whole_version_of_each_new_number(added, folder) -> set[tuple]:
     return unloaded - {row[:-1] for row in rows}
 
 
-def test_ingest_quarantines_all_it_does_not_keep(spark, awkward_data, landing, run_with_stops, store_dir):
+def test_ingest_quarantines_all_it_does_not_keep(
+    spark, awkward_data, landing, run_with_stops, store_dir
+):
     tables, source = Tables(spark, str(awkward_data)), landing("txn_feed")
     run_with_stops(lambda: ingest.start(tables, source.folder, store_dir), source)
     books = Books(tables, Store(spark, store_dir))
@@ -130,7 +145,9 @@ def assert_settlement_laws(positions, folder) -> None:
         GROUP BY merchant_id, bsb, account_nr
         ORDER BY merchant_id
     """)
-    for found, (*earned, sound, refunds) in zip(rows_of(positions), expected.fetchall(), strict=True):
+    for found, (*earned, sound, refunds) in zip(
+        rows_of(positions), expected.fetchall(), strict=True
+    ):
         *_, owed, payment_count, paid, held = found
         assert list(found[:3]) == earned
         assert paid + held == owed

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsweep.catalog import QUERIES
 from tillsweep.errors import TillsweepError
 from tillsweep.operators.calendar import Period
+from tillsweep.plans.banking.bank_file import FILE_LIMITS
 from tillsweep.plans.banking.records import read_bank_files, scan_bank_files
 from tillsweep.plans.banking.reissue import reissue_bank_files, withheld_days
 from tillsweep.plans.banking.summary import print_summaries
@@ -54,6 +55,7 @@ _ARGUMENTS = {
     "--tag": {"required": True, "help": "last part of the documents' names"},
     "--as-of": {"type": datetime.fromisoformat, "help": "wall-clock time of the run; default now"},
     "--retry": {"action": "store_true", "help": "run again on a day that has had no success"},
+    "--split": {"action": "store_true", "help": "spread a large day over several bank files"},
     "--first": {"required": True, **_DAY},
     "--last": {"help": "default: the first day", **_DAY},
     "--held-from": {"required": True, "help": "first day of the test verdicts", **_DAY},
@@ -80,19 +82,18 @@ def command(*arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("--input", "--store", "--tag", "--as-of", "--retry")
+@command("--input", "--store", "--tag", "--as-of", "--retry", "--split")
 def daily(spark: SparkSession, args: Namespace) -> int:
     """Load the feed, pay merchants, and write the bank file and the summary."""
-    job = DailySettlement(spark, args.input, args.store, args.tag)
-    run = job.run(args.as_of or _now(), retry=args.retry)
+    run = _daily_job(spark, args).run(args.as_of or _now(), retry=args.retry)
     log.info("run %d: %s", run.run_id, "completed" if run.admitted else REFUSAL_REMARKS)
     return 0 if run.admitted else EXIT_REFUSED
 
 
-@command("--input", "--store", "--tag", "--first", "--last")
+@command("--input", "--store", "--tag", "--first", "--last", "--split")
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Run the daily job for each unfinished day of a period, in order."""
-    DailySettlement(spark, args.input, args.store, args.tag).catch_up(_period(args))
+    _daily_job(spark, args).catch_up(_period(args))
 
 
 @command("--input", "--store")
@@ -185,7 +186,9 @@ def follow(spark: SparkSession, args: Namespace) -> None:
     feed, loaded, ledger = map(tables.path, ("txn_feed", "card_txns", "ledger_entries"))
     start = {
         "ingest": lambda: ingest.start(tables, feed, store, pace),
-        "settlement": lambda: settlement.start(tables, loaded, store, Terms.check(tables), _now, pace),
+        "settlement": lambda: settlement.start(
+            tables, loaded, store, Terms.check(tables), _now, pace
+        ),
         "balances": lambda: balances.start(tables, feed, store, pace),
         "alerts": lambda: alerts.start(spark, loaded, store, pace),
         "hourly": lambda: hourly.start(spark, loaded, store, pace),
@@ -229,6 +232,11 @@ def _period(args: Namespace) -> Period:
     return Period(args.first, args.last or args.first)
 
 
+def _daily_job(spark: SparkSession, args: Namespace) -> DailySettlement:
+    limits = FILE_LIMITS if args.split else None
+    return DailySettlement(spark, args.input, args.store, args.tag, limits)
+
+
 def _books(spark: SparkSession, args: Namespace) -> Books:
     return Books.open(spark, args.input, args.store)
 

@@ -31,4 +31,6 @@ def to_cents(dollars: Column) -> Column:
     Null if the text is not a number or holds a fraction of a cent.
     """
     plain = F.regexp_replace(dollars, r"\A00-", "-")
-    return F.when(plain.rlike(_WHOLE_CENTS), (plain.try_cast("decimal(19,2)") * 100).try_cast("long"))
+    return F.when(
+        plain.rlike(_WHOLE_CENTS), (plain.try_cast("decimal(19,2)") * 100).try_cast("long")
+    )

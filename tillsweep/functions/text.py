@@ -27,13 +27,13 @@ def on_one_line(value: Column) -> Column:
 def left_aligned(value: Column, width: int) -> Column:
     """Padded on the right to at least `width`; a longer value overflows rather than being cut."""
     text = _as_text(value)
-    return F.concat(text, _padding(text, width))
+    return F.rpad(text, _at_least(width, text), " ")
 
 
 def right_aligned(value: Column, width: int) -> Column:
     """Padded on the left to at least `width`; a longer value overflows rather than being cut."""
     text = _as_text(value)
-    return F.concat(_padding(text, width), text)
+    return F.lpad(text, _at_least(width, text), " ")
 
 
 def fitted(value: Column, width: int) -> Column:
@@ -54,5 +54,5 @@ def _as_text(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit(""))
 
 
-def _padding(text: Column, width: int) -> Column:
-    return F.repeat(blanks(1), width - F.length(text))
+def _at_least(width: int, text: Column) -> Column:
+    return F.greatest(F.length(text), F.lit(width))

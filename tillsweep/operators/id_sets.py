@@ -57,7 +57,9 @@ def gaps(rows: DataFrame, name: str) -> DataFrame:
         OrderedGroups.of(runs, [], ["first"])
         .measure(before=previous("last"))
         .rows.where(F.col("first") > F.col("before.last") + 1)
-        .select((F.col("before.last") + 1).alias("gap_start"), (F.col("first") - 1).alias("gap_end"))
+        .select(
+            (F.col("before.last") + 1).alias("gap_start"), (F.col("first") - 1).alias("gap_end")
+        )
     )
 
 

@@ -207,7 +207,9 @@ class _Cuts:
         ).first()
         if not count:
             return None
-        parsed = F.from_json(F.lit(as_json), ArrayType(cuts.schema["point"].dataType), _JSON_OPTIONS)
+        parsed = F.from_json(
+            F.lit(as_json), ArrayType(cuts.schema["point"].dataType), _JSON_OPTIONS
+        )
         is_cut = F.expr(f"{key_hash} IN ({', '.join(map(str, hashes))})")
         return cls(F.sort_array(parsed), count, point, is_cut)
 

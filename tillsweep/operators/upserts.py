@@ -13,7 +13,9 @@ def in_range_of(batch: DataFrame, name: str) -> Column:
     The bounds travel as text, which keeps times clear of any time zone.
     """
     bounds = batch.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
-    return F.col(name).between(*(F.lit(bound).cast(batch.schema[name].dataType) for bound in bounds))
+    return F.col(name).between(
+        *(F.lit(bound).cast(batch.schema[name].dataType) for bound in bounds)
+    )
 
 
 def add_totals(

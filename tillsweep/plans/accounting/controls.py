@@ -143,7 +143,8 @@ def error_code_exposure(transactions: DataFrame) -> DataFrame:
     Settlement pays a transaction whatever these say; this shows how much that lets through.
     """
     overcharge = F.col("amount_cents") - (F.col("old_cents") - F.col("new_cents"))
-    return transactions.groupBy(month_of("txn_ts").alias("month_start"), "status", "error_code").agg(
+    month = month_of("txn_ts").alias("month_start")
+    return transactions.groupBy(month, "status", "error_code").agg(
         F.count("*").alias("txn_count"),
         total("amount_cents", is_settled()).alias("paid_cents"),
         total("amount_cents", ~is_settled()).alias("unpaid_cents"),
@@ -170,6 +171,8 @@ def monetary_unit_sample(
     return (
         OrderedGroups.of(population, [], ["txn_id"])
         .measure(running_cents=running_sum(F.col("amount_cents")))
-        .rows.withColumn("hits", points_up_to(reached) - points_up_to(reached - F.col("amount_cents")))
+        .rows.withColumn(
+            "hits", points_up_to(reached) - points_up_to(reached - F.col("amount_cents"))
+        )
         .where(F.col("hits") > 0)
     )

@@ -43,7 +43,9 @@ def account_history(ledger: DataFrame, merchants: DataFrame) -> DataFrame:
     bookings = credits.groupBy("merchant_id", *order).agg(
         F.count("*").alias("rows"), total("amount_cents").alias("cents")
     )
-    moves_on = (F.col("next.bsb") != F.col("bsb")) | (F.col("next.account_nr") != F.col("account_nr"))
+    moves_on = (F.col("next.bsb") != F.col("bsb")) | (
+        F.col("next.account_nr") != F.col("account_nr")
+    )
     move = F.when(moves_on, 1).otherwise(0)
     periods = (
         OrderedGroups.of(bookings, ["merchant_id"], order, spread_like=credits)

@@ -27,8 +27,9 @@ def ledger_stamp_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def settlement_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loaded cent as paid, payable, held or unmatched, by delivery day."""
     tables = Tables(spark, data_dir)
+    minimum = read_minimum(tables.reference_values)
     return controls.settlement_position(
-        tables.transactions, tables.terminals, tables.merchants, read_minimum(tables.reference_values)
+        tables.transactions, tables.terminals, tables.merchants, minimum
     )
 
 
@@ -36,7 +37,9 @@ def run_calendar(spark: SparkSession, data_dir: str, period: Period = TO_MONTH_E
     """Each day's minimum, runs, deliveries and payments."""
     tables = Tables(spark, data_dir)
     minimum = read_minimum(tables.reference_values)
-    return controls.run_calendar(tables.run_log, tables.transactions, tables.ledger, period, minimum)
+    return controls.run_calendar(
+        tables.run_log, tables.transactions, tables.ledger, period, minimum
+    )
 
 
 def error_code_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +114,9 @@ def payout_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return treasury.payout_outliers(Tables(spark, data_dir).ledger)
 
 
-def settlement_replay(spark: SparkSession, data_dir: str, period: Period = TO_MONTH_END) -> DataFrame:
+def settlement_replay(
+    spark: SparkSession, data_dir: str, period: Period = TO_MONTH_END
+) -> DataFrame:
     """The payments that today's rules give for the whole history."""
     tables = Tables(spark, data_dir)
     minimum = read_minimum(tables.reference_values)

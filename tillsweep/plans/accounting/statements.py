@@ -20,7 +20,10 @@ def payments(ledger: DataFrame) -> DataFrame:
     return (
         ledger.where(is_credit() & present("lodgement_nr"))
         .groupBy("lodgement_nr")
-        .agg(F.min("merchant_id").alias("merchant_id"), F.min(day_of("created_ts")).alias("paid_date"))
+        .agg(
+            F.min("merchant_id").alias("merchant_id"),
+            F.min(day_of("created_ts")).alias("paid_date"),
+        )
     )
 
 
@@ -151,9 +154,15 @@ def turnover_rollup(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     return (
         with_merchant(dated, owners)
         .rollup(*levels)
-        .agg(level.alias("rollup_level"), *_turnover(), F.count_distinct("card_id").alias("card_count"))
+        .agg(
+            level.alias("rollup_level"),
+            *_turnover(),
+            F.count_distinct("card_id").alias("card_count"),
+        )
         .where(F.col("txn_count") > 0)
-        .select("rollup_level", *levels, "txn_count", "purchase_cents", "refund_cents", "card_count")
+        .select(
+            "rollup_level", *levels, "txn_count", "purchase_cents", "refund_cents", "card_count"
+        )
     )
 
 

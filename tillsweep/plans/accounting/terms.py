@@ -51,5 +51,8 @@ def against_minimum(totals: DataFrame, minimum_cents: int) -> DataFrame:
     minimum = F.lit(minimum_cents).cast("long")
     shortfall = F.greatest(minimum + 1 - F.col("total_cents"), F.lit(0))
     return totals.select(
-        "merchant_id", "total_cents", minimum.alias("minimum_cents"), shortfall.alias("shortfall_cents")
+        "merchant_id",
+        "total_cents",
+        minimum.alias("minimum_cents"),
+        shortfall.alias("shortfall_cents"),
     )

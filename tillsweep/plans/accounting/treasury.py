@@ -51,11 +51,11 @@ def payout_outliers(
 
     A merchant has at most one row per calendar day here, however often it was credited.
     """
-    preceding = Window.partitionBy("merchant_id").orderBy("business_date").rowsBetween(-norm_days, -1)
+    in_time = Window.partitionBy("merchant_id").orderBy("business_date")
     paid, usual = F.col("paid_cents"), F.col("usual_cents")
     return (
         pay_days(ledger)
-        .withColumn("recent", F.collect_list(paid).over(preceding))
+        .withColumn("recent", F.collect_list(paid).over(in_time.rowsBetween(-norm_days, -1)))
         .where(F.size("recent") == norm_days)
         .withColumn("usual_cents", F.get(F.sort_array("recent"), norm_days // 2))
         .where((usual > 0) & (paid > factor * usual))

@@ -7,10 +7,14 @@ from tillsweep.functions.accounts import BSB_DIGITS, bsb_text, padded_account
 from tillsweep.functions.text import is_digits
 from tillsweep.functions.times import day_of
 from tillsweep.plans.banking.layout import DETAIL, FILE_PREFIX, FOOTER, HEADER
-from tillsweep.plans.settlement.ledger import control_totals
+from tillsweep.plans.settlement.ledger import control_totals, with_batch_no
+from tillsweep.plans.settlement.payouts import BatchLimits
 from tillsweep.sources.documents import dated_name
 from tillsweep.sources.settings import Payer, Settings
 
+# What fits one file: the footer must hold the total and count the debit as well.
+FILE_LIMITS = BatchLimits(FOOTER.largest("record_count") - 1, FOOTER.largest("credit_cents"))
+
 
 def header_line(day: Column, payer: Payer, settings: Settings) -> Column:
     return HEADER.render(
@@ -37,28 +41,35 @@ def footer_line(settings: Settings) -> Column:
     return FOOTER.render(filler=F.lit(settings.value("FILLER")))
 
 
-def bank_file_lines(entries: DataFrame, payer: Payer, settings: Settings, tag: str) -> DataFrame:
+def bank_file_lines(
+    entries: DataFrame, payer: Payer, settings: Settings, tag: str, by_batch: bool = False
+) -> DataFrame:
     """(file_name, line_no, line) of one file per day that has entries.
 
-    A day is numbered in one task, which the format makes safe: the footer counts to 999,999
-    details, and a day with more fails there.
+    `by_batch` instead gives each batch of a single settlement its file, with `-2`, `-3` and so on
+    after the tag. A file is numbered in one task, which the format makes safe: the footer counts
+    to 999,999 details, and a file with more fails there.
     """
     day = F.col("day")
-    dated = entries.withColumn("day", day_of("created_ts"))
-    in_file_order = Window.partitionBy(day).orderBy(
+    name = dated_name(FILE_PREFIX, day, tag)
+    if by_batch:
+        entries = with_batch_no(entries)
+        name = dated_name(FILE_PREFIX, day, tag, F.nullif(F.col("batch_no"), F.lit(1)))
+    filed = entries.withColumn("day", day_of("created_ts")).withColumn("file_name", name)
+    in_file_order = Window.partitionBy("file_name").orderBy(
         "lodgement_nr", "tran_code", "bsb", padded_account(), "amount_cents", "line"
     )
-    details = dated.withColumn("line", detail_line()).select(
-        day, (F.row_number().over(in_file_order) + 1).alias("line_no"), "line"
+    details = filed.withColumn("line", detail_line()).select(
+        "file_name", (F.row_number().over(in_file_order) + 1).alias("line_no"), "line"
     )
     header_and_footer = F.stack(
         F.lit(2),
         *(F.lit(1).cast("long"), header_line(day, payer, settings)),
         *(F.col("record_count") + 2, footer_line(settings)),
     )
-    frames = dated.groupBy(day).agg(*control_totals())
     return (
-        frames.select(day, header_and_footer.alias("line_no", "line"))
+        filed.groupBy("file_name", day)
+        .agg(*control_totals())
+        .select("file_name", header_and_footer.alias("line_no", "line"))
         .unionByName(details)
-        .select(dated_name(FILE_PREFIX, day, tag).alias("file_name"), "line_no", "line")
     )

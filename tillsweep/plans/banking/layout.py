@@ -16,7 +16,9 @@ class Record:
 
     def __init__(self, record_type: str, *fields: tuple[str, int, str] | int):
         self.record_type = record_type
-        self._fields = [(None, field, None) if isinstance(field, int) else field for field in fields]
+        self._fields = [
+            (None, field, None) if isinstance(field, int) else field for field in fields
+        ]
         self._spans = {}
         start = len(record_type) + 1
         for name, width, _ in self._fields:

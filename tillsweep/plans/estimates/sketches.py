@@ -67,7 +67,8 @@ def rolling_active_cards(
     """
     reach = max(spans) - 1
     estimates = (
-        _distinct(F.when(F.col("age") < days, F.col("cards"))).alias(f"cards_{days}d") for days in spans
+        _distinct(F.when(F.col("age") < days, F.col("cards"))).alias(f"cards_{days}d")
+        for days in spans
     )
     counted = Period(period.first - timedelta(reach), period.last).covers("txn_ts")
     rolling = (
@@ -93,7 +94,9 @@ def amount_quantiles(transactions: DataFrame, owners: DataFrame) -> DataFrame:
             F.max("amount_cents").alias("max_cents"),
             F.percentile_approx("amount_cents", shares, QUANTILE_ACCURACY).alias("quantiles"),
         )
-        .withColumns({f"p{p}_cents": F.col("quantiles")[n] for n, p in enumerate(QUANTILE_PERCENTS)})
+        .withColumns(
+            {f"p{p}_cents": F.col("quantiles")[n] for n, p in enumerate(QUANTILE_PERCENTS)}
+        )
         .drop("quantiles")
     )
 

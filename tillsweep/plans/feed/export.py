@@ -8,6 +8,8 @@ from tillsweep.functions.times import epoch_seconds
 from tillsweep.sources.documents import put_in_place
 from tillsweep.sources.files import Files
 
+EXPORT_NAME = "transactions.parquet"
+
 
 def with_dollars(rows: DataFrame, *names: str) -> DataFrame:
     """Add `<name>_dollars`, the report text of `<name>_cents`, for each name."""
@@ -37,11 +39,11 @@ def export_rows(transactions: DataFrame) -> DataFrame:
 
 
 def export_transactions(transactions: DataFrame, folder: str) -> DataFrame:
-    """Write the export as Parquet, swap it in for the previous one and return it as written."""
+    """Write the export into a folder, in place of the previous one, and return it as written."""
     spark = transactions.sparkSession
     rows = export_rows(transactions)
-    files = Files(spark, folder)
-    staged = f"{files.temporary_folder(files.parent(folder), '_staging')}/export"
-    rows.write.parquet(staged)
-    put_in_place(files, staged, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    files, target = Files(spark, folder), f"{folder}/{EXPORT_NAME}"
+    with files.temporary_folder(folder, "_staging") as staging:
+        rows.write.parquet(f"{staging}/{EXPORT_NAME}")
+        put_in_place(files, f"{staging}/{EXPORT_NAME}", target)
+    return spark.read.schema(rows.schema).parquet(target)

@@ -86,7 +86,7 @@ def daily_takings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All transactions as exported, with epoch seconds and dollar text."""
-    folder = f"{work_folder(spark, 'export')}/transactions"
+    folder = work_folder(spark, "export")
     return export.export_transactions(Tables(spark, data_dir).transactions, folder)
 
 

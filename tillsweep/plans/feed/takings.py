@@ -8,6 +8,7 @@ from tillsweep.functions.times import day_of
 from tillsweep.operators.joins import sum_by_merchant
 from tillsweep.operators.upserts import add_totals
 from tillsweep.plans.feed.verdicts import new_transactions
+from tillsweep.sources.schemas import FEED
 from tillsweep.sources.store import Store, Table
 
 TAKINGS = Table(
@@ -21,9 +22,10 @@ TAKINGS = Table(
     },
     key=("merchant_id", "txn_date"),
 )
+# The feed transactions that the takings already include.
 MERGED = Table(
     "daily_takings_merged",
-    {"txn_id": "bigint", "terminal_id": "string", "txn_ts": "timestamp_ntz", "amount_cents": "bigint"},
+    {name: FEED[name] for name in ("txn_id", "terminal_id", "txn_ts", "amount_cents")},
 )
 
 
@@ -37,7 +39,9 @@ def daily_takings(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     )
 
 
-def update_takings(store: Store, feed: DataFrame, history: DataFrame, owners: DataFrame) -> DataFrame:
+def update_takings(
+    store: Store, feed: DataFrame, history: DataFrame, owners: DataFrame
+) -> DataFrame:
     """Merge the feed's new transactions into the table, which is first built from history.
 
     Only the days that gain rows are written, however old they are; `merge_action` tells what the

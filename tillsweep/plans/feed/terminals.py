@@ -22,7 +22,9 @@ def active_terminals(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     return owners.join(used, "terminal_id").select("merchant_id", "terminal_id")
 
 
-def unmatched_money(transactions: DataFrame, terminals: DataFrame, merchants: DataFrame) -> DataFrame:
+def unmatched_money(
+    transactions: DataFrame, terminals: DataFrame, merchants: DataFrame
+) -> DataFrame:
     """Unpaid money that settlement skips because its terminal leads to no merchant.
 
     An unknown terminal that differs from a known one only in case or outer blanks is named as
@@ -63,7 +65,9 @@ def download_lag(transactions: DataFrame) -> DataFrame:
     """How late each terminal delivers, with exact percentiles; negative lags mean a wrong clock."""
     lag = F.col("lag_s")
     lags = transactions.where(present("terminal_id", "txn_ts", "download_ts")).select(
-        "terminal_id", "txn_id", seconds_between(F.col("txn_ts"), F.col("download_ts")).alias("lag_s")
+        "terminal_id",
+        "txn_id",
+        seconds_between(F.col("txn_ts"), F.col("download_ts")).alias("lag_s"),
     )
 
     def percentile(percent: int) -> Column:

@@ -58,7 +58,9 @@ def daily_float(
     goes_dormant = F.col("until").isNull() | (F.col("until") > dormant_from)
 
     def change(day: Column, sign: int, dormant: bool) -> Column:
-        return F.struct(day.alias("day"), F.lit(sign).alias("sign"), F.lit(dormant).alias("dormant"))
+        return F.struct(
+            day.alias("day"), F.lit(sign).alias("sign"), F.lit(dormant).alias("dormant")
+        )
 
     moves = F.array(
         change(F.col("since"), 1, False),
@@ -120,7 +122,9 @@ def _with_parents(placed: DataFrame) -> DataFrame:
     key = "card_id", "balance"
     continues = F.coalesce(F.col("old_cents") == F.col("prev.new_cents"), F.lit(False))
     is_stray = present("old_cents", "prev") & ~continues
-    just_before = F.struct(F.col("prev.txn_id").alias("id"), (F.col("position") - 1).alias("position"))
+    just_before = F.struct(
+        F.col("prev.txn_id").alias("id"), (F.col("position") - 1).alias("position")
+    )
     in_line = placed.where(~is_stray).select(*node, F.when(continues, just_before).alias("parent"))
 
     def under(balance: str, closes: bool) -> list[Column | str]:

@@ -70,7 +70,9 @@ def double_charges(transactions: DataFrame, within_s: int = DOUBLE_CHARGE_SECOND
     purchases = transactions.where(is_purchase() & present("card_id", "terminal_id", "txn_ts"))
     earlier, later = F.col("prev.txn_ts"), F.col("txn_ts")
     return (
-        OrderedGroups.of(purchases.withColumn("paid", is_settled()), same_charge, ["txn_ts", "txn_id"])
+        OrderedGroups.of(
+            purchases.withColumn("paid", is_settled()), same_charge, ["txn_ts", "txn_id"]
+        )
         .measure(prev=previous("txn_id", "txn_ts", "paid"))
         .rows.where(later - earlier <= seconds(within_s))
         .select(

@@ -60,7 +60,9 @@ def terminal_risk(
     def flow(senders: DataFrame, score: Column, source: str, target: str) -> DataFrame:
         shares = senders.select(source, (score / F.col("degree")).alias("share"))
         received = lookup(edges, shares, source).groupBy(target)
-        return received.agg(F.count("*").alias("degree"), (damping * F.sum("share")).alias("inflow"))
+        return received.agg(
+            F.count("*").alias("degree"), (damping * F.sum("share")).alias("inflow")
+        )
 
     restart, inflow = (1 - damping) * seed, F.col("inflow")
     terminals = flow(cards, seed if iterations % 2 else restart, "card_id", "terminal_id")

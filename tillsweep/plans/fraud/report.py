@@ -78,8 +78,8 @@ def report_lines(transactions: DataFrame, today: date, tag: str) -> DataFrame:
         numbered(heading(TITLE, day, COLUMNS), "heading", F.lit(1)),
         numbered([CLOSING_RULE, *ending(day)], "trailer", F.col("body_lines") + HEAD_LINES + 1),
     )
-    frames = offsets.agg(total("lines").alias("body_lines")).select(F.inline(frame)).drop("line_kind")
-    lines = body.unionByName(frames, allowMissingColumns=True)
+    frames = offsets.agg(total("lines").alias("body_lines")).select(F.inline(frame))
+    lines = body.unionByName(frames.drop("line_kind"), allowMissingColumns=True)
     return lines.select(dated_name(FILE_PREFIX, day, tag).alias("file_name"), "*")
 
 

@@ -10,9 +10,10 @@ is taken out of its profiles again, so it cannot vouch for itself, and a thin pr
 broader one: a card on the scheme, a terminal on its merchant, and the merchant on the scheme.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillsweep.functions.money import quotient
 from tillsweep.functions.nulls import present, total
 from tillsweep.functions.rules import is_purchase
 from tillsweep.functions.times import seconds_between
@@ -32,6 +33,7 @@ TAIL_DEGREES = 8
 # A card that changes terminals faster than this is surprising.
 TRAVEL_SECONDS = 300
 
+_DESCRIBED = "txn_id", "card_id", "terminal_id", "merchant_id", "amount_cents"
 _DAY_PARTS = 6
 _SUMS = ("sized", "size_sum", "size_squares", "timed", *(f"part_{n}" for n in range(_DAY_PARTS)))
 
@@ -44,106 +46,103 @@ def anomaly_scores(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     readings = transactions.withColumns(
         {
             "size": F.when(is_purchase(), F.ln("amount_cents")),
-            "part": F.floor(F.hour("txn_ts") * _DAY_PARTS / 24).cast("int"),
+            "part": quotient(F.hour("txn_ts"), 24 // _DAY_PARTS),
         }
     )
-    added_up = [total(value).alias(name) for name, value in _contributions().items()]
-    by_terminal = materialize(with_merchant(readings.groupBy("terminal_id").agg(*added_up), owners, "left"))
-    merged = [total(name).alias(name) for name in _SUMS]
-    by_merchant = by_terminal.groupBy("merchant_id").agg(F.struct(*merged).alias("merchant"))
-    terminals = by_terminal.select("terminal_id", "merchant_id", F.struct(*_SUMS).alias("terminal"))
-    places = materialize(lookup(terminals, by_merchant, "merchant_id", "left"))
-    scheme = _scheme_expectation(by_terminal.agg(*merged).first().asDict())
-
-    on_card = (
-        OrderedGroups.of(readings, ["card_id"], card_order())
-        .measure(
-            prev=previous("txn_ts", "terminal_id"),
-            **{name: group_sum(value) for name, value in _contributions().items()},
-        )
-        .rows.withColumn("card", F.when(present("card_id"), F.struct(*_SUMS)))
-        .withColumn("expected", _expect(F.col("card"), scheme))
-        .withColumns({**_signals("card"), "card_pace": _pace_surprise()})
+    places, scheme = _place_profiles(readings, owners)
+    placed = (
+        lookup(readings, places, "terminal_id", "left")
+        .withColumns(_scheme_expectation(scheme))
+        .withColumns(_refined_by("merchant"))
+        .withColumns(_refined_by("terminal"))
+        .withColumns(_signals("terminal"))
+        .select(*_DESCRIBED, "txn_ts", "size", "part", *_signals("terminal"))
     )
+    card_profile = {name: group_sum(value) for name, value in _contributions("card").items()}
     scored = (
-        lookup(on_card, places, "terminal_id", "left")
-        .withColumn("expected", _expect(F.col("merchant"), scheme))
-        .withColumn("expected", _expect(F.col("terminal"), F.col("expected")))
-        .withColumns(_signals("terminal"))
+        OrderedGroups.of(placed, ["card_id"], card_order(), spread_like=transactions)
+        .measure(prev=previous("txn_ts", "terminal_id"), **card_profile)
+        .rows.withColumns(_scheme_expectation(scheme))
+        .withColumns(_refined_by("card"))
+        .withColumns({**_signals("card"), "card_pace": _pace_surprise()})
+        .withColumn("strongest", F.greatest(*SIGNALS))
     )
-    score = sum(map(F.col, SIGNALS))
-    ranked = (F.struct(F.col(name).alias("value"), F.lit(name).alias("name")) for name in SIGNALS)
-    return scored.fillna(0.0, list(SIGNALS)).select(
-        "txn_id",
-        "card_id",
-        "terminal_id",
-        "merchant_id",
-        "amount_cents",
+    strongest = F.col("strongest")
+    named = F.coalesce(*(F.when(F.col(signal) == strongest, signal) for signal in SIGNALS))
+    return scored.select(
+        *_DESCRIBED,
         *SIGNALS,
-        score.alias("anomaly_score"),
-        F.when(score > 0, F.greatest(*ranked)["name"]).alias("main_signal"),
+        sum(map(F.col, SIGNALS)).alias("anomaly_score"),
+        F.when(strongest > 0, named).alias("main_signal"),
     )
 
 
-def _contributions() -> dict[str, Column]:
-    """What a transaction adds to each sum of a profile."""
+def _contributions(profile: str) -> dict[str, Column]:
+    """What a transaction adds to each sum of a profile. Size is the log of a purchase's amount."""
     size = F.coalesce("size", F.lit(0.0))
-    values = (
-        present("size").cast("int"),
-        size,
-        size * size,
-        present("part").cast("int"),
-        *(F.col("part").eqNullSafe(n).cast("int") for n in range(_DAY_PARTS)),
-    )
-    return dict(zip(_SUMS, values, strict=True))
+    in_parts = (F.col("part").eqNullSafe(n) for n in range(_DAY_PARTS))
+    values = present("size"), size, size * size, present("part"), *in_parts
+    return {f"{profile}_{name}": value.cast("double") for name, value in zip(_SUMS, values)}
 
 
-def _expectation(mean: Column, variance: Column, part_share: Column) -> Column:
-    """What is expected of a transaction's log amount, and how common its part of the day is."""
-    return F.struct(mean.alias("mean"), variance.alias("variance"), part_share.alias("part_share"))
+def _place_profiles(readings: DataFrame, owners: DataFrame) -> tuple[DataFrame, Row]:
+    """Each terminal's profile beside its merchant's, and the profile of the whole scheme."""
+    added_up = (total(value).alias(name) for name, value in _contributions("terminal").items())
+    by_terminal = readings.groupBy("terminal_id").agg(*added_up)
+    terminals = materialize(with_merchant(by_terminal, owners, "left"))
 
+    def merged(prefix: str) -> list[Column]:
+        return [total(f"terminal_{name}").alias(prefix + name) for name in _SUMS]
 
-def _in_own_part(profile: Column | dict) -> Column:
-    """How many of a profile's transactions fall in the same part of the day as the row."""
-    return F.get(F.array(*(F.lit(profile[f"part_{n}"]) for n in range(_DAY_PARTS))), "part")
+    merchants = terminals.groupBy("merchant_id").agg(*merged("merchant_"))
+    places = materialize(lookup(terminals, merchants, "merchant_id", "left"))
+    return places, terminals.agg(*merged("")).first()
 
 
-def _scheme_expectation(sums: dict) -> Column:
-    count = max(sums["sized"], 1)
-    mean = sums["size_sum"] / count
-    variance = sums["size_squares"] / count - mean**2
-    return _expectation(F.lit(mean), F.lit(variance), _in_own_part(sums) / max(sums["timed"], 1))
+def _scheme_expectation(sums: Row) -> dict[str, Column]:
+    """The `mean` and `variance` of sizes, and the `share` of the row's part of the day."""
+    count = max(sums.sized, 1)
+    mean = sums.size_sum / count
+    shares = [sums[f"part_{n}"] / max(sums.timed, 1) for n in range(_DAY_PARTS)]
+    return {
+        "mean": F.lit(mean),
+        "variance": F.lit(sums.size_squares / count - mean**2),
+        "share": F.get(F.lit(shares), F.col("part").cast("int")),
+    }
 
 
-def _expect(profile: Column, broader: Column) -> Column:
-    """A profile without the row itself, blended with a broader one; that alone if it is null."""
-    size, others = F.col("size"), profile["sized"] - 1
+def _refined_by(profile: str) -> dict[str, Column]:
+    """The expectation so far, blended with a narrower profile less the row itself."""
+    sized, size_sum, size_squares, timed, *parts = (F.col(f"{profile}_{name}") for name in _SUMS)
 
-    def blended(own_sum: Column, own_count: Column, prior: Column) -> Column:
-        weight = F.coalesce(own_count, F.lit(0)) + PRIOR_WEIGHT
-        return (F.coalesce(own_sum, F.lit(0)) + PRIOR_WEIGHT * prior) / weight
+    def blended(name: str, own_sum: Column, own_count: Column) -> Column:
+        return F.coalesce((own_sum + PRIOR_WEIGHT * F.col(name)) / (own_count + PRIOR_WEIGHT), name)
 
-    size_sum = profile["size_sum"] - size
-    deviations = profile["size_squares"] - size * size - F.try_divide(size_sum * size_sum, others)
-    return _expectation(
-        mean=blended(size_sum, others, broader.mean),
-        variance=blended(deviations, others, broader.variance),
-        part_share=blended(_in_own_part(profile) - 1, profile["timed"] - 1, broader.part_share),
-    )
+    size = F.col("size")
+    deviations = size_squares - size * size - (size_sum - size) ** 2 / F.nullifzero(sized - 1)
+    in_own_part = F.get(F.array(*parts), F.col("part").cast("int"))
+    return {
+        "mean": blended("mean", size_sum - size, sized - 1),
+        "variance": blended("variance", deviations, sized - 1),
+        "share": blended("share", in_own_part - 1, timed - 1),
+    }
 
 
 def _signals(subject: str) -> dict[str, Column]:
-    """The amount and hour signals against what is `expected`; null without that profile."""
-    expected = F.col("expected")
-    squared_z = (F.col("size") - expected.mean) ** 2 / (expected.variance + MIN_VARIANCE)
-    amount = (TAIL_DEGREES + 1) / 2 * F.log1p(squared_z / TAIL_DEGREES)
-    # Only a part of the day that is rarer than an even spread would make it counts.
-    hour = F.greatest(-F.ln(expected.part_share * _DAY_PARTS), F.lit(0.0))
-    known = present(subject)
-    return {f"{subject}_amount": F.when(known, amount), f"{subject}_hour": F.when(known, hour)}
+    """How far a row's amount and hour are from the expectation for its card or terminal."""
+    squared_z = (F.col("size") - F.col("mean")) ** 2 / (F.col("variance") + MIN_VARIANCE)
+    surprises = {
+        "amount": (TAIL_DEGREES + 1) / 2 * F.log1p(squared_z / TAIL_DEGREES),
+        # Only a part of the day that is rarer than an even spread would make it counts.
+        "hour": -F.ln(F.col("share") * _DAY_PARTS),
+    }
+    return {
+        f"{subject}_{name}": F.greatest(F.when(present(f"{subject}_id"), surprise), F.lit(0.0))
+        for name, surprise in surprises.items()
+    }
 
 
 def _pace_surprise() -> Column:
     gap = seconds_between(F.col("prev.txn_ts"), F.col("txn_ts"))
     moved = present("card_id") & (F.col("terminal_id") != F.col("prev.terminal_id"))
-    return F.when(moved & (gap < TRAVEL_SECONDS), F.ln(TRAVEL_SECONDS / (gap + 1)))
+    return F.when(moved & (gap < TRAVEL_SECONDS), F.ln(TRAVEL_SECONDS / (gap + 1))).otherwise(0.0)

@@ -21,7 +21,6 @@ from tillsweep.functions.rules import is_refund
 from tillsweep.functions.times import day_of, seconds
 from tillsweep.plans.fraud.breaks import card_sequence, is_raise, jump
 from tillsweep.sources.files import unique_name
-from tillsweep.sources.schemas import conform
 from tillsweep.sources.scratch import materialize
 from tillsweep.sources.store import Store, Table
 
@@ -48,7 +47,9 @@ def card_features(transactions: DataFrame) -> DataFrame:
     measures = {
         "transactions": F.count("*"),
         "reloads": F.count_if(is_refund()),
-        "quick_uses": F.count_if(F.col("txn_ts") - F.col("prev.txn_ts") <= seconds(QUICK_USE_SECONDS)),
+        "quick_uses": F.count_if(
+            F.col("txn_ts") - F.col("prev.txn_ts") <= seconds(QUICK_USE_SECONDS)
+        ),
         "restored_balances": F.count_if(restores),
         "likely_reloads": F.count_if(like_reload),
         "other_raises": F.count_if(is_raise() & ~restores & ~like_reload),
@@ -122,4 +123,4 @@ def _record_quality(store: Store, test: DataFrame) -> None:
         total("label").alias("test_frauds"),
         F.lit(auc).alias("test_auc"),
     )
-    store.append(MODEL_QUALITY, conform(quality, MODEL_QUALITY.schema))
+    store.append(MODEL_QUALITY, quality)

@@ -40,6 +40,7 @@ def forecast_week(transactions: DataFrame, owners: DataFrame, first_day: date) -
         cents=F.sum("amount_cents"),
     )
     is_history = offset.between(-history_days, -1)
+    mean_purchase = F.col("cents") / F.col("purchases")
 
     def outlook(ahead: int) -> Column:
         same_weekday = F.pmod(offset, F.lit(WEEK)) == ahead
@@ -61,7 +62,7 @@ def forecast_week(transactions: DataFrame, owners: DataFrame, first_day: date) -
         .agg(
             F.least(F.ceil(-F.min(offset) / WEEK), F.lit(HISTORY_WEEKS)).alias("weeks_trading"),
             total("purchases", is_history).alias("in_history"),
-            F.median(F.when(is_history, F.col("cents") / F.col("purchases"))).alias("typical_cents"),
+            F.median(F.when(is_history, mean_purchase)).alias("typical_cents"),
             F.array(*map(outlook, range(WEEK))).alias("week"),
         )
         .where(F.col("weeks_trading") > 0)

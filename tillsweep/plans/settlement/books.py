@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillsweep.functions.rules import is_settled
 from tillsweep.operators.joins import lookup
+from tillsweep.operators.parallel import in_parallel
 from tillsweep.operators.upserts import in_range_of
 from tillsweep.plans.feed.verdicts import accepted, rejected, unstamped
 from tillsweep.plans.settlement.payouts import BAD_ACCOUNT
@@ -43,6 +44,7 @@ PAYOUTS = Table(
         "total_cents": "bigint",
         "outcome": "string",
         "lodgement_nr": "string",
+        "batch": "bigint",
     },
 )
 # Stamps withdrawn by a repair.
@@ -119,8 +121,12 @@ class Books:
             judged = lookup(judged, stored, "txn_id", "left_anti")
         known = self.quarantine()
         rejects = lookup(rejected(judged), known, schemas.FEED, "left_anti", nulls_match=True)
-        self.store.append(QUARANTINE, rejects)
-        return self.store.append(ADDED, unstamped(accepted(judged)))
+        added, _ = in_parallel(
+            self.store.spark,
+            lambda: self.store.append(ADDED, unstamped(accepted(judged))),
+            lambda: self.store.append(QUARANTINE, rejects),
+        )
+        return added
 
     def stamp(self, payouts: DataFrame) -> None:
         """Give all unsettled transactions of each paid merchant its lodgement number."""

@@ -21,6 +21,7 @@ from tillsweep.plans.banking.summary import summary_lines
 from tillsweep.plans.feed.verdicts import judge_feed
 from tillsweep.plans.settlement import runs
 from tillsweep.plans.settlement.books import Books
+from tillsweep.plans.settlement.payouts import BatchLimits
 from tillsweep.plans.settlement.runs import Run
 from tillsweep.plans.settlement.settle import Terms, settle
 from tillsweep.sources.outbox import deliver_documents, queue_documents
@@ -34,14 +35,16 @@ RUN_HOUR = 18
 class DailySettlement:
     """The daily job on one state of the input folder.
 
-    `tag` ends the names of its documents. `on_write` hears of each write, and `timer` measures
-    in seconds how long a run takes.
+    `tag` ends the names of its documents. A day too large for one bank file fails, unless `limits`
+    has it split into batches that each get a debit and a file. `on_write` hears of each write, and
+    `timer` measures in seconds how long a run takes.
     """
 
     spark: SparkSession
     input_dir: str
     store_dir: str
     tag: str
+    limits: BatchLimits | None = None
     on_write: Callable[[str], None] = log_write
     timer: Callable[[], float] = time.monotonic
 
@@ -85,10 +88,9 @@ class DailySettlement:
         """Run the period's unfinished days in order, each on the feed as it stood that evening."""
         books = self.books()
         deliver_documents(books.store)
-        return [
-            self.run(datetime(day.year, day.month, day.day, RUN_HOUR), retry=True, only_delivered=True)
-            for day in runs.unfinished_days(books, period)
-        ]
+        days = runs.unfinished_days(books, period)
+        evenings = (datetime(day.year, day.month, day.day, RUN_HOUR) for day in days)
+        return [self.run(as_of, retry=True, only_delivered=True) for as_of in evenings]
 
     def _load_and_settle(self, books: Books, as_of: datetime, only_delivered: bool) -> None:
         terms = self._terms
@@ -97,8 +99,9 @@ class DailySettlement:
             delivered = F.col("download_ts")
             judged = judged.where(delivered.isNull() | (delivered <= wall_clock(as_of)))
         books.load(judged)
-        entries = settle(books, terms, as_of)
-        bank_file = bank_file_lines(entries, terms.payer, terms.settings, self.tag)
+        entries = settle(books, terms, as_of, self.limits)
+        by_batch = self.limits is not None
+        bank_file = bank_file_lines(entries, terms.payer, terms.settings, self.tag, by_batch)
         summary = summary_lines(books.ledger(), Period(as_of.date(), as_of.date()), self.tag)
         documents = bank_file.unionByName(summary.select(*bank_file.columns))
         queue_documents(books.store, documents, self.output_folder())

@@ -1,4 +1,4 @@
-"""The ledger entries of a settlement: a credit per paid merchant and one balancing debit."""
+"""The ledger entries of a settlement: a credit per paid merchant and a debit per batch."""
 
 from datetime import datetime
 
@@ -9,6 +9,7 @@ from tillsweep.errors import SettlementError
 from tillsweep.functions.nulls import total
 from tillsweep.functions.rules import CREDIT_CODE, DEBIT_CODE, is_credit
 from tillsweep.functions.times import wall_clock
+from tillsweep.operators.ordered import OrderedGroups, running_sum
 from tillsweep.plans.settlement.payouts import (
     TITLE_WIDTH,
     is_paid,
@@ -28,26 +29,37 @@ def credit_entries(payouts: DataFrame, payer: Payer, as_of: datetime) -> DataFra
     return _as_entries(paid, CREDIT_CODE, payer, as_of)
 
 
-def debit_entry(credits: DataFrame, payer: Payer, as_of: datetime) -> DataFrame:
-    """The payer's debit for the credits, under the next lodgement number; none without credits."""
-    totals = credits.agg(
-        F.sum("amount_cents").alias("amount_cents"), F.max(lodgement_counter()).alias("counter")
+def debit_entries(payouts: DataFrame, payer: Payer, as_of: datetime) -> DataFrame:
+    """The payer's debit for each batch, under the number after its last credit's."""
+    totals = (
+        payouts.where(is_paid())
+        .groupBy("batch")
+        .agg(F.sum("total_cents").alias("amount_cents"), F.max(lodgement_counter()).alias("last"))
     )
-    debit = totals.where(F.col("counter").isNotNull()).withColumns(
+    debits = totals.withColumns(
         {
             "merchant_id": F.lit(payer.org_id),
             "bsb": F.lit(payer.bsb),
             "account_nr": F.lit(payer.account_nr),
             "title": F.lit(payer.title and payer.title[:TITLE_WIDTH]),
-            "lodgement_nr": lodgement_number(as_of.date(), F.col("counter") + 1),
+            "lodgement_nr": lodgement_number(as_of.date(), F.col("last") + 1),
         }
     )
-    return _as_entries(debit, DEBIT_CODE, payer, as_of)
+    return _as_entries(debits, DEBIT_CODE, payer, as_of)
 
 
 def settlement_entries(payouts: DataFrame, payer: Payer, as_of: datetime) -> DataFrame:
-    credits = credit_entries(payouts, payer, as_of)
-    return credits.unionByName(debit_entry(credits, payer, as_of))
+    return credit_entries(payouts, payer, as_of).unionByName(debit_entries(payouts, payer, as_of))
+
+
+def with_batch_no(entries: DataFrame) -> DataFrame:
+    """Number a settlement's batches from 1. In lodgement order, each debit closes one."""
+    batch_no = F.col("debits_so_far") + is_credit().cast("int")
+    return (
+        OrderedGroups.of(entries, [], ["lodgement_nr"])
+        .measure(debits_so_far=running_sum((~is_credit()).cast("int")))
+        .rows.select(*entries.columns, batch_no.alias("batch_no"))
+    )
 
 
 def control_totals() -> list[Column]:

@@ -5,7 +5,8 @@ WITH run AS (
     SELECT arrivals.* FROM arrivals, run
     WHERE loadable_from <= run.business_date + TIME '18:00' AND NOT EXISTS (
         FROM earlier_payments p JOIN terminals t USING (merchant_id)
-        WHERE t.terminal_id = arrivals.terminal_id AND loadable_from <= p.business_date + TIME '18:00'
+        WHERE t.terminal_id = arrivals.terminal_id
+            AND loadable_from <= p.business_date + TIME '18:00'
     )
 )
 SELECT * FROM earlier_payments

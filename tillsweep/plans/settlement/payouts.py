@@ -1,11 +1,13 @@
 """Who is owed what, who is paid, and under which lodgement number."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsweep.functions.accounts import has_sound_account
+from tillsweep.functions.money import quotient
 from tillsweep.functions.nulls import total
 from tillsweep.functions.rules import is_settled, minimum_on
 from tillsweep.functions.text import is_digits, zero_padded
@@ -23,7 +25,17 @@ SWEPT = "swept"
 PAID = "paid"
 
 
-def merchant_totals(transactions: DataFrame, terminals: DataFrame, merchants: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class BatchLimits:
+    """The most credits and cents that one debit, and so one bank file, may cover."""
+
+    credits: int
+    cents: int
+
+
+def merchant_totals(
+    transactions: DataFrame, terminals: DataFrame, merchants: DataFrame
+) -> DataFrame:
     """What each merchant with unsettled transactions is owed, with its title and bank details.
 
     Every unstamped transaction counts, whatever its date, status or error code.
@@ -83,12 +95,30 @@ def last_counter(ledger: DataFrame, transactions: DataFrame, day: date) -> int:
 
 
 def with_lodgement_numbers(
-    decided: DataFrame, merchants: DataFrame, day: date, after: int
+    decided: DataFrame, merchants: DataFrame, day: date, after: int, limits: BatchLimits | None
 ) -> DataFrame:
-    """Number the paid totals by merchant id, from counter `after` + 1; the others get null."""
-    number = F.when(is_paid(), lodgement_number(day, F.col("paid_so_far") + after))
+    """Number the paid totals by merchant id, from counter `after` + 1; the others get null.
+
+    Each also gets its `batch`, of which there is only one unless there are limits. The counter
+    after a batch's last is left free for its debit.
+    """
+    cents = F.when(is_paid(), F.col("total_cents")).otherwise(0)
+    running = {"paid_so_far": running_sum(is_paid().cast("int"))}
+    batch = F.lit(0)
+    if limits:
+        # Payments that begin within the same half of the limit, and are no larger than that
+        # half, stay within the limit together. Any larger one opens a batch of its own.
+        half = limits.cents // 2
+        running["cents_so_far"] = running_sum(cents)
+        running["large_so_far"] = running_sum((cents > half).cast("int"))
+        batch = (
+            quotient(F.col("paid_so_far") - 1, limits.credits)
+            + quotient(F.col("cents_so_far") - cents, half)
+            + F.col("large_so_far")
+        )
+    number = F.when(is_paid(), lodgement_number(day, after + F.col("paid_so_far") + batch))
     return (
         OrderedGroups.of(decided, [], ["merchant_id"], spread_like=merchants)
-        .measure(paid_so_far=running_sum(is_paid().cast("int")))
-        .rows.select(*decided.columns, number.alias("lodgement_nr"))
+        .measure(**running)
+        .rows.select(*decided.columns, number.alias("lodgement_nr"), batch.alias("batch"))
     )

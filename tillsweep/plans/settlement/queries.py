@@ -14,17 +14,19 @@ from tillsweep.functions.nulls import total
 from tillsweep.functions.rules import is_credit, is_settled, minimum_on
 from tillsweep.functions.times import day_of
 from tillsweep.operators.calendar import Period
-from tillsweep.plans.banking.records import payment_records, read_bank_files
+from tillsweep.plans.banking.bank_file import FILE_LIMITS
+from tillsweep.plans.banking.records import payment_records, read_bank_files, validate_files
 from tillsweep.plans.defaults import AS_OF, FILE_TAG, MISSED_DAYS, MONTH_END_AS_OF, TODAY
 from tillsweep.plans.feed.verdicts import judge_feed
 from tillsweep.plans.settlement import ledger, payouts, runs
 from tillsweep.plans.settlement.books import LEDGER, PAYOUTS, SETTLED, Books
 from tillsweep.plans.settlement.daily import DailySettlement
 from tillsweep.plans.settlement.drills import killed_after
+from tillsweep.plans.settlement.payouts import BatchLimits
 from tillsweep.plans.settlement.repair import release_orphans
 from tillsweep.plans.settlement.settle import Terms, decide_payouts, settle
 from tillsweep.sources.scratch import materialize, work_folder
-from tillsweep.sources.settings import Settings, read_minimum, read_payer
+from tillsweep.sources.settings import Payer, Settings, read_minimum, read_payer
 from tillsweep.sources.tables import Tables
 
 
@@ -48,6 +50,16 @@ def month_end_settlement(
     return decided.select("merchant_id", "txn_count", "total_cents", "outcome", "lodgement_nr")
 
 
+def split_settlement(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, limits: BatchLimits = FILE_LIMITS
+) -> DataFrame:
+    """The bank files of a daily run that uses as many as it needs, checked as the bank would."""
+    job = _trial_job(spark, data_dir)
+    job.limits = limits
+    job.run(as_of)
+    return validate_files(read_bank_files(spark, job.store_dir))
+
+
 def settlement_catch_up(
     spark: SparkSession, data_dir: str, period: Period = MISSED_DAYS
 ) -> DataFrame:
@@ -135,8 +147,7 @@ def settle_transactions(spark: SparkSession, data_dir: str, as_of: datetime = AS
 def stamp_transactions(spark: SparkSession, data_dir: str, day: date = TODAY) -> DataFrame:
     """Every transaction's stored stamp after the day's payments have been applied."""
     books = Books.trial(spark, data_dir)
-    decided = decide_payouts(books, day, read_minimum(books.tables.reference_values))
-    books.stamp(books.store.append(PAYOUTS, decided))
+    books.stamp(books.store.append(PAYOUTS, _preview(books, day)))
     books.store.commit()
     untouched = books.tables.transactions.where(is_settled()).unionByName(books.unsettled())
     return (
@@ -170,7 +181,9 @@ def merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     above_minimum = F.col("total_cents") > read_minimum(tables.reference_values)
     return (
         payouts.merchant_totals(tables.transactions, tables.terminals, tables.merchants)
-        .withColumns({"above_minimum": above_minimum, "payable": above_minimum & has_sound_account()})
+        .withColumns(
+            {"above_minimum": above_minimum, "payable": above_minimum & has_sound_account()}
+        )
         .drop("bsb", "account_nr")
     )
 
@@ -190,26 +203,26 @@ def payable_count(spark: SparkSession, data_dir: str, day: date = TODAY) -> Data
 
 def lodgement_numbers(spark: SparkSession, data_dir: str, day: date = TODAY) -> DataFrame:
     """The outcome and lodgement number that a settlement on the day would give each merchant."""
-    books = Books.trial(spark, data_dir)
-    return decide_payouts(books, day, read_minimum(books.tables.reference_values))
+    return _preview(Books.trial(spark, data_dir), day).drop("batch")
 
 
 def settlement_ledger(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The ledger entries that a settlement would book, without booking them."""
-    tables = Tables(spark, data_dir)
-    payer = read_payer(tables.organisations, Settings(tables.parameters))
-    decided = materialize(lodgement_numbers(spark, data_dir, as_of.date()))
-    return ledger.settlement_entries(decided, payer, as_of)
+    books = Books.trial(spark, data_dir)
+    decided = materialize(_preview(books, as_of.date()))
+    return ledger.settlement_entries(decided, _payer(books), as_of)
 
 
 def ledger_credits(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The merchants' credits that a settlement would book."""
-    return settlement_ledger(spark, data_dir, as_of).where(is_credit())
+    books = Books.trial(spark, data_dir)
+    return ledger.credit_entries(_preview(books, as_of.date()), _payer(books), as_of)
 
 
 def organisation_debit(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The debit that the payer must fund for the next settlement."""
-    return settlement_ledger(spark, data_dir, as_of).where(~is_credit())
+    books = Books.trial(spark, data_dir)
+    return ledger.debit_entries(_preview(books, as_of.date()), _payer(books), as_of)
 
 
 def control_totals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -219,3 +232,11 @@ def control_totals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def _trial_job(spark: SparkSession, data_dir: str) -> DailySettlement:
     return DailySettlement(spark, data_dir, work_folder(spark, "books"), FILE_TAG)
+
+
+def _preview(books: Books, day: date) -> DataFrame:
+    return decide_payouts(books, day, read_minimum(books.tables.reference_values))
+
+
+def _payer(books: Books) -> Payer:
+    return read_payer(books.tables.organisations, Settings(books.tables.parameters))

@@ -29,7 +29,9 @@ def release_orphans(books: Books) -> DataFrame:
     """
     orphaned = materialize(orphaned_transactions(books.settled(), books.ledger()))
     traced = with_merchant(orphaned, books.tables.terminals, "left")
-    trail = books.store.append(RELEASED, traced.withColumnRenamed("lodgement_nr", "old_lodgement_nr"))
+    trail = books.store.append(
+        RELEASED, traced.withColumnRenamed("lodgement_nr", "old_lodgement_nr")
+    )
     books.store.append(ADDED, unstamped(orphaned))
     books.store.commit()
     return trail

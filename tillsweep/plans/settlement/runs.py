@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tillsweep.functions.times import day_of, wall_clock
 from tillsweep.operators.calendar import Period
 from tillsweep.plans.settlement.books import Books
-from tillsweep.sources.schemas import conform
 from tillsweep.sources.store import Store, Table
 
 RUN_EVENTS = Table(
@@ -78,7 +77,9 @@ def open_run(books: Books, as_of: datetime, retry: bool) -> Run:
     return run
 
 
-def close_run(store: Store, run: Run, at: datetime, outcome: str, remarks: str = NO_REMARKS) -> None:
+def close_run(
+    store: Store, run: Run, at: datetime, outcome: str, remarks: str = NO_REMARKS
+) -> None:
     """Log how a run ended, in one commit with everything else that it wrote to the store."""
     _record(store, run, CLOSED, at, outcome, remarks[:REMARKS_WIDTH])
 
@@ -108,8 +109,10 @@ def audit_guard(log: DataFrame) -> DataFrame:
     )
 
 
-def _record(store: Store, run: Run, event_nr: int, at: datetime, outcome: str, remarks: str) -> None:
+def _record(
+    store: Store, run: Run, event_nr: int, at: datetime, outcome: str, remarks: str
+) -> None:
     values = F.lit(run.run_id), F.lit(event_nr), wall_clock(at), F.lit(outcome), F.lit(remarks)
     event = store.spark.range(1, numPartitions=1).select(*values).toDF(*RUN_EVENTS.schema)
-    store.append(RUN_EVENTS, conform(event, RUN_EVENTS.schema))
+    store.append(RUN_EVENTS, event)
     store.commit()

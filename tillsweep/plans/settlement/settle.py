@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsweep.errors import InputError
+from tillsweep.operators.parallel import in_parallel
 from tillsweep.plans.settlement import payouts
 from tillsweep.plans.settlement.books import LEDGER, PAYOUTS, Books
 from tillsweep.plans.settlement.ledger import require_balanced, settlement_entries
+from tillsweep.plans.settlement.payouts import BatchLimits
 from tillsweep.sources.settings import Payer, Settings, read_minimum, read_payer
 from tillsweep.sources.tables import Tables
 
@@ -26,32 +28,43 @@ class Terms:
     @classmethod
     def check(cls, tables: Tables) -> Self:
         """Read the terms, failing on any that is missing and on ids that would be paid twice."""
-        settings = Settings(tables.parameters)
-        payer = read_payer(tables.organisations, settings)
-        minimum_cents = read_minimum(tables.reference_values)
-        _require_unique_payees(tables.terminals, tables.merchants)
-        return cls(settings, payer, minimum_cents)
+        settings, organisations, minimum_cents, _ = in_parallel(
+            tables.spark,
+            lambda: Settings(tables.parameters),
+            lambda: tables.organisations,
+            lambda: read_minimum(tables.reference_values),
+            lambda: _require_unique_payees(tables.terminals, tables.merchants),
+        )
+        return cls(settings, read_payer(organisations, settings), minimum_cents)
 
 
-def decide_payouts(books: Books, day: date, minimum_cents: int) -> DataFrame:
+def decide_payouts(
+    books: Books, day: date, minimum_cents: int, limits: BatchLimits | None = None
+) -> DataFrame:
     """The outcome for each merchant with unsettled transactions, and its number if it is paid."""
     merchants = books.tables.merchants
     totals = payouts.merchant_totals(books.unsettled(), books.tables.terminals, merchants)
     decided = payouts.with_outcome(totals, day, minimum_cents)
     after = payouts.last_counter(books.ledger(), books.ever_stamped(), day)
-    return payouts.with_lodgement_numbers(decided, merchants, day, after)
+    return payouts.with_lodgement_numbers(decided, merchants, day, after, limits)
 
 
-def settle(books: Books, terms: Terms, as_of: datetime) -> DataFrame:
+def settle(
+    books: Books, terms: Terms, as_of: datetime, limits: BatchLimits | None = None
+) -> DataFrame:
     """Settle the unsettled transactions and return the new ledger entries.
 
     Entries and stamps both derive from the payouts as written, so they cannot disagree, and they
     become visible together when the caller commits the store.
     """
-    decided = books.store.append(PAYOUTS, decide_payouts(books, as_of.date(), terms.minimum_cents))
-    entries = books.store.append(LEDGER, settlement_entries(decided, terms.payer, as_of))
+    decisions = decide_payouts(books, as_of.date(), terms.minimum_cents, limits)
+    decided = books.store.append(PAYOUTS, decisions)
+    entries, _ = in_parallel(
+        books.store.spark,
+        lambda: books.store.append(LEDGER, settlement_entries(decided, terms.payer, as_of)),
+        lambda: books.stamp(decided),
+    )
     require_balanced(entries)
-    books.stamp(decided)
     return entries
 
 

@@ -21,6 +21,8 @@ def write_snapshot(books: Books, folder: str) -> None:
         for name, schema in INPUT_TABLES.items()
         if files.exists(source.path(name))
     }
-    tables.update(card_txns=books.transactions(), ledger_entries=books.ledger(), run_log=run_log(books))
+    tables.update(
+        card_txns=books.transactions(), ledger_entries=books.ledger(), run_log=run_log(books)
+    )
     for name, rows in tables.items():
         rows.write.parquet(target.path(name))

@@ -20,11 +20,12 @@ PART_LINES = 1 << 20
 SUPERSEDED_FOLDER = "_superseded"
 
 
-def dated_name(prefix: str, day: Column, tag: str) -> Column:
-    """A document's name: `<prefix>_<ddMMyyyy>_<tag>.dat`."""
+def dated_name(prefix: str, day: Column, tag: str, number: Column | None = None) -> Column:
+    """A document's name: `<prefix>_<ddMMyyyy>_<tag>.dat`, with any `-<number>` after the tag."""
     if not re.fullmatch(r"[A-Za-z0-9_-]+", tag):
         raise SettingError(f"file tag {tag!r} may hold only letters, digits, '_' and '-'")
-    return F.concat(F.lit(f"{prefix}_"), F.date_format(day, "ddMMyyyy"), F.lit(f"_{tag}.dat"))
+    ending = F.concat_ws("-", F.lit(f"_{tag}"), F.lit(number).cast("string"))
+    return F.concat(F.lit(f"{prefix}_"), F.date_format(day, "ddMMyyyy"), ending, F.lit(".dat"))
 
 
 def stage_documents(lines: DataFrame, staging: str, part_lines: int = PART_LINES) -> dict[str, str]:
@@ -65,10 +66,10 @@ def put_in_place(files: Files, staged: str, target: str) -> None:
 def publish_documents(lines: DataFrame, folder: str, part_lines: int = PART_LINES) -> list[str]:
     """Write documents into a folder, in place of those of the same names; returns their names."""
     files = Files(lines.sparkSession, folder)
-    staging = files.temporary_folder(folder, "_staging")
-    staged = stage_documents(lines, f"{staging}/text", part_lines)
-    for name, path in staged.items():
-        put_in_place(files, path, f"{folder}/{name}")
+    with files.temporary_folder(folder, "_staging") as staging:
+        staged = stage_documents(lines, f"{staging}/text", part_lines)
+        for name, path in staged.items():
+            put_in_place(files, path, f"{folder}/{name}")
     return list(staged)
 
 

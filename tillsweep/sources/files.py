@@ -1,6 +1,8 @@
 """The few file operations that Spark's writers lack, on any Hadoop-compatible file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,9 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._fs.getFileStatus(self._path(path)).isFile()
 
+    def size(self, path: str) -> int:
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def parent(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).getParent().toString()
 
@@ -59,9 +64,13 @@ class Files:
             stream.close()
         self.move(draft, path)
 
-    def temporary_folder(self, parent: str, prefix: str) -> str:
-        """Make a new folder that is removed again when the application ends."""
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Make a new folder, and remove it again after the block or when the application ends."""
         folder = f"{parent}/{unique_name(prefix)}"
-        self._fs.mkdirs(self._path(folder))
-        self._fs.deleteOnExit(self._path(folder))
-        return folder
+        made = self._path(folder)
+        self._fs.mkdirs(made)
+        self._fs.deleteOnExit(made)
+        yield folder
+        self._fs.delete(made, True)
+        self._fs.cancelDeleteOnExit(made)

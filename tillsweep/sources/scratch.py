@@ -1,12 +1,17 @@
 """Working space on the cluster's shared storage, where results outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsweep.errors import SettingError
 from tillsweep.sources.files import Files, unique_name
 
+_scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -29,10 +34,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a temporary table and read them from there.
 
     This cuts lineage as a checkpoint does, but later steps still prune columns, and the planner
-    sees the true size when it decides whether a join side may be broadcast.
+    sees the true size when it decides whether a join side may be broadcast. The table lasts until
+    the end of the enclosing `scratch_scope`, or else of the application.
     """
     spark = rows.sparkSession
     shared = shared_folder(spark)
-    folder = Files(spark, shared).temporary_folder(shared, "intermediate")
+    scope = _scope.get(ExitStack())
+    folder = scope.enter_context(Files(spark, shared).temporary_folder(shared, "intermediate"))
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what a block materializes when it ends, so that a stream does not fill the folder."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -8,20 +8,25 @@ stopped job wrote is listed nowhere and is never read. Nothing is overwritten or
 
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsweep.sources.files import Files, unique_name
-from tillsweep.sources.schemas import Schema, ddl
+from tillsweep.sources.schemas import Schema, conform, ddl
 from tillsweep.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
-# Upserts that a keyed table collects before they are folded into one folder again.
-MAX_CHANGE_SETS = 16
+# The folders that a table may have before its newest are merged.
+MAX_FOLDERS = 24
+
+# What an upsert adds to its rows; a higher `_change` overrides a lower.
+_CHANGE_MARKS = {"_deleted": "boolean", "_change": "int"}
 
 
 @dataclass(frozen=True)
@@ -49,20 +54,18 @@ class Store:
         self.root = root
         self.on_write = on_write
         self._files = Files(spark, root)
-        commits = self._files.names(f"{root}/commits")
-        state = {"version": 0, "tables": {}, "notes": {}}
-        if commits:
-            state = json.loads(self._files.read_text(f"{root}/commits/{commits[-1]}"))
-        self.version: int = state["version"]
+        self.version = self._last_version()
+        state = {"tables": {}, "notes": {}}
+        if self.version:
+            state = json.loads(self._files.read_text(self._commit_path(self.version)))
         self.notes: dict = state["notes"]
         self._folders: dict[str, list[str]] = state["tables"]
 
     def commit(self) -> None:
         """Make all writes visible at once. Fails if another writer has committed meanwhile."""
-        version = self.version + 1
-        state = {"version": version, "tables": self._folders, "notes": self.notes}
-        self._files.create_text(f"{self.root}/commits/{version:012d}.json", json.dumps(state))
-        self.version = version
+        state = {"tables": self._folders, "notes": self.notes}
+        self._files.create_text(self._commit_path(self.version + 1), json.dumps(state))
+        self.version += 1
         self.on_write("commit")
 
     def has(self, table: Table) -> bool:
@@ -73,22 +76,16 @@ class Store:
         folders = self._folders.get(table.name, [])
         if not table.key or len(folders) < 2:
             return self._scan(folders, table.schema)
-        changes = self._scan(folders[1:], {**table.schema, "_deleted": "boolean", "_change": "int"})
-        values = [name for name in table.schema if name not in table.key]
-        changed = (
-            changes.groupBy(*table.key)
-            .agg(F.max_by(F.struct("_deleted", *values), "_change").alias("latest"))
-            .select(*table.key, "latest.*")
-            .where(~F.col("_deleted"))
-        )
-        first = self._scan(folders[:1], table.schema)
-        same_key = [first[name].eqNullSafe(changes[name]) for name in table.key]
-        return first.join(changes, same_key, "left_anti").unionByName(changed.drop("_deleted"))
+        first, changes = self._scan(folders[:1], table.schema), self._changes(table, folders[1:])
+        changed_keys = changes.select(F.struct(*table.key).alias("changed"))
+        same_key = [F.col(name).eqNullSafe(F.col("changed")[name]) for name in table.key]
+        changed_rows = changes.where(~F.col("_deleted")).select(*table.schema)
+        return first.join(changed_keys, same_key, "left_anti").unionByName(changed_rows)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows and return them as written, so that later steps need not compute them again."""
-        folder = self._write(table, rows.select(*table.schema))
-        return self._scan([folder], table.schema)
+        self._make_room(table)
+        return self._scan([self._write(table, conform(rows, table.schema))], table.schema)
 
     def clear(self, table: Table) -> None:
         self._folders[table.name] = []
@@ -99,6 +96,7 @@ class Store:
         marked = rows.select(*met.schema, condition.eqNullSafe(True).alias("met"))
         marked.write.partitionBy("met").parquet(f"{self.root}/{folder}")
         for table, part in ((met, f"{folder}/met=true"), (unmet, f"{folder}/met=false")):
+            self._make_room(table)
             folders = self._folders.setdefault(table.name, [])
             if self._files.exists(f"{self.root}/{part}"):
                 folders.append(part)
@@ -110,13 +108,43 @@ class Store:
         if not self._folders.get(table.name):
             self.append(table, rows.where(~deleted))
             return
-        change = len(self._folders[table.name])
-        marks = deleted.alias("_deleted"), F.lit(change).alias("_change")
-        self._write(table, rows.select(*table.schema, *marks))
-        if change >= MAX_CHANGE_SETS:
-            current = self.read(table)
-            self.clear(table)
-            self.append(table, current)
+        self._make_room(table)
+        self._write_changes(table, rows.withColumn("_deleted", deleted))
+
+    def _make_room(self, table: Table) -> None:
+        """Merge a full table's newest folders, and older ones only while they are no larger.
+
+        A large history is therefore not rewritten for the sake of a few small batches.
+        """
+        folders = self._folders.get(table.name, [])
+        if len(folders) < MAX_FOLDERS:
+            return
+        sizes = [self._files.size(f"{self.root}/{folder}") for folder in folders]
+        kept = MAX_FOLDERS // 2
+        while kept and sizes[kept - 1] <= sum(sizes[kept:]):
+            kept -= 1
+        whole = self.read(table)
+        self._folders[table.name] = folders[:kept]
+        if not kept:
+            self._write(table, whole)
+        elif table.key:
+            self._write_changes(table, self._changes(table, folders[kept:]))
+        else:
+            self._write(table, self._scan(folders[kept:], table.schema))
+
+    def _changes(self, table: Table, folders: list[str]) -> DataFrame:
+        """The last change to each key in these folders."""
+        values = [name for name in table.schema if name not in table.key]
+        return (
+            self._scan(folders, {**table.schema, **_CHANGE_MARKS})
+            .groupBy(*table.key)
+            .agg(F.max_by(F.struct("_deleted", *values), "_change").alias("latest"))
+            .select(*table.key, "latest.*")
+        )
+
+    def _write_changes(self, table: Table, changes: DataFrame) -> None:
+        numbered = changes.withColumn("_change", F.lit(len(self._folders[table.name])))
+        self._write(table, conform(numbered, {**table.schema, **_CHANGE_MARKS}))
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"data/{unique_name(table.name)}"
@@ -130,3 +158,15 @@ class Store:
             return empty_table(self.spark, schema)
         paths = (f"{self.root}/{folder}" for folder in folders)
         return self.spark.read.schema(ddl(schema)).parquet(*paths)
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.root}/commits/{version:012d}.json"
+
+    def _last_version(self) -> int:
+        """Commits are numbered without gaps, so the last is found without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._commit_path(version))
+
+        limit = next(2**n for n in count() if is_missing(2**n))
+        return bisect_left(range(1, limit), True, key=is_missing)

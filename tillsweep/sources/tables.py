@@ -1,5 +1,6 @@
 """The scheme's input tables: one Parquet file or folder each, checked against its schema."""
 
+import re
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,10 @@ from tillsweep.operators.joins import terminal_owners
 from tillsweep.sources import schemas
 from tillsweep.sources.schemas import Schema
 
-# Stored types that convert to a declared type without changing a value.
-_CONVERTIBLE = {
-    "bigint": {"tinyint", "smallint", "int"},
-    "int": {"tinyint", "smallint"},
-}
+# Other stored types that are accepted for a declared one, as database exports tend to have them.
+# A zoned time is read as its wall-clock time in the session's zone.
+_WHOLE_NUMBER = r"tinyint|smallint|int|bigint|decimal\([0-9]+,0\)"
+_ACCEPTED = {"bigint": _WHOLE_NUMBER, "int": _WHOLE_NUMBER, "timestamp_ntz": "timestamp(_ntz)?"}
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     for name, kind in schema.items():
         if name not in found:
             raise InputError(f"{path} lacks column {name}")
-        if found[name] != kind and found[name] not in _CONVERTIBLE.get(kind, ()):
+        if not re.fullmatch(_ACCEPTED.get(kind, kind), found[name]):
             raise InputError(f"column {name} of {path} is {found[name]}, not {kind}")
     return schemas.conform(stored, schema)
 

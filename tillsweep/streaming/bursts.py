@@ -57,7 +57,7 @@ def start(
 
 
 def find_bursts(purchases: DataFrame) -> DataFrame:
-    """The runs of at least `MIN_PURCHASES` on a card with at most `MAX_GAP_SECONDS` between them."""
+    """A card's runs of at least `MIN_PURCHASES`, each within `MAX_GAP_SECONDS` of the last."""
     continues = F.col("txn_ts") - F.col("prev.txn_ts") <= seconds(MAX_GAP_SECONDS)
     return (
         OrderedGroups.of(purchases, ["card_id"], ["txn_ts", "txn_id"])

@@ -43,6 +43,7 @@ def load_batch(books: Books, batch: DataFrame) -> None:
     added = books.store.append(ADDED, unstamped(firsts.select("first.*")))
 
     kept = stored.unionByName(added).select("txn_id", F.struct(*FEED).alias("kept"))
-    rejects = lookup(versions, kept, "txn_id", "left").where(~F.struct(*FEED).eqNullSafe(F.col("kept")))
+    is_kept = F.struct(*FEED).eqNullSafe(F.col("kept"))
+    rejects = lookup(versions, kept, "txn_id", "left").where(~is_kept)
     reason = F.when(present("txn_id"), CONFLICT).otherwise(NULL_ID)
     books.store.append(QUARANTINE, rejects.withColumn("reason", reason))

@@ -26,7 +26,11 @@ OPEN_ITEMS = Table(
 
 
 def start(
-    spark: SparkSession, transactions_dir: str, ledger_dir: str, store_dir: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    transactions_dir: str,
+    ledger_dir: str,
+    store_dir: str,
+    pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Keep the open items current for the files that arrive in the two folders."""
     sides = payment_sides(

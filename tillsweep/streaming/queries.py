@@ -44,7 +44,8 @@ def stream_merchant_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store_dir = _prepare(spark, data_dir)
     above_minimum = F.col("owed_cents") > read_minimum(tables.reference_values)
     balances.start(tables, tables.path("txn_feed"), store_dir).awaitTermination()
-    return Store(spark, store_dir).read(balances.BALANCES).withColumn("above_minimum", above_minimum)
+    stored = Store(spark, store_dir).read(balances.BALANCES)
+    return stored.withColumn("above_minimum", above_minimum)
 
 
 def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillsweep.errors import StorageError
 from tillsweep.sources.files import Files
 from tillsweep.sources.schemas import Schema, ddl
+from tillsweep.sources.scratch import scratch_scope
 from tillsweep.sources.store import Store
 
 # By default the file source ignores a file that is a week older than the newest it has seen.
@@ -32,8 +33,8 @@ def read_arrivals(spark: SparkSession, path: str, schema: Schema, pace: Pace) ->
         # The source insists on a folder or a pattern, so this is a pattern with one alternative.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(ddl(schema))
-    return reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=_ANY_AGE).parquet(path)
+    reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.schema(ddl(schema)).parquet(path)
 
 
 def apply_batches(
@@ -60,7 +61,8 @@ def apply_batches(
             # A stateful query saves its state only for batches that are consumed.
             batch.write.format("noop").mode("append").save()
             return
-        apply(store, batch)
+        with scratch_scope():
+            apply(store, batch)
         store.notes[note] = batch_id
         store.commit()
 

@@ -48,7 +48,7 @@ def start(
 
 
 def sweep(books: Books, terms: Terms, as_of: datetime) -> None:
-    """Settle what the stream has carried forward, as is due at month end even if nothing arrives."""
+    """Settle what the stream carried forward, as is due at month end even if nothing arrives."""
     if books.store.has(CARRIED):
         settle(books, terms, as_of)
         books.store.commit()
