@@ -31,6 +31,11 @@ def test_lookup_matches_exactly(spark, how, nulls_match, expected):
     assert rows_of(lookup(rows, table, "key", how, nulls_match)) == expected
 
 
+def test_numbers_of_different_widths_match(spark):
+    rows, table = (frame(spark, {"key": kind}, [(1,)]) for kind in ("int", "bigint"))
+    assert rows_of(lookup(rows, table, "key")) == [(1,)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, how):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)

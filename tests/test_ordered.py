@@ -45,7 +45,7 @@ def walk(rows, grouped):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_every_measure_matches_a_walk(spark, slicing, keys):
     rows = skewed_rows()
-    groups = OrderedGroups.of(frame(spark, SCHEMA, rows), keys, [*ordered.nulls_last("time"), "id"])
+    groups = OrderedGroups.of(frame(spark, SCHEMA, rows), keys, [ordered.NullsLast("time"), "id"])
     result = groups.measure(
         place=ordered.position(),
         running=ordered.running_sum(F.coalesce("value", F.lit(0))),

@@ -55,6 +55,12 @@ def test_a_reader_finds_the_last_of_any_number_of_commits(spark, store_dir):
         assert Store(spark, store_dir).version == version
 
 
+def test_a_store_whose_old_commits_were_pruned_does_not_look_new(spark, tmp_path):
+    (tmp_path / "commits").mkdir()
+    (tmp_path / "commits" / "000000000007.json").write_text('{"tables": {}, "notes": {"a": 1}}')
+    assert Store(spark, str(tmp_path)).notes == {"a": 1}
+
+
 @pytest.mark.parametrize(("history_rows", "is_rewritten"), [(3, True), (20_000, False)])
 def test_upserts_hold_through_a_merge_that_spares_a_large_history(
     spark, store_dir, history_rows, is_rewritten

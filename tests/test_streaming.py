@@ -105,8 +105,8 @@ def test_balances_withdraw_contested_numbers(
     tables, source = Tables(spark, str(awkward_data)), landing("txn_feed")
     run_with_stops(lambda: balances.start(tables, source.folder, store_dir), source)
     stored = Store(spark, store_dir).read(balances.BALANCES)
-    judged = stored.selectExpr("*", "owed_cents > 2000 AS above_minimum")
-    assert_matches_sql(judged, awkward_data, "stream_merchant_balances")
+    flagged = stored.selectExpr("*", "owed_cents > 2000 AS above_minimum")
+    assert_matches_sql(flagged, awkward_data, "stream_merchant_balances")
 
 
 def assert_one_whole_version_of_each_new_number(added, folder) -> set[tuple]:

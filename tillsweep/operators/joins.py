@@ -1,6 +1,6 @@
 """Joins of many rows to one, and the route from a transaction to its merchant."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    on: str | Sequence[str],
+    on: str | Iterable[str],
     how: str = "inner",
     nulls_match: bool = False,
 ) -> DataFrame:
@@ -24,12 +24,10 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = [
-        F.col(key).eqNullSafe(F.col(alias)) if nulls_match else F.col(key) == F.col(alias)
-        for key, alias in aliases.items()
-    ]
-    same_hash = F.xxhash64(*aliases) == F.xxhash64(*aliases.values())
-    joined = rows.join(table.withColumnsRenamed(aliases), [same_hash, *same_key], how)
+    equals = "<=>" if nulls_match else "="
+    same_key = (f"`{key}` {equals} `{alias}`" for key, alias in aliases.items())
+    condition = " AND ".join([f"{_hash(aliases)} = {_hash(aliases.values())}", *same_key])
+    joined = rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how)
     return joined.drop(*aliases.values())
 
 
@@ -57,3 +55,8 @@ def sum_by_merchant(
         .groupBy("merchant_id", *by)
         .agg(*(F.sum(name).alias(name) for name in sums))
     )
+
+
+def _hash(names: Iterable[str]) -> str:
+    """Keys are hashed as text, because equal numbers of different widths hash differently."""
+    return f"xxhash64({', '.join(f'CAST(`{name}` AS string)' for name in names)})"

@@ -24,6 +24,7 @@ SLICE_ABOVE_ROWS = 250_000
 MAX_SLICES = 1 << 15
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 32
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -88,9 +89,8 @@ def latest_before(value: Column) -> Measure:
     )
 
 
-def nulls_last(name: str) -> list[Column]:
-    """Sort columns that put a column's nulls after its values."""
-    return [F.col(name).isNull(), F.col(name)]
+class NullsLast(str):
+    """The name of a sort column whose nulls come after its values."""
 
 
 @dataclass(frozen=True)
@@ -107,27 +107,23 @@ class OrderedGroups:
         cls,
         rows: DataFrame,
         keys: Sequence[str],
-        order: Sequence[Column | str],
+        order: Sequence[str],
         spread_like: DataFrame | None = None,
     ) -> Self:
-        """Group by `keys` (none for a single group) and sort ascending, nulls first, by `order`.
+        """Group by `keys` (none for a single group) and sort ascending by `order`.
 
         Rows that tie on `order` share a slice, so it should end in something unique. Choosing the
         cuts counts and samples the rows. If they are costly to compute, pass a cheaper table with
         much the same spread of keys as `spread_like`; the rows are then computed only once.
         """
-        names = [item if isinstance(item, str) else f"_order_{n}" for n, item in enumerate(order)]
-        derived = {name: item for name, item in zip(names, order) if not isinstance(item, str)}
-        sampled = rows if spread_like is None else spread_like
-        cuts = _Cuts.choose(sampled.withColumns(derived), keys, names)
-        if cuts and spread_like is not None:
-            rows = materialize(rows)
-        rows = rows.withColumns(derived)
-        return cls(cuts.assign(rows) if cuts else rows, keys, names, cuts)
+        cuts = _Cuts.choose(rows if spread_like is None else spread_like, keys, order)
+        if cuts:
+            rows = cuts.assign(rows if spread_like is None else materialize(rows))
+        return cls(rows, keys, order, cuts)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop("_slice", *(f"_order_{n}" for n in range(len(self._order))))
+        return self._rows.drop("_slice")
 
     def where(self, condition: Column) -> Self:
         return replace(self, _rows=self._rows.where(condition))
@@ -138,7 +134,7 @@ class OrderedGroups:
     def measure(self, **measures: Measure) -> Self:
         """Add one column per measure."""
         groups = [*self._keys, "_slice"] if self._cuts else self._keys
-        window = Window.partitionBy(*groups).orderBy(*self._order)
+        window = _window(groups, self._order)
         rows = self._rows.withColumns({name: m.within(window) for name, m in measures.items()})
         if self._cuts:
             # At most two rows per cut, and the cuts were limited when they were chosen.
@@ -153,7 +149,7 @@ class OrderedGroups:
 
     def _inherited(self, measures: dict[str, Measure]) -> DataFrame:
         """What each slice of a cut group inherits from the group's other slices."""
-        order = F.struct(*self._order)
+        order = _sort_key(self._order)
         summaries = (
             self._rows.where(self._cuts.is_cut)
             .groupBy(*self._keys, "_slice")
@@ -191,8 +187,8 @@ class _Cuts:
         slices = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES)
         slice_rows = max(row_count // slices, slice_above // _SLICES_PER_PARTITION) + 1
         step = min(_SAMPLES_PER_SLICE, slice_rows)
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        point = F.struct(*keys, *order)
+        rank = F.row_number().over(_window(keys, order))
+        point = _sort_key([*keys, *order])
         key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
         cuts = (
             rows.select(*keys, *order)
@@ -228,7 +224,19 @@ class _Cuts:
         return rows.drop("_point")
 
 
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    ascending = (F.asc_nulls_last(name) if isinstance(name, NullsLast) else name for name in order)
+    return Window.partitionBy(*keys).orderBy(*ascending)
+
+
+def _sort_key(order: Sequence[str]) -> Column:
+    """A struct that compares as the rows sort."""
+    fields = []
+    for name in order:
+        if isinstance(name, NullsLast):
+            fields.append(F.isnull(name).alias(f"{name}_is_null"))
+        fields.append(name)
+    return F.struct(*fields)
 
 
 def _up_to(window: WindowSpec, end: int) -> WindowSpec:

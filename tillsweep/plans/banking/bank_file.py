@@ -1,5 +1,7 @@
 """Writing bank files: a header, one detail per ledger entry and a footer of control totals."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ def header_line(day: Column, payer: Payer, settings: Settings) -> Column:
     )
 
 
+@cache
 def detail_line() -> Column:
     """The record of a ledger entry. One that would send money astray fails the job."""
     bad_bsb = F.raise_error(F.format_string(f"bsb must be {BSB_DIGITS} digits, got '%s'", "bsb"))

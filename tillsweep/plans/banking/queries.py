@@ -137,4 +137,4 @@ def _output_folder(tables: Tables) -> str:
 
 
 def _sound_days(tables: Tables) -> DataFrame:
-    return reissue.judge_days(tables.ledger).where(F.isnull("withheld_reason"))
+    return reissue.screen_days(tables.ledger).where(F.isnull("withheld_reason"))

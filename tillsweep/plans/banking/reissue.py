@@ -17,7 +17,7 @@ from tillsweep.sources.documents import publish_documents
 from tillsweep.sources.settings import Settings, read_payer
 from tillsweep.sources.store import Table
 
-# Every ledger day as the last reissue judged it; a withheld day has a reason.
+# Every ledger day as the last reissue found it; a withheld day has a reason.
 REISSUE_DAYS = Table(
     "reissue_days",
     {
@@ -40,7 +40,7 @@ def fits_a_record() -> Column:
     )
 
 
-def judge_days(ledger: DataFrame) -> DataFrame:
+def screen_days(ledger: DataFrame) -> DataFrame:
     """Each ledger day's control totals and the first reason, if any, to withhold its file."""
     reason = (
         F.when(F.col("unfit_count") > 0, "unfit_entries")
@@ -69,7 +69,7 @@ def reissue_bank_files(books: Books, tag: str) -> DataFrame:
     folder = settings.output_folder(store.root)
 
     store.clear(REISSUE_DAYS)
-    sound_days = store.append(REISSUE_DAYS, judge_days(ledger)).where(F.isnull("withheld_reason"))
+    sound_days = store.append(REISSUE_DAYS, screen_days(ledger)).where(F.isnull("withheld_reason"))
     entries = ledger.join(sound_days, day_of("created_ts") == F.col("business_date"), "left_semi")
     published = publish_documents(bank_file_lines(entries, payer, settings, tag), folder)
     store.commit()

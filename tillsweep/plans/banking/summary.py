@@ -4,6 +4,8 @@ It is printed from the ledger alone, so any past day can be reprinted, and a who
 the same single pass as one day.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tillsweep.functions.rules import is_credit
 from tillsweep.functions.text import blanks, fitted, left_aligned, right_aligned
 from tillsweep.functions.times import day_of
 from tillsweep.operators.calendar import Period
-from tillsweep.operators.ordered import OrderedGroups, nulls_last, position
+from tillsweep.operators.ordered import NullsLast, OrderedGroups, position
 from tillsweep.plans.banking import layout
 from tillsweep.plans.settlement.ledger import control_totals
 from tillsweep.sources.documents import dated_name, publish_documents
@@ -39,6 +41,7 @@ def entry_kind() -> Column:
     return F.when(is_credit(), "credit").otherwise("debit")
 
 
+@cache
 def entry_line() -> Column:
     """A debit shows no id, since its id is the payer's and could pass for a merchant's."""
     return F.concat_ws(
@@ -71,7 +74,7 @@ def summary_lines(ledger: DataFrame, period: Period, tag: str) -> DataFrame:
             F.monotonically_increasing_id().alias("entry_id"),
         )
     )
-    order = [*nulls_last("lodgement_nr"), "line", "entry_id"]
+    order = NullsLast("lodgement_nr"), "line", "entry_id"
     body = (
         OrderedGroups.of(entries, ["report_date"], order)
         .measure(position=position())
@@ -111,6 +114,7 @@ def describe_reports(lines: DataFrame) -> DataFrame:
     )
 
 
+@cache
 def _money(name: str) -> Column:
     return right_aligned(dollar_text(F.col(name)), COLUMNS["Credit"])
 

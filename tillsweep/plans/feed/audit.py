@@ -8,7 +8,7 @@ from tillsweep.functions.rules import is_settled
 from tillsweep.functions.times import day_of
 from tillsweep.operators.id_sets import gaps
 from tillsweep.operators.joins import lookup
-from tillsweep.plans.feed.verdicts import NEW, judge_feed
+from tillsweep.plans.feed.verdicts import NEW, screen_feed
 from tillsweep.sources.schemas import FEED
 from tillsweep.sources.scratch import materialize
 
@@ -35,7 +35,7 @@ def load_audit(feed: DataFrame, loaded: DataFrame) -> DataFrame:
     facts = day_of("download_ts").alias("download_date"), "amount_cents"
     return (
         feed.select(*facts, F.lit("already_loaded").alias("verdict"), F.lit(1).alias("rows"))
-        .unionByName(judge_feed(feed, loaded).select(*facts, F.inline(moves)))
+        .unionByName(screen_feed(feed, loaded).select(*facts, F.inline(moves)))
         .groupBy("download_date", "verdict")
         .agg(
             total("rows").alias("row_count"),

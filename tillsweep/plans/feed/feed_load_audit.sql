@@ -1,6 +1,6 @@
 WITH versions AS (
     SELECT txn_id, count(*) AS versions FROM (SELECT DISTINCT * FROM txn_feed) GROUP BY txn_id
-), judged AS (
+), screened AS (
     SELECT download_ts::DATE AS download_date, amount_cents,
         CASE
             WHEN txn_id IS NULL THEN 'null_id'
@@ -13,5 +13,5 @@ WITH versions AS (
 )
 SELECT download_date, verdict, count(*) AS row_count,
     coalesce(sum(amount_cents), 0)::BIGINT AS amount_cents
-FROM judged
+FROM screened
 GROUP BY ALL

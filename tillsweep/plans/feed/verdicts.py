@@ -24,7 +24,7 @@ def unloaded_versions(feed: DataFrame, loaded: DataFrame) -> DataFrame:
     return materialize(unloaded.groupBy(*FEED).agg(F.count("*").alias("copies")))
 
 
-def judge_feed(feed: DataFrame, loaded: DataFrame) -> DataFrame:
+def screen_feed(feed: DataFrame, loaded: DataFrame) -> DataFrame:
     """The unloaded versions, each with its `verdict`: new, null_id or conflict."""
     versions = unloaded_versions(feed, loaded)
     contested = versions.groupBy("txn_id").count().where(F.col("count") > 1)
@@ -38,17 +38,17 @@ def judge_feed(feed: DataFrame, loaded: DataFrame) -> DataFrame:
     )
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("verdict") == NEW).select(*FEED)
+def accepted(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col("verdict") == NEW).select(*FEED)
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("verdict") != NEW).withColumnRenamed("verdict", "reason")
+def rejected(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col("verdict") != NEW).withColumnRenamed("verdict", "reason")
 
 
 def new_transactions(feed: DataFrame, loaded: DataFrame) -> DataFrame:
     """The transactions that a load would add, once each."""
-    return accepted(judge_feed(feed, loaded))
+    return accepted(screen_feed(feed, loaded))
 
 
 def unstamped(rows: DataFrame) -> DataFrame:

@@ -10,18 +10,16 @@ from pyspark.sql import functions as F
 
 from tillsweep.functions.nulls import present
 from tillsweep.operators.ordered import (
+    NullsLast,
     OrderedGroups,
     group_sum,
-    nulls_last,
     position,
     previous,
     running_sum,
 )
 
-
-def card_order() -> list[Column | str]:
-    """The order of a card's transactions: by time of use, undated ones last, then by number."""
-    return [*nulls_last("txn_ts"), "txn_id"]
+# The order of a card's transactions: by time of use, undated ones last, then by number.
+CARD_ORDER = NullsLast("txn_ts"), "txn_id"
 
 
 def card_sequence(transactions: DataFrame, *from_previous: str) -> OrderedGroups:
@@ -32,7 +30,7 @@ def card_sequence(transactions: DataFrame, *from_previous: str) -> OrderedGroups
     """
     differs = F.col("old_cents") != F.col("prev.new_cents")
     return (
-        OrderedGroups.of(transactions.where(present("card_id")), ["card_id"], card_order())
+        OrderedGroups.of(transactions.where(present("card_id")), ["card_id"], CARD_ORDER)
         .measure(position=position(), prev=previous("new_cents", *from_previous))
         .with_columns(is_break=F.coalesce(differs, F.lit(False)))
     )

@@ -2,7 +2,7 @@
 
 A stolen card or a dishonest till leaves every balance intact, so the break search cannot see
 them. Each transaction is given five signals, all in nats of surprise so that they can be added:
-its size and its time of day, judged against the card and against the terminal, and how soon the
+its size and its time of day, measured against the card and against the terminal, and how soon the
 card turned up after being used at another terminal.
 
 A profile is a few sums, so it stays small however busy the key. The transaction itself
@@ -19,7 +19,7 @@ from tillsweep.functions.rules import is_purchase
 from tillsweep.functions.times import seconds_between
 from tillsweep.operators.joins import lookup, with_merchant
 from tillsweep.operators.ordered import OrderedGroups, group_sum, previous
-from tillsweep.plans.fraud.breaks import card_order
+from tillsweep.plans.fraud.breaks import CARD_ORDER
 from tillsweep.sources.scratch import materialize
 
 SIGNALS = "card_amount", "terminal_amount", "card_hour", "terminal_hour", "card_pace"
@@ -60,7 +60,7 @@ def anomaly_scores(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     )
     card_profile = {name: group_sum(value) for name, value in _contributions("card").items()}
     scored = (
-        OrderedGroups.of(placed, ["card_id"], card_order(), spread_like=transactions)
+        OrderedGroups.of(placed, ["card_id"], CARD_ORDER, spread_like=transactions)
         .measure(prev=previous("txn_ts", "terminal_id"), **card_profile)
         .rows.withColumns(_scheme_expectation(scheme))
         .withColumns(_refined_by("card"))

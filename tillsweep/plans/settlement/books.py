@@ -110,20 +110,20 @@ class Books:
         """Merchants that a settlement would have paid but for their bank details."""
         return self.store.read(PAYOUTS).where(F.col("outcome") == BAD_ACCOUNT)
 
-    def load(self, judged: DataFrame) -> DataFrame:
-        """Add the accepted rows of a feed judged against the input, and quarantine the rest.
+    def load(self, screened: DataFrame) -> DataFrame:
+        """Add the accepted rows of a feed screened against the input, and quarantine the rest.
 
         Rows that the store already holds are passed over, so a load can be repeated freely.
         Returns the transactions added.
         """
         if self.store.has(ADDED):
-            stored = self.stored_transactions().where(in_range_of(judged, "txn_id"))
-            judged = lookup(judged, stored, "txn_id", "left_anti")
+            stored = self.stored_transactions().where(in_range_of(screened, "txn_id"))
+            screened = lookup(screened, stored, "txn_id", "left_anti")
         known = self.quarantine()
-        rejects = lookup(rejected(judged), known, schemas.FEED, "left_anti", nulls_match=True)
+        rejects = lookup(rejected(screened), known, schemas.FEED, "left_anti", nulls_match=True)
         added, _ = in_parallel(
             self.store.spark,
-            lambda: self.store.append(ADDED, unstamped(accepted(judged))),
+            lambda: self.store.append(ADDED, unstamped(accepted(screened))),
             lambda: self.store.append(QUARANTINE, rejects),
         )
         return added

@@ -18,7 +18,7 @@ from tillsweep.functions.times import wall_clock
 from tillsweep.operators.calendar import Period
 from tillsweep.plans.banking.bank_file import bank_file_lines
 from tillsweep.plans.banking.summary import summary_lines
-from tillsweep.plans.feed.verdicts import judge_feed
+from tillsweep.plans.feed.verdicts import screen_feed
 from tillsweep.plans.settlement import runs
 from tillsweep.plans.settlement.books import Books
 from tillsweep.plans.settlement.payouts import BatchLimits
@@ -94,11 +94,11 @@ class DailySettlement:
 
     def _load_and_settle(self, books: Books, as_of: datetime, only_delivered: bool) -> None:
         terms = self._terms
-        judged = self._judged_feed
+        screened = self._screened_feed
         if only_delivered:
             delivered = F.col("download_ts")
-            judged = judged.where(delivered.isNull() | (delivered <= wall_clock(as_of)))
-        books.load(judged)
+            screened = screened.where(delivered.isNull() | (delivered <= wall_clock(as_of)))
+        books.load(screened)
         entries = settle(books, terms, as_of, self.limits)
         by_batch = self.limits is not None
         bank_file = bank_file_lines(entries, terms.payer, terms.settings, self.tag, by_batch)
@@ -115,6 +115,6 @@ class DailySettlement:
         return Terms.check(self._tables)
 
     @cached_property
-    def _judged_feed(self) -> DataFrame:
+    def _screened_feed(self) -> DataFrame:
         """The one step that reads the whole feed; all days of a catch-up share it."""
-        return judge_feed(self._tables.feed, self._tables.transactions)
+        return screen_feed(self._tables.feed, self._tables.transactions)

@@ -1,7 +1,7 @@
 WITH calls (n, start_ts) AS (
     VALUES (1, TIMESTAMP '2024-02-28 18:00'), (2, TIMESTAMP '2024-02-28 19:00'),
         (3, TIMESTAMP '2024-02-29 18:00'), (4, TIMESTAMP '2024-02-29 19:00')
-), judged AS (
+), screened AS (
     SELECT *, n = 1 AND NOT EXISTS (
         FROM run_log WHERE run_log.start_ts::DATE = calls.start_ts::DATE
     ) AS admitted
@@ -16,4 +16,4 @@ SELECT (SELECT coalesce(max(run_id), 0) FROM run_log) + n, start_ts, start_ts,
         WHEN n = 3 THEN 'Initial run entry creation'
         ELSE 'Run has already been run today'
     END
-FROM judged
+FROM screened

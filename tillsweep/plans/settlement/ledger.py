@@ -1,6 +1,7 @@
 """The ledger entries of a settlement: a credit per paid merchant and a debit per batch."""
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,15 +63,16 @@ def with_batch_no(entries: DataFrame) -> DataFrame:
     )
 
 
-def control_totals() -> list[Column]:
+@cache
+def control_totals() -> tuple[Column, ...]:
     """The aggregates by which any set of ledger entries is proved."""
     credit, debit = total("amount_cents", is_credit()), total("amount_cents", ~is_credit())
-    return [
+    return (
         F.count("*").alias("record_count"),
         credit.alias("credit_cents"),
         debit.alias("debit_cents"),
         (credit - debit).alias("net_cents"),
-    ]
+    )
 
 
 def require_balanced(entries: DataFrame) -> None:

@@ -27,13 +27,14 @@ class Terms:
 
     @classmethod
     def check(cls, tables: Tables) -> Self:
-        """Read the terms, failing on any that is missing and on ids that would be paid twice."""
-        settings, organisations, minimum_cents, _ = in_parallel(
+        """Read the terms. Fails on a missing one, a malformed table or an id listed twice."""
+        settings, organisations, minimum_cents, *_ = in_parallel(
             tables.spark,
             lambda: Settings(tables.parameters),
             lambda: tables.organisations,
             lambda: read_minimum(tables.reference_values),
             lambda: _require_unique_payees(tables.terminals, tables.merchants),
+            lambda: (tables.transactions, tables.ledger),
         )
         return cls(settings, read_payer(organisations, settings), minimum_cents)
 

@@ -39,6 +39,11 @@ class Files:
         listed = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in listed if not name.startswith((".", "_")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name of the last file, in sorted order, that matches a pattern."""
+        matches = self._fs.globStatus(self._path(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that must still be free."""
         destination = self._path(target)

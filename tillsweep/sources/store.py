@@ -8,10 +8,8 @@ stopped job wrote is listed nowhere and is never read. Nothing is overwritten or
 
 import json
 import logging
-from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +20,9 @@ from tillsweep.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
-# The folders that a table may have before its newest are merged.
+# Streams write a folder per batch. This many are merged, if upserted or together still small.
 MAX_FOLDERS = 24
+SMALL_BYTES = 1 << 30
 
 # What an upsert adds to its rows; a higher `_change` overrides a lower.
 _CHANGE_MARKS = {"_deleted": "boolean", "_change": "int"}
@@ -54,7 +53,8 @@ class Store:
         self.root = root
         self.on_write = on_write
         self._files = Files(spark, root)
-        self.version = self._last_version()
+        last_commit = self._files.last_name(f"{root}/commits/[0-9]*.json")
+        self.version = int(last_commit.removesuffix(".json")) if last_commit else 0
         state = {"tables": {}, "notes": {}}
         if self.version:
             state = json.loads(self._files.read_text(self._commit_path(self.version)))
@@ -84,7 +84,7 @@ class Store:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows and return them as written, so that later steps need not compute them again."""
-        self._make_room(table)
+        self._merge_appends(table)
         return self._scan([self._write(table, conform(rows, table.schema))], table.schema)
 
     def clear(self, table: Table) -> None:
@@ -96,7 +96,7 @@ class Store:
         marked = rows.select(*met.schema, condition.eqNullSafe(True).alias("met"))
         marked.write.partitionBy("met").parquet(f"{self.root}/{folder}")
         for table, part in ((met, f"{folder}/met=true"), (unmet, f"{folder}/met=false")):
-            self._make_room(table)
+            self._merge_appends(table)
             folders = self._folders.setdefault(table.name, [])
             if self._files.exists(f"{self.root}/{part}"):
                 folders.append(part)
@@ -108,29 +108,27 @@ class Store:
         if not self._folders.get(table.name):
             self.append(table, rows.where(~deleted))
             return
-        self._make_room(table)
+        self._merge_upserts(table)
         self._write_changes(table, rows.withColumn("_deleted", deleted))
 
-    def _make_room(self, table: Table) -> None:
-        """Merge a full table's newest folders, and older ones only while they are no larger.
+    def _merge_appends(self, table: Table) -> None:
+        newest = self._folders.get(table.name, [])[-MAX_FOLDERS:]
+        if len(newest) == MAX_FOLDERS and sum(map(self._size, newest)) < SMALL_BYTES:
+            del self._folders[table.name][-MAX_FOLDERS:]
+            self._write(table, self._scan(newest, table.schema))
 
-        A large history is therefore not rewritten for the sake of a few small batches.
-        """
-        folders = self._folders.get(table.name, [])
-        if len(folders) < MAX_FOLDERS:
+    def _merge_upserts(self, table: Table) -> None:
+        """Fold the changes into one folder, and into the table itself once they are as large."""
+        first, *changes = self._folders[table.name]
+        if len(changes) + 1 < MAX_FOLDERS:
             return
-        sizes = [self._files.size(f"{self.root}/{folder}") for folder in folders]
-        kept = MAX_FOLDERS // 2
-        while kept and sizes[kept - 1] <= sum(sizes[kept:]):
-            kept -= 1
-        whole = self.read(table)
-        self._folders[table.name] = folders[:kept]
-        if not kept:
-            self._write(table, whole)
-        elif table.key:
-            self._write_changes(table, self._changes(table, folders[kept:]))
+        if sum(map(self._size, changes)) < self._size(first):
+            self._folders[table.name] = [first]
+            self._write_changes(table, self._changes(table, changes))
         else:
-            self._write(table, self._scan(folders[kept:], table.schema))
+            whole = self.read(table)
+            self.clear(table)
+            self._write(table, whole)
 
     def _changes(self, table: Table, folders: list[str]) -> DataFrame:
         """The last change to each key in these folders."""
@@ -159,14 +157,8 @@ class Store:
         paths = (f"{self.root}/{folder}" for folder in folders)
         return self.spark.read.schema(ddl(schema)).parquet(*paths)
 
+    def _size(self, folder: str) -> int:
+        return self._files.size(f"{self.root}/{folder}")
+
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:012d}.json"
-
-    def _last_version(self) -> int:
-        """Commits are numbered without gaps, so the last is found without listing them all."""
-
-        def is_missing(version: int) -> bool:
-            return not self._files.exists(self._commit_path(version))
-
-        limit = next(2**n for n in count() if is_missing(2**n))
-        return bisect_left(range(1, limit), True, key=is_missing)

@@ -15,7 +15,7 @@ from tillsweep.functions.nulls import total
 from tillsweep.functions.rules import is_credit, is_settled
 from tillsweep.operators.joins import sum_by_merchant
 from tillsweep.operators.upserts import in_range_of
-from tillsweep.plans.feed.verdicts import judge_feed
+from tillsweep.plans.feed.verdicts import screen_feed
 from tillsweep.plans.settlement.books import CARRIED, LEDGER, Books
 from tillsweep.plans.settlement.settle import Terms, settle
 from tillsweep.sources.schemas import TRANSACTIONS
@@ -40,7 +40,7 @@ def start(
             # All that is unpaid comes through the stream, so the books open with no backlog.
             store.clear(CARRIED)
         unpaid = batch.where(~is_settled())
-        books.load(judge_feed(unpaid, books.settled().where(in_range_of(unpaid, "txn_id"))))
+        books.load(screen_feed(unpaid, books.settled().where(in_range_of(unpaid, "txn_id"))))
         settle(books, terms, clock())
 
     arrivals = read_arrivals(tables.spark, arrivals_dir, TRANSACTIONS, pace)
