@@ -27,6 +27,8 @@ def test_a_table_is_read_as_declared_or_not_at_all(spark, tmp_path):
         read_table(spark, path, {"id": "bigint", "card_id": "string"})
     with pytest.raises(InputError, match="is int, not string"):
         read_table(spark, path, {"id": "string"})
+    with pytest.raises(InputError, match="cannot read"):
+        read_table(spark, f"{path}-missing", {"id": "bigint"})
 
 
 def test_only_exactly_active_settings_count_and_repeats_agree(spark):

@@ -1,7 +1,9 @@
 """Streams give the batch answer whatever the arrival order, across stops and repeated batches."""
 
+import os
 import random
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,12 +11,14 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import arrow_table, assert_matches_sql, at, database, rows_of
 from tests.schemes import txn
+from tillsweep.operators.parallel import in_parallel
 from tillsweep.plans.accounting.controls import payment_finding, payment_sides
 from tillsweep.plans.fraud.watchlist import WATCHLIST
 from tillsweep.plans.settlement.books import ADDED, LEDGER, SETTLED, Books
 from tillsweep.plans.settlement.ledger import require_balanced
 from tillsweep.plans.settlement.settle import Terms
 from tillsweep.sources.schemas import TRANSACTIONS
+from tillsweep.sources.scratch import materialize
 from tillsweep.sources.store import Store
 from tillsweep.sources.tables import Tables
 from tillsweep.sql_checks import check_sql
@@ -28,7 +32,7 @@ from tillsweep.streaming import (
     queries,
     settlement,
 )
-from tillsweep.streaming.runner import Pace
+from tillsweep.streaming.runner import Pace, apply_batches, read_arrivals
 
 
 class Landing:
@@ -195,3 +199,35 @@ def test_late_purchases_complete_and_fuse_bursts(spark, tmp_path, store_dir):
     assert arrive(*range(4), *range(6, 20)) == [(at("2024-01-01 01:00"), 14)]
     assert arrive(4) == [(at("2024-01-01 00:00"), 5), (at("2024-01-01 01:00"), 14)]
     assert arrive(5) == [(at("2024-01-01 00:00"), 20)]
+
+
+def test_a_batch_frees_its_intermediate_tables(spark, landing, store_dir):
+    source, made = landing("card_txns"), []
+    source.deliver(0)
+
+    def apply(_: Store, batch) -> None:
+        made.extend(*in_parallel(spark, lambda: materialize(batch).inputFiles()))
+
+    arrivals = read_arrivals(spark, source.folder, TRANSACTIONS, Pace())
+    apply_batches(arrivals, store_dir, "test", apply, Pace()).awaitTermination()
+    assert made and not any(Path(urlparse(file).path).exists() for file in made)
+
+
+def test_a_stream_that_lost_its_checkpoint_refuses_to_count_again(spark, landing, store_dir):
+    source, store = landing("card_txns"), Store(spark, store_dir)
+    source.deliver(0)
+    store.notes["last_batch:hourly"] = 5
+    store.commit()
+    with pytest.raises(StreamingQueryException, match="older than its store"):
+        hourly.start(spark, source.folder, store_dir).awaitTermination()
+
+
+def test_a_file_with_an_old_date_is_still_read(spark, landing, awkward_data, store_dir):
+    source = landing("card_txns")
+    for part in range(3):
+        source.deliver(part)
+        if part:
+            os.utime(f"{source.folder}/{part}.parquet", (10**9, 10**9))
+        hourly.start(spark, source.folder, store_dir).awaitTermination()
+    hours = Store(spark, store_dir).read(hourly.HOURLY)
+    assert_matches_sql(hours, awkward_data, "stream_terminal_hourly")

@@ -198,6 +198,13 @@ def follow(spark: SparkSession, args: Namespace) -> None:
     start[args.stream]().awaitTermination()
 
 
+@command("--input", "--store", "--as-of")
+def sweep(spark: SparkSession, args: Namespace) -> None:
+    """Settle what a stopped settlement stream has carried forward, as is due at month end."""
+    books = _books(spark, args)
+    settlement.sweep(books, Terms.check(books.tables), args.as_of or _now())
+
+
 @command("name", "--input", "--output")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the named queries on a folder of input tables."""

@@ -6,7 +6,7 @@ class TillsweepError(Exception):
 
 
 class InputError(TillsweepError):
-    """An input table lacks a column, has one of the wrong type or repeats a key."""
+    """An input table is missing, lacks a column, has one of the wrong type or repeats a key."""
 
 
 class SettingError(TillsweepError):

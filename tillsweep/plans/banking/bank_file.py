@@ -1,6 +1,8 @@
 """Writing bank files: a header, one detail per ledger entry and a footer of control totals."""
 
+from dataclasses import dataclass
 from functools import cache
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,13 +20,29 @@ from tillsweep.sources.settings import Payer, Settings
 FILE_LIMITS = BatchLimits(FOOTER.largest("record_count") - 1, FOOTER.largest("credit_cents"))
 
 
-def header_line(day: Column, payer: Payer, settings: Settings) -> Column:
+@dataclass(frozen=True)
+class Envelope:
+    """What the header and footer say about a file's sender."""
+
+    payer: Payer
+    reel_sequence: str | None
+    bank_code: str | None
+    description: str | None
+    filler: str | None
+
+    @classmethod
+    def of(cls, payer: Payer, settings: Settings) -> Self:
+        codes = "REELSEQUENCE", "FICODE", "HEADERDESCRIPTION", "FILLER"
+        return cls(payer, *map(settings.value, codes))
+
+
+def header_line(day: Column, envelope: Envelope) -> Column:
     return HEADER.render(
-        reel_sequence=F.lit(settings.value("REELSEQUENCE")),
-        bank_code=F.lit(settings.value("FICODE")),
-        payer_title=F.lit(payer.title),
-        payer_bsb=F.lit(payer.bsb),
-        description=F.lit(settings.value("HEADERDESCRIPTION")),
+        reel_sequence=F.lit(envelope.reel_sequence),
+        bank_code=F.lit(envelope.bank_code),
+        payer_title=F.lit(envelope.payer.title),
+        payer_bsb=F.lit(envelope.payer.bsb),
+        description=F.lit(envelope.description),
         date=F.date_format(day, "ddMMyy"),
     )
 
@@ -39,13 +57,13 @@ def detail_line() -> Column:
     )
 
 
-def footer_line(settings: Settings) -> Column:
+def footer_line(envelope: Envelope) -> Column:
     """The record of a row of control totals."""
-    return FOOTER.render(filler=F.lit(settings.value("FILLER")))
+    return FOOTER.render(filler=F.lit(envelope.filler))
 
 
 def bank_file_lines(
-    entries: DataFrame, payer: Payer, settings: Settings, tag: str, by_batch: bool = False
+    entries: DataFrame, envelope: Envelope, tag: str, by_batch: bool = False
 ) -> DataFrame:
     """(file_name, line_no, line) of one file per day that has entries.
 
@@ -67,8 +85,8 @@ def bank_file_lines(
     )
     header_and_footer = F.stack(
         F.lit(2),
-        *(F.lit(1).cast("long"), header_line(day, payer, settings)),
-        *(F.col("record_count") + 2, footer_line(settings)),
+        *(F.lit(1).cast("long"), header_line(day, envelope)),
+        *(F.col("record_count") + 2, footer_line(envelope)),
     )
     return (
         filed.groupBy("file_name", day)

@@ -9,7 +9,13 @@ from tillsweep.functions.accounts import bsb_text
 from tillsweep.functions.rules import is_credit
 from tillsweep.operators.calendar import Period
 from tillsweep.plans.banking import records, reissue, summary
-from tillsweep.plans.banking.bank_file import bank_file_lines, detail_line, footer_line, header_line
+from tillsweep.plans.banking.bank_file import (
+    Envelope,
+    bank_file_lines,
+    detail_line,
+    footer_line,
+    header_line,
+)
 from tillsweep.plans.defaults import AS_OF, FILE_TAG, SUMMARY_DATE, TO_DATE
 from tillsweep.plans.settlement.books import Books
 from tillsweep.plans.settlement.settle import Terms, settle
@@ -25,7 +31,8 @@ def bank_file(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> Da
     """Settle the loaded transactions, publish the bank file and return its lines."""
     books = Books.trial(spark, data_dir)
     terms = Terms.check(books.tables)
-    lines = bank_file_lines(settle(books, terms, as_of), terms.payer, terms.settings, FILE_TAG)
+    envelope = Envelope.of(terms.payer, terms.settings)
+    lines = bank_file_lines(settle(books, terms, as_of), envelope, FILE_TAG)
     queue_documents(books.store, lines, terms.settings.output_folder(books.store.root))
     books.store.commit()
     deliver_documents(books.store)
@@ -82,10 +89,8 @@ def format_bsb(spark: SparkSession, data_dir: str) -> DataFrame:
 def bank_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header record of each sound ledger day's bank file."""
     tables = Tables(spark, data_dir)
-    settings = Settings(tables.parameters)
-    day = F.col("business_date")
-    line = header_line(day, read_payer(tables.organisations, settings), settings)
-    return _sound_days(tables).select(day, line.alias("line"))
+    line = header_line(F.col("business_date"), _envelope(tables))
+    return _sound_days(tables).select("business_date", line.alias("line"))
 
 
 def bank_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +102,7 @@ def bank_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def bank_footer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The footer record of each sound ledger day's bank file."""
     tables = Tables(spark, data_dir)
-    line = footer_line(Settings(tables.parameters))
+    line = footer_line(_envelope(tables))
     return _sound_days(tables).select("business_date", line.alias("line"))
 
 
@@ -132,6 +137,11 @@ def summary_totals(spark: SparkSession, data_dir: str, period: Period = TO_DATE)
     return summary.daily_totals(entries, period).drop("net_cents")
 
 
+def _envelope(tables: Tables) -> Envelope:
+    settings = Settings(tables.parameters)
+    return Envelope.of(read_payer(tables.organisations, settings), settings)
+
+
 def _output_folder(tables: Tables) -> str:
     return Settings(tables.parameters).output_folder(work_folder(tables.spark, "summaries"))
 

@@ -7,7 +7,7 @@ from tillsweep.functions.accounts import has_sound_account
 from tillsweep.functions.rules import CREDIT_CODE, DEBIT_CODE
 from tillsweep.functions.text import is_digits
 from tillsweep.functions.times import day_of
-from tillsweep.plans.banking.bank_file import bank_file_lines
+from tillsweep.plans.banking.bank_file import Envelope, bank_file_lines
 from tillsweep.plans.banking.layout import DETAIL, FOOTER
 from tillsweep.plans.banking.records import payment_records, read_bank_files
 from tillsweep.plans.settlement.books import Books
@@ -65,13 +65,13 @@ def reissue_bank_files(books: Books, tag: str) -> DataFrame:
     """Publish a file for every sound day and return the records read back from those files."""
     store, ledger = books.store, books.ledger()
     settings = Settings(books.tables.parameters)
-    payer = read_payer(books.tables.organisations, settings)
+    envelope = Envelope.of(read_payer(books.tables.organisations, settings), settings)
     folder = settings.output_folder(store.root)
 
     store.clear(REISSUE_DAYS)
     sound_days = store.append(REISSUE_DAYS, screen_days(ledger)).where(F.isnull("withheld_reason"))
     entries = ledger.join(sound_days, day_of("created_ts") == F.col("business_date"), "left_semi")
-    published = publish_documents(bank_file_lines(entries, payer, settings, tag), folder)
+    published = publish_documents(bank_file_lines(entries, envelope, tag), folder)
     store.commit()
     lines = read_bank_files(store.spark, folder)
     return payment_records(lines.where(F.col("file_name").isin(published)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillsweep.functions.times import wall_clock
 from tillsweep.operators.calendar import Period
-from tillsweep.plans.banking.bank_file import bank_file_lines
+from tillsweep.plans.banking.bank_file import Envelope, bank_file_lines
 from tillsweep.plans.banking.summary import summary_lines
 from tillsweep.plans.feed.verdicts import screen_feed
 from tillsweep.plans.settlement import runs
@@ -24,6 +24,7 @@ from tillsweep.plans.settlement.books import Books
 from tillsweep.plans.settlement.payouts import BatchLimits
 from tillsweep.plans.settlement.runs import Run
 from tillsweep.plans.settlement.settle import Terms, settle
+from tillsweep.sources.documents import checked_tag
 from tillsweep.sources.outbox import deliver_documents, queue_documents
 from tillsweep.sources.store import Store, log_write
 from tillsweep.sources.tables import Tables
@@ -48,13 +49,13 @@ class DailySettlement:
     on_write: Callable[[str], None] = log_write
     timer: Callable[[], float] = time.monotonic
 
+    def __post_init__(self):
+        checked_tag(self.tag)
+
     def books(self) -> Books:
         """The books as last committed."""
         return Books(self._tables, Store(self.spark, self.store_dir, self.on_write))
 
-    def output_folder(self) -> str:
-        return self._terms.settings.output_folder(self.store_dir)
-
     def run(self, as_of: datetime, retry: bool = False, only_delivered: bool = False) -> Run:
         """Run once, unless the once-a-day rule refuses it. An error is logged and raised again.
 
@@ -94,17 +95,20 @@ class DailySettlement:
 
     def _load_and_settle(self, books: Books, as_of: datetime, only_delivered: bool) -> None:
         terms = self._terms
+        envelope = Envelope.of(terms.payer, terms.settings)
+        folder = terms.settings.output_folder(self.store_dir)
+
         screened = self._screened_feed
         if only_delivered:
             delivered = F.col("download_ts")
             screened = screened.where(delivered.isNull() | (delivered <= wall_clock(as_of)))
         books.load(screened)
         entries = settle(books, terms, as_of, self.limits)
-        by_batch = self.limits is not None
-        bank_file = bank_file_lines(entries, terms.payer, terms.settings, self.tag, by_batch)
+
+        bank_file = bank_file_lines(entries, envelope, self.tag, by_batch=self.limits is not None)
         summary = summary_lines(books.ledger(), Period(as_of.date(), as_of.date()), self.tag)
         documents = bank_file.unionByName(summary.select(*bank_file.columns))
-        queue_documents(books.store, documents, self.output_folder())
+        queue_documents(books.store, documents, folder)
 
     @cached_property
     def _tables(self) -> Tables:

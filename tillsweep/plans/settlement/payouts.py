@@ -12,7 +12,7 @@ from tillsweep.functions.nulls import total
 from tillsweep.functions.rules import is_settled, minimum_on
 from tillsweep.functions.text import is_digits, zero_padded
 from tillsweep.operators.joins import sum_by_merchant
-from tillsweep.operators.ordered import OrderedGroups, running_sum
+from tillsweep.operators.ordered import OrderedGroups, group_sum, running_sum
 
 TITLE_WIDTH = 32
 COUNTER_DIGITS = 7
@@ -102,23 +102,27 @@ def with_lodgement_numbers(
     Each also gets its `batch`, of which there is only one unless there are limits. The counter
     after a batch's last is left free for its debit.
     """
+    in_order = OrderedGroups.of(decided, [], ["merchant_id"], spread_like=merchants)
+    counted = in_order.measure(paid_so_far=running_sum(is_paid().cast("int")))
+    batched = _with_batch(counted, limits) if limits else counted.with_columns(batch=F.lit(0))
+    number = F.when(is_paid(), lodgement_number(day, after + F.col("paid_so_far") + F.col("batch")))
+    return batched.rows.select(*decided.columns, number.alias("lodgement_nr"), "batch")
+
+
+def _with_batch(counted: OrderedGroups, limits: BatchLimits) -> OrderedGroups:
+    """Cut the payments into batches by running totals, rather than by filling one after another.
+
+    Payments that begin within the same half of the limit, and are no larger than that half, stay
+    within the limit together. Any larger one is a batch of its own. A day that fits is not cut.
+    """
     cents = F.when(is_paid(), F.col("total_cents")).otherwise(0)
-    running = {"paid_so_far": running_sum(is_paid().cast("int"))}
-    batch = F.lit(0)
-    if limits:
-        # Payments that begin within the same half of the limit, and are no larger than that
-        # half, stay within the limit together. Any larger one opens a batch of its own.
-        half = limits.cents // 2
-        running["cents_so_far"] = running_sum(cents)
-        running["large_so_far"] = running_sum((cents > half).cast("int"))
-        batch = (
-            quotient(F.col("paid_so_far") - 1, limits.credits)
-            + quotient(F.col("cents_so_far") - cents, half)
-            + F.col("large_so_far")
-        )
-    number = F.when(is_paid(), lodgement_number(day, after + F.col("paid_so_far") + batch))
-    return (
-        OrderedGroups.of(decided, [], ["merchant_id"], spread_like=merchants)
-        .measure(**running)
-        .rows.select(*decided.columns, number.alias("lodgement_nr"), batch.alias("batch"))
+    half = limits.cents // 2
+    by_count = quotient(F.col("paid_so_far") - 1, limits.credits)
+    by_amount = quotient(F.col("cents_so_far") - cents, half) + F.col("large_so_far")
+    return counted.measure(
+        cents_so_far=running_sum(cents),
+        large_so_far=running_sum((cents > half).cast("int")),
+        day_cents=group_sum(cents),
+    ).with_columns(
+        batch=by_count + F.when(F.col("day_cents") > limits.cents, by_amount).otherwise(0)
     )

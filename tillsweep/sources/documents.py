@@ -20,11 +20,15 @@ PART_LINES = 1 << 20
 SUPERSEDED_FOLDER = "_superseded"
 
 
-def dated_name(prefix: str, day: Column, tag: str, number: Column | None = None) -> Column:
-    """A document's name: `<prefix>_<ddMMyyyy>_<tag>.dat`, with any `-<number>` after the tag."""
+def checked_tag(tag: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_-]+", tag):
         raise SettingError(f"file tag {tag!r} may hold only letters, digits, '_' and '-'")
-    ending = F.concat_ws("-", F.lit(f"_{tag}"), F.lit(number).cast("string"))
+    return tag
+
+
+def dated_name(prefix: str, day: Column, tag: str, number: Column | None = None) -> Column:
+    """A document's name: `<prefix>_<ddMMyyyy>_<tag>.dat`, with any `-<number>` after the tag."""
+    ending = F.concat_ws("-", F.lit(f"_{checked_tag(tag)}"), F.lit(number).cast("string"))
     return F.concat(F.lit(f"{prefix}_"), F.date_format(day, "ddMMyyyy"), ending, F.lit(".dat"))
 
 

@@ -3,6 +3,7 @@
 import re
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,10 @@ def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
     Handing the schema to the reader would instead fill a missing column with nulls.
     """
-    stored = spark.read.parquet(path)
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        raise InputError(f"cannot read {path}: {error.getMessage()}") from error
     found = dict(stored.dtypes)
     for name, kind in schema.items():
         if name not in found:

@@ -1,7 +1,8 @@
 """Paying merchants after each batch of arriving transactions.
 
 Each batch is an ordinary settlement of what arrived plus what earlier batches carried forward,
-committed as one step with the batch's number, so a replayed batch pays nothing twice.
+committed as one step with the batch's number, so a replayed batch pays nothing twice. The bank
+takes one file a day, which `plans.banking.reissue` writes from the ledger once the day is over.
 """
 
 from collections.abc import Callable
