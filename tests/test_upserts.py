@@ -1,10 +1,13 @@
 """Stored tables end up as a fresh computation would leave them, however often they are updated."""
 
+from pyspark.sql import functions as F
+
 from tests.helpers import frame, rows_of
 from tests.schemes import txn
 from tillsweep.plans.feed.queries import ingest_append
 from tillsweep.plans.feed.takings import daily_takings, update_takings
-from tillsweep.plans.fraud.watchlist import WATCHLIST, update_watchlist
+from tillsweep.plans.fraud.breaks import first_breaks
+from tillsweep.plans.fraud.watchlist import WATCHED, WATCHLIST, recheck_cards, update_watchlist
 from tillsweep.sources.schemas import FEED, TRANSACTIONS
 from tillsweep.sources.store import Store
 from tillsweep.sources.tables import Tables
@@ -37,3 +40,13 @@ def test_late_rows_add_move_and_clear_watched_cards(spark, store_dir):
     assert rows_of(repeated, "merge_action") == [("unchanged",)] * 3
     stored = Store(spark, store_dir).read(WATCHLIST)
     assert rows_of(stored, "first_break_txn_id", "break_count") == [(22, 1), (32, 2), (42, 1)]
+
+
+def test_a_watch_list_fed_month_by_month_equals_a_fresh_search(spark, awkward_data, store_dir):
+    rows = Tables(spark, str(awkward_data)).transactions.select(*WATCHED.schema)
+    on_time = F.when(F.col("txn_id") % 40 != 0, F.least(F.month("txn_ts") % 12, F.lit(2)))
+    batch_no = F.coalesce(on_time, F.lit(3))
+    store = Store(spark, store_dir)
+    for n in range(4):
+        recheck_cards(store, rows.where(batch_no < n), rows.where(batch_no == n))
+        assert rows_of(store.read(WATCHLIST)) == rows_of(first_breaks(rows.where(batch_no <= n)))

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsweep.operators.joins import lookup
+from tillsweep.sources.scratch import materialize
+
 
 def in_range_of(batch: DataFrame, name: str) -> Column:
     """Whether a column lies between its lowest and highest value in a batch.
@@ -23,13 +26,16 @@ def add_totals(
 ) -> DataFrame:
     """The new totals of the keys that have increments, and whether each `was_stored` before.
 
-    Both tables have one row per key; null is a key value like any other.
+    Both tables have one row per key; null is a key value like any other. The increments are
+    measured first, so that a small batch filters the stored table instead of shuffling it.
     """
-    before = stored.select(F.struct(*key, *sums).alias("before"))
-    same_key = [F.col(name).eqNullSafe(F.col(f"before.{name}")) for name in key]
-    added = ((F.col(name) + F.coalesce(f"before.{name}", F.lit(0))).alias(name) for name in sums)
-    return increments.join(before, same_key, "left").select(
-        *key, *added, F.col("before").isNotNull().alias("was_stored")
+    increments = materialize(increments)
+    touched = lookup(stored, increments.select(*key), key, "left_semi", nulls_match=True)
+    return (
+        increments.select(*key, *sums, F.lit(False).alias("was_stored"))
+        .unionByName(touched.select(*key, *sums, F.lit(True).alias("was_stored")))
+        .groupBy(*key)
+        .agg(*(F.sum(name).alias(name) for name in sums), F.some("was_stored").alias("was_stored"))
     )
 
 
@@ -44,7 +50,3 @@ def changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFram
         .select(F.coalesce(new, old).alias("row"), new.isNull().alias("is_gone"))
         .select("row.*", "is_gone")
     )
-
-
-def is_gone() -> Column:
-    return F.col("is_gone")

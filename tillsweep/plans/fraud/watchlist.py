@@ -1,10 +1,11 @@
 """A stored list of flagged cards, kept current as transactions are added."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsweep.operators.joins import lookup
-from tillsweep.operators.upserts import changes, is_gone
 from tillsweep.plans.feed.verdicts import new_transactions
 from tillsweep.plans.fraud.breaks import first_breaks
 from tillsweep.sources.scratch import materialize
@@ -37,14 +38,32 @@ WATCHED = Table(
 def recheck_cards(store: Store, earlier: DataFrame, added: DataFrame) -> None:
     """Bring the list up to date for the cards that have added rows, and for no others.
 
-    A late row can create a break, move it or close it anywhere in a card's history, so these
-    cards are searched afresh. Only entries that really change are written.
+    A late row can create a break, move it or close it, but it cannot affect what came before it.
+    So only the tail of each card's history is searched, with and without the added rows, and the
+    difference is applied to the card's entry. A cloned card is not sorted whole for every batch.
     """
-    cards = materialize(added.select("card_id").distinct())
-    history = lookup(earlier.select(*WATCHED.schema), cards, "card_id", "left_semi")
-    found = first_breaks(materialize(history).unionByName(added))
-    listed = store.read(WATCHLIST).join(cards, "card_id", "left_semi")
-    store.upsert(WATCHLIST, changes(listed, found, WATCHLIST.key), delete_if=is_gone())
+    starts = _tail_starts(earlier, added)
+    in_tail = F.coalesce(F.col("txn_ts") >= F.col("tail_from"), F.lit(True))
+    tails = materialize(lookup(earlier, starts, "card_id").where(in_tail).drop("tail_from"))
+    listed = store.read(WATCHLIST).join(starts, "card_id", "left_semi")
+    sides = {
+        "listed": listed,
+        "old_tail": first_breaks(tails),
+        "new_tail": first_breaks(tails.unionByName(added)),
+    }
+    compared = reduce(
+        lambda left, right: left.join(right, "card_id", "full"),
+        (side.select("card_id", F.struct("*").alias(name)) for name, side in sides.items()),
+    )
+
+    def breaks_in(side: str) -> Column:
+        return F.coalesce(f"{side}.break_count", F.lit(0))
+
+    before_tail = breaks_in("listed") - breaks_in("old_tail")
+    first = F.when(before_tail > 0, F.col("listed")).otherwise(F.coalesce("new_tail", "listed"))
+    entry = first.withField("break_count", before_tail + breaks_in("new_tail"))
+    changed = compared.where(~F.equal_null("old_tail", "new_tail")).select(entry.alias("entry"))
+    store.upsert(WATCHLIST, changed.select("entry.*"), delete_if=F.col("break_count") == 0)
 
 
 def update_watchlist(store: Store, feed: DataFrame, history: DataFrame) -> DataFrame:
@@ -62,6 +81,19 @@ def update_watchlist(store: Store, feed: DataFrame, history: DataFrame) -> DataF
     return _compare(before, store.read(WATCHLIST))
 
 
+def _tail_starts(earlier: DataFrame, added: DataFrame) -> DataFrame:
+    """Per card with added rows, `tail_from`: the last time of use before them, if there is one."""
+    cards = materialize(added.groupBy("card_id").agg(F.min("txn_ts").alias("first_added")))
+    comes_before = F.isnull("first_added") | (F.col("txn_ts") < F.col("first_added"))
+    last_before = (
+        lookup(earlier, cards, "card_id")
+        .where(comes_before)
+        .groupBy("card_id")
+        .agg(F.max("txn_ts").alias("tail_from"))
+    )
+    return materialize(cards.select("card_id").join(last_before, "card_id", "left"))
+
+
 def _compare(before: DataFrame, after: DataFrame) -> DataFrame:
     first_break, old, new = F.col("first_break_txn_id"), F.col("break_before"), F.col("break_after")
     action = (

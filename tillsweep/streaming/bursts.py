@@ -14,7 +14,7 @@ from tillsweep.functions.rules import is_purchase
 from tillsweep.functions.times import seconds
 from tillsweep.operators.joins import lookup
 from tillsweep.operators.ordered import OrderedGroups, previous, running_sum
-from tillsweep.operators.upserts import changes, in_range_of, is_gone
+from tillsweep.operators.upserts import changes, in_range_of
 from tillsweep.sources.schemas import TRANSACTIONS
 from tillsweep.sources.scratch import materialize
 from tillsweep.sources.store import Store, Table
@@ -99,4 +99,4 @@ def _apply(store: Store, batch: DataFrame) -> None:
     in_span = F.col("txn_ts").between(F.col("from_ts"), F.col("to_ts"))
     regrouped = find_bursts(materialize(lookup(recent, spans, "card_id").where(in_span)))
     changed = changes(touched.select(*BURSTS.schema), regrouped, BURSTS.key)
-    store.upsert(BURSTS, changed, delete_if=is_gone())
+    store.upsert(BURSTS, changed, delete_if=F.col("is_gone"))
