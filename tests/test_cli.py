@@ -2,9 +2,13 @@
 
 from pathlib import Path
 
+import pytest
+
 from tests.helpers import lines_of, rows_of, visible_names
-from tests.schemes import BANK_FILE
+from tests.schemes import BANK_FILE, small_scheme
 from tillsweep.cli import EXIT_FAILED, EXIT_REFUSED, main
+from tillsweep.plans.settlement.books import CARRIED
+from tillsweep.sources.store import Store, Table
 
 
 def test_a_working_day(spark, scheme, store_dir, tmp_path, capsys):
@@ -39,3 +43,29 @@ def test_a_bad_setting_is_reported_by_the_exit_code(spark, scheme, caplog):
     command = ["query", "merchant_totals", "--input", scheme(reference_values=[])]
     assert main(command, spark) == EXIT_FAILED
     assert "DMIN" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("command", "stored"),
+    [
+        (["load"], "added"),
+        (["repair"], "released_stamps"),
+        (["takings"], "daily_takings"),
+        (["watchlist"], "watchlist"),
+        (["train", "--held-from", "2024-02-20"], "fraud_model_quality"),
+        (["catch-up", "--tag", "TST", "--first", "2024-01-30", "--split"], "ledger"),
+        (["follow", "matching"], "open_payments"),
+    ],
+)
+def test_a_command_commits_its_table(spark, scheme, store_dir, command, stored):
+    assert main([*command, "--input", scheme(), "--store", store_dir], spark) == 0
+    assert Store(spark, store_dir).has(Table(stored, {}))
+
+
+def test_a_settlement_stream_is_swept_and_exported(spark, scheme, store_dir, tmp_path):
+    books = ["--input", scheme(card_txns=small_scheme()["txn_feed"]), "--store", store_dir]
+    assert main(["follow", "settlement", *books], spark) == 0
+    assert main(["sweep", *books, "--as-of", "2024-01-31T18:00"], spark) == 0
+    assert main(["export", *books, "--to", str(tmp_path)], spark) == 0
+    assert rows_of(Store(spark, store_dir).read(CARRIED), "txn_id") == [(8,), (9,)]
+    assert spark.read.parquet(str(tmp_path / "transactions.parquet")).count() == 9

@@ -17,7 +17,6 @@ from tillsweep.plans.banking.reissue import reissue_bank_files, withheld_days
 from tillsweep.plans.banking.summary import print_summaries
 from tillsweep.plans.feed.export import export_transactions
 from tillsweep.plans.feed.takings import update_takings
-from tillsweep.plans.feed.verdicts import screen_feed
 from tillsweep.plans.fraud.report import print_report
 from tillsweep.plans.fraud.watchlist import update_watchlist
 from tillsweep.plans.models.classifier import train_and_score
@@ -100,7 +99,7 @@ def catch_up(spark: SparkSession, args: Namespace) -> None:
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load the feed's new transactions without settling them."""
     books = _books(spark, args)
-    books.load(screen_feed(books.tables.feed, books.tables.transactions))
+    books.load(books.screen(books.tables.feed))
     books.store.commit()
 
 

@@ -1,5 +1,7 @@
 """The transaction export that other systems read."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,8 @@ def export_transactions(transactions: DataFrame, folder: str) -> DataFrame:
     spark = transactions.sparkSession
     rows = export_rows(transactions)
     files, target = Files(spark, folder), f"{folder}/{EXPORT_NAME}"
-    with files.temporary_folder(folder, "_staging") as staging:
+    with ExitStack() as scope:
+        staging = files.temporary_folder(folder, "_staging", scope)
         rows.write.parquet(f"{staging}/{EXPORT_NAME}")
         put_in_place(files, f"{staging}/{EXPORT_NAME}", target)
     return spark.read.schema(rows.schema).parquet(target)

@@ -2,8 +2,8 @@
 
 History is never copied or rewritten. Settled transactions do not change, so they are only ever
 appended; the unsettled ones are few, and each settlement divides them into those it stamped and
-those it carries forward. A day's work is therefore as large as its backlog, not as the history,
-and reading the transaction table needs no join.
+those it carries forward. A day therefore writes as much as its backlog, not as the history, and
+reading the transaction table needs no join unless a repair has withdrawn stamps.
 """
 
 from dataclasses import dataclass
@@ -16,8 +16,8 @@ from tillsweep.functions.rules import is_settled
 from tillsweep.operators.joins import lookup
 from tillsweep.operators.parallel import in_parallel
 from tillsweep.operators.upserts import in_range_of
-from tillsweep.plans.feed.verdicts import accepted, rejected, unstamped
-from tillsweep.plans.settlement.payouts import BAD_ACCOUNT
+from tillsweep.plans.feed.verdicts import accepted, rejected, screen_feed, unstamped
+from tillsweep.plans.settlement.payouts import BAD_ACCOUNT, is_paid
 from tillsweep.sources import schemas
 from tillsweep.sources.scratch import work_folder
 from tillsweep.sources.store import Store, Table
@@ -110,10 +110,14 @@ class Books:
         """Merchants that a settlement would have paid but for their bank details."""
         return self.store.read(PAYOUTS).where(F.col("outcome") == BAD_ACCOUNT)
 
+    def screen(self, feed: DataFrame) -> DataFrame:
+        """The feed rows that the books lack, each with its verdict."""
+        return screen_feed(feed, self.ever_stamped().unionByName(self.unsettled()))
+
     def load(self, screened: DataFrame) -> DataFrame:
-        """Add the accepted rows of a feed screened against the input, and quarantine the rest.
+        """Add the accepted rows of a screened feed, and quarantine the rest.
 
-        Rows that the store already holds are passed over, so a load can be repeated freely.
+        Rows loaded since the screening are passed over, so a load can be repeated freely.
         Returns the transactions added.
         """
         if self.store.has(ADDED):
@@ -130,7 +134,7 @@ class Books:
 
     def stamp(self, payouts: DataFrame) -> None:
         """Give all unsettled transactions of each paid merchant its lodgement number."""
-        payments = payouts.where(is_settled()).select("merchant_id", "lodgement_nr")
+        payments = payouts.where(is_paid()).select("merchant_id", "lodgement_nr")
         numbers = lookup(self.tables.terminals, payments, "merchant_id").drop("merchant_id")
         stamped = lookup(self.unsettled().drop("lodgement_nr"), numbers, "terminal_id", "left")
         self.store.clear(CARRIED)

@@ -18,7 +18,6 @@ from tillsweep.functions.times import wall_clock
 from tillsweep.operators.calendar import Period
 from tillsweep.plans.banking.bank_file import Envelope, bank_file_lines
 from tillsweep.plans.banking.summary import summary_lines
-from tillsweep.plans.feed.verdicts import screen_feed
 from tillsweep.plans.settlement import runs
 from tillsweep.plans.settlement.books import Books
 from tillsweep.plans.settlement.payouts import BatchLimits
@@ -121,4 +120,4 @@ class DailySettlement:
     @cached_property
     def _screened_feed(self) -> DataFrame:
         """The one step that reads the whole feed; all days of a catch-up share it."""
-        return screen_feed(self._tables.feed, self._tables.transactions)
+        return self.books().screen(self._tables.feed)

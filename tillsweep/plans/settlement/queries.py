@@ -17,7 +17,6 @@ from tillsweep.operators.calendar import Period
 from tillsweep.plans.banking.bank_file import FILE_LIMITS
 from tillsweep.plans.banking.records import payment_records, read_bank_files, validate_files
 from tillsweep.plans.defaults import AS_OF, FILE_TAG, MISSED_DAYS, MONTH_END_AS_OF, TODAY
-from tillsweep.plans.feed.verdicts import screen_feed
 from tillsweep.plans.settlement import ledger, payouts, runs
 from tillsweep.plans.settlement.books import LEDGER, PAYOUTS, SETTLED, Books
 from tillsweep.plans.settlement.daily import DailySettlement
@@ -129,7 +128,7 @@ def ingest_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transaction table after loading the feed."""
     books = Books.trial(spark, data_dir)
     history = books.tables.transactions
-    added = books.load(screen_feed(books.tables.feed, history))
+    added = books.load(books.screen(books.tables.feed))
     books.store.commit()
     return history.withColumn("is_new", F.lit(False)).unionByName(
         added.withColumn("is_new", F.lit(True))

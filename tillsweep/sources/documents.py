@@ -6,6 +6,7 @@ than one part's worth of a document; `cat NAME/*/*.txt` prints it in order.
 """
 
 import re
+from contextlib import ExitStack
 from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -70,7 +71,8 @@ def put_in_place(files: Files, staged: str, target: str) -> None:
 def publish_documents(lines: DataFrame, folder: str, part_lines: int = PART_LINES) -> list[str]:
     """Write documents into a folder, in place of those of the same names; returns their names."""
     files = Files(lines.sparkSession, folder)
-    with files.temporary_folder(folder, "_staging") as staging:
+    with ExitStack() as scope:
+        staging = files.temporary_folder(folder, "_staging", scope)
         staged = stage_documents(lines, f"{staging}/text", part_lines)
         for name, path in staged.items():
             put_in_place(files, path, f"{folder}/{name}")

@@ -1,8 +1,7 @@
 """The few file operations that Spark's writers lack, on any Hadoop-compatible file system."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 
@@ -69,13 +68,13 @@ class Files:
             stream.close()
         self.move(draft, path)
 
-    @contextmanager
-    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
-        """Make a new folder, and remove it again after the block or when the application ends."""
+    def temporary_folder(self, parent: str, prefix: str, scope: ExitStack | None) -> str:
+        """Make a new folder that is removed when `scope` closes, or else with the application."""
         folder = f"{parent}/{unique_name(prefix)}"
         made = self._path(folder)
         self._fs.mkdirs(made)
-        self._fs.deleteOnExit(made)
-        yield folder
-        self._fs.delete(made, True)
-        self._fs.cancelDeleteOnExit(made)
+        if scope is None:
+            self._fs.deleteOnExit(made)
+        else:
+            scope.callback(self._fs.delete, made, True)
+        return folder

@@ -39,8 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     shared = shared_folder(spark)
-    scope = _scope.get(ExitStack())
-    folder = scope.enter_context(Files(spark, shared).temporary_folder(shared, "intermediate"))
+    folder = Files(spark, shared).temporary_folder(shared, "intermediate", _scope.get(None))
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
