@@ -21,22 +21,29 @@ def linked_groups(links: DataFrame, member: str, via: Sequence[str]) -> DataFram
     no nulls and is read several times.
     """
     firsts = links.groupBy(*via).agg(F.min(member).alias("a"))
-    edges = _simple_graph(lookup(links, firsts, via).select("a", F.col(member).alias("b")))
+    leaders = component_leaders(lookup(links, firsts, via).select("a", F.col(member).alias("b")))
+    members = links.select(member).distinct().withColumn("leader", F.col(member))
+    labelled = materialize(_follow(members, "leader", leaders))
+    names = labelled.groupBy("leader").agg(F.min(member).alias("group_id"))
+    return lookup(labelled, names, "leader").drop("leader")
+
+
+def component_leaders(edges: DataFrame) -> DataFrame:
+    """(node, leader) for the nodes that (a, b) edges link to another.
+
+    The nodes of a component share one leader, which is an arbitrary one of them.
+    """
+    edges = _simple_graph(edges)
     levels = []
     while not edges.isEmpty():
         leaders = _choose_leaders(edges, seed=len(levels))
         edges = _simple_graph(_follow(_follow(edges, "a", leaders), "b", leaders))
         levels.append(leaders)
-
-    labelled = links.select(member).distinct().withColumn("leader", F.col(member))
-    if levels:
-        # Composed from the smallest level upwards, so the large tables are joined only once.
-        final = levels.pop()
-        while levels:
-            final = _follow(levels.pop(), "leader", final)
-        labelled = materialize(_follow(labelled, "leader", final))
-    names = labelled.groupBy("leader").agg(F.min(member).alias("group_id"))
-    return lookup(labelled, names, "leader").drop("leader")
+    # Composed from the smallest level upwards, so the large tables are joined only once.
+    final = levels.pop() if levels else edges.toDF("node", "leader")
+    while levels:
+        final = _follow(levels.pop(), "leader", final)
+    return final
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
