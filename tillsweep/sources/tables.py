@@ -15,7 +15,12 @@ from tillsweep.sources.schemas import Schema
 # Other stored types that are accepted for a declared one, as database exports tend to have them.
 # A zoned time is read as its wall-clock time in the session's zone.
 _WHOLE_NUMBER = r"tinyint|smallint|int|bigint|decimal\([0-9]+,0\)"
-_ACCEPTED = {"bigint": _WHOLE_NUMBER, "int": _WHOLE_NUMBER, "timestamp_ntz": "timestamp(_ntz)?"}
+_ACCEPTED = {
+    "bigint": _WHOLE_NUMBER,
+    "int": _WHOLE_NUMBER,
+    "timestamp_ntz": "timestamp(_ntz)?",
+    "array<double>": "array<(float|double)>",
+}
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
