@@ -91,7 +91,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding with all others."""
     vectors = vector_search.to_integers(read_corpus(spark, data_dir, "embeddings"), scale=256)
     files = materialize(vector_search.build_files(vectors))
-    return vector_search.top_k(files, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+    return vector_search.top_k(files, vectors.where(F.col("vec_id") % 50 == 0), k=5).drop("n_read")
 
 
 def _span_report(found: DataFrame, base_kinds: list[str]) -> DataFrame:
