@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import configured
 from tests.schemes import awkward_scheme, small_scheme, write_tables
-from tillsweep.operators.ordered import SLICE_ABOVE_SETTING
+from tillsweep.operators.ordered import MIN_SLICE_SETTING
 from tillsweep.session import build_session
 
 
@@ -37,7 +37,7 @@ def sample_data() -> Path:
 @pytest.fixture(params=["whole", "sliced"])
 def slicing(request, spark):
     """Run a test twice: as small inputs run, and with even tiny groups cut into slices."""
-    settings = {SLICE_ABOVE_SETTING: "0"} if request.param == "sliced" else {}
+    settings = {MIN_SLICE_SETTING: "1"} if request.param == "sliced" else {}
     with configured(spark, settings):
         yield request.param
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import configured, final_plan, frame, in_order, rows_of
 from tillsweep.operators import ordered
-from tillsweep.operators.ordered import SLICE_ABOVE_SETTING, OrderedGroups
+from tillsweep.operators.ordered import MIN_SLICE_SETTING, OrderedGroups
 
 SCHEMA = {"id": "bigint", "key": "string", "time": "bigint", "value": "bigint"}
 
@@ -89,7 +89,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_even_if_its_times_all_tie(spar
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)
     rows = spark.range(90_000).select("id", key.alias("key"), F.lit(0).alias("time"))
     settings = {
-        SLICE_ABOVE_SETTING: "1000",
+        MIN_SLICE_SETTING: "125",
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
@@ -111,7 +111,7 @@ def test_chained_measures_of_ordinary_groups_shuffle_and_sort_once(spark):
 
 
 def test_the_plan_stays_small_with_thousands_of_cuts(spark):
-    settings = {SLICE_ABOVE_SETTING: "0", "spark.sql.shuffle.partitions": "1024"}
+    settings = {MIN_SLICE_SETTING: "1", "spark.sql.shuffle.partitions": "1024"}
     with configured(spark, settings):
         groups = OrderedGroups.of(spark.range(40_000), [], ["id"])
     wrong = groups.measure(place=ordered.position()).rows.where(F.col("place") != F.col("id") + 1)

@@ -3,8 +3,9 @@
 A plain window sends all rows of a key to one task, and one cloned card can hold a third of the
 table. `OrderedGroups` samples the rows and cuts each oversized group into slices of consecutive
 rows. Windows run per slice; a small table with one summary per slice then supplies what a slice
-cannot see, such as the last row of the slice before it. Ordinary groups stay whole, all rows are
-shuffled once, and the results are exact wherever the cuts happen to fall.
+cannot see, such as the last row of the slice before it. The results are exact wherever the cuts
+happen to fall. The input is read three times at most: for the sample, for the oversized groups,
+which are stored, and for the others.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,13 +18,14 @@ from pyspark.sql.types import ArrayType
 
 from tillsweep.sources.scratch import materialize
 
-# Inputs of up to this many rows are not worth slicing; the session setting overrides it.
-SLICE_ABOVE_SETTING = "spark.tillsweep.sliceAboveRows"
-SLICE_ABOVE_ROWS = 250_000
+# A smaller slice would cost more than it spreads; the session setting overrides this.
+MIN_SLICE_SETTING = "spark.tillsweep.minSliceRows"
+MIN_SLICE_ROWS = 4096
 
 MAX_SLICES = 1 << 15
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 32
+_SAMPLE_HEAD_ROWS = 2048
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -97,10 +99,11 @@ class NullsLast(str):
 class OrderedGroups:
     """Rows grouped and sorted for window functions. Chained steps share one shuffle and sort."""
 
-    _rows: DataFrame
+    _whole: DataFrame
+    # The rows of the groups that are cut, if there are any, each with its `_slice`.
+    _sliced: DataFrame | None
     _keys: Sequence[str]
     _order: Sequence[str]
-    _cuts: "_Cuts | None"
 
     @classmethod
     def of(
@@ -112,48 +115,59 @@ class OrderedGroups:
     ) -> Self:
         """Group by `keys` (none for a single group) and sort ascending by `order`.
 
-        Rows that tie on `order` share a slice, so it should end in something unique. Choosing the
-        cuts counts and samples the rows. If they are costly to compute, pass a cheaper table with
-        much the same spread of keys as `spread_like`; the rows are then computed only once.
+        Rows that tie on `order` share a slice, so it should end in something unique. If the rows
+        are costly to compute, pass a cheaper table with much the same spread of keys as
+        `spread_like` to be sampled instead; the rows are then computed only once.
         """
         cuts = _Cuts.choose(rows if spread_like is None else spread_like, keys, order)
-        if cuts:
-            rows = cuts.assign(rows if spread_like is None else materialize(rows))
-        return cls(rows, keys, order, cuts)
+        if not cuts:
+            return cls(rows, None, keys, order)
+        if keys and spread_like is not None:
+            rows = materialize(rows)
+        sliced = materialize(cuts.assign(rows.where(cuts.is_cut)))
+        return cls(rows.where(~cuts.is_cut), sliced, keys, order)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop("_slice")
+        if self._sliced is None:
+            return self._whole
+        return self._whole.unionByName(self._sliced.drop("_slice"))
 
     def where(self, condition: Column) -> Self:
-        return replace(self, _rows=self._rows.where(condition))
+        return self._map(lambda rows: rows.where(condition))
 
     def with_columns(self, **columns: Column) -> Self:
-        return replace(self, _rows=self._rows.withColumns(columns))
+        return self._map(lambda rows: rows.withColumns(columns))
 
     def measure(self, **measures: Measure) -> Self:
         """Add one column per measure."""
-        groups = [*self._keys, "_slice"] if self._cuts else self._keys
-        window = _window(groups, self._order)
-        rows = self._rows.withColumns({name: m.within(window) for name, m in measures.items()})
-        if self._cuts:
-            # At most two rows per cut, and the cuts were limited when they were chosen.
-            inherited = F.broadcast(self._inherited(measures))
-            same_slice = [F.col(name).eqNullSafe(F.col(f"_of.{name}")) for name in groups]
-            merged = {
-                name: m.merge(F.col(name), F.col(f"_inherited.{name}"))
-                for name, m in measures.items()
-            }
-            rows = rows.join(inherited, same_slice, "left").withColumns(merged)
-        return replace(self, _rows=rows.drop("_of", "_inherited"))
+
+        def within(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+            window = _window(groups, self._order)
+            return rows.withColumns({name: m.within(window) for name, m in measures.items()})
+
+        measured = replace(self, _whole=within(self._whole, self._keys))
+        if self._sliced is None:
+            return measured
+        slices = [*self._keys, "_slice"]
+        # At most two rows per cut, and the cuts were limited when they were chosen.
+        inherited = F.broadcast(self._inherited(measures))
+        same_slice = [F.col(name).eqNullSafe(F.col(f"_of.{name}")) for name in slices]
+        merged = {
+            name: m.merge(F.col(name), F.col(f"_inherited.{name}")) for name, m in measures.items()
+        }
+        sliced = within(self._sliced, slices).join(inherited, same_slice, "left")
+        return replace(measured, _sliced=sliced.withColumns(merged).drop("_of", "_inherited"))
+
+    def _map(self, change: Callable[[DataFrame], DataFrame]) -> Self:
+        sliced = None if self._sliced is None else change(self._sliced)
+        return replace(self, _whole=change(self._whole), _sliced=sliced)
 
     def _inherited(self, measures: dict[str, Measure]) -> DataFrame:
-        """What each slice of a cut group inherits from the group's other slices."""
+        """What each slice inherits from its group's other slices."""
         order = _sort_key(self._order)
-        summaries = (
-            self._rows.where(self._cuts.is_cut)
-            .groupBy(*self._keys, "_slice")
-            .agg(*(m.summary(order).alias(name) for name, m in measures.items()))
+        summaries = self._sliced.groupBy(*self._keys, "_slice").agg(
+            *(m.summary(order).alias(name) for name, m in measures.items())
         )
         window = Window.partitionBy(*self._keys).orderBy("_slice")
         inherited = (m.inherited(F.col(name), window).alias(name) for name, m in measures.items())
@@ -179,22 +193,24 @@ class _Cuts:
     def choose(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self | None:
         """Cut groups into slices that are a fraction of an average shuffle partition."""
         conf = rows.sparkSession.conf
-        slice_above = int(conf.get(SLICE_ABOVE_SETTING, str(SLICE_ABOVE_ROWS)))
-        row_count = rows.count()
-        if row_count <= slice_above:
-            return None
+        sample, row_count, heaviest = _weighted_sample(rows.select(*keys, *order))
         partitions = int(conf.get("spark.sql.shuffle.partitions"))
-        slices = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES)
-        slice_rows = max(row_count // slices, slice_above // _SLICES_PER_PARTITION) + 1
-        step = min(_SAMPLES_PER_SLICE, slice_rows)
-        rank = F.row_number().over(_window(keys, order))
+        slice_rows = max(
+            row_count / min(partitions * _SLICES_PER_PARTITION, MAX_SLICES),
+            int(conf.get(MIN_SLICE_SETTING, str(MIN_SLICE_ROWS))),
+            2 * heaviest,
+        )
+        if row_count < slice_rows:
+            return None
+        # Now that the size is known, the sample is thinned to a fixed number of rows per slice.
+        weight, unit = F.col("_weight"), slice_rows / _SAMPLES_PER_SLICE
         point = _sort_key([*keys, *order])
         key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
         cuts = (
-            rows.select(*keys, *order)
-            .sample(step / slice_rows, seed=0)
-            .withColumn("_rank", rank)
-            .where(F.col("_rank") % step == 0)
+            sample.where(F.rand(seed=1 << 32) * unit < weight)
+            .withColumn("_weight", F.greatest(weight, F.lit(unit)))
+            .withColumn("_so_far", running_sum(weight).within(_window(keys, order)))
+            .where(F.col("_so_far") % slice_rows < weight)
             .select(point.alias("point"), F.expr(key_hash).alias("key_hash"))
         )
         points = F.collect_set("point")
@@ -210,13 +226,13 @@ class _Cuts:
         return cls(F.sort_array(parsed), count, point, is_cut)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`: 0 in a whole group, else the number of cuts at or before the row.
+        """Add `_slice`, the number of cuts at or before the row.
 
         This is a binary search, one projection per step. Never filter on `_slice`: pushing the
         filter down would inline the steps into each other and double its size with each.
         """
         found = F.col("_slice")
-        rows = rows.withColumns({"_slice": F.lit(0), "_point": F.when(self.is_cut, self.point)})
+        rows = rows.withColumns({"_slice": F.lit(0), "_point": self.point})
         for bit in reversed(range(self.count.bit_length())):
             stride = 1 << bit
             is_past = F.col("_point") >= F.get(self.points, found + (stride - 1))
@@ -224,6 +240,18 @@ class _Cuts:
         return rows.drop("_point")
 
 
+def _weighted_sample(rows: DataFrame) -> tuple[DataFrame, float, float]:
+    """A sample whose rows stand for `_weight` rows each, with the weights' sum and maximum.
+
+    It needs no count beforehand: a task keeps its first rows and ever fewer of the later ones.
+    """
+    place = F.monotonically_increasing_id() % (1 << 33)
+    weighted = rows.withColumn("_weight", F.greatest(place / _SAMPLE_HEAD_ROWS, F.lit(1.0)))
+    sample = materialize(weighted.where(F.rand(seed=0) * F.col("_weight") < 1))
+    total, heaviest = sample.agg(F.sum("_weight"), F.max("_weight")).first()
+    return sample, total or 0, heaviest or 0
+
+
 def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     ascending = (F.asc_nulls_last(name) if isinstance(name, NullsLast) else name for name in order)
     return Window.partitionBy(*keys).orderBy(*ascending)
