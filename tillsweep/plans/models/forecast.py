@@ -17,7 +17,8 @@ from tillsweep.functions.times import day_of
 from tillsweep.operators.joins import sum_by_merchant
 
 WEEK = 7
-HISTORY_WEEKS = 5
+# Every earlier week counts, each this much as the one after it.
+WEEKLY_DECAY = 0.85
 # Purchases spread evenly over the week and added to each merchant's own, to steady small ones.
 SMOOTHING_PURCHASES = 10
 
@@ -28,9 +29,7 @@ def forecast_week(transactions: DataFrame, owners: DataFrame, first_day: date) -
     `actual_cents` is what has been taken on the day, and `baseline_cents` a week before it.
     """
     offset = F.col("offset")
-    history_days = HISTORY_WEEKS * WEEK
-    # Older days only show that the merchant trades, so they can share one offset.
-    days_on = F.greatest(F.datediff(day_of("txn_ts"), F.lit(first_day)), F.lit(-history_days - 1))
+    days_on = F.datediff(day_of("txn_ts"), F.lit(first_day))
     purchases = transactions.where(is_purchase() & (day_of("txn_ts") < first_day + timedelta(WEEK)))
     daily = sum_by_merchant(
         purchases.withColumn("offset", days_on),
@@ -39,7 +38,9 @@ def forecast_week(transactions: DataFrame, owners: DataFrame, first_day: date) -
         purchases=F.count("*"),
         cents=F.sum("amount_cents"),
     )
-    is_history = offset.between(-history_days, -1)
+    is_history = offset < 0
+    weighted = F.col("purchases") * F.pow(F.lit(WEEKLY_DECAY), F.ceil(-offset / WEEK) - 1)
+    weighted_weeks = (1 - F.pow(F.lit(WEEKLY_DECAY), "weeks_trading")) / (1 - WEEKLY_DECAY)
     mean_purchase = F.col("cents") / F.col("purchases")
 
     def outlook(ahead: int) -> Column:
@@ -48,20 +49,20 @@ def forecast_week(transactions: DataFrame, owners: DataFrame, first_day: date) -
             F.lit(first_day + timedelta(ahead)).alias("forecast_date"),
             total("cents", offset == ahead).alias("actual_cents"),
             total("cents", offset == ahead - WEEK).alias("baseline_cents"),
-            total("purchases", is_history & same_weekday).alias("on_weekday"),
+            total(weighted, is_history & same_weekday).alias("on_weekday"),
         )
 
     weekday_share = (F.col("on_weekday") + SMOOTHING_PURCHASES / WEEK) / (
         F.col("in_history") + SMOOTHING_PURCHASES
     )
-    expected = F.col("in_history") / F.col("weeks_trading") * weekday_share
+    expected = F.col("in_history") / weighted_weeks * weekday_share
     # Below ln 2 expected purchases, a day is more likely empty than not.
     forecast = F.when(expected >= math.log(2), expected * F.col("typical_cents")).otherwise(0.0)
     return (
         daily.groupBy("merchant_id")
         .agg(
-            F.least(F.ceil(-F.min(offset) / WEEK), F.lit(HISTORY_WEEKS)).alias("weeks_trading"),
-            total("purchases", is_history).alias("in_history"),
+            F.ceil(-F.min(offset) / WEEK).alias("weeks_trading"),
+            total(weighted, is_history).alias("in_history"),
             F.median(F.when(is_history, mean_purchase)).alias("typical_cents"),
             F.array(*map(outlook, range(WEEK))).alias("week"),
         )

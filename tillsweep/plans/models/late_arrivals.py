@@ -1,8 +1,9 @@
 """How many purchases of recent days still sit in offline terminals.
 
-This is the chain-ladder method of insurance reserving. Days old enough to tell show by what
-factor a day's count grows at each further day of delay, and a recent day's count is multiplied by
-the factors for the delays that it has not reached yet.
+This is the additive method of insurance reserving. For a day that is three days old, say, the
+older days show how many rows came after each longer delay for every row that came within three.
+All seen rows and all delays count. A wrong clock does no harm: it puts a row on a day on which
+nothing came promptly, and such days say nothing about that ratio.
 """
 
 from datetime import date, timedelta
@@ -17,8 +18,6 @@ from tillsweep.operators.calendar import Period
 from tillsweep.sources.scratch import materialize
 
 ESTIMATED_DAYS = 7
-LEARNING_DAYS = 91
-MAX_DELAY_DAYS = 35
 
 
 def estimate_late_arrivals(
@@ -30,11 +29,10 @@ def estimate_late_arrivals(
     delivered since, to check past estimates against.
     """
     last_day = cut_off - timedelta(1)
-    learned = Period(cut_off - timedelta(max(days, LEARNING_DAYS)), last_day)
     used, delivered = day_of("txn_ts"), day_of("download_ts")
     seen = F.col("is_seen")
     triangle = materialize(
-        transactions.where(is_purchase() & learned.covers("txn_ts") & present("download_ts"))
+        transactions.where(is_purchase() & (used < cut_off) & present("download_ts"))
         .groupBy(
             F.datediff(F.lit(last_day), used).alias("age"),
             F.greatest(F.datediff(delivered, used), F.lit(0)).alias("delay"),
@@ -50,28 +48,28 @@ def estimate_late_arrivals(
         recent.calendar(transactions.sparkSession, "txn_date")
         .withColumn("age", F.datediff(F.lit(last_day), "txn_date"))
         .join(counts, "age", "left")
-        .join(_growth_to_come(triangle.where(seen)), "age", "left")
+        .join(_growth_to_come(triangle.where(seen), days), "age", "left")
         .fillna(0)
         .select(
             "txn_date",
             "seen_count",
             "final_count",
-            (F.col("seen_count") * F.exp("log_growth")).alias("estimated_count"),
+            (F.col("seen_count") * (1 + F.col("growth"))).alias("estimated_count"),
         )
     )
 
 
-def _growth_to_come(triangle: DataFrame) -> DataFrame:
-    """For each age of a day, the logarithm of the factor by which its count will still grow."""
-    step, delay = F.col("step"), F.col("delay")
-    factor = F.try_divide(total("count", delay <= step), total("count", delay < step))
+def _growth_to_come(triangle: DataFrame, days: int) -> DataFrame:
+    """For each age below `days`, the rows still to come for each row seen so far."""
+    target, step = F.col("target"), F.col("step")
+    is_prompt = F.col("delay") <= target
+    # A prompt row is a witness to all delays up to its day's age; a later one is a case of its own.
+    witnesses = F.sum("prompt").over(Window.partitionBy(target).orderBy(step.desc()))
     return (
-        triangle.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(MAX_DELAY_DAYS))))
-        .where(F.col("age") >= step)
-        .groupBy(step)
-        .agg(F.ln(factor).alias("log_factor"))
-        .select(
-            (step - 1).alias("age"),
-            F.sum("log_factor").over(Window.orderBy(step.desc())).alias("log_growth"),
-        )
+        triangle.withColumn("target", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .groupBy(target, F.when(is_prompt, F.col("age")).otherwise(F.col("delay")).alias("step"))
+        .agg(total("count", is_prompt).alias("prompt"), total("count", ~is_prompt).alias("later"))
+        .withColumn("ratio", F.try_divide("later", witnesses))
+        .groupBy(target.alias("age"))
+        .agg(total("ratio").alias("growth"))
     )
