@@ -150,19 +150,22 @@ def turnover_rollup(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     """Monthly turnover and exact distinct cards per terminal, merchant, month and in all."""
     levels = "month_start", "merchant_id", "terminal_id"
     level = F.get(F.lit(["terminal", "merchant", "month", "all"]), F.bit_count(F.grouping_id()))
-    dated = transactions.where(present("txn_ts")).withColumn("month_start", month_of("txn_ts"))
+    sums = "txn_count", "purchase_cents", "refund_cents"
+    visits = (
+        transactions.where(present("txn_ts"))
+        .groupBy(month_of("txn_ts").alias("month_start"), "terminal_id", "card_id")
+        .agg(*_turnover())
+    )
     return (
-        with_merchant(dated, owners)
+        with_merchant(visits, owners)
         .rollup(*levels)
         .agg(
             level.alias("rollup_level"),
-            *_turnover(),
+            *(F.sum(name).alias(name) for name in sums),
             F.count_distinct("card_id").alias("card_count"),
         )
         .where(F.col("txn_count") > 0)
-        .select(
-            "rollup_level", *levels, "txn_count", "purchase_cents", "refund_cents", "card_count"
-        )
+        .select("rollup_level", *levels, *sums, "card_count")
     )
 
 

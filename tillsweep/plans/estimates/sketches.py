@@ -38,11 +38,16 @@ def store_card_sketches(store: Store, transactions: DataFrame, owners: DataFrame
 
     Pass whole months: each replaces its earlier sketch, and other months are kept.
     """
-    sketches = (
-        with_merchant(transactions.where(present("card_id", "txn_ts")), owners)
-        .groupBy("merchant_id", month_of("txn_ts").alias("month_start"))
+    by_terminal = (
+        transactions.where(present("card_id", "txn_ts"))
+        .groupBy("terminal_id", month_of("txn_ts").alias("month_start"))
         .agg(F.count("*").alias("txn_count"), _card_sketch())
     )
+    sketches = (
+        by_terminal.join(owners, "terminal_id")
+        .groupBy("merchant_id", "month_start")
+        .agg(F.sum("txn_count").alias("txn_count"), F.hll_union_agg("cards").alias("cards"))
+    )
     store.upsert(CARD_SKETCHES, sketches)
     store.commit()
     return store.read(CARD_SKETCHES)

@@ -48,16 +48,16 @@ def load_audit(feed: DataFrame, loaded: DataFrame) -> DataFrame:
 def revision_audit(feed: DataFrame, loaded: DataFrame) -> DataFrame:
     """Loaded transactions that upstream has since dropped, changed or given a second version.
 
-    One aggregate over both tables cancels every row that they share, however often it is
-    repeated. Only the small remainder is compared column by column.
+    The tables are compared by a 128-bit digest of each row. Whole rows are fetched, and compared
+    column by column, only for the few numbers whose digests differ.
     """
-    unshared = materialize(
-        feed.select(*FEED, F.lit(False).alias("is_loaded"))
-        .unionByName(loaded.select(*FEED, F.lit(True).alias("is_loaded")))
-        .groupBy(*FEED)
-        .agg(F.every("is_loaded").alias("only_loaded"), F.some("is_loaded").alias("is_loaded"))
-        .where(F.col("only_loaded") | ~F.col("is_loaded"))
-    )
+    # A hash passes over nulls, so which values are null is hashed as well.
+    hashed = [*_VALUES, *map(F.isnull, _VALUES)]
+    digests = [F.xxhash64(F.lit(seed), *hashed).alias(f"digest_{seed}") for seed in range(2)]
+    unequal = _unshared(feed.select("txn_id", *digests), loaded.select("txn_id", *digests))
+    suspects = materialize(unequal.select("txn_id").distinct())
+    loaded = materialize(lookup(loaded, suspects, "txn_id", "left_semi"))
+    unshared = _unshared(lookup(feed, suspects, "txn_id", "left_semi").select(*FEED), loaded)
     originals = loaded.select(
         "txn_id", F.struct(*_VALUES).alias("original"), is_settled().alias("already_paid")
     )
@@ -83,6 +83,17 @@ def revision_audit(feed: DataFrame, loaded: DataFrame) -> DataFrame:
     )
 
 
+def _unshared(feed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The distinct rows, in the feed's columns, that only one of the two tables has."""
+    return (
+        feed.withColumn("is_loaded", F.lit(False))
+        .unionByName(loaded.select(*feed.columns, F.lit(True).alias("is_loaded")))
+        .groupBy(*feed.columns)
+        .agg(F.every("is_loaded").alias("only_loaded"), F.some("is_loaded").alias("is_loaded"))
+        .where(F.col("only_loaded") | ~F.col("is_loaded"))
+    )
+
+
 def sequence_gaps(feed: DataFrame, loaded: DataFrame) -> DataFrame:
     """Ranges of transaction numbers that neither table has, to request again from upstream."""
     numbers = feed.select("txn_id").unionByName(loaded.select("txn_id"))
