@@ -13,7 +13,7 @@ from tillsweep.plans.banking.bank_file import detail_line
 from tillsweep.plans.banking.reissue import reissue_bank_files, withheld_days
 from tillsweep.plans.banking.summary import print_summaries
 from tillsweep.plans.feed.export import export_transactions
-from tillsweep.plans.fraud.queries import fraud_report, published_fraud_report
+from tillsweep.plans.fraud.queries import fraud_report, text_sink
 from tillsweep.plans.fraud.report import print_report
 from tillsweep.plans.settlement.books import Books
 from tillsweep.sources.schemas import LEDGER, TRANSACTIONS
@@ -91,7 +91,7 @@ def test_a_fraud_report_without_suspects_still_has_heading_and_trailer(spark, tm
 
 
 def test_the_printed_fraud_report_holds_the_returned_lines(spark, awkward_data):
-    printed = rows_of(published_fraud_report(spark, str(awkward_data)), "line_no", "line")
+    printed = rows_of(text_sink(spark, str(awkward_data)), "line_no", "line")
     assert printed[6:-5] == rows_of(fraud_report(spark, str(awkward_data)), "line_no", "line")
 
 

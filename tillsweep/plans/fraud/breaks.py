@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsweep.functions.nulls import present
+from tillsweep.operators.joins import lookup
 from tillsweep.operators.ordered import (
     NullsLast,
     OrderedGroups,
@@ -17,6 +18,7 @@ from tillsweep.operators.ordered import (
     previous,
     running_sum,
 )
+from tillsweep.sources.scratch import materialize
 
 # The order of a card's transactions: by time of use, undated ones last, then by number.
 CARD_ORDER = NullsLast("txn_ts"), "txn_id"
@@ -68,6 +70,13 @@ def first_breaks(transactions: DataFrame) -> DataFrame:
     )
 
 
+def flagged_card_history(transactions: DataFrame) -> DataFrame:
+    """All transactions of the cards that have a break. Only their balances are ever sorted."""
+    flagged = card_sequence(transactions.select("card_id", *CARD_ORDER, "old_cents", "new_cents"))
+    cards = materialize(flagged.rows.where("is_break").select("card_id").distinct())
+    return lookup(transactions, cards, "card_id", "left_semi")
+
+
 def fraud_trail(transactions: DataFrame) -> DataFrame:
     """The whole history of each flagged card, marked `before`, `detected` or `after`.
 

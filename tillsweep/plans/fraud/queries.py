@@ -22,7 +22,7 @@ def fraud_report(spark: SparkSession, data_dir: str, today: date = TODAY) -> Dat
     return lines.where(present("txn_id")).drop("file_name")
 
 
-def published_fraud_report(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def text_sink(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Print the fraud report and read all its lines back from the text."""
     tables = Tables(spark, data_dir)
     folder = _output_folder(tables)
@@ -60,7 +60,7 @@ def fraud_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagged_card_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged cards' transactions as they are stored, to hand to investigators."""
-    return fraud_trail(spark, data_dir).drop("position", "trail_status")
+    return breaks.flagged_card_history(Tables(spark, data_dir).transactions)
 
 
 def fraud_lines(spark: SparkSession, data_dir: str) -> DataFrame:
