@@ -36,7 +36,7 @@ def sample_data() -> Path:
 
 @pytest.fixture(params=["whole", "sliced"])
 def slicing(request, spark):
-    """Run a test twice: as small inputs run, and with even tiny groups cut into slices."""
+    """Run a test twice: with its small groups whole, and with even those cut into slices."""
     settings = {MIN_SLICE_SETTING: "1"} if request.param == "sliced" else {}
     with configured(spark, settings):
         yield request.param

@@ -105,8 +105,9 @@ def assert_matches_sql(result, folder: Path, name: str) -> None:
 
 
 def lines_of(path) -> list[str]:
-    """The lines of a text file, split on line feeds alone."""
-    return Path(path).read_bytes().decode().split("\n")[:-1]
+    """The lines of a text file or of a report's parts, split on line feeds alone."""
+    files = sorted(Path(path).glob("*/*.txt")) if Path(path).is_dir() else [Path(path)]
+    return b"".join(file.read_bytes() for file in files).decode().split("\n")[:-1]
 
 
 def visible_names(folder) -> list[str]:

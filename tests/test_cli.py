@@ -4,8 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import lines_of, rows_of, visible_names
-from tests.schemes import BANK_FILE, small_scheme
+from tests.helpers import at, lines_of, rows_of, visible_names
+from tests.schemes import BANK_FILE, parameters, small_scheme
 from tillsweep.cli import EXIT_FAILED, EXIT_REFUSED, main
 from tillsweep.plans.settlement.books import CARRIED
 from tillsweep.sources.store import Store, Table
@@ -62,10 +62,34 @@ def test_a_command_commits_its_table(spark, scheme, store_dir, command, stored):
     assert Store(spark, store_dir).has(Table(stored, {}))
 
 
-def test_a_settlement_stream_is_swept_and_exported(spark, scheme, store_dir, tmp_path):
+def test_a_settlement_stream_is_swept_and_exported(spark, scheme, store_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillsweep.cli._now", lambda: at("2024-01-30 18:00"))
     books = ["--input", scheme(card_txns=small_scheme()["txn_feed"]), "--store", store_dir]
-    assert main(["follow", "settlement", *books], spark) == 0
-    assert main(["sweep", *books, "--as-of", "2024-01-31T18:00"], spark) == 0
+    assert main(["follow", "settlement", *books, "--tag", "TST"], spark) == 0
+    assert main(["sweep", *books, "--tag", "TST", "--as-of", "2024-01-31T18:00"], spark) == 0
     assert main(["export", *books, "--to", str(tmp_path)], spark) == 0
     assert rows_of(Store(spark, store_dir).read(CARRIED), "txn_id") == [(8,), (9,)]
     assert spark.read.parquet(str(tmp_path / "transactions.parquet")).count() == 9
+    assert visible_names(f"{store_dir}/out") == ["DS_30012024_TST.dat", "DS_31012024_TST.dat"]
+
+
+def test_queries_see_at_once_what_a_settlement_paid(spark, scheme, store_dir, tmp_path):
+    books = ["--input", scheme(app_parameters=parameters()[1:]), "--store", store_dir]
+    settle = ["settle", *books, "--tag", "TST", "--as-of", "2024-01-30T18:00"]
+
+    def owed(result: str) -> list[tuple]:
+        main(["query", "merchant_totals", *books, "--output", str(tmp_path / result)], spark)
+        return rows_of(spark.read.parquet(str(tmp_path / result)), "merchant_id")
+
+    assert main(["load", *books], spark) == 0
+    assert main(settle, spark) == EXIT_FAILED
+    assert owed("before") == [(1001,), (1002,), (1003,), (1004,), (1005,)]
+    assert main([*settle, "--documents", str(tmp_path)], spark) == 0
+    assert lines_of(tmp_path / "DS_30012024_TST.dat") == BANK_FILE
+
+    stored = sorted(Path(store_dir).rglob("*"))
+    assert owed("after") == [(1003,), (1004,), (1005,)]
+    assert main(["query", "month_end_settlement", *books], spark) == 0
+    assert main(["query", "stream_ingest", *books], spark) == EXIT_FAILED
+    assert main(["recover", *books, "--tag", "TST", "--documents", str(tmp_path)], spark) == 0
+    assert sorted(Path(store_dir).rglob("*")) == stored

@@ -161,12 +161,19 @@ def test_a_day_too_large_for_one_file_is_split_into_valid_ones(spark, scheme, st
 
 def test_split_files_of_the_sample_tables_add_up_to_the_single_debit(spark, sample_data):
     folder = sample_data / "sf0.01"
-    files = split_settlement(spark, str(folder), limits=BatchLimits(20, 200_000)).collect()
+    limits = BatchLimits(20, 200_000)
+    files = split_settlement(spark, str(folder), limits=limits, with_bulk_feed=False).collect()
     single = database(folder).sql(check_sql("daily_settlement")).filter("tran_code = 13")
     assert len(files) > 1 and all(file.is_valid for file in files)
     assert [(sum(file.debit_cents for file in files),)] == single["amount_cents"].fetchall()
 
 
+def test_a_named_folder_needs_no_setting(spark, scheme, store_dir, tmp_path):
+    input_dir, folder = scheme(app_parameters=parameters()[1:]), str(tmp_path / "named")
+    DailySettlement(spark, input_dir, store_dir, "TST", folder=folder).run(EVENING)
+    assert visible_names(folder) == FIRST_DOCUMENTS
+
+
 def test_even_a_killed_run_blocks_its_day(spark, scheme, store_dir):
     job = DailySettlement(spark, scheme(), store_dir, "TST")
     with killed_after(job, "commit"):
@@ -183,9 +190,10 @@ def test_even_a_killed_run_blocks_its_day(spark, scheme, store_dir):
     ("tables", "error", "message"),
     [
         ({"app_parameters": parameters(FILLER=None)}, SettingError, "FILLER"),
+        ({"app_parameters": parameters()[1:]}, SettingError, "OUTPUT_DIRECTORY"),
         ({"reference_values": []}, SettingError, "DMIN"),
         ({"terminals": [("T1", 1001), ("T1", 1002)]}, InputError, "terminal T1"),
-        ({"txn_feed": [txn(2, 1, "2024-01-29", "T1", 0, 10**10)]}, Exception, "1 to 10 digits"),
+        ({"txn_feed": [txn(2, 1, "2024-01-29", "T1", 0, 10**10)]}, SettlementError, "overflow"),
     ],
 )
 def test_a_failed_run_is_logged_and_publishes_nothing(

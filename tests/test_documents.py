@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from tests.helpers import configured, frame, lines_of, rows_of, visible_names
 from tillsweep.errors import SettingError
-from tillsweep.sources.documents import dated_name, publish_documents, read_documents
+from tillsweep.sources.documents import (
+    IN_PARTS,
+    ONE_FILE,
+    Shape,
+    dated_name,
+    publish_documents,
+    read_documents,
+)
+from tillsweep.sources.files import Files
 from tillsweep.sources.schemas import LINES
 
 
@@ -13,17 +21,31 @@ def document(name, lines) -> list[tuple]:
     return [(name, line_no, line) for line_no, line in enumerate(lines, 1)]
 
 
-def test_a_short_document_is_one_file_and_a_long_one_has_ordered_parts(spark, tmp_path):
+def test_the_shape_of_a_document_never_depends_on_its_length(spark, tmp_path):
     short, long = ["", " ", "ß😀 "], [f"line {n}" for n in range(120)]
     rows = document("long.dat", long) + document("short.dat", short)
-    folder = tmp_path / "a b+c"
-    publish_documents(frame(spark, LINES, rows[::-1]), str(folder), part_lines=10)
+    reports, files = tmp_path / "a b+c", tmp_path / "files"
+    publish_documents(frame(spark, LINES, rows[::-1]), str(reports), Shape(part_lines=10))
+    publish_documents(frame(spark, LINES, rows[::-1]), str(files), ONE_FILE)
 
-    assert visible_names(folder) == ["long.dat", "short.dat"]
-    assert lines_of(folder / "short.dat") == short
-    parts = [lines_of(part) for part in sorted(folder.glob("long.dat/*/*.txt"))]
-    assert parts == [long[start : start + 10] for start in range(0, 120, 10)]
-    assert rows_of(read_documents(spark, str(folder))) == rows
+    for name, lines in (("short.dat", short), ("long.dat", long)):
+        parts = [lines_of(part) for part in sorted(reports.glob(f"{name}/*/*.txt"))]
+        assert parts == [lines[start : start + 10] for start in range(0, len(lines), 10)]
+        assert (files / name).is_file() and lines_of(files / name) == lines
+    for folder in (reports, files):
+        assert visible_names(folder) == ["long.dat", "short.dat"]
+        assert rows_of(read_documents(spark, str(folder))) == rows
+
+
+def test_a_stop_while_a_file_is_replaced_leaves_the_old_one(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("machine lost")
+
+    publish_documents(frame(spark, LINES, document("a.dat", ["old"])), str(tmp_path), ONE_FILE)
+    monkeypatch.setattr(Files, "replace", stop)
+    with pytest.raises(OSError, match="machine lost"):
+        publish_documents(frame(spark, LINES, document("a.dat", ["new"])), str(tmp_path), ONE_FILE)
+    assert lines_of(tmp_path / "a.dat") == ["old"]
 
 
 def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, tmp_path):
@@ -33,10 +55,11 @@ def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, tmp_path):
         assert rows_of(read_documents(spark, str(tmp_path))) == document("a b+c.dat", lines)
 
 
-def test_a_new_edition_replaces_only_its_own_document_and_the_old_is_kept(spark, tmp_path):
+@pytest.mark.parametrize("shape", [ONE_FILE, IN_PARTS])
+def test_a_new_edition_replaces_only_its_own_document_and_the_old_is_kept(spark, tmp_path, shape):
     first = document("a.dat", ["old", "old"]) + document("b.dat", ["other"])
-    publish_documents(frame(spark, LINES, first), str(tmp_path))
-    publish_documents(frame(spark, LINES, document("a.dat", ["new\nline"])), str(tmp_path))
+    publish_documents(frame(spark, LINES, first), str(tmp_path), shape)
+    publish_documents(frame(spark, LINES, document("a.dat", ["new\nline"])), str(tmp_path), shape)
     found = rows_of(read_documents(spark, str(tmp_path)))
     assert found == [("a.dat", 1, "new line"), ("b.dat", 1, "other")]
     assert [lines_of(old) for old in tmp_path.glob("_superseded/a.dat*")] == [["old", "old"]]
@@ -44,10 +67,10 @@ def test_a_new_edition_replaces_only_its_own_document_and_the_old_is_kept(spark,
 
 def test_a_failed_write_leaves_the_published_edition(spark, tmp_path):
     lines = frame(spark, LINES, document("a.dat", ["1", "2"]))
-    publish_documents(lines, str(tmp_path))
+    publish_documents(lines, str(tmp_path), ONE_FILE)
     failing = F.when(F.col("line_no") == 1, "x").otherwise(F.raise_error("stopped"))
     with pytest.raises(Exception, match="stopped"):
-        publish_documents(lines.withColumn("line", failing), str(tmp_path))
+        publish_documents(lines.withColumn("line", failing), str(tmp_path), ONE_FILE)
     assert visible_names(tmp_path) == ["a.dat"]
     assert lines_of(tmp_path / "a.dat") == ["1", "2"]
 

@@ -10,6 +10,7 @@ from tests.schemes import BANK_FILE, small_scheme
 from tillsweep.operators.calendar import Period
 from tillsweep.plans.banking import records
 from tillsweep.plans.banking.bank_file import detail_line
+from tillsweep.plans.banking.publishing import Dispatch
 from tillsweep.plans.banking.reissue import reissue_bank_files, withheld_days
 from tillsweep.plans.banking.summary import print_summaries
 from tillsweep.plans.feed.export import export_transactions
@@ -42,7 +43,7 @@ def test_reissue_publishes_valid_files_and_says_why_it_withholds_others(spark, s
     ]
     books = Books.open(spark, scheme(ledger_entries=ledger), store_dir)
     for _ in range(2):
-        read_back = reissue_bank_files(books, "TST")
+        read_back = reissue_bank_files(books, Dispatch.check(books, "TST"))
         assert rows_of(read_back, "line_no", "remitter") == [(2, "OF THE TIME"), (3, None)]
     assert rows_of(withheld_days(books), "business_date", "withheld_reason") == [
         (date(2024, 1, 2), "unbalanced"),

@@ -47,7 +47,8 @@ def test_a_missing_or_conflicting_setting_is_named(spark):
 
 def test_the_output_folder_stays_inside_its_root(spark):
     assert settings_from(spark, parameters()).output_folder("root") == "root/out"
-    assert settings_from(spark, []).output_folder("root") == "root/documents"
+    with pytest.raises(SettingError, match="OUTPUT_DIRECTORY has no active value"):
+        settings_from(spark, []).output_folder("root")
     escaping = settings_from(spark, [("DIRECTORY", "OUTPUT_DIRECTORY", "../x", None, "Y")])
     with pytest.raises(SettingError, match="leads out"):
         escaping.output_folder("root")

@@ -13,6 +13,8 @@ from tests.helpers import arrow_table, assert_matches_sql, at, database, rows_of
 from tests.schemes import txn
 from tillsweep.operators.parallel import in_parallel
 from tillsweep.plans.accounting.controls import payment_finding, payment_sides
+from tillsweep.plans.banking.publishing import Dispatch
+from tillsweep.plans.banking.records import payment_records, read_bank_files, validate_files
 from tillsweep.plans.fraud.watchlist import WATCHLIST
 from tillsweep.plans.settlement.books import ADDED, LEDGER, SETTLED, Books
 from tillsweep.plans.settlement.ledger import require_balanced
@@ -32,7 +34,7 @@ from tillsweep.streaming import (
     queries,
     settlement,
 )
-from tillsweep.streaming.runner import Pace, apply_batches, read_arrivals
+from tillsweep.streaming.runner import Pace, follow
 
 
 class Landing:
@@ -58,9 +60,12 @@ def run_with_stops(monkeypatch):
     """Restarts the stream after each delivery; it dies once before and once after a commit."""
     commit = Store.commit
 
+    def batch_ids(store: Store) -> list[int]:
+        return [number for note, number in store.notes.items() if note.startswith("last_batch")]
+
     def die(store: Store, after_commit: bool) -> None:
-        batch_ids = list(store.notes.values())
-        is_fatal = batch_ids == [int(after_commit)]
+        committed = batch_ids(Store(store.spark, store.root))
+        is_fatal = committed != batch_ids(store) == [int(after_commit)]
         if after_commit or not is_fatal:
             commit(store)
         if is_fatal:
@@ -161,13 +166,13 @@ def assert_settlement_laws(positions, folder) -> None:
 
 def test_settlement_pays_nothing_twice(spark, awkward_data, landing, run_with_stops, store_dir):
     tables, source = Tables(spark, str(awkward_data)), landing("card_txns")
-    terms = Terms.check(tables)
+    terms = Terms.check(tables), Dispatch.check(Books.open(spark, tables, store_dir), "TST")
+    evening = at("2024-02-28 18:00")
     source.deliver(2, name="sent-twice-")
     run_with_stops(
-        lambda: settlement.start(tables, source.folder, store_dir, terms, lambda: at("2024-02-28")),
-        source,
+        lambda: settlement.start(tables, source.folder, store_dir, *terms, lambda: evening), source
     )
-    settlement.sweep(Books(tables, Store(spark, store_dir)), terms, at("2024-02-29"))
+    settlement.sweep(Books(tables, Store(spark, store_dir)), *terms, at("2024-02-29"))
 
     books = Books(tables, Store(spark, store_dir))
     assert_settlement_laws(settlement.merchant_positions(books), awkward_data)
@@ -178,6 +183,36 @@ def test_settlement_pays_nothing_twice(spark, awkward_data, landing, run_with_st
     assert len(set(numbers) - set(rows_of(tables.ledger, "lodgement_nr"))) == len(numbers)
     sides = payment_sides(entries, books.store.read(SETTLED))
     assert set(rows_of(sides, payment_finding())) == {("ok",)}
+    filed = payment_records(read_bank_files(spark, f"{store_dir}/out"))
+    assert rows_of(filed, "lodgement_nr") == numbers
+
+
+def test_a_batch_too_large_for_one_bank_file_gets_several(spark, scheme, store_dir):
+    large = [txn(n, n, "2024-01-29", f"T{n}", 0, 6 * 10**9) for n in (2, 3)]
+    books = Books.open(spark, scheme(card_txns=large), store_dir)
+    terms = Terms.check(books.tables), Dispatch.check(books, "TST")
+    arrivals, evening = books.tables.path("card_txns"), at("2024-01-30 18:00")
+    settlement.start(books.tables, arrivals, store_dir, *terms, lambda: evening).awaitTermination()
+    files = validate_files(read_bank_files(spark, f"{store_dir}/out"))
+    assert rows_of(files, "credit_cents", "is_valid") == [(6 * 10**9, True)] * 2
+
+
+def test_a_file_without_a_column_loads_nothing_until_it_is_corrected(
+    spark, scheme, tmp_path, store_dir
+):
+    tables, folder = Tables(spark, scheme()), tmp_path / "landing"
+    folder.mkdir()
+    rows = pq.read_table(tables.path("txn_feed"))
+    pq.write_table(rows[:5], folder / "sound.parquet")
+    pq.write_table(rows[5:].drop_columns("amount_cents"), folder / "late [1] 100%.parquet")
+    with pytest.raises(StreamingQueryException, match="lacks column amount_cents"):
+        ingest.start(tables, str(folder), store_dir).awaitTermination()
+    assert Store(spark, store_dir).version == 0
+
+    pq.write_table(rows[5:], folder / "late [1] 100%.parquet")
+    ingest.start(tables, str(folder), store_dir).awaitTermination()
+    loaded = Store(spark, store_dir).read(ADDED).drop("lodgement_nr")
+    assert rows_of(loaded) == rows_of(tables.feed)[1:]
 
 
 def test_settlement_on_the_sample_tables(spark, sample_data):
@@ -208,8 +243,8 @@ def test_a_batch_frees_its_intermediate_tables(spark, landing, store_dir):
     def apply(_: Store, batch) -> None:
         made.extend(*in_parallel(spark, lambda: materialize(batch).inputFiles()))
 
-    arrivals = read_arrivals(spark, source.folder, TRANSACTIONS, Pace())
-    apply_batches(arrivals, store_dir, "test", apply, Pace()).awaitTermination()
+    sources = {source.folder: TRANSACTIONS}
+    follow(spark, sources, store_dir, "test", apply, Pace()).awaitTermination()
     assert made and not any(Path(urlparse(file).path).exists() for file in made)
 
 

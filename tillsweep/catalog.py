@@ -3,8 +3,9 @@
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillsweep.errors import InputError
 from tillsweep.plans.accounting import queries as accounting
 from tillsweep.plans.banking import queries as banking
 from tillsweep.plans.estimates import queries as estimates
@@ -12,6 +13,8 @@ from tillsweep.plans.feed import queries as feed
 from tillsweep.plans.fraud import queries as fraud
 from tillsweep.plans.models import queries as models
 from tillsweep.plans.settlement import queries as settlement
+from tillsweep.plans.settlement.books import Books
+from tillsweep.plans.settlement.snapshot import live_tables
 from tillsweep.streaming import queries as streaming
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -22,3 +25,10 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     and function.__module__ == module.__name__
     and not name.startswith("_")
 }
+
+
+def analyse_books(spark: SparkSession, name: str, input_dir: str, store_dir: str) -> DataFrame:
+    """Run a query on the books as last committed to a store, which it leaves as it is."""
+    if QUERIES[name].__module__ == streaming.__name__:
+        raise InputError(f"{name} follows arriving files and cannot read a store")
+    return QUERIES[name](spark, live_tables(Books.open(spark, input_dir, store_dir)))

@@ -8,11 +8,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsweep.catalog import QUERIES
-from tillsweep.errors import TillsweepError
+from tillsweep.catalog import QUERIES, analyse_books
+from tillsweep.errors import SettingError, TillsweepError
 from tillsweep.operators.calendar import Period
 from tillsweep.plans.banking.bank_file import FILE_LIMITS
+from tillsweep.plans.banking.publishing import Dispatch, pay_and_publish
 from tillsweep.plans.banking.records import read_bank_files, scan_bank_files
+from tillsweep.plans.banking.recovery import recover_crashed_days
 from tillsweep.plans.banking.reissue import reissue_bank_files, withheld_days
 from tillsweep.plans.banking.summary import print_summaries
 from tillsweep.plans.feed.export import export_transactions
@@ -22,6 +24,7 @@ from tillsweep.plans.fraud.watchlist import update_watchlist
 from tillsweep.plans.models.classifier import train_and_score
 from tillsweep.plans.settlement.books import Books
 from tillsweep.plans.settlement.daily import DailySettlement
+from tillsweep.plans.settlement.payouts import BatchLimits
 from tillsweep.plans.settlement.repair import release_orphans
 from tillsweep.plans.settlement.runs import REFUSAL_REMARKS, run_log
 from tillsweep.plans.settlement.settle import Terms
@@ -52,9 +55,11 @@ _ARGUMENTS = {
     "--input": {"required": True, "help": "folder of input tables"},
     "--store": {"required": True, "help": "folder in which the jobs keep their tables"},
     "--tag": {"required": True, "help": "last part of the documents' names"},
+    "--documents": {"help": "folder for bank files and reports; default: OUTPUT_DIRECTORY"},
     "--as-of": {"type": datetime.fromisoformat, "help": "wall-clock time of the run; default now"},
     "--retry": {"action": "store_true", "help": "run again on a day that has had no success"},
     "--split": {"action": "store_true", "help": "spread a large day over several bank files"},
+    "--bulk": {"action": "store_true", "help": "also load the feed of large charges"},
     "--first": {"required": True, **_DAY},
     "--last": {"help": "default: the first day", **_DAY},
     "--held-from": {"required": True, "help": "first day of the test verdicts", **_DAY},
@@ -72,7 +77,10 @@ _COMMANDS: dict[Command, Sequence[str]] = {}
 
 
 def command(*arguments: str) -> Callable[[Command], Command]:
-    """Register a function as the subcommand of its name; its docstring is the help."""
+    """Register a function as the subcommand of its name; its docstring is the help.
+
+    An argument in brackets is optional for this command.
+    """
 
     def register(function: Command) -> Command:
         _COMMANDS[function] = arguments
@@ -81,7 +89,7 @@ def command(*arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("--input", "--store", "--tag", "--as-of", "--retry", "--split")
+@command("--input", "--store", "--tag", "--documents", "--as-of", "--retry", "--split", "--bulk")
 def daily(spark: SparkSession, args: Namespace) -> int:
     """Load the feed, pay merchants, and write the bank file and the summary."""
     run = _daily_job(spark, args).run(args.as_of or _now(), retry=args.retry)
@@ -89,7 +97,7 @@ def daily(spark: SparkSession, args: Namespace) -> int:
     return 0 if run.admitted else EXIT_REFUSED
 
 
-@command("--input", "--store", "--tag", "--first", "--last", "--split")
+@command("--input", "--store", "--tag", "--documents", "--first", "--last", "--split", "--bulk")
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Run the daily job for each unfinished day of a period, in order."""
     _daily_job(spark, args).catch_up(_period(args))
@@ -98,31 +106,45 @@ def catch_up(spark: SparkSession, args: Namespace) -> None:
 @command("--input", "--store")
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load the feed's new transactions without settling them."""
+    _books(spark, args).load_feed()
+
+
+@command("--input", "--store", "--tag", "--documents", "--as-of", "--split")
+def settle(spark: SparkSession, args: Namespace) -> None:
+    """Pay what is loaded and publish the bank file, however often it has been done that day."""
+    books = _books(spark, args)
+    terms, dispatch = Terms.check(books.tables), _dispatch(books, args, _limits(args))
+    for path in pay_and_publish(books, terms, dispatch, args.as_of or _now()):
+        log.info("published %s", path)
+
+
+@command("--input", "--store", "--tag", "--documents", "--output")
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Book the debit and publish the documents of each day that crashed after its credits."""
     books = _books(spark, args)
-    books.load(books.screen(books.tables.feed))
-    books.store.commit()
+    _deliver(recover_crashed_days(books, _dispatch(books, args)), args)
 
 
-@command("--input", "--store", "--tag", "--first", "--last")
+@command("--input", "--store", "--tag", "--documents", "--first", "--last")
 def summary(spark: SparkSession, args: Namespace) -> None:
     """Print the banking summary of a day or of each day of a period."""
     books = _books(spark, args)
-    print_summaries(books.ledger(), _period(args), args.tag, _output_folder(books))
+    print_summaries(books.ledger(), _period(args), args.tag, _output_folder(books, args))
 
 
-@command("--input", "--store", "--tag", "--as-of")
+@command("--input", "--store", "--tag", "--documents", "--as-of")
 def fraud_report(spark: SparkSession, args: Namespace) -> None:
     """Print the history of every card whose balance does not follow on."""
     books = _books(spark, args)
     today = (args.as_of or _now()).date()
-    print_report(books.transactions(), today, args.tag, _output_folder(books))
+    print_report(books.transactions(), today, args.tag, _output_folder(books, args))
 
 
-@command("--input", "--store", "--tag", "--output")
+@command("--input", "--store", "--tag", "--documents", "--split", "--output")
 def reissue(spark: SparkSession, args: Namespace) -> None:
     """Republish the bank file of every sound ledger day, and list the days withheld."""
     books = _books(spark, args)
-    reissue_bank_files(books, args.tag)
+    reissue_bank_files(books, _dispatch(books, args), by_batch=args.split)
     _deliver(withheld_days(books), args)
 
 
@@ -178,15 +200,16 @@ def train(spark: SparkSession, args: Namespace) -> None:
     _deliver(train_and_score(books.store, books.transactions(), reviews, args.held_from), args)
 
 
-@command("stream", "--input", "--store", "--every")
+@command("stream", "--input", "--store", "[--tag]", "--documents", "--every")
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a stream over the files that arrive in the input tables' folders."""
-    tables, store, pace = Tables(spark, args.input), args.store, Pace(interval=args.every)
+    books = _books(spark, args)
+    tables, store, pace = books.tables, args.store, Pace(interval=args.every)
     feed, loaded, ledger = map(tables.path, ("txn_feed", "card_txns", "ledger_entries"))
     start = {
         "ingest": lambda: ingest.start(tables, feed, store, pace),
         "settlement": lambda: settlement.start(
-            tables, loaded, store, Terms.check(tables), _now, pace
+            tables, loaded, store, Terms.check(tables), _dispatch(books, args), _now, pace
         ),
         "balances": lambda: balances.start(tables, feed, store, pace),
         "alerts": lambda: alerts.start(spark, loaded, store, pace),
@@ -197,17 +220,20 @@ def follow(spark: SparkSession, args: Namespace) -> None:
     start[args.stream]().awaitTermination()
 
 
-@command("--input", "--store", "--as-of")
+@command("--input", "--store", "--tag", "--documents", "--as-of")
 def sweep(spark: SparkSession, args: Namespace) -> None:
     """Settle what a stopped settlement stream has carried forward, as is due at month end."""
     books = _books(spark, args)
-    settlement.sweep(books, Terms.check(books.tables), args.as_of or _now())
+    settlement.sweep(books, Terms.check(books.tables), _dispatch(books, args), args.as_of or _now())
 
 
-@command("name", "--input", "--output")
+@command("name", "--input", "[--store]", "--output")
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run one of the named queries on a folder of input tables."""
-    _deliver(QUERIES[args.name](spark, args.input), args)
+    """Run one of the named queries on the input tables or, given a store, on the live books."""
+    if args.store:
+        _deliver(analyse_books(spark, args.name, args.input, args.store), args)
+    else:
+        _deliver(QUERIES[args.name](spark, args.input), args)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -218,7 +244,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(command=function)
         for argument in arguments:
-            subparser.add_argument(argument, **_ARGUMENTS[argument])
+            flag = argument.strip("[]")
+            optional = {} if flag == argument else {"required": False}
+            subparser.add_argument(flag, **_ARGUMENTS[flag] | optional)
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -239,16 +267,27 @@ def _period(args: Namespace) -> Period:
 
 
 def _daily_job(spark: SparkSession, args: Namespace) -> DailySettlement:
-    limits = FILE_LIMITS if args.split else None
-    return DailySettlement(spark, args.input, args.store, args.tag, limits)
+    return DailySettlement(
+        spark, args.input, args.store, args.tag, _limits(args), args.documents, args.bulk
+    )
+
+
+def _limits(args: Namespace) -> BatchLimits | None:
+    return FILE_LIMITS if args.split else None
+
+
+def _dispatch(books: Books, args: Namespace, limits: BatchLimits | None = None) -> Dispatch:
+    if not args.tag:
+        raise SettingError("bank files need a --tag")
+    return Dispatch.check(books, args.tag, args.documents, limits)
 
 
 def _books(spark: SparkSession, args: Namespace) -> Books:
     return Books.open(spark, args.input, args.store)
 
 
-def _output_folder(books: Books) -> str:
-    return Settings(books.tables.parameters).output_folder(books.store.root)
+def _output_folder(books: Books, args: Namespace) -> str:
+    return args.documents or Settings(books.tables.parameters).output_folder(books.store.root)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

@@ -9,143 +9,143 @@ from tillsweep.plans.accounting import controls, payees, replay, statements, ter
 from tillsweep.plans.defaults import TO_MONTH_END, TODAY
 from tillsweep.plans.settlement.payouts import merchant_totals
 from tillsweep.sources.settings import Settings, read_minimum, read_payer
-from tillsweep.sources.tables import Tables
+from tillsweep.sources.tables import Source, open_tables
 
 
-def daily_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_control_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the credits and debits of each ledger day balance."""
-    return controls.daily_control_totals(Tables(spark, data_dir).ledger)
+    return controls.daily_control_totals(open_tables(spark, source).ledger)
 
 
-def ledger_stamp_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_stamp_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Each lodgement number's credit checked against the transactions stamped with it."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     sides = controls.payment_sides(tables.ledger, tables.transactions)
     return sides.withColumn("finding", controls.payment_finding())
 
 
-def settlement_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_position(spark: SparkSession, source: Source) -> DataFrame:
     """Every loaded cent as paid, payable, held or unmatched, by delivery day."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     minimum = read_minimum(tables.reference_values)
     return controls.settlement_position(
         tables.transactions, tables.terminals, tables.merchants, minimum
     )
 
 
-def run_calendar(spark: SparkSession, data_dir: str, period: Period = TO_MONTH_END) -> DataFrame:
+def run_calendar(spark: SparkSession, source: Source, period: Period = TO_MONTH_END) -> DataFrame:
     """Each day's minimum, runs, deliveries and payments."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     minimum = read_minimum(tables.reference_values)
     return controls.run_calendar(
         tables.run_log, tables.transactions, tables.ledger, period, minimum
     )
 
 
-def error_code_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_code_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """Money on transactions with error codes or wrong arithmetic."""
-    return controls.error_code_exposure(Tables(spark, data_dir).transactions)
+    return controls.error_code_exposure(open_tables(spark, source).transactions)
 
 
-def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_sample(spark: SparkSession, source: Source) -> DataFrame:
     """A repeatable monetary-unit sample of the paid purchases."""
-    return controls.monetary_unit_sample(Tables(spark, data_dir).transactions)
+    return controls.monetary_unit_sample(open_tables(spark, source).transactions)
 
 
-def remittance_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+def remittance_advice(spark: SparkSession, source: Source) -> DataFrame:
     """What each payment covered, terminal by terminal."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return statements.remittance_advice(tables.transactions, tables.ledger)
 
 
 def merchant_monthly_statement(
-    spark: SparkSession, data_dir: str, period: Period = TO_MONTH_END
+    spark: SparkSession, source: Source, period: Period = TO_MONTH_END
 ) -> DataFrame:
     """Every merchant's opening balance, takings, payments and closing balance by month."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return statements.monthly_statements(
         tables.transactions, tables.terminals, tables.merchants, tables.ledger, period
     )
 
 
-def held_balance_ageing(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def held_balance_ageing(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:
     """Each merchant's unpaid balance by age."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return statements.balance_ageing(tables.transactions, tables.owners, today)
 
 
-def settlement_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_delay(spark: SparkSession, source: Source) -> DataFrame:
     """The days that each merchant waits between a sale and its payment."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return statements.settlement_delay(tables.transactions, tables.owners, tables.ledger)
 
 
-def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def turnover_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly turnover and distinct cards, from terminals up to the whole scheme."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return statements.turnover_rollup(tables.transactions, tables.owners)
 
 
-def payee_details_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def payee_details_check(spark: SparkSession, source: Source) -> DataFrame:
     """Every merchant's bank details checked, with the money that bad details hold up."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return payees.details_check(tables.transactions, tables.terminals, tables.merchants)
 
 
-def payee_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def payee_account_history(spark: SparkSession, source: Source) -> DataFrame:
     """Which account each merchant was paid into, and when."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return payees.account_history(tables.ledger, tables.merchants)
 
 
-def merchant_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def merchant_account_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Merchants grouped by the bank accounts that link them."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return payees.account_groups(tables.merchants, tables.ledger)
 
 
-def largest_daily_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def largest_daily_payouts(spark: SparkSession, source: Source) -> DataFrame:
     """The ten largest payees of each day."""
-    return treasury.largest_payouts(Tables(spark, data_dir).ledger)
+    return treasury.largest_payouts(open_tables(spark, source).ledger)
 
 
-def payout_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def payout_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """Payments far above a merchant's recent norm."""
-    return treasury.payout_outliers(Tables(spark, data_dir).ledger)
+    return treasury.payout_outliers(open_tables(spark, source).ledger)
 
 
 def settlement_replay(
-    spark: SparkSession, data_dir: str, period: Period = TO_MONTH_END
+    spark: SparkSession, source: Source, period: Period = TO_MONTH_END
 ) -> DataFrame:
     """The payments that today's rules give for the whole history."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     minimum = read_minimum(tables.reference_values)
     return replay.replay_payments(tables.transactions, tables.owners, period, minimum)
 
 
 def minimum_policy_comparison(
-    spark: SparkSession, data_dir: str, period: Period = TO_MONTH_END
+    spark: SparkSession, source: Source, period: Period = TO_MONTH_END
 ) -> DataFrame:
     """Bank payments saved against money held back, for several candidate minimums."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return replay.compare_minimums(tables.transactions, tables.owners, period)
 
 
-def parameter_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def parameter_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Each ledger entry's settings beside the ones that are active now."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return terms.against_settings(tables.ledger, Settings(tables.parameters))
 
 
-def organisation_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def organisation_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Each ledger entry beside the present payer, marked if it uses that account wrongly."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     payer = read_payer(tables.organisations, Settings(tables.parameters))
     return terms.against_payer(tables.ledger, payer)
 
 
-def reference_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def reference_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Each merchant's unpaid total beside the minimum, and how far it falls short."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     totals = merchant_totals(tables.transactions, tables.terminals, tables.merchants)
     return terms.against_minimum(totals, read_minimum(tables.reference_values))

@@ -63,19 +63,17 @@ def footer_line(envelope: Envelope) -> Column:
 
 
 def bank_file_lines(
-    entries: DataFrame, envelope: Envelope, tag: str, by_batch: bool = False
+    entries: DataFrame, envelope: Envelope, tag: str, by_batch: bool = False, after: int = 0
 ) -> DataFrame:
-    """(file_name, line_no, line) of one file per day that has entries.
+    """(file_name, line_no, line) of one file per day with entries or, `by_batch`, per batch.
 
-    `by_batch` instead gives each batch of a single settlement its file, with `-2`, `-3` and so on
-    after the tag. A file is numbered in one task, which the format makes safe: the footer counts
-    to 999,999 details, and a file with more fails there.
+    A day's files have `-2`, `-3` and so on after the tag, counting `after` earlier ones. A file is
+    numbered in one task, which is safe once its entries have been checked against `FILE_LIMITS`.
     """
-    day = F.col("day")
-    name = dated_name(FILE_PREFIX, day, tag)
+    day, number = F.col("day"), F.lit(1)
     if by_batch:
-        entries = with_batch_no(entries)
-        name = dated_name(FILE_PREFIX, day, tag, F.nullif(F.col("batch_no"), F.lit(1)))
+        entries, number = with_batch_no(entries), F.col("batch_no")
+    name = dated_name(FILE_PREFIX, day, tag, F.nullif(after + number, F.lit(1)))
     filed = entries.withColumn("day", day_of("created_ts")).withColumn("file_name", name)
     in_file_order = Window.partitionBy("file_name").orderBy(
         "lodgement_nr", "tran_code", "bsb", padded_account(), "amount_cents", "line"

@@ -9,121 +9,148 @@ from tillsweep.functions.accounts import bsb_text
 from tillsweep.functions.rules import is_credit
 from tillsweep.operators.calendar import Period
 from tillsweep.plans.banking import records, reissue, summary
-from tillsweep.plans.banking.bank_file import (
-    Envelope,
-    bank_file_lines,
-    detail_line,
-    footer_line,
-    header_line,
-)
+from tillsweep.plans.banking.bank_file import Envelope, detail_line, footer_line, header_line
+from tillsweep.plans.banking.publishing import Dispatch, pay_and_publish
+from tillsweep.plans.banking.recovery import recover_crashed_days
 from tillsweep.plans.defaults import AS_OF, FILE_TAG, SUMMARY_DATE, TO_DATE
-from tillsweep.plans.settlement.books import Books
-from tillsweep.plans.settlement.settle import Terms, settle
+from tillsweep.plans.settlement.books import LEDGER, Books
+from tillsweep.plans.settlement.settle import Terms
 from tillsweep.sources.documents import read_documents
-from tillsweep.sources.outbox import deliver_documents, queue_documents
 from tillsweep.sources.scratch import work_folder
 from tillsweep.sources.settings import Settings, read_payer
 from tillsweep.sources.store import Store
-from tillsweep.sources.tables import Tables
+from tillsweep.sources.tables import Source, Tables, open_tables
 
 
-def bank_file(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def bank_file(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Settle the loaded transactions, publish the bank file and return its lines."""
-    books = Books.trial(spark, data_dir)
+    books = Books.trial(spark, source)
     terms = Terms.check(books.tables)
-    envelope = Envelope.of(terms.payer, terms.settings)
-    lines = bank_file_lines(settle(books, terms, as_of), envelope, FILE_TAG)
-    queue_documents(books.store, lines, terms.settings.output_folder(books.store.root))
-    books.store.commit()
-    deliver_documents(books.store)
-    return lines.select("line_no", "line")
+    paths = pay_and_publish(books, terms, _trial_dispatch(books, FILE_TAG, terms), as_of)
+    return read_documents(spark, paths).select("line_no", "line")
+
+
+def settle_and_publish(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+    """The records published by a morning settlement, a load and two afternoon settlements."""
+    tables, store_dir = open_tables(spark, source), work_folder(spark, "books")
+
+    def pay(tag: str) -> None:
+        books, terms = Books.open(spark, tables, store_dir), Terms.check(tables)
+        pay_and_publish(books, terms, _trial_dispatch(books, tag, terms), as_of)
+
+    pay("AM")
+    Books.open(spark, tables, store_dir).load_feed()
+    pay("PM")
+    pay("PM")
+
+    books = Books.open(spark, tables, store_dir)
+    booked = books.store.read(LEDGER).select("lodgement_nr", "merchant_id")
+    stamped = books.settled().where(F.col("lodgement_nr").startswith(f"{as_of:%Y%m%d}"))
+    stamps = stamped.groupBy("lodgement_nr").agg(F.count("*").alias("stamped_rows"))
+    return (
+        records.payment_records(records.read_bank_files(spark, store_dir))
+        .join(booked, "lodgement_nr", "left")
+        .join(stamps, "lodgement_nr", "left")
+        .select(
+            *("file_name", "line_no", "lodgement_nr", "tran_code", "bsb", "account_nr"),
+            *("amount_cents", "merchant_id", "stamped_rows"),
+        )
+        .fillna(0, "stamped_rows")
+    )
+
+
+def crashed_day_recovery(spark: SparkSession, source: Source) -> DataFrame:
+    """The days that crashed before their debit, and which of them could be completed."""
+    books = Books.trial(spark, source)
+    return recover_crashed_days(books, _trial_dispatch(books, FILE_TAG))
 
 
-def bank_file_reissue(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_file_reissue(spark: SparkSession, source: Source) -> DataFrame:
     """Republish every sound ledger day's bank file and return the records read back."""
-    return reissue.reissue_bank_files(Books.trial(spark, data_dir), FILE_TAG).select(
+    books = Books.trial(spark, source)
+    return reissue.reissue_bank_files(books, _trial_dispatch(books, FILE_TAG)).select(
         "file_name", "line_no", "bsb", "account_nr", "tran_code", "amount_cents", "lodgement_nr"
     )
 
 
-def bank_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_file_scan(spark: SparkSession, source: Source) -> DataFrame:
     """The payment records of the archived bank files; malformed lines are quarantined."""
     store = Store(spark, work_folder(spark, "bank-scan"))
-    return records.scan_bank_files(Tables(spark, data_dir).bank_archive, store)
+    return records.scan_bank_files(open_tables(spark, source).bank_archive, store)
 
 
-def bank_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_file_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Each archived bank file checked for structure and control totals."""
-    return records.validate_files(Tables(spark, data_dir).bank_archive)
+    return records.validate_files(open_tables(spark, source).bank_archive)
 
 
-def archive_payouts_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_payouts_by_account(spark: SparkSession, source: Source) -> DataFrame:
     """The archive's payments by account, traced to merchants where that is possible."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return records.payouts_by_account(tables.bank_archive, tables.merchants, tables.ledger)
 
 
-def banking_summary(spark: SparkSession, data_dir: str, day: date = SUMMARY_DATE) -> DataFrame:
+def banking_summary(spark: SparkSession, source: Source, day: date = SUMMARY_DATE) -> DataFrame:
     """Print a day's banking summary and return its credit, debit and total lines."""
-    tables = Tables(spark, data_dir)
-    folder = _output_folder(tables)
+    tables = open_tables(spark, source)
+    folder = work_folder(spark, "summaries")
     lines = summary.print_summaries(tables.ledger, Period(day, day), FILE_TAG, folder)
     return lines.where(F.col("line_kind").isin("credit", "debit", "total")).drop("file_name")
 
 
 def banking_summary_backfill(
-    spark: SparkSession, data_dir: str, period: Period = TO_DATE
+    spark: SparkSession, source: Source, period: Period = TO_DATE
 ) -> DataFrame:
     """Print the summaries of a whole period and describe each report as it was written."""
-    tables = Tables(spark, data_dir)
-    folder = _output_folder(tables)
+    tables = open_tables(spark, source)
+    folder = work_folder(spark, "summaries")
     summary.print_summaries(tables.ledger, period, FILE_TAG, folder)
     return summary.describe_reports(read_documents(spark, folder))
 
 
-def format_bsb(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_bsb(spark: SparkSession, source: Source) -> DataFrame:
     """The merchants with their branch codes as the documents print them."""
-    return Tables(spark, data_dir).merchants.withColumn("bsb_text", bsb_text())
+    return open_tables(spark, source).merchants.withColumn("bsb_text", bsb_text())
 
 
-def bank_header(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_header(spark: SparkSession, source: Source) -> DataFrame:
     """The header record of each sound ledger day's bank file."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     line = header_line(F.col("business_date"), _envelope(tables))
     return _sound_days(tables).select("business_date", line.alias("line"))
 
 
-def bank_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_details(spark: SparkSession, source: Source) -> DataFrame:
     """The detail record of every ledger entry that fits one."""
-    fitting = Tables(spark, data_dir).ledger.where(reissue.fits_a_record())
+    fitting = open_tables(spark, source).ledger.where(reissue.fits_a_record())
     return fitting.select("lodgement_nr", detail_line().alias("line"))
 
 
-def bank_footer(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_footer(spark: SparkSession, source: Source) -> DataFrame:
     """The footer record of each sound ledger day's bank file."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     line = footer_line(_envelope(tables))
     return _sound_days(tables).select("business_date", line.alias("line"))
 
 
-def ledger_for_date(spark: SparkSession, data_dir: str, day: date = SUMMARY_DATE) -> DataFrame:
+def ledger_for_date(spark: SparkSession, source: Source, day: date = SUMMARY_DATE) -> DataFrame:
     """The ledger entries behind a day's summary, with titles as long as it prints them."""
     title = F.substring("title", 1, summary.COLUMNS["Merchant Name"]).alias("title")
-    entries = summary.entries_of(Tables(spark, data_dir).ledger, Period(day, day))
+    entries = summary.entries_of(open_tables(spark, source).ledger, Period(day, day))
     return entries.select("merchant_id", "bsb", "account_nr", "tran_code", "amount_cents", title)
 
 
-def debit_credit_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def debit_credit_split(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger with each amount in a debit or a credit column."""
     amount = F.col("amount_cents")
-    return Tables(spark, data_dir).ledger.withColumns(
+    return open_tables(spark, source).ledger.withColumns(
         {"debit_cents": F.when(~is_credit(), amount), "credit_cents": F.when(is_credit(), amount)}
     )
 
 
-def summary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The summary line of every ledger entry."""
-    return Tables(spark, data_dir).ledger.select(
+    return open_tables(spark, source).ledger.select(
         "lodgement_nr",
         "created_ts",
         summary.entry_kind().alias("line_kind"),
@@ -131,9 +158,9 @@ def summary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def summary_totals(spark: SparkSession, data_dir: str, period: Period = TO_DATE) -> DataFrame:
+def summary_totals(spark: SparkSession, source: Source, period: Period = TO_DATE) -> DataFrame:
     """The debit and credit total that each day's summary shows."""
-    entries = summary.entries_of(Tables(spark, data_dir).ledger, period)
+    entries = summary.entries_of(open_tables(spark, source).ledger, period)
     return summary.daily_totals(entries, period).drop("net_cents")
 
 
@@ -142,8 +169,8 @@ def _envelope(tables: Tables) -> Envelope:
     return Envelope.of(read_payer(tables.organisations, settings), settings)
 
 
-def _output_folder(tables: Tables) -> str:
-    return Settings(tables.parameters).output_folder(work_folder(tables.spark, "summaries"))
+def _trial_dispatch(books: Books, tag: str, terms: Terms | None = None) -> Dispatch:
+    return Dispatch.check(books, tag, f"{books.store.root}/documents", terms=terms)
 
 
 def _sound_days(tables: Tables) -> DataFrame:

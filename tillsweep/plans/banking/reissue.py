@@ -1,22 +1,35 @@
 """Republishing past bank files from the ledger, without ever sending an unsound one."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection, Iterable
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsweep.functions.accounts import has_sound_account
 from tillsweep.functions.rules import CREDIT_CODE, DEBIT_CODE
 from tillsweep.functions.text import is_digits
 from tillsweep.functions.times import day_of
-from tillsweep.plans.banking.bank_file import Envelope, bank_file_lines
-from tillsweep.plans.banking.layout import DETAIL, FOOTER
-from tillsweep.plans.banking.records import payment_records, read_bank_files
+from tillsweep.plans.banking.bank_file import bank_file_lines
+from tillsweep.plans.banking.layout import DETAIL, FILE_PREFIX, FOOTER
+from tillsweep.plans.banking.publishing import Dispatch
+from tillsweep.plans.banking.records import payment_records
 from tillsweep.plans.settlement.books import Books
-from tillsweep.plans.settlement.ledger import control_totals
+from tillsweep.plans.settlement.ledger import control_totals, with_batch_no
 from tillsweep.plans.settlement.payouts import LODGEMENT_DIGITS
-from tillsweep.sources.documents import publish_documents
-from tillsweep.sources.settings import Settings, read_payer
+from tillsweep.sources.documents import (
+    ONE_FILE,
+    dated_name,
+    publish_documents,
+    read_documents,
+    withdraw,
+)
+from tillsweep.sources.files import Files
+from tillsweep.sources.outbox import deliver_documents
 from tillsweep.sources.store import Table
 
+UNFIT_ENTRIES, UNBALANCED = "unfit_entries", "unbalanced"
+
 # Every ledger day as the last reissue found it; a withheld day has a reason.
 REISSUE_DAYS = Table(
     "reissue_days",
@@ -25,6 +38,7 @@ REISSUE_DAYS = Table(
         "record_count": "bigint",
         "unfit_count": "bigint",
         "net_cents": "bigint",
+        "file_count": "bigint",
         "withheld_reason": "string",
     },
 )
@@ -40,19 +54,26 @@ def fits_a_record() -> Column:
     )
 
 
-def screen_days(ledger: DataFrame) -> DataFrame:
-    """Each ledger day's control totals and the first reason, if any, to withhold its file."""
+def screen_days(ledger: DataFrame, by_batch: bool = False) -> DataFrame:
+    """Each ledger day's control totals and the first reason, if any, to withhold its files.
+
+    With `by_batch` it is each batch of the day that must balance and fit a file.
+    """
+    dated = ledger.where(F.isnotnull("created_ts"))
+    batched = with_batch_no(dated) if by_batch else dated.withColumn("batch_no", F.lit(1))
+    files = batched.groupBy(day_of("created_ts").alias("business_date"), "batch_no").agg(
+        *control_totals(), F.count_if(~fits_a_record()).alias("unfit_count")
+    )
     reason = (
-        F.when(F.col("unfit_count") > 0, "unfit_entries")
-        .when(F.col("net_cents") != 0, "unbalanced")
-        .when(F.col("credit_cents") > FOOTER.largest("credit_cents"), "total_too_large")
-        .when(F.col("record_count") > FOOTER.largest("record_count"), "too_many_entries")
+        F.when(F.max("unfit_count") > 0, UNFIT_ENTRIES)
+        .when(F.some(F.col("net_cents") != 0), UNBALANCED)
+        .when(F.max("credit_cents") > FOOTER.largest("credit_cents"), "total_too_large")
+        .when(F.max("record_count") > FOOTER.largest("record_count"), "too_many_entries")
     )
-    return (
-        ledger.where(F.isnotnull("created_ts"))
-        .groupBy(day_of("created_ts").alias("business_date"))
-        .agg(*control_totals(), F.count_if(~fits_a_record()).alias("unfit_count"))
-        .withColumn("withheld_reason", reason)
+    return files.groupBy("business_date").agg(
+        *(F.sum(name).alias(name) for name in files.columns[2:]),
+        F.count("*").alias("file_count"),
+        reason.alias("withheld_reason"),
     )
 
 
@@ -61,17 +82,40 @@ def withheld_days(books: Books) -> DataFrame:
     return books.store.read(REISSUE_DAYS).where(F.isnotnull("withheld_reason"))
 
 
-def reissue_bank_files(books: Books, tag: str) -> DataFrame:
-    """Publish a file for every sound day and return the records read back from those files."""
-    store, ledger = books.store, books.ledger()
-    settings = Settings(books.tables.parameters)
-    envelope = Envelope.of(read_payer(books.tables.organisations, settings), settings)
-    folder = settings.output_folder(store.root)
+def reissue_bank_files(books: Books, dispatch: Dispatch, by_batch: bool = False) -> DataFrame:
+    """Publish every sound day, in one file or one per batch, and return the records read back.
 
+    All earlier files of a day make way, so no payment is ever in the folder twice. Those of a day
+    that has turned unsound are withdrawn. A day that is only too large keeps the files it has.
+    """
+    store, ledger, folder = books.store, books.ledger(), dispatch.folder
+    deliver_documents(store)
     store.clear(REISSUE_DAYS)
-    sound_days = store.append(REISSUE_DAYS, screen_days(ledger)).where(F.isnull("withheld_reason"))
-    entries = ledger.join(sound_days, day_of("created_ts") == F.col("business_date"), "left_semi")
-    published = publish_documents(bank_file_lines(entries, envelope, tag), folder)
+    screened = store.append(REISSUE_DAYS, screen_days(ledger, by_batch))
+    day = F.col("business_date")
+    days = screened.withColumn("name", dated_name(FILE_PREFIX, day, dispatch.tag)).collect()
+    sound = [row for row in days if not row.withheld_reason]
+    unsound = [row for row in days if row.withheld_reason in (UNFIT_ENTRIES, UNBALANCED)]
+    # Noted first, so that a settlement after a stopped reissue takes none of its names.
+    for row in sound:
+        taken = max(row.file_count, dispatch.files_sent(store, row.business_date))
+        dispatch.note_files_sent(store, row.business_date, taken)
     store.commit()
-    lines = read_bank_files(store.spark, folder)
-    return payment_records(lines.where(F.col("file_name").isin(published)))
+
+    replaced = [f"{folder}/{row.name}" for row in sound if row.file_count == 1]
+    withdraw_other_files(store.spark, folder, [r.business_date for r in sound + unsound], replaced)
+    sound_days = screened.where(F.isnull("withheld_reason"))
+    entries = ledger.join(sound_days, day_of("created_ts") == day, "left_semi")
+    lines = bank_file_lines(entries, dispatch.envelope, dispatch.tag, by_batch)
+    return payment_records(read_documents(store.spark, publish_documents(lines, folder, ONE_FILE)))
+
+
+def withdraw_other_files(
+    spark: SparkSession, folder: str, days: Iterable[date], keep: Collection[str]
+) -> None:
+    """Withdraw the days' bank files under any tag, but for those about to be replaced."""
+    files = Files(spark, folder)
+    prefixes = tuple(f"{FILE_PREFIX}_{day:%d%m}{day.year:04d}_" for day in days)
+    for name in files.names(folder):
+        if name.startswith(prefixes) and f"{folder}/{name}" not in keep:
+            withdraw(files, f"{folder}/{name}")

@@ -19,7 +19,7 @@ from tillsweep.operators.calendar import Period
 from tillsweep.operators.ordered import NullsLast, OrderedGroups, position
 from tillsweep.plans.banking import layout
 from tillsweep.plans.settlement.ledger import control_totals
-from tillsweep.sources.documents import dated_name, publish_documents
+from tillsweep.sources.documents import IN_PARTS, dated_name, publish_documents
 from tillsweep.sources.scratch import materialize
 
 FILE_PREFIX = "DailyBankingSummary"
@@ -94,7 +94,7 @@ def summary_lines(ledger: DataFrame, period: Period, tag: str) -> DataFrame:
 def print_summaries(ledger: DataFrame, period: Period, tag: str, folder: str) -> DataFrame:
     """Publish the period's reports, leaving those of other days alone, and return their lines."""
     lines = summary_lines(ledger, period, tag)
-    publish_documents(lines, folder)
+    publish_documents(lines, folder, IN_PARTS)
     return lines
 
 

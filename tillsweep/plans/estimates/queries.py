@@ -7,30 +7,30 @@ from tillsweep.plans.defaults import TO_DATE
 from tillsweep.plans.estimates import sketches
 from tillsweep.sources.scratch import work_folder
 from tillsweep.sources.store import Store
-from tillsweep.sources.tables import Tables
+from tillsweep.sources.tables import Source, open_tables
 
 
-def approx_cards_per_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cards_per_merchant(spark: SparkSession, source: Source) -> DataFrame:
     """Each merchant's distinct cards per month and overall, from stored monthly sketches."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     store = Store(spark, work_folder(spark, "sketches"))
     stored = sketches.store_card_sketches(store, tables.transactions, tables.owners)
     return sketches.cards_per_merchant(stored)
 
 
 def approx_rolling_active_cards(
-    spark: SparkSession, data_dir: str, period: Period = TO_DATE
+    spark: SparkSession, source: Source, period: Period = TO_DATE
 ) -> DataFrame:
     """The distinct cards used on each day and in the trailing 7 and 30 days."""
-    return sketches.rolling_active_cards(Tables(spark, data_dir).feed, period)
+    return sketches.rolling_active_cards(open_tables(spark, source).feed, period)
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Each merchant's usual and extreme purchase sizes."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return sketches.amount_quantiles(tables.transactions, tables.owners)
 
 
-def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_hitters(spark: SparkSession, source: Source) -> DataFrame:
     """The cards and terminals that dominate the raw feed."""
-    return sketches.heavy_hitters(Tables(spark, data_dir).feed)
+    return sketches.heavy_hitters(open_tables(spark, source).feed)

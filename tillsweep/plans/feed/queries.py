@@ -9,98 +9,98 @@ from tillsweep.plans.defaults import AS_OF
 from tillsweep.plans.feed import audit, export, takings, terminals, verdicts
 from tillsweep.sources.scratch import work_folder
 from tillsweep.sources.store import Store
-from tillsweep.sources.tables import Tables
+from tillsweep.sources.tables import Source, open_tables
 
 
-def scan_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_feed(spark: SparkSession, source: Source) -> DataFrame:
     """The feed with its declared columns and types."""
-    return Tables(spark, data_dir).feed
+    return open_tables(spark, source).feed
 
 
-def new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """The feed transactions that the next load would add."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return verdicts.new_transactions(tables.feed, tables.transactions)
 
 
-def ingest_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_append(spark: SparkSession, source: Source) -> DataFrame:
     """The transaction table as the next load would leave it, without storing anything."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     added = verdicts.new_transactions(tables.feed, tables.transactions)
     return tables.transactions.unionByName(verdicts.unstamped(added))
 
 
-def merchant_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def merchant_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """Every transaction whose terminal leads to a merchant, with that merchant's id."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return with_merchant(tables.transactions, tables.owners)
 
 
-def feed_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_load_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Every feed row accounted for: already loaded, new, a copy, or rejected and why."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return audit.load_audit(tables.feed, tables.transactions)
 
 
-def feed_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_revision_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Loaded transactions that upstream has since changed or dropped."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return audit.revision_audit(tables.feed, tables.transactions)
 
 
-def feed_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_sequence_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Ranges of transaction numbers that never arrived."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return audit.sequence_gaps(tables.feed, tables.transactions)
 
 
-def active_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_terminals(spark: SparkSession, source: Source) -> DataFrame:
     """Each merchant's terminals that have ever delivered a transaction."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return terminals.active_terminals(tables.transactions, tables.owners)
 
 
-def unmatched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """Unpaid money by terminal that leads to no merchant."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return terminals.unmatched_money(tables.transactions, tables.terminals, tables.merchants)
 
 
-def terminal_download_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def terminal_download_lag(spark: SparkSession, source: Source) -> DataFrame:
     """How late each terminal delivers its transactions."""
-    return terminals.download_lag(Tables(spark, data_dir).transactions)
+    return terminals.download_lag(open_tables(spark, source).transactions)
 
 
-def terminal_silences(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def terminal_silences(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Spells of over a week in which a terminal delivered nothing."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return terminals.silences(tables.transactions, tables.terminals, as_of)
 
 
-def daily_takings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_takings_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """The stored takings per merchant and day after merging in the feed's new transactions."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     store = Store(spark, work_folder(spark, "takings"))
     return takings.update_takings(store, tables.feed, tables.transactions, tables.owners)
 
 
-def transaction_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_export(spark: SparkSession, source: Source) -> DataFrame:
     """All transactions as exported, with epoch seconds and dollar text."""
     folder = work_folder(spark, "export")
-    return export.export_transactions(Tables(spark, data_dir).transactions, folder)
+    return export.export_transactions(open_tables(spark, source).transactions, folder)
 
 
-def epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+def epoch_seconds(spark: SparkSession, source: Source) -> DataFrame:
     """The raw feed with its two times also as epoch seconds."""
-    return export.with_epoch_seconds(Tables(spark, data_dir).feed, "txn", "download")
+    return export.with_epoch_seconds(open_tables(spark, source).feed, "txn", "download")
 
 
-def cents_to_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
+def cents_to_dollars(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger with each amount also as the reports' dollar text."""
-    return export.with_dollars(Tables(spark, data_dir).ledger, "amount")
+    return export.with_dollars(open_tables(spark, source).ledger, "amount")
 
 
-def dollars_to_cents(spark: SparkSession, data_dir: str) -> DataFrame:
+def dollars_to_cents(spark: SparkSession, source: Source) -> DataFrame:
     """The export's money read back into cents, as a receiving system would."""
-    received = export.with_cents(transaction_export(spark, data_dir), "old", "amount", "new")
+    received = export.with_cents(transaction_export(spark, source), "old", "amount", "new")
     return received.select("txn_id", "old_cents", "amount_cents", "new_cents")

@@ -10,117 +10,111 @@ from tillsweep.plans.defaults import FILE_TAG, TO_DATE, TODAY
 from tillsweep.plans.fraud import breaks, cards, causes, exposure, networks, report, watchlist
 from tillsweep.sources.documents import read_documents
 from tillsweep.sources.scratch import work_folder
-from tillsweep.sources.settings import Settings
 from tillsweep.sources.store import Store
-from tillsweep.sources.tables import Tables
+from tillsweep.sources.tables import Source, open_tables
 
 
-def fraud_report(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def fraud_report(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:
     """Print the fraud report and return its transaction lines."""
-    tables = Tables(spark, data_dir)
-    lines = report.print_report(tables.transactions, today, FILE_TAG, _output_folder(tables))
+    tables, folder = open_tables(spark, source), work_folder(spark, "fraud-report")
+    lines = report.print_report(tables.transactions, today, FILE_TAG, folder)
     return lines.where(present("txn_id")).drop("file_name")
 
 
-def text_sink(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def text_sink(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:
     """Print the fraud report and read all its lines back from the text."""
-    tables = Tables(spark, data_dir)
-    folder = _output_folder(tables)
+    tables, folder = open_tables(spark, source), work_folder(spark, "fraud-report")
     report.print_report(tables.transactions, today, FILE_TAG, folder)
     return read_documents(spark, folder)
 
 
-def card_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every card's transactions in order, each with the balance it should have opened with."""
-    history = breaks.card_history(Tables(spark, data_dir).transactions)
+    history = breaks.card_history(open_tables(spark, source).transactions)
     return history.select("txn_id", "card_id", "position", "prev_new_cents", "is_break")
 
 
-def distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_cards(spark: SparkSession, source: Source) -> DataFrame:
     """The cards that the fraud search covers."""
-    transactions = Tables(spark, data_dir).transactions
+    transactions = open_tables(spark, source).transactions
     return transactions.where(present("card_id")).select("card_id").distinct()
 
 
-def balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_breaks(spark: SparkSession, source: Source) -> DataFrame:
     """The transactions that open with a wrong balance, in full."""
-    history = breaks.card_history(Tables(spark, data_dir).transactions)
+    history = breaks.card_history(open_tables(spark, source).transactions)
     return history.where("is_break").drop("is_break")
 
 
-def first_break(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_break(spark: SparkSession, source: Source) -> DataFrame:
     """Each flagged card's earliest break."""
-    return breaks.first_breaks(Tables(spark, data_dir).transactions)
+    return breaks.first_breaks(open_tables(spark, source).transactions)
 
 
-def fraud_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_trail(spark: SparkSession, source: Source) -> DataFrame:
     """The flagged cards' transactions, marked as before, at or after the first break."""
-    return breaks.fraud_trail(Tables(spark, data_dir).transactions)
+    return breaks.fraud_trail(open_tables(spark, source).transactions)
 
 
-def flagged_card_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_card_history(spark: SparkSession, source: Source) -> DataFrame:
     """The flagged cards' transactions as they are stored, to hand to investigators."""
-    return breaks.flagged_card_history(Tables(spark, data_dir).transactions)
+    return breaks.flagged_card_history(open_tables(spark, source).transactions)
 
 
-def fraud_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The report line of each flagged card's transactions, without printing the report."""
-    return fraud_trail(spark, data_dir).select("txn_id", report.trail_line().alias("line"))
+    return fraud_trail(spark, source).select("txn_id", report.trail_line().alias("line"))
 
 
-def balance_break_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_break_causes(spark: SparkSession, source: Source) -> DataFrame:
     """Every break with its likely cause."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return causes.break_causes(tables.transactions, tables.feed)
 
 
-def fraud_watchlist_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_watchlist_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """What the feed's new transactions do to the stored list of flagged cards."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     store = Store(spark, work_folder(spark, "watchlist"))
     return watchlist.update_watchlist(store, tables.feed, tables.transactions)
 
 
-def fraud_exposure_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_exposure_by_merchant(spark: SparkSession, source: Source) -> DataFrame:
     """What each merchant took from cards that already showed a break."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return exposure.merchant_exposure(tables.transactions, tables.owners)
 
 
-def terminal_break_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def terminal_break_hotspots(spark: SparkSession, source: Source) -> DataFrame:
     """Terminals where raised balances are spent, or that cards visited just before."""
-    return exposure.terminal_hotspots(Tables(spark, data_dir).transactions)
+    return exposure.terminal_hotspots(open_tables(spark, source).transactions)
 
 
-def double_charge_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_charge_suspects(spark: SparkSession, source: Source) -> DataFrame:
     """Purchases charged twice under different transaction numbers."""
-    return exposure.double_charges(Tables(spark, data_dir).transactions)
+    return exposure.double_charges(open_tables(spark, source).transactions)
 
 
-def card_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_balances(spark: SparkSession, source: Source) -> DataFrame:
     """Each card's balance, spending, reloads and unexplained value."""
-    return cards.card_balances(Tables(spark, data_dir).transactions)
+    return cards.card_balances(open_tables(spark, source).transactions)
 
 
-def daily_card_float(spark: SparkSession, data_dir: str, period: Period = TO_DATE) -> DataFrame:
+def daily_card_float(spark: SparkSession, source: Source, period: Period = TO_DATE) -> DataFrame:
     """The value stored on all cards at the end of each day, and how much lies dormant."""
-    return cards.daily_float(Tables(spark, data_dir).transactions, period)
+    return cards.daily_float(open_tables(spark, source).transactions, period)
 
 
-def card_chain_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_chain_rebuild(spark: SparkSession, source: Source) -> DataFrame:
     """Each transaction linked to the one whose closing balance it continues."""
-    return cards.rebuild_chains(Tables(spark, data_dir).transactions)
+    return cards.rebuild_chains(open_tables(spark, source).transactions)
 
 
-def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_rings(spark: SparkSession, source: Source) -> DataFrame:
     """Tampered cards grouped into rings through shared terminals."""
-    return networks.fraud_rings(Tables(spark, data_dir).transactions)
+    return networks.fraud_rings(open_tables(spark, source).transactions)
 
 
-def terminal_risk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def terminal_risk_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Terminals scored by the suspicion that spreads to them from tampered cards."""
-    return networks.terminal_risk(Tables(spark, data_dir).transactions)
-
-
-def _output_folder(tables: Tables) -> str:
-    return Settings(tables.parameters).output_folder(work_folder(tables.spark, "fraud-report"))
+    return networks.terminal_risk(open_tables(spark, source).transactions)

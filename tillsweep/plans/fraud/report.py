@@ -13,7 +13,7 @@ from tillsweep.functions.times import day_of, report_date
 from tillsweep.operators.joins import lookup
 from tillsweep.operators.ordered import OrderedGroups, running_sum
 from tillsweep.plans.fraud.breaks import fraud_trail
-from tillsweep.sources.documents import dated_name, publish_documents
+from tillsweep.sources.documents import IN_PARTS, dated_name, publish_documents
 from tillsweep.sources.scratch import materialize
 
 FILE_PREFIX = "FR"
@@ -86,5 +86,5 @@ def report_lines(transactions: DataFrame, today: date, tag: str) -> DataFrame:
 def print_report(transactions: DataFrame, today: date, tag: str, folder: str) -> DataFrame:
     """Publish the report, in place of an earlier one of that day, and return its lines."""
     lines = report_lines(transactions, today, tag)
-    publish_documents(lines, folder)
+    publish_documents(lines, folder, IN_PARTS)
     return lines

@@ -8,40 +8,40 @@ from tillsweep.plans.defaults import DELIVERIES_HELD_FROM, TAKINGS_HELD_FROM, VE
 from tillsweep.plans.models import anomalies, classifier, forecast, late_arrivals, segments
 from tillsweep.sources.scratch import work_folder
 from tillsweep.sources.store import Store
-from tillsweep.sources.tables import Tables
+from tillsweep.sources.tables import Source, open_tables
 
 
 def card_fraud_classifier(
-    spark: SparkSession, data_dir: str, held_from: date = VERDICTS_HELD_FROM
+    spark: SparkSession, source: Source, held_from: date = VERDICTS_HELD_FROM
 ) -> DataFrame:
     """Every card's probability of fraud, learned from the investigators' earlier verdicts."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     store = Store(spark, work_folder(spark, "fraud-model"))
     return classifier.train_and_score(store, tables.transactions, tables.card_reviews, held_from)
 
 
 def merchant_takings_forecast(
-    spark: SparkSession, data_dir: str, first_day: date = TAKINGS_HELD_FROM
+    spark: SparkSession, source: Source, first_day: date = TAKINGS_HELD_FROM
 ) -> DataFrame:
     """Each merchant's forecast takings for a week, beside the actual ones and last week's."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return forecast.forecast_week(tables.transactions, tables.owners, first_day)
 
 
-def merchant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def merchant_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Merchants clustered by purchase size and trading hours."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return segments.segment_merchants(tables.transactions, tables.owners)
 
 
 def late_arrival_estimate(
-    spark: SparkSession, data_dir: str, cut_off: date = DELIVERIES_HELD_FROM
+    spark: SparkSession, source: Source, cut_off: date = DELIVERIES_HELD_FROM
 ) -> DataFrame:
     """The purchases that the week before a cut-off will have had once all are delivered."""
-    return late_arrivals.estimate_late_arrivals(Tables(spark, data_dir).transactions, cut_off)
+    return late_arrivals.estimate_late_arrivals(open_tables(spark, source).transactions, cut_off)
 
 
-def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Every transaction scored by how unusual it is for its card and terminal."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return anomalies.anomaly_scores(tables.transactions, tables.owners)

@@ -7,6 +7,7 @@ reading the transaction table needs no join unless a repair has withdrawn stamps
 """
 
 from dataclasses import dataclass
+from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,12 @@ from tillsweep.plans.settlement.payouts import BAD_ACCOUNT, is_paid
 from tillsweep.sources import schemas
 from tillsweep.sources.scratch import work_folder
 from tillsweep.sources.store import Store, Table
-from tillsweep.sources.tables import Tables
+from tillsweep.sources.tables import Source, Tables, open_tables
 
 # Transactions stamped by the store's settlements.
 SETTLED = Table("settled", schemas.TRANSACTIONS)
 # Transactions that the last settlement left unpaid.
-CARRIED = Table("carried", schemas.TRANSACTIONS)
+CARRIED = Table("carried", schemas.TRANSACTIONS, key=("txn_id",))
 # Unpaid transactions added since the last settlement.
 ADDED = Table("added", schemas.TRANSACTIONS)
 LEDGER = Table("ledger", schemas.LEDGER)
@@ -44,6 +45,7 @@ PAYOUTS = Table(
         "total_cents": "bigint",
         "outcome": "string",
         "lodgement_nr": "string",
+        "piece": "bigint",
         "batch": "bigint",
     },
 )
@@ -57,6 +59,7 @@ RELEASED = Table(
         "merchant_id": "bigint",
     },
 )
+_COUNTER_NOTE = "last_counter"
 
 
 @dataclass(frozen=True)
@@ -67,13 +70,13 @@ class Books:
     store: Store
 
     @classmethod
-    def open(cls, spark: SparkSession, input_dir: str, store_dir: str) -> Self:
-        return cls(Tables(spark, input_dir), Store(spark, store_dir))
+    def open(cls, spark: SparkSession, source: Source, store_dir: str) -> Self:
+        return cls(open_tables(spark, source), Store(spark, store_dir))
 
     @classmethod
-    def trial(cls, spark: SparkSession, input_dir: str) -> Self:
+    def trial(cls, spark: SparkSession, source: Source) -> Self:
         """The input tables with an empty store of their own, to try a job on."""
-        return cls.open(spark, input_dir, work_folder(spark, "books"))
+        return cls.open(spark, source, work_folder(spark, "books"))
 
     def unsettled(self) -> DataFrame:
         if self.store.has(CARRIED):
@@ -132,11 +135,44 @@ class Books:
         )
         return added
 
-    def stamp(self, payouts: DataFrame) -> None:
-        """Give all unsettled transactions of each paid merchant its lodgement number."""
-        payments = payouts.where(is_paid()).select("merchant_id", "lodgement_nr")
-        numbers = lookup(self.tables.terminals, payments, "merchant_id").drop("merchant_id")
-        stamped = lookup(self.unsettled().drop("lodgement_nr"), numbers, "terminal_id", "left")
-        self.store.clear(CARRIED)
+    def load_feed(self) -> DataFrame:
+        """Screen and load the feed as a committed step of its own."""
+        added = self.load(self.screen(self.tables.feed))
+        self.store.commit()
+        return added
+
+    def stamp(
+        self, payouts: DataFrame, pieces: DataFrame | None = None, among: DataFrame | None = None
+    ) -> None:
+        """Give all unsettled transactions of each paid merchant its lodgement number.
+
+        `pieces` places those of merchants with several credits. If all that are paid lie `among`
+        a few, the rest of the backlog is left where it is instead of being written anew.
+        """
+        payments = payouts.where(is_paid() & (F.col("txn_count") > 0))
+        numbers = lookup(self.tables.terminals, payments, "merchant_id")
+        rows, keys = self.unsettled() if among is None else among, ["terminal_id"]
+        if pieces is not None:
+            rows, keys = lookup(rows, pieces, "txn_id", "left").fillna(0, "piece"), [*keys, "piece"]
+        numbers = numbers.select(*keys, "lodgement_nr")
+        stamped = lookup(rows.drop("lodgement_nr"), numbers, keys, "left")
+        added = self.store.read(ADDED)
         self.store.clear(ADDED)
-        self.store.divide(stamped, is_settled(), met=SETTLED, unmet=CARRIED)
+        if among is None:
+            self.store.clear(CARRIED)
+            self.store.divide(stamped, is_settled(), met=SETTLED, unmet=CARRIED)
+        else:
+            paid = self.store.append(SETTLED, stamped.where(is_settled()))
+            joining = added.join(paid, "txn_id", "left_anti")
+            leaving = paid.join(added, "txn_id", "left_anti")
+            self.store.upsert(CARRIED, joining.unionByName(leaving), delete_if=is_settled())
+
+    def noted_counter(self, day: date) -> int | None:
+        """The day's last lodgement counter, if the store's latest booking was on that day."""
+        return self.store.notes.get(_COUNTER_NOTE, {}).get(str(day))
+
+    def note_counter(self, day: date, counter: int) -> None:
+        self.store.notes[_COUNTER_NOTE] = {str(day): counter}
+
+    def forget_counter(self) -> None:
+        self.store.notes.pop(_COUNTER_NOTE, None)

@@ -16,17 +16,19 @@ from pyspark.sql import functions as F
 
 from tillsweep.functions.times import wall_clock
 from tillsweep.operators.calendar import Period
-from tillsweep.plans.banking.bank_file import Envelope, bank_file_lines
+from tillsweep.operators.parallel import in_parallel
+from tillsweep.plans.banking.bank_file import FILE_LIMITS
+from tillsweep.plans.banking.publishing import Dispatch
 from tillsweep.plans.banking.summary import summary_lines
 from tillsweep.plans.settlement import runs
 from tillsweep.plans.settlement.books import Books
 from tillsweep.plans.settlement.payouts import BatchLimits
 from tillsweep.plans.settlement.runs import Run
 from tillsweep.plans.settlement.settle import Terms, settle
-from tillsweep.sources.documents import checked_tag
+from tillsweep.sources.documents import IN_PARTS, checked_tag
 from tillsweep.sources.outbox import deliver_documents, queue_documents
 from tillsweep.sources.store import Store, log_write
-from tillsweep.sources.tables import Tables
+from tillsweep.sources.tables import Source, Tables, open_tables
 
 RUN_HOUR = 18
 
@@ -35,16 +37,19 @@ RUN_HOUR = 18
 class DailySettlement:
     """The daily job on one state of the input folder.
 
-    `tag` ends the names of its documents. A day too large for one bank file fails, unless `limits`
-    has it split into batches that each get a debit and a file. `on_write` hears of each write, and
-    `timer` measures in seconds how long a run takes.
+    `tag` ends the names of its documents, which go to `folder` or else to OUTPUT_DIRECTORY. A day
+    too large for one bank file fails, unless `limits` has it split into batches that each get a
+    debit and a file. `with_bulk_feed` also loads the feed of large charges. `on_write` hears of
+    each write, and `timer` measures in seconds how long a run takes.
     """
 
     spark: SparkSession
-    input_dir: str
+    source: Source
     store_dir: str
     tag: str
     limits: BatchLimits | None = None
+    folder: str | None = None
+    with_bulk_feed: bool = False
     on_write: Callable[[str], None] = log_write
     timer: Callable[[], float] = time.monotonic
 
@@ -93,25 +98,25 @@ class DailySettlement:
         return [self.run(as_of, retry=True, only_delivered=True) for as_of in evenings]
 
     def _load_and_settle(self, books: Books, as_of: datetime, only_delivered: bool) -> None:
-        terms = self._terms
-        envelope = Envelope.of(terms.payer, terms.settings)
-        folder = terms.settings.output_folder(self.store_dir)
+        terms, day = self._terms, as_of.date()
+        dispatch = Dispatch.check(books, self.tag, self.folder, self.limits, terms)
 
         screened = self._screened_feed
         if only_delivered:
             delivered = F.col("download_ts")
             screened = screened.where(delivered.isNull() | (delivered <= wall_clock(as_of)))
         books.load(screened)
-        entries = settle(books, terms, as_of, self.limits)
+        entries = settle(books, terms, as_of, self.limits, capacity=FILE_LIMITS)
 
-        bank_file = bank_file_lines(entries, envelope, self.tag, by_batch=self.limits is not None)
-        summary = summary_lines(books.ledger(), Period(as_of.date(), as_of.date()), self.tag)
-        documents = bank_file.unionByName(summary.select(*bank_file.columns))
-        queue_documents(books.store, documents, folder)
+        def queue_summary() -> None:
+            summary = summary_lines(books.ledger(), Period(day, day), self.tag)
+            queue_documents(books.store, summary, dispatch.folder, IN_PARTS)
+
+        in_parallel(self.spark, lambda: dispatch.queue(books.store, entries, day), queue_summary)
 
     @cached_property
     def _tables(self) -> Tables:
-        return Tables(self.spark, self.input_dir)
+        return open_tables(self.spark, self.source)
 
     @cached_property
     def _terms(self) -> Terms:
@@ -120,4 +125,7 @@ class DailySettlement:
     @cached_property
     def _screened_feed(self) -> DataFrame:
         """The one step that reads the whole feed; all days of a catch-up share it."""
-        return self.books().screen(self._tables.feed)
+        feed = self._tables.feed
+        if self.with_bulk_feed:
+            feed = feed.unionByName(self._tables.bulk_feed)
+        return self.books().screen(feed)

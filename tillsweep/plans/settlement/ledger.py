@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillsweep.errors import SettlementError
 from tillsweep.functions.nulls import total
 from tillsweep.functions.rules import CREDIT_CODE, DEBIT_CODE, is_credit
-from tillsweep.functions.times import wall_clock
+from tillsweep.functions.times import day_of, wall_clock
 from tillsweep.operators.ordered import OrderedGroups, running_sum
 from tillsweep.plans.settlement.payouts import (
     TITLE_WIDTH,
@@ -27,7 +27,7 @@ BANK_FLAGS = {CREDIT_CODE: " F ", DEBIT_CODE: " N "}
 
 def credit_entries(payouts: DataFrame, payer: Payer, as_of: datetime) -> DataFrame:
     paid = payouts.where(is_paid()).withColumnRenamed("total_cents", "amount_cents")
-    return _as_entries(paid, CREDIT_CODE, payer, as_of)
+    return _as_entries(paid.withColumn("created_ts", wall_clock(as_of)), CREDIT_CODE, payer)
 
 
 def debit_entries(payouts: DataFrame, payer: Payer, as_of: datetime) -> DataFrame:
@@ -37,16 +37,22 @@ def debit_entries(payouts: DataFrame, payer: Payer, as_of: datetime) -> DataFram
         .groupBy("batch")
         .agg(F.sum("total_cents").alias("amount_cents"), F.max(lodgement_counter()).alias("last"))
     )
+    number = lodgement_number(as_of.date(), F.col("last") + 1)
+    dated = totals.withColumns({"lodgement_nr": number, "created_ts": wall_clock(as_of)})
+    return payer_debits(dated, payer)
+
+
+def payer_debits(totals: DataFrame, payer: Payer) -> DataFrame:
+    """A debit of the payer for each (amount_cents, lodgement_nr, created_ts)."""
     debits = totals.withColumns(
         {
             "merchant_id": F.lit(payer.org_id),
             "bsb": F.lit(payer.bsb),
             "account_nr": F.lit(payer.account_nr),
             "title": F.lit(payer.title and payer.title[:TITLE_WIDTH]),
-            "lodgement_nr": lodgement_number(as_of.date(), F.col("last") + 1),
         }
     )
-    return _as_entries(debits, DEBIT_CODE, payer, as_of)
+    return _as_entries(debits, DEBIT_CODE, payer)
 
 
 def settlement_entries(payouts: DataFrame, payer: Payer, as_of: datetime) -> DataFrame:
@@ -54,10 +60,10 @@ def settlement_entries(payouts: DataFrame, payer: Payer, as_of: datetime) -> Dat
 
 
 def with_batch_no(entries: DataFrame) -> DataFrame:
-    """Number a settlement's batches from 1. In lodgement order, each debit closes one."""
+    """Number each day's batches from 1. In lodgement order, each debit closes one."""
     batch_no = F.col("debits_so_far") + is_credit().cast("int")
     return (
-        OrderedGroups.of(entries, [], ["lodgement_nr"])
+        OrderedGroups.of(entries.withColumn("day", day_of("created_ts")), ["day"], ["lodgement_nr"])
         .measure(debits_so_far=running_sum((~is_credit()).cast("int")))
         .rows.select(*entries.columns, batch_no.alias("batch_no"))
     )
@@ -83,7 +89,7 @@ def require_balanced(entries: DataFrame) -> None:
         )
 
 
-def _as_entries(rows: DataFrame, tran_code: int, payer: Payer, as_of: datetime) -> DataFrame:
+def _as_entries(rows: DataFrame, tran_code: int, payer: Payer) -> DataFrame:
     filled = rows.withColumns(
         {
             "record_type": F.lit(DETAIL_RECORD_TYPE),
@@ -92,7 +98,6 @@ def _as_entries(rows: DataFrame, tran_code: int, payer: Payer, as_of: datetime)
             "trace": F.lit(payer.trace),
             "remitter": F.lit(payer.remitter),
             "gst": F.lit(payer.gst),
-            "created_ts": wall_clock(as_of),
         }
     )
     return schemas.conform(filled, schemas.LEDGER)

@@ -68,29 +68,36 @@ def with_outcome(totals: DataFrame, day: date, minimum_cents: int) -> DataFrame:
     return totals.select(F.lit(day).alias("business_date"), "*", outcome.alias("outcome"))
 
 
+def uncut(totals: DataFrame) -> DataFrame:
+    """Each merchant's row as its only `piece`."""
+    return totals.withColumn("piece", F.lit(0).cast("long"))
+
+
 def is_paid() -> Column:
     return F.col("outcome").isin(PAID, SWEPT)
 
 
-def lodgement_number(day: date, counter: Column) -> Column:
+def lodgement_number(day: date | Column, counter: Column) -> Column:
     """The date and a counter. A counter that outgrows its digits fails rather than wraps."""
     digits = zero_padded(counter, COUNTER_DIGITS, "lodgement counter")
-    return F.concat(F.lit(f"{day:%Y%m%d}"), digits)
+    return F.concat(F.date_format(F.lit(day), "yyyyMMdd"), digits)
 
 
 def lodgement_counter() -> Column:
     return F.right("lodgement_nr", F.lit(COUNTER_DIGITS)).cast("long")
 
 
+def last_counters(ledger: DataFrame, transactions: DataFrame) -> DataFrame:
+    """(date_digits, last_counter) of every day. Stamps count too: a crash can leave them alone."""
+    date_digits = F.left("lodgement_nr", F.lit(LODGEMENT_DIGITS - COUNTER_DIGITS))
+    by_day = _used_numbers(ledger, transactions).groupBy(date_digits.alias("date_digits"))
+    return by_day.agg(F.max(lodgement_counter()).alias("last_counter"))
+
+
 def last_counter(ledger: DataFrame, transactions: DataFrame, day: date) -> int:
-    """The day's highest counter so far, or 0. Stamps count too: a crash can leave them alone."""
-    number = F.col("lodgement_nr")
-    used = (
-        ledger.select(number)
-        .unionByName(transactions.select(number))
-        .where(number.startswith(f"{day:%Y%m%d}"))
-        .where(is_digits(number, LODGEMENT_DIGITS, LODGEMENT_DIGITS))
-    )
+    """One day's highest counter so far, or 0."""
+    of_day = F.col("lodgement_nr").startswith(f"{day:%Y%m%d}")
+    used = _used_numbers(ledger.where(of_day), transactions.where(of_day))
     return used.agg(F.max(lodgement_counter())).first()[0] or 0
 
 
@@ -102,13 +109,19 @@ def with_lodgement_numbers(
     Each also gets its `batch`, of which there is only one unless there are limits. The counter
     after a batch's last is left free for its debit.
     """
-    in_order = OrderedGroups.of(decided, [], ["merchant_id"], spread_like=merchants)
+    in_order = OrderedGroups.of(decided, [], ["merchant_id", "piece"], spread_like=uncut(merchants))
     counted = in_order.measure(paid_so_far=running_sum(is_paid().cast("int")))
     batched = _with_batch(counted, limits) if limits else counted.with_columns(batch=F.lit(0))
     number = F.when(is_paid(), lodgement_number(day, after + F.col("paid_so_far") + F.col("batch")))
     return batched.rows.select(*decided.columns, number.alias("lodgement_nr"), "batch")
 
 
+def _used_numbers(ledger: DataFrame, transactions: DataFrame) -> DataFrame:
+    number = F.col("lodgement_nr")
+    used = ledger.select(number).unionByName(transactions.select(number))
+    return used.where(is_digits(number, LODGEMENT_DIGITS, LODGEMENT_DIGITS))
+
+
 def _with_batch(counted: OrderedGroups, limits: BatchLimits) -> OrderedGroups:
     """Cut the payments into batches by running totals, rather than by filling one after another.
 

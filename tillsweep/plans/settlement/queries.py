@@ -1,9 +1,10 @@
 """Settlement queries on a folder of input tables.
 
-Those that run a job do so on a fresh store in the shared work folder and return what it stored,
-so they show what the job would do without touching the real books.
+Those that run a job do so on a fresh store in the shared work folder, which also takes their
+documents, so they show what the job would do without touching the real books.
 """
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tillsweep.functions.nulls import total
 from tillsweep.functions.rules import is_credit, is_settled, minimum_on
 from tillsweep.functions.times import day_of
 from tillsweep.operators.calendar import Period
+from tillsweep.operators.joins import sum_by_merchant
 from tillsweep.plans.banking.bank_file import FILE_LIMITS
 from tillsweep.plans.banking.records import payment_records, read_bank_files, validate_files
 from tillsweep.plans.defaults import AS_OF, FILE_TAG, MISSED_DAYS, MONTH_END_AS_OF, TODAY
@@ -24,14 +26,15 @@ from tillsweep.plans.settlement.drills import killed_after
 from tillsweep.plans.settlement.payouts import BatchLimits
 from tillsweep.plans.settlement.repair import release_orphans
 from tillsweep.plans.settlement.settle import Terms, decide_payouts, settle
+from tillsweep.plans.settlement.snapshot import live_tables
 from tillsweep.sources.scratch import materialize, work_folder
 from tillsweep.sources.settings import Payer, Settings, read_minimum, read_payer
-from tillsweep.sources.tables import Tables
+from tillsweep.sources.tables import Source, Tables, open_tables
 
 
-def daily_settlement(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def daily_settlement(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """The payments that the whole daily job books."""
-    job = _trial_job(spark, data_dir)
+    job = _trial_job(spark, source)
     job.run(as_of)
     entries = job.books().store.read(LEDGER)
     return entries.select(
@@ -40,30 +43,33 @@ def daily_settlement(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 
 
 def month_end_settlement(
-    spark: SparkSession, data_dir: str, as_of: datetime = MONTH_END_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = MONTH_END_AS_OF
 ) -> DataFrame:
     """What the daily job decides for each merchant on a month's last day."""
-    job = _trial_job(spark, data_dir)
+    job = _trial_job(spark, source)
     job.run(as_of)
     decided = job.books().store.read(PAYOUTS)
     return decided.select("merchant_id", "txn_count", "total_cents", "outcome", "lodgement_nr")
 
 
 def split_settlement(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, limits: BatchLimits = FILE_LIMITS
+    spark: SparkSession,
+    source: Source,
+    as_of: datetime = AS_OF,
+    limits: BatchLimits = FILE_LIMITS,
+    with_bulk_feed: bool = True,
 ) -> DataFrame:
     """The bank files of a daily run that uses as many as it needs, checked as the bank would."""
-    job = _trial_job(spark, data_dir)
-    job.limits = limits
+    job = replace(_trial_job(spark, source), limits=limits, with_bulk_feed=with_bulk_feed)
     job.run(as_of)
     return validate_files(read_bank_files(spark, job.store_dir))
 
 
 def settlement_catch_up(
-    spark: SparkSession, data_dir: str, period: Period = MISSED_DAYS
+    spark: SparkSession, source: Source, period: Period = MISSED_DAYS
 ) -> DataFrame:
     """The credits booked by running several missed days in order."""
-    job = _trial_job(spark, data_dir)
+    job = _trial_job(spark, source)
     job.catch_up(period)
     paid = job.books().store.read(PAYOUTS).where(payouts.is_paid())
     amount = F.col("total_cents").alias("amount_cents")
@@ -71,13 +77,13 @@ def settlement_catch_up(
 
 
 def daily_settlement_restart(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Each credit with its stamps and bank records, after a killed run and two retries."""
-    stopped = _trial_job(spark, data_dir)
+    stopped = _trial_job(spark, source)
     with killed_after(stopped, LEDGER.name):
         stopped.run(as_of)
-    job = DailySettlement(spark, data_dir, stopped.store_dir, stopped.tag)
+    job = replace(stopped)
     job.run(as_of, retry=True)
     job.run(as_of, retry=True)
 
@@ -104,10 +110,10 @@ def daily_settlement_restart(
 
 
 def daily_settlement_run_log(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF
 ) -> DataFrame:
     """The run log after a run, a repeat of it, a run killed the next day and a repeat of that."""
-    job = _trial_job(spark, data_dir)
+    job = _trial_job(spark, source)
     # With the timer at a standstill, end times equal start times and the log is reproducible.
     job.timer = lambda: 0
     hour, day = timedelta(hours=1), timedelta(days=1)
@@ -119,33 +125,52 @@ def daily_settlement_run_log(
     return runs.run_log(job.books())
 
 
-def run_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_books_analysis(
+    spark: SparkSession,
+    source: Source,
+    as_of: datetime = AS_OF,
+    month_end: datetime = MONTH_END_AS_OF,
+) -> DataFrame:
+    """Each merchant's position in the live books before a daily run, after it and at month end."""
+    job = _trial_job(spark, source)
+
+    def positions(stage: str) -> DataFrame:
+        found = _merchant_positions(spark, live_tables(job.books()))
+        return found.select(F.lit(stage).alias("stage"), "*")
+
+    before = positions("before")
+    job.run(as_of)
+    after_daily = positions("after_daily")
+    job.run(month_end)
+    return before.unionByName(after_daily).unionByName(positions("after_month_end"))
+
+
+def run_guard(spark: SparkSession, source: Source) -> DataFrame:
     """Each logged run as admitted or refused by the once-a-day rule."""
-    return runs.audit_guard(Tables(spark, data_dir).run_log)
+    return runs.audit_guard(open_tables(spark, source).run_log)
 
 
-def ingest_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_new_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """The stored transaction table after loading the feed."""
-    books = Books.trial(spark, data_dir)
+    books = Books.trial(spark, source)
     history = books.tables.transactions
-    added = books.load(books.screen(books.tables.feed))
-    books.store.commit()
+    added = books.load_feed()
     return history.withColumn("is_new", F.lit(False)).unionByName(
         added.withColumn("is_new", F.lit(True))
     )
 
 
-def settle_transactions(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def settle_transactions(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """The ledger entries stored by settling the loaded transactions."""
-    books = Books.trial(spark, data_dir)
+    books = Books.trial(spark, source)
     entries = settle(books, Terms.check(books.tables), as_of)
     books.store.commit()
     return entries
 
 
-def stamp_transactions(spark: SparkSession, data_dir: str, day: date = TODAY) -> DataFrame:
+def stamp_transactions(spark: SparkSession, source: Source, day: date = TODAY) -> DataFrame:
     """Every transaction's stored stamp after the day's payments have been applied."""
-    books = Books.trial(spark, data_dir)
+    books = Books.trial(spark, source)
     books.stamp(books.store.append(PAYOUTS, _preview(books, day)))
     books.store.commit()
     untouched = books.tables.transactions.where(is_settled()).unionByName(books.unsettled())
@@ -156,27 +181,27 @@ def stamp_transactions(spark: SparkSession, data_dir: str, day: date = TODAY) ->
     )
 
 
-def orphan_stamp_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_stamp_repair(spark: SparkSession, source: Source) -> DataFrame:
     """The transactions released because no credit bears their stamp."""
-    return release_orphans(Books.trial(spark, data_dir))
+    return release_orphans(Books.trial(spark, source))
 
 
-def unsettled_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def unsettled_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """The transactions that wait to be paid."""
-    return Books.trial(spark, data_dir).unsettled()
+    return Books.trial(spark, source).unsettled()
 
 
-def minimum_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+def minimum_settlement(spark: SparkSession, source: Source) -> DataFrame:
     """The minimum in force on each day on which transactions were delivered."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     days = tables.transactions.select(day_of("download_ts").alias("business_date"))
     minimum = minimum_on(F.col("business_date"), read_minimum(tables.reference_values))
     return days.dropna().distinct().withColumn("minimum_cents", minimum)
 
 
-def merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def merchant_totals(spark: SparkSession, source: Source) -> DataFrame:
     """What each merchant is owed and whether an ordinary day would pay it."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     above_minimum = F.col("total_cents") > read_minimum(tables.reference_values)
     return (
         payouts.merchant_totals(tables.transactions, tables.terminals, tables.merchants)
@@ -187,50 +212,71 @@ def merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def payable_merchants(spark: SparkSession, data_dir: str, day: date = TODAY) -> DataFrame:
+def payable_merchants(spark: SparkSession, source: Source, day: date = TODAY) -> DataFrame:
     """The merchants that a settlement on the day would pay, with their bank details."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     totals = payouts.merchant_totals(tables.transactions, tables.terminals, tables.merchants)
     decided = payouts.with_outcome(totals, day, read_minimum(tables.reference_values))
     return decided.where(payouts.is_paid()).select(*totals.columns)
 
 
-def payable_count(spark: SparkSession, data_dir: str, day: date = TODAY) -> DataFrame:
+def payable_count(spark: SparkSession, source: Source, day: date = TODAY) -> DataFrame:
     """How many merchants a settlement on the day would pay; 0 means no bank file."""
-    return payable_merchants(spark, data_dir, day).agg(F.count("*").alias("merchant_count"))
+    return payable_merchants(spark, source, day).agg(F.count("*").alias("merchant_count"))
 
 
-def lodgement_numbers(spark: SparkSession, data_dir: str, day: date = TODAY) -> DataFrame:
+def lodgement_numbers(spark: SparkSession, source: Source, day: date = TODAY) -> DataFrame:
     """The outcome and lodgement number that a settlement on the day would give each merchant."""
-    return _preview(Books.trial(spark, data_dir), day).drop("batch")
+    return _preview(Books.trial(spark, source), day).drop("piece", "batch")
 
 
-def settlement_ledger(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def settlement_ledger(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """The ledger entries that a settlement would book, without booking them."""
-    books = Books.trial(spark, data_dir)
+    books = Books.trial(spark, source)
     decided = materialize(_preview(books, as_of.date()))
     return ledger.settlement_entries(decided, _payer(books), as_of)
 
 
-def ledger_credits(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def ledger_credits(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """The merchants' credits that a settlement would book."""
-    books = Books.trial(spark, data_dir)
+    books = Books.trial(spark, source)
     return ledger.credit_entries(_preview(books, as_of.date()), _payer(books), as_of)
 
 
-def organisation_debit(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def organisation_debit(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """The debit that the payer must fund for the next settlement."""
-    books = Books.trial(spark, data_dir)
+    books = Books.trial(spark, source)
     return ledger.debit_entries(_preview(books, as_of.date()), _payer(books), as_of)
 
 
-def control_totals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def control_totals(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """The record count and totals that the next settlement must show."""
-    return settlement_ledger(spark, data_dir, as_of).agg(*ledger.control_totals())
+    return settlement_ledger(spark, source, as_of).agg(*ledger.control_totals())
 
 
-def _trial_job(spark: SparkSession, data_dir: str) -> DailySettlement:
-    return DailySettlement(spark, data_dir, work_folder(spark, "books"), FILE_TAG)
+def _trial_job(spark: SparkSession, source: Source) -> DailySettlement:
+    store_dir = work_folder(spark, "books")
+    return DailySettlement(spark, source, store_dir, FILE_TAG, folder=f"{store_dir}/documents")
+
+
+def _merchant_positions(spark: SparkSession, tables: Tables) -> DataFrame:
+    unpaid = merchant_totals(spark, tables).selectExpr(
+        "merchant_id", "txn_count AS unpaid_count", "total_cents AS unpaid_cents", "payable"
+    )
+    stamped = sum_by_merchant(
+        tables.transactions.where(is_settled()),
+        tables.terminals,
+        stamped_cents=total("amount_cents"),
+    )
+    credits = tables.ledger.where(is_credit()).groupBy("merchant_id")
+    return (
+        tables.merchants.select("merchant_id")
+        .join(unpaid, "merchant_id", "left")
+        .join(stamped, "merchant_id", "left")
+        .join(credits.agg(total("amount_cents").alias("credited_cents")), "merchant_id", "left")
+        .fillna(0)
+        .fillna(False)
+    )
 
 
 def _preview(books: Books, day: date) -> DataFrame:

@@ -7,11 +7,12 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsweep.errors import InputError
+from tillsweep.errors import InputError, SettlementError
 from tillsweep.operators.parallel import in_parallel
 from tillsweep.plans.settlement import payouts
 from tillsweep.plans.settlement.books import LEDGER, PAYOUTS, Books
 from tillsweep.plans.settlement.ledger import require_balanced, settlement_entries
+from tillsweep.plans.settlement.oversize import cut_oversize
 from tillsweep.plans.settlement.payouts import BatchLimits
 from tillsweep.sources.settings import Payer, Settings, read_minimum, read_payer
 from tillsweep.sources.tables import Tables
@@ -39,36 +40,73 @@ class Terms:
         return cls(settings, read_payer(organisations, settings), minimum_cents)
 
 
-def decide_payouts(
-    books: Books, day: date, minimum_cents: int, limits: BatchLimits | None = None
-) -> DataFrame:
+def decide_payouts(books: Books, day: date, minimum_cents: int) -> DataFrame:
     """The outcome for each merchant with unsettled transactions, and its number if it is paid."""
-    merchants = books.tables.merchants
-    totals = payouts.merchant_totals(books.unsettled(), books.tables.terminals, merchants)
-    decided = payouts.with_outcome(totals, day, minimum_cents)
+    decided = _outcomes(books.unsettled(), books.tables, day, minimum_cents)
     after = payouts.last_counter(books.ledger(), books.ever_stamped(), day)
-    return payouts.with_lodgement_numbers(decided, merchants, day, after, limits)
+    return payouts.with_lodgement_numbers(decided, books.tables.merchants, day, after, None)
 
 
 def settle(
-    books: Books, terms: Terms, as_of: datetime, limits: BatchLimits | None = None
+    books: Books,
+    terms: Terms,
+    as_of: datetime,
+    limits: BatchLimits | None = None,
+    capacity: BatchLimits | None = None,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Settle the unsettled transactions and return the new ledger entries.
 
     Entries and stamps both derive from the payouts as written, so they cannot disagree, and they
-    become visible together when the caller commits the store.
+    become visible together when the caller commits the store. `limits` cuts the payments into
+    batches, and a batch over `capacity` fails before anything is stamped. A stream passes as
+    `among` all unsettled transactions of the merchants to consider; history is then not read.
     """
-    decisions = decide_payouts(books, as_of.date(), terms.minimum_cents, limits)
-    decided = books.store.append(PAYOUTS, decisions)
-    entries, _ = in_parallel(
-        books.store.spark,
+    spark, tables, day = books.store.spark, books.tables, as_of.date()
+    unsettled = books.unsettled() if among is None else among
+    decided, pieces = _outcomes(unsettled, tables, day, terms.minimum_cents), None
+    if limits:
+        decided, pieces = cut_oversize(decided, unsettled, tables.terminals, limits.cents)
+    if among is None or (after := books.noted_counter(day)) is None:
+        after = payouts.last_counter(books.ledger(), books.ever_stamped(), day)
+    decided = payouts.with_lodgement_numbers(decided, tables.merchants, day, after, limits)
+    decided = books.store.append(PAYOUTS, decided)
+
+    last_debit, entries = in_parallel(
+        spark,
+        lambda: _check_batches(decided, capacity),
         lambda: books.store.append(LEDGER, settlement_entries(decided, terms.payer, as_of)),
-        lambda: books.stamp(decided),
     )
-    require_balanced(entries)
+    in_parallel(
+        spark, lambda: require_balanced(entries), lambda: books.stamp(decided, pieces, among)
+    )
+    books.note_counter(day, last_debit or after)
     return entries
 
 
+def _outcomes(unsettled: DataFrame, tables: Tables, day: date, minimum_cents: int) -> DataFrame:
+    totals = payouts.merchant_totals(unsettled, tables.terminals, tables.merchants)
+    return payouts.uncut(payouts.with_outcome(totals, day, minimum_cents))
+
+
+def _check_batches(decided: DataFrame, capacity: BatchLimits | None) -> int | None:
+    """Fail on a batch over the capacity. Returns the last debit's counter, if anyone is paid."""
+    credits, cents, last_debit = (
+        decided.where(payouts.is_paid())
+        .groupBy("batch")
+        .agg(
+            F.count("*").alias("credits"),
+            F.sum("total_cents").alias("cents"),
+            F.max(payouts.lodgement_counter()).alias("last"),
+        )
+        .agg(F.max("credits"), F.max("cents"), F.max("last") + 1)
+        .first()
+    )
+    if capacity and credits and (credits > capacity.credits or cents > capacity.cents):
+        raise SettlementError(f"{credits} credits of {cents} cents overflow a bank file")
+    return last_debit
+
+
 def _require_unique_payees(terminals: DataFrame, merchants: DataFrame) -> None:
     terminal_ids = terminals.select(F.concat(F.lit("terminal "), "terminal_id").alias("id"))
     merchant_ids = merchants.select(F.concat(F.lit("merchant "), "merchant_id").alias("id"))

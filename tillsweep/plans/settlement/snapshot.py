@@ -1,4 +1,6 @@
-"""Writing the books out as a new input folder."""
+"""The books as they stand: as tables for any analysis, or written out as a new input folder."""
+
+from copy import copy
 
 from tillsweep.plans.settlement.books import Books
 from tillsweep.plans.settlement.runs import run_log
@@ -7,11 +9,23 @@ from tillsweep.sources.schemas import INPUT_TABLES
 from tillsweep.sources.tables import Tables, read_table
 
 
+def live_tables(books: Books) -> Tables:
+    """The input tables with the transactions, ledger and run log of the books in their place.
+
+    Nothing is copied. They show the one commit that the books were opened at, whatever runs later.
+    """
+    tables = copy(books.tables)
+    tables.transactions = books.transactions()
+    tables.ledger = books.ledger()
+    tables.run_log = run_log(books)
+    return tables
+
+
 def write_snapshot(books: Books, folder: str) -> None:
     """Write all tables as they now stand into a folder that must not hold them yet.
 
-    Any query can be run on the result, and it can replace the input folder under a new, empty
-    store, which is how a store that has grown old is retired.
+    The result can replace the input folder under a new, empty store, which is how a store that
+    has grown old is retired.
     """
     source = books.tables
     target = Tables(source.spark, folder)

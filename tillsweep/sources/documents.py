@@ -1,12 +1,13 @@
 """Ordered text documents, written from and read into tables of (file_name, line_no, line).
 
-A document of up to `PART_LINES` lines, which every bank file is, becomes one plain UTF-8 file.
-A longer one becomes a folder of that name with numbered parts, so that no task ever writes more
-than one part's worth of a document; `cat NAME/*/*.txt` prints it in order.
+The kind of document decides its shape, whatever its length. A bank file, which its format keeps
+small, is one plain UTF-8 file. A report has no bound, so it is a folder of that name with numbered
+parts, and no task writes more than a part of it; `cat NAME/*/*.txt` prints it in order.
 """
 
 import re
 from contextlib import ExitStack
+from dataclasses import dataclass
 from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,14 +17,28 @@ from tillsweep.errors import SettingError
 from tillsweep.functions.money import quotient
 from tillsweep.functions.text import on_one_line
 from tillsweep.sources.files import Files, unique_name
+from tillsweep.sources.schemas import LINES
+from tillsweep.sources.tables import empty_table
 
-PART_LINES = 1 << 20
 SUPERSEDED_FOLDER = "_superseded"
 
 
+@dataclass(frozen=True)
+class Shape:
+    """A folder of parts of `part_lines` lines or, without that, a single file."""
+
+    part_lines: int | None
+
+
+ONE_FILE = Shape(None)
+IN_PARTS = Shape(1 << 20)
+
+
 def checked_tag(tag: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_-]+", tag):
         raise SettingError(f"file tag {tag!r} may hold only letters, digits, '_' and '-'")
+    if re.search(r"-[0-9]+$", tag):
+        raise SettingError(f"file tag {tag!r} would pass for a further file of another tag")
     return tag
 
 
@@ -33,15 +48,18 @@ def dated_name(prefix: str, day: Column, tag: str, number: Column | None = None)
     return F.concat(F.lit(f"{prefix}_"), F.date_format(day, "ddMMyyyy"), ending, F.lit(".dat"))
 
 
-def stage_documents(lines: DataFrame, staging: str, part_lines: int = PART_LINES) -> dict[str, str]:
+def stage_documents(lines: DataFrame, staging: str, shape: Shape) -> dict[str, str]:
     """Write any number of documents to a new folder; returns where each name's text lies."""
-    part = F.lpad(quotient(F.col("line_no") - 1, part_lines).cast("string"), 10, "0")
+    keys = ["file_name"]
+    if shape.part_lines:
+        part = quotient(F.col("line_no") - 1, shape.part_lines).cast("string")
+        lines, keys = lines.withColumn("part", F.lpad(part, 10, "0")), [*keys, "part"]
     (
-        lines.select("file_name", part.alias("part"), "line_no", "line")
-        .repartition("file_name", "part")
-        .sortWithinPartitions("file_name", "part", "line_no")
-        .select("file_name", "part", on_one_line(F.col("line")).alias("line"))
-        .write.partitionBy("file_name", "part")
+        lines.select(*keys, "line_no", "line")
+        .repartition(*keys)
+        .sortWithinPartitions(*keys, "line_no")
+        .select(*keys, on_one_line(F.col("line")).alias("line"))
+        .write.partitionBy(*keys)
         .options(maxRecordsPerFile=0, compression="none")
         .text(staging)
     )
@@ -49,10 +67,9 @@ def stage_documents(lines: DataFrame, staging: str, part_lines: int = PART_LINES
     staged = {}
     for entry in files.names(staging):
         path = f"{staging}/{entry}"
-        parts = files.names(path)
-        if len(parts) == 1:
-            (only_file,) = files.names(f"{path}/{parts[0]}")
-            path = f"{path}/{parts[0]}/{only_file}"
+        if shape == ONE_FILE:
+            (only_file,) = files.names(path)
+            path = f"{path}/{only_file}"
         staged[entry.removeprefix("file_name=")] = path
     return staged
 
@@ -60,23 +77,33 @@ def stage_documents(lines: DataFrame, staging: str, part_lines: int = PART_LINES
 def put_in_place(files: Files, staged: str, target: str) -> None:
     """Rename finished output to its public name, so that nobody ever sees it half written.
 
-    An earlier edition may already have been sent on, so it is kept under `_superseded/`.
+    An earlier edition may already have been sent on, so it is kept under `_superseded/`. A file
+    is copied there and then replaced, so its name is never vacant. No file system swaps folders in
+    one step; a report that a stop leaves missing is simply printed again.
     """
+    if files.exists(target) and files.is_file(target) and files.is_file(staged):
+        files.copy(target, _superseded(files, target))
+        files.replace(staged, target)
+        return
     if files.exists(target):
-        edition = unique_name(PurePosixPath(target).name)
-        files.move(target, f"{files.parent(target)}/{SUPERSEDED_FOLDER}/{edition}")
+        withdraw(files, target)
     files.move(staged, target)
 
 
-def publish_documents(lines: DataFrame, folder: str, part_lines: int = PART_LINES) -> list[str]:
-    """Write documents into a folder, in place of those of the same names; returns their names."""
+def withdraw(files: Files, path: str) -> None:
+    """Take a document out of sight, but keep it."""
+    files.move(path, _superseded(files, path))
+
+
+def publish_documents(lines: DataFrame, folder: str, shape: Shape) -> list[str]:
+    """Write documents into a folder, in place of those of the same names; returns their paths."""
     files = Files(lines.sparkSession, folder)
     with ExitStack() as scope:
         staging = files.temporary_folder(folder, "_staging", scope)
-        staged = stage_documents(lines, f"{staging}/text", part_lines)
+        staged = stage_documents(lines, f"{staging}/text", shape)
         for name, path in staged.items():
             put_in_place(files, path, f"{folder}/{name}")
-    return list(staged)
+    return [f"{folder}/{name}" for name in staged]
 
 
 def read_documents(spark: SparkSession, paths: str | list[str], pattern: str = "*") -> DataFrame:
@@ -85,6 +112,8 @@ def read_documents(spark: SparkSession, paths: str | list[str], pattern: str = "
     Lines are numbered within each input split and shifted by the lengths of the splits before
     it, so a file of any size is read in parallel.
     """
+    if not paths:
+        return empty_table(spark, LINES)
     text = spark.read.text(paths, recursiveFileLookup=True, pathGlobFilter=pattern).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -110,3 +139,7 @@ def read_documents(spark: SparkSession, paths: str | list[str], pattern: str = "
         .join(splits, ["path", "split"])
         .select("file_name", (F.col("lines_before") + F.col("position")).alias("line_no"), "line")
     )
+
+
+def _superseded(files: Files, path: str) -> str:
+    return f"{files.parent(path)}/{SUPERSEDED_FOLDER}/{unique_name(PurePosixPath(path).name)}"

@@ -16,7 +16,8 @@ class Files:
     """The file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway = spark.sparkContext._gateway
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -51,6 +52,18 @@ class Files:
         if self._fs.exists(destination) or not self._fs.rename(self._path(source), destination):
             raise StorageError(f"cannot move {source} to {target}; is another writer at work?")
 
+    def copy(self, source: str, target: str) -> None:
+        copier, fs = self._gateway.jvm.org.apache.hadoop.fs.FileUtil, self._fs
+        copier.copy(fs, self._path(source), fs, self._path(target), False, False, fs.getConf())
+
+    def replace(self, source: str, target: str) -> None:
+        """Rename a file over another, in one step wherever the file system can."""
+        hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(self._path(source), self._path(target), options)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

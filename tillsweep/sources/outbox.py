@@ -1,30 +1,31 @@
 """Documents that must appear only if, and as soon as, their payments are committed.
 
-A job queues its documents in the store, commits, and then delivers them. If it stops between
+A job queues its documents out of sight, commits, and then delivers them. If it stops between
 the last two steps, the queue is part of the commit and the next delivery finishes the work.
 """
 
 from pyspark.sql import DataFrame
 
-from tillsweep.sources.documents import put_in_place, stage_documents
+from tillsweep.sources.documents import Shape, put_in_place, stage_documents
 from tillsweep.sources.files import Files, unique_name
 from tillsweep.sources.store import Store
 
 _NOTE = "outbox"
 
 
-def queue_documents(store: Store, lines: DataFrame, folder: str) -> None:
-    """Write documents out of sight and note where they belong."""
-    staged = stage_documents(lines, f"{store.root}/_outbox/{unique_name('documents')}")
+def queue_documents(store: Store, lines: DataFrame, folder: str, shape: Shape) -> list[str]:
+    """Write documents beside where they belong, and return the paths that they will have."""
+    staged = stage_documents(lines, f"{folder}/_outbox/{unique_name('documents')}", shape)
     moves = {path: f"{folder}/{name}" for name, path in staged.items()}
     store.notes.setdefault(_NOTE, {}).update(moves)
     store.on_write("documents")
+    return list(moves.values())
 
 
 def deliver_documents(store: Store) -> None:
     """Put the committed documents in place, skipping those that already are."""
-    files = Files(store.spark, store.root)
-    for staged, target in store.notes.pop(_NOTE, {}).items():
+    for staged, target in sorted(store.notes.pop(_NOTE, {}).items(), key=lambda move: move[1]):
+        files = Files(store.spark, target)
         if files.exists(staged):
             put_in_place(files, staged, target)
             store.on_write(target)

@@ -63,6 +63,7 @@ REFERENCE_VALUES = {"reference_id": "string", "value": "string"}
 
 INPUT_TABLES = {
     "txn_feed": FEED,
+    "bulk_feed": FEED,
     "card_txns": TRANSACTIONS,
     "ledger_entries": LEDGER,
     "merchants": MERCHANTS,

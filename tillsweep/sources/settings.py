@@ -1,6 +1,5 @@
 """Settings, the settlement minimum and the payer: a handful of values, resolved once per job."""
 
-import logging
 import re
 from collections import defaultdict
 from dataclasses import dataclass
@@ -12,10 +11,6 @@ from tillsweep.errors import SettingError
 from tillsweep.functions.accounts import account_problem
 from tillsweep.functions.money import to_cents
 
-log = logging.getLogger(__name__)
-
-DEFAULT_OUTPUT_FOLDER = "documents"
-
 
 class Settings:
     """The active rows of the settings table. Kinds, codes and the flag `Y` are case-sensitive."""
@@ -35,14 +30,10 @@ class Settings:
         return next(iter(values))
 
     def output_folder(self, root: str) -> str:
-        """The folder for bank files and reports, which OUTPUT_DIRECTORY names inside `root`.
-
-        It is the only setting with a default, because it has no bearing on any payment.
-        """
-        if not any(self._values["DIRECTORY", "OUTPUT_DIRECTORY"]):
-            log.warning("OUTPUT_DIRECTORY is not set; using '%s'", DEFAULT_OUTPUT_FOLDER)
-            return f"{root}/{DEFAULT_OUTPUT_FOLDER}"
+        """The folder for bank files and reports, which OUTPUT_DIRECTORY names inside `root`."""
         name = self.value("OUTPUT_DIRECTORY", kind="DIRECTORY")
+        if not (name or "").strip("/ "):
+            raise SettingError("setting DIRECTORY/OUTPUT_DIRECTORY names no folder")
         if ".." in name.split("/"):
             raise SettingError(f"OUTPUT_DIRECTORY '{name}' leads out of {root}")
         return f"{root}/{name.strip('/')}"

@@ -9,7 +9,9 @@ stopped job wrote is listed nowhere and is never read. Nothing is overwritten or
 import json
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +32,19 @@ _CHANGE_MARKS = {"_deleted": "boolean", "_change": "int"}
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. One with a key is upserted; one without is appended to."""
+    """A stored table. One with a key is upserted; one without is appended to.
+
+    `period` is SQL for a non-null date to partition the rows by. With a key, it depends on no more.
+    """
 
     name: str
     schema: Schema
     key: tuple[str, ...] = ()
+    period: str | None = None
+
+    def periods_of(self, rows: DataFrame) -> list[date]:
+        """The periods that rows fall into, of which the calendar has only so many."""
+        return rows.agg(F.collect_set(F.expr(self.period))).first()[0]
 
 
 def log_write(what: str) -> None:
@@ -72,11 +82,13 @@ class Store:
         """Whether the table was ever written, even without rows."""
         return table.name in self._folders
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, periods: list[date] | None = None) -> DataFrame:
+        """The table's rows, or those of some periods, for which no other file is opened."""
         folders = self._folders.get(table.name, [])
         if not table.key or len(folders) < 2:
-            return self._scan(folders, table.schema)
-        first, changes = self._scan(folders[:1], table.schema), self._changes(table, folders[1:])
+            return self._scan(table, folders, periods)
+        first = self._scan(table, folders[:1], periods)
+        changes = self._changes(table, folders[1:], periods)
         changed_keys = changes.select(F.struct(*table.key).alias("changed"))
         same_key = [F.col(name).eqNullSafe(F.col("changed")[name]) for name in table.key]
         changed_rows = changes.where(~F.col("_deleted")).select(*table.schema)
@@ -85,7 +97,7 @@ class Store:
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows and return them as written, so that later steps need not compute them again."""
         self._merge_appends(table)
-        return self._scan([self._write(table, conform(rows, table.schema))], table.schema)
+        return self._scan(table, [self._write(table, conform(rows, table.schema))])
 
     def clear(self, table: Table) -> None:
         self._folders[table.name] = []
@@ -115,7 +127,7 @@ class Store:
         newest = self._folders.get(table.name, [])[-MAX_FOLDERS:]
         if len(newest) == MAX_FOLDERS and sum(map(self._size, newest)) < SMALL_BYTES:
             del self._folders[table.name][-MAX_FOLDERS:]
-            self._write(table, self._scan(newest, table.schema))
+            self._write(table, self._scan(table, newest))
 
     def _merge_upserts(self, table: Table) -> None:
         """Fold the changes into one folder, and into the table itself once they are as large."""
@@ -130,11 +142,13 @@ class Store:
             self.clear(table)
             self._write(table, whole)
 
-    def _changes(self, table: Table, folders: list[str]) -> DataFrame:
+    def _changes(
+        self, table: Table, folders: list[str], periods: list[date] | None = None
+    ) -> DataFrame:
         """The last change to each key in these folders."""
         values = [name for name in table.schema if name not in table.key]
         return (
-            self._scan(folders, {**table.schema, **_CHANGE_MARKS})
+            self._scan(replace(table, schema={**table.schema, **_CHANGE_MARKS}), folders, periods)
             .groupBy(*table.key)
             .agg(F.max_by(F.struct("_deleted", *values), "_change").alias("latest"))
             .select(*table.key, "latest.*")
@@ -146,16 +160,27 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"data/{unique_name(table.name)}"
-        rows.write.parquet(f"{self.root}/{folder}")
+        writer = rows.write
+        if table.period:
+            dated = rows.withColumn("period", F.expr(table.period))
+            writer = dated.hint("rebalance", "period").write.partitionBy("period")
+        writer.parquet(f"{self.root}/{folder}")
         self._folders.setdefault(table.name, []).append(folder)
         self.on_write(table.name)
         return folder
 
-    def _scan(self, folders: list[str], schema: Schema) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, schema)
-        paths = (f"{self.root}/{folder}" for folder in folders)
-        return self.spark.read.schema(ddl(schema)).parquet(*paths)
+    def _scan(
+        self, table: Table, folders: list[str], periods: list[date] | None = None
+    ) -> DataFrame:
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        if not paths:
+            return empty_table(self.spark, table.schema)
+        if not table.period:
+            return self.spark.read.schema(ddl(table.schema)).parquet(*paths)
+        reader = self.spark.read.schema(ddl({**table.schema, "period": "date"}))
+        rows = reduce(lambda a, b: a.union(b), map(reader.parquet, paths))
+        wanted = F.lit(True) if periods is None else F.col("period").isin(periods)
+        return rows.where(wanted).drop("period")
 
     def _size(self, folder: str) -> int:
         return self._files.size(f"{self.root}/{folder}")

@@ -59,6 +59,7 @@ class Tables:
     """
 
     feed = _input("txn_feed")
+    bulk_feed = _input("bulk_feed")
     transactions = _input("card_txns")
     ledger = _input("ledger_entries")
     merchants = _input("merchants")
@@ -80,3 +81,11 @@ class Tables:
     @cached_property
     def owners(self) -> DataFrame:
         return terminal_owners(self.terminals, self.merchants)
+
+
+# What a query reads: an input folder, or tables that are open already, such as the live books'.
+Source = str | Tables
+
+
+def open_tables(spark: SparkSession, source: Source) -> Tables:
+    return source if isinstance(source, Tables) else Tables(spark, source)

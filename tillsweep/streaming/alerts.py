@@ -1,29 +1,120 @@
-"""Balance-break alerts per card, raised and withdrawn as transactions arrive out of order."""
+"""Balance-break alerts per card, raised and withdrawn as transactions arrive out of order.
 
-from pyspark.sql import DataFrame, SparkSession
+A new row can change only its own break and that of the row after it. For a card whose rows come
+in order, its last reading is therefore all the history needed. For one with a late row, the log
+is read, but only the row's own month and the card's nearest months of use on either side.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsweep.functions.nulls import present
-from tillsweep.plans.fraud.breaks import first_breaks
-from tillsweep.plans.fraud.watchlist import WATCHED, WATCHLIST, recheck_cards
+from tillsweep.operators.joins import lookup
+from tillsweep.operators.parallel import in_parallel
+from tillsweep.operators.upserts import changes
+from tillsweep.plans.fraud.breaks import card_sequence
+from tillsweep.plans.fraud.watchlist import WATCHED, WATCHLIST
 from tillsweep.sources.schemas import TRANSACTIONS
-from tillsweep.sources.store import Store
-from tillsweep.streaming.runner import CATCH_UP, Pace, apply_batches, read_arrivals
+from tillsweep.sources.scratch import materialize
+from tillsweep.sources.store import Store, Table
+from tillsweep.streaming.runner import CATCH_UP, Pace, follow
+
+# Undated readings come after all others, so they have the last period.
+READINGS = replace(
+    WATCHED, name="card_readings", period="coalesce(trunc(date(txn_ts), 'MM'), DATE '9999-12-31')"
+)
+# Each card's last reading, and the months in which it has any.
+CARDS = Table("card_states", {**WATCHED.schema, "months": "array<date>"}, key=("card_id",))
+BREAKS = Table("card_breaks", {**WATCHED.schema, "expected_cents": "bigint"}, key=("txn_id",))
 
 
 def start(
     spark: SparkSession, arrivals_dir: str, store_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep the store's watch list current for the transactions that arrive in `arrivals_dir`."""
-    arrivals = read_arrivals(spark, arrivals_dir, TRANSACTIONS, pace)
-    readings = arrivals.where(present("card_id")).select(*WATCHED.schema)
-    return apply_batches(readings, store_dir, "alerts", _apply, pace)
+    return follow(spark, {arrivals_dir: TRANSACTIONS}, store_dir, "alerts", _apply, pace)
 
 
 def _apply(store: Store, batch: DataFrame) -> None:
-    earlier = store.read(WATCHED)
-    added = store.append(WATCHED, batch)
-    if store.has(WATCHLIST):
-        recheck_cards(store, earlier, added)
-    else:
-        store.upsert(WATCHLIST, first_breaks(added))
+    added = batch.where(present("card_id")).select(*READINGS.schema)
+    cards = materialize(_touched_cards(store, added))
+    neighbours = materialize(_neighbours(store, cards))
+    # Rows that only seem adjacent, because months between them were not read, cancel out here.
+    before, after = _breaks(neighbours), _breaks(neighbours.unionByName(added))
+    changed = materialize(changes(before, after, BREAKS.key))
+    states = cards.select("last.*", "months")
+    in_parallel(
+        store.spark,
+        lambda: store.append(READINGS, added),
+        lambda: store.upsert(CARDS, states),
+        lambda: store.upsert(BREAKS, changed, delete_if=F.col("is_gone")),
+    )
+    _relist(store, changed.select("card_id").distinct())
+
+
+def _touched_cards(store: Store, added: DataFrame) -> DataFrame:
+    """Each card of the batch with its new state, the `known` one, and whether a row `is_late`."""
+    reading = F.struct(*READINGS.schema)
+    arrived = added.groupBy("card_id").agg(
+        F.min(_place()).alias("first_place"),
+        F.max(_place()).alias("last_place"),
+        F.max_by(reading, _place()).alias("newest"),
+        F.collect_set(F.expr(READINGS.period)).alias("new_months"),
+    )
+    arrived = materialize(arrived)
+    stored = lookup(store.read(CARDS), arrived.select("card_id"), "card_id", "left_semi").select(
+        "card_id",
+        reading.alias("known"),
+        _place().alias("known_place"),
+        F.col("months").alias("known_months"),
+    )
+    known_place = F.col("known_place")
+    last = F.when(known_place > F.col("last_place"), F.col("known")).otherwise(F.col("newest"))
+    months = F.coalesce(F.array_union("known_months", "new_months"), "new_months")
+    return arrived.join(stored, "card_id", "left").withColumns(
+        {"last": last, "months": months, "is_late": F.col("first_place") < known_place}
+    )
+
+
+def _neighbours(store: Store, cards: DataFrame) -> DataFrame:
+    """Earlier rows that include the one before and the one after each new row."""
+
+    def around(month: Column) -> Column:
+        earlier = F.array_max(F.filter("known_months", lambda known: known < month))
+        later = F.array_min(F.filter("known_months", lambda known: known > month))
+        return F.array(earlier, month, later)
+
+    months = F.array_intersect(F.flatten(F.transform("new_months", around)), "known_months")
+    wanted = cards.where("is_late").select("card_id", F.explode(months).alias("month"))
+    log = store.read(READINGS, wanted.agg(F.collect_set("month")).first()[0])
+    log = log.withColumn("month", F.expr(READINGS.period))
+    of_late_cards = lookup(log, wanted, ["card_id", "month"], "left_semi").drop("month")
+    return cards.where("NOT is_late").select("known.*").unionByName(of_late_cards)
+
+
+def _breaks(readings: DataFrame) -> DataFrame:
+    found = card_sequence(readings).rows.where("is_break")
+    return found.withColumn("expected_cents", F.col("prev.new_cents")).select(*BREAKS.schema)
+
+
+def _relist(store: Store, cards: DataFrame) -> None:
+    entries = (
+        lookup(store.read(BREAKS), cards, "card_id", "left_semi")
+        .groupBy("card_id")
+        .agg(
+            F.min_by("txn_id", _place()).alias("first_break_txn_id"),
+            F.min_by("expected_cents", _place()).alias("expected_cents"),
+            F.min_by("old_cents", _place()).alias("found_cents"),
+            F.count("*").alias("break_count"),
+        )
+    )
+    listed = cards.join(entries, "card_id", "left")
+    store.upsert(WATCHLIST, listed, delete_if=F.isnull("break_count"))
+
+
+def _place() -> Column:
+    """Compares as a card's rows are ordered."""
+    return F.struct(F.isnull("txn_ts").alias("is_undated"), "txn_ts", "txn_id")

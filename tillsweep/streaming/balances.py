@@ -16,7 +16,7 @@ from tillsweep.plans.feed.verdicts import unloaded_versions
 from tillsweep.sources.schemas import FEED
 from tillsweep.sources.store import Store, Table
 from tillsweep.sources.tables import Tables
-from tillsweep.streaming.runner import CATCH_UP, Pace, apply_batches, read_arrivals
+from tillsweep.streaming.runner import CATCH_UP, Pace, follow
 
 BALANCES = Table(
     "merchant_balances",
@@ -41,8 +41,7 @@ def start(tables: Tables, feed_dir: str, store_dir: str, pace: Pace = CATCH_UP)
         _add(store, signed_changes(store.read(RECEIVED).where(in_range), versions), tables.owners)
         store.append(RECEIVED, versions)
 
-    arrivals = read_arrivals(tables.spark, feed_dir, FEED, pace)
-    return apply_batches(arrivals, store_dir, "balances", apply, pace)
+    return follow(tables.spark, {feed_dir: FEED}, store_dir, "balances", apply, pace)
 
 
 def signed_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Alerts on cards that are spent in rapid bursts, a sign of cloning.
 
 A late purchase can fuse two runs at any time, so purchases are kept, and each batch regroups
-those of its own cards around its own times. Spark's session windows would need a watermark to
-emit anything, and would gather a cloned card in one task.
+those of its own cards around its own times, reading only the days concerned. Spark's session
+windows would need a watermark to emit anything, and would gather a cloned card in one task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsweep.functions.nulls import present
 from tillsweep.functions.rules import is_purchase
-from tillsweep.functions.times import seconds
+from tillsweep.functions.times import day_of, seconds
 from tillsweep.operators.joins import lookup
 from tillsweep.operators.ordered import OrderedGroups, previous, running_sum
-from tillsweep.operators.upserts import changes, in_range_of
+from tillsweep.operators.upserts import changes
 from tillsweep.sources.schemas import TRANSACTIONS
 from tillsweep.sources.scratch import materialize
 from tillsweep.sources.store import Store, Table
-from tillsweep.streaming.runner import CATCH_UP, Pace, apply_batches, read_arrivals
+from tillsweep.streaming.runner import CATCH_UP, Pace, follow
 
 MAX_GAP_SECONDS = 600
 MIN_PURCHASES = 5
@@ -44,6 +44,7 @@ PURCHASES = Table(
         "terminal_id": "string",
         "amount_cents": "bigint",
     },
+    period="date(txn_ts)",
 )
 
 
@@ -51,9 +52,7 @@ def start(
     spark: SparkSession, arrivals_dir: str, store_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep the burst table current for the transactions that arrive in `arrivals_dir`."""
-    arrivals = read_arrivals(spark, arrivals_dir, TRANSACTIONS, pace)
-    purchases = arrivals.where(is_purchase() & present("card_id", "txn_ts"))
-    return apply_batches(purchases.select(*PURCHASES.schema), store_dir, "bursts", _apply, pace)
+    return follow(spark, {arrivals_dir: TRANSACTIONS}, store_dir, "bursts", _apply, pace)
 
 
 def find_bursts(purchases: DataFrame) -> DataFrame:
@@ -77,26 +76,32 @@ def find_bursts(purchases: DataFrame) -> DataFrame:
 
 
 def _apply(store: Store, batch: DataFrame) -> None:
-    arrived = store.append(PURCHASES, batch)
+    arrived = batch.where(is_purchase() & present("card_id", "txn_ts")).select(*PURCHASES.schema)
+    store.append(PURCHASES, arrived)
     if not store.has(BURSTS):
         store.upsert(BURSTS, find_bursts(arrived))
         return
     # A run too short to be stored lies within this reach of any purchase that joins it. Longer
     # runs are stored bursts, and the span is widened to hold them whole.
     reach = seconds((MIN_PURCHASES - 1) * MAX_GAP_SECONDS)
-    near = arrived.groupBy("card_id").agg(
+    near = arrived.groupBy("card_id", day_of("txn_ts").alias("day")).agg(
         (F.min("txn_ts") - reach).alias("from_ts"), (F.max("txn_ts") + reach).alias("to_ts")
     )
+    near = materialize(near.drop("day"))
     overlaps = (F.col("last_ts") >= F.col("from_ts")) & (F.col("first_ts") <= F.col("to_ts"))
-    touched = materialize(lookup(store.read(BURSTS), near, "card_id").where(overlaps))
+    touched = lookup(store.read(BURSTS), near, "card_id").where(overlaps)
+    touched = materialize(touched.select(*BURSTS.schema).distinct())
+    # Bursts lie over ten minutes apart, so a card has few spans on one day.
     spans = materialize(
         near.union(touched.select("card_id", "first_ts", "last_ts"))
-        .groupBy("card_id")
-        .agg(F.min("from_ts").alias("from_ts"), F.max("to_ts").alias("to_ts"))
+        .withColumn("day", F.explode(F.sequence(day_of("from_ts"), day_of("to_ts"))))
+        .groupBy("card_id", "day")
+        .agg(F.collect_list(F.struct("from_ts", "to_ts")).alias("spans"))
     )
-    span_ends = spans.select(F.explode(F.array("from_ts", "to_ts")).alias("txn_ts"))
-    recent = store.read(PURCHASES).where(in_range_of(span_ends, "txn_ts"))
-    in_span = F.col("txn_ts").between(F.col("from_ts"), F.col("to_ts"))
-    regrouped = find_bursts(materialize(lookup(recent, spans, "card_id").where(in_span)))
-    changed = changes(touched.select(*BURSTS.schema), regrouped, BURSTS.key)
+    days = spans.agg(F.collect_set("day")).first()[0]
+    recent = store.read(PURCHASES, days).withColumn("day", day_of("txn_ts"))
+    in_span = F.exists("spans", lambda s: F.col("txn_ts").between(s["from_ts"], s["to_ts"]))
+    nearby = lookup(recent, spans, ["card_id", "day"]).where(in_span)
+    regrouped = find_bursts(materialize(nearby.select(*PURCHASES.schema)))
+    changed = changes(touched, regrouped, BURSTS.key)
     store.upsert(BURSTS, changed, delete_if=F.col("is_gone"))

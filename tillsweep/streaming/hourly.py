@@ -2,6 +2,7 @@
 
 No hour is ever closed, and there are nearly as many terminal-hours as transactions. That is too
 much for streaming state, so each batch is added to the hours of the stored table that it touches.
+The table is partitioned by day, so a row with a wrong clock costs one day more, not all between.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsweep.functions.nulls import present, total
 from tillsweep.functions.times import DAY_SECONDS, hour_of, seconds
-from tillsweep.operators.upserts import add_totals, in_range_of
+from tillsweep.operators.upserts import add_totals
 from tillsweep.sources.schemas import TRANSACTIONS
 from tillsweep.sources.store import Store, Table
-from tillsweep.streaming.runner import CATCH_UP, Pace, apply_batches, read_arrivals
+from tillsweep.streaming.runner import CATCH_UP, Pace, follow
 
 ERROR_STATUS = "E"
 
@@ -22,6 +23,7 @@ HOURLY = Table(
     "terminal_hourly",
     {"terminal_id": "string", "hour_start": "timestamp_ntz", **dict.fromkeys(_SUMS, "bigint")},
     key=("terminal_id", "hour_start"),
+    period="date(hour_start)",
 )
 
 
@@ -29,28 +31,19 @@ def start(
     spark: SparkSession, arrivals_dir: str, store_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep the hourly table current for the transactions that arrive in `arrivals_dir`."""
-    uses = (
-        read_arrivals(spark, arrivals_dir, TRANSACTIONS, pace)
-        .where(present("terminal_id", "txn_ts"))
-        .select(
-            "terminal_id",
-            hour_of("txn_ts").alias("hour_start"),
-            "amount_cents",
-            ((F.col("status") == ERROR_STATUS) | present("error_code")).alias("is_error"),
-            (F.col("download_ts") - F.col("txn_ts") > seconds(DAY_SECONDS)).alias("is_late"),
-        )
-    )
-    return apply_batches(uses, store_dir, "hourly", _apply, pace)
+    return follow(spark, {arrivals_dir: TRANSACTIONS}, store_dir, "hourly", _apply, pace)
 
 
 def _apply(store: Store, batch: DataFrame) -> None:
-    hours = batch.groupBy(*HOURLY.key).agg(
+    uses = batch.where(present("terminal_id", "txn_ts")).withColumn("hour_start", hour_of("txn_ts"))
+    is_error = (F.col("status") == ERROR_STATUS) | present("error_code")
+    is_late = F.col("download_ts") - F.col("txn_ts") > seconds(DAY_SECONDS)
+    hours = uses.groupBy(*HOURLY.key).agg(
         F.count("*").alias("txn_count"),
         total("amount_cents").alias("net_cents"),
-        F.count_if("is_error").alias("error_count"),
-        F.count_if("is_late").alias("late_count"),
+        F.count_if(is_error).alias("error_count"),
+        F.count_if(is_late).alias("late_count"),
     )
     if store.has(HOURLY):
-        stored = store.read(HOURLY).where(in_range_of(batch, "hour_start"))
-        hours = add_totals(stored, hours, HOURLY.key, _SUMS)
+        hours = add_totals(store.read(HOURLY, HOURLY.periods_of(uses)), hours, HOURLY.key, _SUMS)
     store.upsert(HOURLY, hours)

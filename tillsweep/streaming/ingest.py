@@ -16,7 +16,7 @@ from tillsweep.plans.settlement.books import ADDED, QUARANTINE, Books
 from tillsweep.sources.schemas import FEED
 from tillsweep.sources.store import Store
 from tillsweep.sources.tables import Tables
-from tillsweep.streaming.runner import CATCH_UP, Pace, apply_batches, read_arrivals
+from tillsweep.streaming.runner import CATCH_UP, Pace, follow
 
 
 def start(tables: Tables, feed_dir: str, store_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -25,8 +25,7 @@ def start(tables: Tables, feed_dir: str, store_dir: str, pace: Pace = CATCH_UP)
     def apply(store: Store, batch: DataFrame) -> None:
         load_batch(Books(tables, store), batch)
 
-    arrivals = read_arrivals(tables.spark, feed_dir, FEED, pace)
-    return apply_batches(arrivals, store_dir, "ingest", apply, pace)
+    return follow(tables.spark, {feed_dir: FEED}, store_dir, "ingest", apply, pace)
 
 
 def load_batch(books: Books, batch: DataFrame) -> None:

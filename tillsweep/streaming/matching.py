@@ -1,27 +1,32 @@
 """Matching credits with their stamped transactions as both arrive, in either order.
 
-The running totals of each lodgement number are streaming state. A matched number stays in it,
-because a later row may reopen it; only the numbers that do not add up are stored as open items.
+The totals of each lodgement number are kept for good, because a later row may reopen it. They are
+partitioned by the date in the number, so a batch reads only the days that it has rows of. The
+numbers that do not add up are also stored on their own, as the open items.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillsweep.operators.joins import lookup
+from tillsweep.operators.upserts import add_totals, changes
 from tillsweep.plans.accounting.controls import payment_finding, payment_sides
 from tillsweep.sources.schemas import LEDGER, TRANSACTIONS
+from tillsweep.sources.scratch import materialize
 from tillsweep.sources.store import Store, Table
-from tillsweep.streaming.runner import CATCH_UP, Pace, apply_batches, read_arrivals
-
-OPEN_ITEMS = Table(
-    "open_payments",
-    {
-        "lodgement_nr": "string",
-        "credit_rows": "bigint",
-        "credit_cents": "bigint",
-        "txn_count": "bigint",
-        "txn_cents": "bigint",
-    },
+from tillsweep.streaming.runner import CATCH_UP, Pace, follow
+
+_SUMS = "credit_rows", "credit_cents", "txn_count", "txn_cents"
+_SIDES = {"lodgement_nr": "string", **dict.fromkeys(_SUMS, "bigint")}
+OPEN_ITEMS = Table("open_payments", _SIDES, key=("lodgement_nr",))
+TOTALS = Table(
+    "payment_totals",
+    _SIDES,
     key=("lodgement_nr",),
+    period="""coalesce(
+        try_cast(regexp_replace(left(lodgement_nr, 8), '^(2...)(..)(..)$|.+', '$1-$2-$3') AS date),
+        DATE '1970-01-01')""",
 )
 
 
@@ -33,12 +38,16 @@ def start(
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Keep the open items current for the files that arrive in the two folders."""
-    sides = payment_sides(
-        read_arrivals(spark, ledger_dir, LEDGER, pace),
-        read_arrivals(spark, transactions_dir, TRANSACTIONS, pace),
-    )
-    return apply_batches(sides, store_dir, "matching", _apply, pace)
-
-
-def _apply(store: Store, updated: DataFrame) -> None:
-    store.upsert(OPEN_ITEMS, updated, delete_if=payment_finding() == "ok")
+    sources = {ledger_dir: LEDGER, transactions_dir: TRANSACTIONS}
+    return follow(spark, sources, store_dir, "matching", _apply, pace)
+
+
+def _apply(store: Store, entries: DataFrame, transactions: DataFrame) -> None:
+    arrived = materialize(payment_sides(entries, transactions))
+    stored = store.read(TOTALS, TOTALS.periods_of(arrived))
+    before = materialize(lookup(stored, arrived, TOTALS.key, "left_semi"))
+    after = materialize(add_totals(before, arrived, TOTALS.key, _SUMS))
+    store.upsert(TOTALS, after)
+    is_open = payment_finding() != "ok"
+    changed = changes(before.where(is_open), after.where(is_open), OPEN_ITEMS.key)
+    store.upsert(OPEN_ITEMS, changed, delete_if=F.col("is_gone"))

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsweep.plans.defaults import AS_OF, MONTH_END_AS_OF
+from tillsweep.plans.banking.publishing import Dispatch
+from tillsweep.plans.defaults import AS_OF, FILE_TAG, MONTH_END_AS_OF
 from tillsweep.plans.fraud.watchlist import WATCHLIST
 from tillsweep.plans.settlement.books import ADDED, Books
 from tillsweep.plans.settlement.settle import Terms
@@ -32,10 +33,12 @@ def stream_settlement(
     """Each merchant's position after settling batch by batch and sweeping at month end."""
     tables, store_dir = _prepare(spark, data_dir)
     terms = Terms.check(tables)
-    stream = settlement.start(tables, tables.path("card_txns"), store_dir, terms, lambda: as_of)
-    stream.awaitTermination()
-    books = Books(tables, Store(spark, store_dir))
-    settlement.sweep(books, terms, month_end)
+    books = Books.open(spark, tables, store_dir)
+    dispatch = Dispatch.check(books, FILE_TAG, f"{store_dir}/documents", terms=terms)
+    arrivals = tables.path("card_txns")
+    settlement.start(tables, arrivals, store_dir, terms, dispatch, lambda: as_of).awaitTermination()
+    books = Books.open(spark, tables, store_dir)
+    settlement.sweep(books, terms, dispatch, month_end)
     return settlement.merchant_positions(books)
 
 

@@ -1,16 +1,22 @@
 """Reading arriving files, and applying each batch to a store exactly once."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsweep.errors import StorageError
 from tillsweep.sources.files import Files
+from tillsweep.sources.outbox import deliver_documents
 from tillsweep.sources.schemas import Schema, ddl
 from tillsweep.sources.scratch import scratch_scope
 from tillsweep.sources.store import Store
+from tillsweep.sources.tables import empty_table, read_table
 
 # By default the file source ignores a file that is a week older than the newest it has seen.
 _ANY_AGE = "36500d"
@@ -27,29 +33,21 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_arrivals(spark: SparkSession, path: str, schema: Schema, pace: Pace) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, or a table that is a single file."""
-    if Files(spark, path).is_file(path):
-        # The source insists on a folder or a pattern, so this is a pattern with one alternative.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=_ANY_AGE)
-    return reader.schema(ddl(schema)).parquet(path)
-
-
-def apply_batches(
-    stream: DataFrame,
+def follow(
+    spark: SparkSession,
+    sources: Mapping[str, Schema],
     store_dir: str,
     name: str,
-    apply: Callable[[Store, DataFrame], None],
+    apply: Callable[..., None],
     pace: Pace,
 ) -> StreamingQuery:
-    """Start a query that hands each batch to `apply` and commits what it writes.
+    """Start a query on the Parquet files that arrive at the paths of `sources`.
 
-    Spark repeats a batch after a stop. The batch's number is committed with its writes, so a
-    repeat either finds them all and is skipped, or finds none and does them afresh.
+    `apply` gets the store and each source's new rows, and what it writes is committed. Spark
+    repeats a batch after a stop. The batch's number is committed with its writes, so a repeat
+    either finds them all and is skipped, or finds none and does them afresh. A file that lacks a
+    declared column stops the query; once it is replaced under its name, a restart carries on.
     """
-    spark = stream.sparkSession
     note = f"last_batch:{name}"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -57,20 +55,51 @@ def apply_batches(
         applied = store.notes.get(note, -1)
         if batch_id < applied:
             raise StorageError(f"the checkpoint of stream {name} is older than its store")
+        deliver_documents(store)
         if batch_id == applied:
-            # A stateful query saves its state only for batches that are consumed.
-            batch.write.format("noop").mode("append").save()
             return
+        files = dict(batch.distinct().groupBy("source").agg(F.collect_list("file")).collect())
+        arrived = [_read(spark, files.get(path, []), schema) for path, schema in sources.items()]
         with scratch_scope():
-            apply(store, batch)
+            apply(store, *arrived)
         store.notes[note] = batch_id
         store.commit()
+        deliver_documents(store)
 
+    arrivals = (_arriving_files(spark, path, schema, pace) for path, schema in sources.items())
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store_dir}/streams/{name}")
+        reduce(lambda a, b: a.union(b), arrivals)
+        .writeStream.option("checkpointLocation", f"{store_dir}/streams/{name}")
         .foreachBatch(apply_once)
         .trigger(**trigger)
         .start()
     )
+
+
+def _arriving_files(spark: SparkSession, path: str, schema: Schema, pace: Pace) -> DataFrame:
+    """(source, file) for the rows that arrive in a folder, or in a table that is a single file."""
+    pattern = path
+    if Files(spark, path).is_file(path):
+        # The source insists on a folder or a pattern, so this is a pattern with one alternative.
+        folder, slash, name = path.rpartition("/")
+        pattern = f"{folder}{slash}{{{name}}}"
+    reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=_ANY_AGE)
+    rows = reader.schema(ddl(schema)).parquet(pattern)
+    return rows.select(F.lit(path).alias("source"), F.col("_metadata.file_path").alias("file"))
+
+
+def _read(spark: SparkSession, uris: list[str], schema: Schema) -> DataFrame:
+    """The rows of some files. A missing column reads as nulls, so all-null ones are looked into."""
+    if not uris:
+        return empty_table(spark, schema)
+    rows = spark.read.schema(ddl(schema)).parquet(*map(_literal_path, uris))
+    fewest_values = F.least(F.count("*"), *map(F.count, schema)).alias("fewest")
+    suspects = rows.groupBy("_metadata.file_path").agg(fewest_values).where("fewest = 0")
+    for uri, _ in suspects.collect():
+        read_table(spark, _literal_path(uri), schema)
+    return rows
+
+
+def _literal_path(uri: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))

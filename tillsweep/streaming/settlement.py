@@ -1,11 +1,12 @@
 """Paying merchants after each batch of arriving transactions.
 
-Each batch is an ordinary settlement of what arrived plus what earlier batches carried forward,
-committed as one step with the batch's number, so a replayed batch pays nothing twice. The bank
-takes one file a day, which `plans.banking.reissue` writes from the ledger once the day is over.
+Running totals tell which merchants a batch has made payable, and only their transactions are
+settled and moved. The payments and their bank files, as many as they need, are committed as one
+step with the batch's number, so a replayed batch neither pays nor publishes anything twice.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,15 +15,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsweep.functions.nulls import total
 from tillsweep.functions.rules import is_credit, is_settled
-from tillsweep.operators.joins import sum_by_merchant
-from tillsweep.operators.upserts import in_range_of
+from tillsweep.operators.joins import lookup, sum_by_merchant
+from tillsweep.operators.upserts import add_totals, in_range_of
+from tillsweep.plans.banking.bank_file import FILE_LIMITS
+from tillsweep.plans.banking.publishing import Dispatch, pay_and_publish
 from tillsweep.plans.feed.verdicts import screen_feed
 from tillsweep.plans.settlement.books import CARRIED, LEDGER, Books
+from tillsweep.plans.settlement.payouts import is_paid, with_outcome
 from tillsweep.plans.settlement.settle import Terms, settle
 from tillsweep.sources.schemas import TRANSACTIONS
-from tillsweep.sources.store import Store
+from tillsweep.sources.scratch import materialize
+from tillsweep.sources.store import Store, Table
 from tillsweep.sources.tables import Tables
-from tillsweep.streaming.runner import CATCH_UP, Pace, apply_batches, read_arrivals
+from tillsweep.streaming.runner import CATCH_UP, Pace, follow
+
+# What each merchant's unsettled transactions add up to.
+OWED = Table("owed", {"merchant_id": "bigint", "total_cents": "bigint"}, key=("merchant_id",))
 
 
 def start(
@@ -30,29 +38,30 @@ def start(
     arrivals_dir: str,
     store_dir: str,
     terms: Terms,
+    dispatch: Dispatch,
     clock: Callable[[], datetime],
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Settle the unstamped transactions that arrive in `arrivals_dir`, dated by `clock`."""
+    opening = Books(tables, Store(tables.spark, store_dir))
+    if not opening.store.has(CARRIED):
+        # All that is unpaid comes through the stream, so the books open with no backlog.
+        opening.store.clear(CARRIED)
+    # A sweep may have paid since the last start, and terminals may have changed hands.
+    opening.store.clear(OWED)
+    _add_owed(opening, opening.unsettled())
+    opening.store.commit()
 
     def apply(store: Store, batch: DataFrame) -> None:
-        books = Books(tables, store)
-        if not store.has(CARRIED):
-            # All that is unpaid comes through the stream, so the books open with no backlog.
-            store.clear(CARRIED)
-        unpaid = batch.where(~is_settled())
-        books.load(screen_feed(unpaid, books.settled().where(in_range_of(unpaid, "txn_id"))))
-        settle(books, terms, clock())
+        _settle_batch(Books(tables, store), batch, terms, _splitting(dispatch), clock())
 
-    arrivals = read_arrivals(tables.spark, arrivals_dir, TRANSACTIONS, pace)
-    return apply_batches(arrivals, store_dir, "settlement", apply, pace)
+    return follow(tables.spark, {arrivals_dir: TRANSACTIONS}, store_dir, "settlement", apply, pace)
 
 
-def sweep(books: Books, terms: Terms, as_of: datetime) -> None:
+def sweep(books: Books, terms: Terms, dispatch: Dispatch, as_of: datetime) -> None:
     """Settle what the stream carried forward, as is due at month end even if nothing arrives."""
     if books.store.has(CARRIED):
-        settle(books, terms, as_of)
-        books.store.commit()
+        pay_and_publish(books, terms, _splitting(dispatch), as_of)
 
 
 def merchant_positions(books: Books) -> DataFrame:
@@ -72,3 +81,33 @@ def merchant_positions(books: Books) -> DataFrame:
     )
     figures = "txn_count", "owed_cents", "payment_count", "paid_cents", "held_cents"
     return earned.join(paid, "merchant_id", "left").select("merchant_id", *figures).fillna(0)
+
+
+def _settle_batch(
+    books: Books, batch: DataFrame, terms: Terms, dispatch: Dispatch, as_of: datetime
+) -> None:
+    store, tables = books.store, books.tables
+    unpaid = batch.where(~is_settled())
+    paid_before = books.settled().where(in_range_of(unpaid, "txn_id"))
+    _add_owed(books, books.load(screen_feed(unpaid, paid_before)))
+
+    owed = store.read(OWED).join(tables.merchants, "merchant_id")
+    due = materialize(with_outcome(owed, as_of.date(), terms.minimum_cents).where(is_paid()))
+    if due.isEmpty():
+        return
+    terminals = materialize(lookup(tables.terminals, due, "merchant_id", "left_semi"))
+    among = materialize(lookup(books.unsettled(), terminals, "terminal_id", "left_semi"))
+    entries = settle(books, terms, as_of, dispatch.limits, FILE_LIMITS, among)
+    store.upsert(OWED, due, delete_if=F.lit(True))
+    dispatch.queue(store, entries, as_of.date())
+
+
+def _add_owed(books: Books, transactions: DataFrame) -> None:
+    added = sum_by_merchant(transactions, books.tables.owners, total_cents=total("amount_cents"))
+    totals = add_totals(books.store.read(OWED), added, OWED.key, ["total_cents"])
+    books.store.upsert(OWED, totals)
+
+
+def _splitting(dispatch: Dispatch) -> Dispatch:
+    """A batch that overflowed would stop the stream for good, so it is always split instead."""
+    return replace(dispatch, limits=dispatch.limits or FILE_LIMITS)
