@@ -93,6 +93,30 @@ def test_late_arrivals_are_estimated_from_delivered_rows_alone(spark, sample_dat
     assert [row[-1] for row in blind] == list(estimated)
 
 
+@pytest.mark.parametrize(("delay", "history"), [(40, range(1, 60)), (100, range(101, 110))])
+def test_long_delays_are_learned_from_old_days_despite_a_wrong_clock(spark, delay, history):
+    cut_off = at("2024-06-01")
+    rows = [
+        {"txn_ts": cut_off - timedelta(age), "download_ts": cut_off + timedelta(late - age)}
+        for age in {*range(1, 8), *history}
+        for late in [0, delay] * 20
+    ]
+    rows += [{"txn_ts": at("1970-01-01"), "download_ts": cut_off - timedelta(n)} for n in (1, 2, 3)]
+    purchases = frame(spark, TRANSACTIONS, [{**row, "amount_cents": 1} for row in rows])
+    estimate = late_arrivals.estimate_late_arrivals(purchases, cut_off.date())
+    assert rows_of(estimate.drop("txn_date")) == [(20, 40, 40.0)] * 7
+
+
+def test_the_forecast_uses_even_the_oldest_days(spark):
+    def predicted(old_cents: int) -> float:
+        days = [("2023-02-10", old_cents)] + [("2024-02-03", 100)] * 50
+        rows = frame(spark, TRANSACTIONS, [txn(1, 1, day, "T1", 0, cents) for day, cents in days])
+        week = forecast.forecast_week(rows, frame(spark, TERMINALS, [("T1", 1)]), date(2024, 2, 10))
+        return rows_of(week)[0][-1]
+
+    assert predicted(300) == pytest.approx(2 * predicted(100)) and predicted(100) > 0
+
+
 def test_segments_are_tight_and_each_merchant_is_in_its_nearest(spark, tables):
     result = queries.merchant_segments(spark, tables.folder).collect()
     profiles = database(tables.folder).sql(f"""

@@ -2,6 +2,7 @@
 
 import random
 from itertools import groupby
+from math import comb
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,10 +111,32 @@ def test_chained_measures_of_ordinary_groups_shuffle_and_sort_once(spark):
     assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
 
 
-def test_the_plan_stays_small_with_thousands_of_cuts(spark):
+def test_the_input_is_read_three_times_however_many_measures_are_chained(spark):
+    source = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, -1, id) AS key")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = source.mapInArrow(counted, "id bigint, key bigint")
+    groups = OrderedGroups.of(rows, ["key"], ["id"]).measure(sum_0=ordered.position())
+    for n in range(3):
+        groups = groups.measure(**{f"sum_{n + 1}": ordered.running_sum(F.col(f"sum_{n}"))})
+    assert groups.rows.agg(F.max("sum_3")).first()[0] == comb(10_003, 4)
+    assert rows_read.value == 3 * 30_000
+
+
+def test_the_plan_stays_small_with_thousands_of_cuts(spark, monkeypatch):
+    assigned, assign = [], ordered._Cuts.assign
+    monkeypatch.setattr(
+        ordered._Cuts, "assign", lambda *given: assigned.append(assign(*given)) or assigned[0]
+    )
     settings = {MIN_SLICE_SETTING: "1", "spark.sql.shuffle.partitions": "1024"}
     with configured(spark, settings):
         groups = OrderedGroups.of(spark.range(40_000), [], ["id"])
     wrong = groups.measure(place=ordered.position()).rows.where(F.col("place") != F.col("id") + 1)
-    assert 12 < final_plan(wrong).count("CASE WHEN") < 60
+    assert 12 < final_plan(assigned[0]).count("CASE WHEN") < 60
+    assert final_plan(wrong).count("CASE WHEN") == 0
     assert wrong.isEmpty()

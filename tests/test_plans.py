@@ -6,6 +6,8 @@ import pytest
 
 from tests.helpers import configured, final_plan
 from tillsweep.catalog import QUERIES
+from tillsweep.operators.ordered import MIN_SLICE_SETTING
+from tillsweep.plans.feed import audit
 
 
 @pytest.fixture
@@ -33,5 +35,24 @@ def test_the_break_search_shuffles_and_sorts_once(plan_of, name):
     assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
 
 
+def test_a_sliced_fraud_trail_scans_the_transactions_once_more(spark, plan_of):
+    with configured(spark, {MIN_SLICE_SETTING: "1", "spark.sql.shuffle.partitions": "64"}):
+        plan = plan_of("fraud_trail")
+    assert "_slice" in plan and len(re.findall(r"FileScan .*card_txns", plan)) == 1
+
+
+def test_turnover_is_summed_before_it_meets_the_terminals(plan_of):
+    above_the_scan = plan_of("turnover_rollup").partition("card_txns")[0]
+    assert "HashAggregate" in above_the_scan.rpartition("Join ")[2]
+
+
+def test_revisions_are_searched_by_digest(spark, sample_data, monkeypatch):
+    plans = []
+    monkeypatch.setattr(audit, "materialize", lambda rows: plans.append(final_plan(rows)) or rows)
+    QUERIES["feed_revision_audit"](spark, str(sample_data / "sf0.01"))
+    keys = set(re.findall(r"(\w+)#", " ".join(re.findall(r"hashpartitioning\(.*?\)", plans[0]))))
+    assert keys == {"txn_id", "digest_0", "digest_1"}
+
+
 def test_the_largest_payouts_are_picked_before_a_day_is_gathered(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of("largest_daily_payouts"))
