@@ -4,12 +4,18 @@ The search keeps only the boundaries that a piece could still start from, which
 many as the longest piece has bytes. Where the best paths to all of them meet, no later text can
 change what lies before, so those ids are committed and their backpointers dropped.
 
+A unigram model prices each piece. A BPE model prices each step from one piece to the next: it is
+free if merging the two pieces' text gives those two pieces, and barred otherwise. The one free
+path is then what merging the whole text gives (Berglund and van der Merwe 2023).
+
 Each task cuts its texts into lanes, at places that no piece spans, and steps many lanes together.
 """
 
+import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -30,25 +36,30 @@ _SEPARATOR = b"\xff"
 # A search key is a whole-number cost above a piece's number, so one minimum yields both.
 _COST_UNIT, _PIECE_BITS = 2.0**-20, 22
 _PIECE_MASK = (1 << _PIECE_BITS) - 1
+_BARRED = 1 << 62
 _DEAD, _ROOT = 0, 1
+_MEMO_BITS, _MEMO_MULTIPLIER = 22, np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes that each id decodes to, and the log-probabilities of the ids that encode."""
+    """The bytes that each id decodes to, and the log-probabilities of the ids that encode.
+
+    A BPE model also has `merge_ranks`: the lower a piece's, the sooner its parts are merged.
+    """
 
     surfaces: tuple[bytes, ...]
     scores: dict[int, float]
     unknown_id: int
     prefix: bytes
+    merge_ranks: dict[str, float] | None = None
 
     @classmethod
     def load(cls, model_path: str | None = None) -> "Vocabulary":
         """Read a lossless model: one with byte fallback that does not normalise.
 
-        The default is `DEFAULT_MODEL` in the folder TOKENIZER_DIR. A BPE model holds merge ranks
-        instead of probabilities; they are converted by Zipf's law. Its ids then decode with any
-        SentencePiece decoder, but are not always those that merging would give.
+        The default is `DEFAULT_MODEL` in the folder TOKENIZER_DIR. Whole-number scores mark a BPE
+        model. User-defined symbols get no precedence over other pieces.
         """
         path = Path(model_path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_MODEL)
         model = sentencepiece.SentencePieceProcessor(model_proto=path.read_bytes())
@@ -61,15 +72,16 @@ class Vocabulary:
 
         special = model.is_byte, model.is_control, model.is_unknown, model.is_unused
         scores = {i: model.get_score(i) for i in ids if not any(test(i) for test in special)}
-        if all(score.is_integer() for score in scores.values()):
-            shares = 1 / np.arange(1, len(scores) + 1)
-            scores = dict(zip(scores, np.log(shares / shares.sum()).tolist()))
         texts = {i: model.id_to_piece(i).replace("▁", " ").encode() for i in scores}
         surfaces = (texts.get(i) or fallback.get(i) or model.decode([i]).encode() for i in ids)
+        ranks = None
+        if all(score.is_integer() for score in scores.values()):
+            ranks = {texts[i].decode(): -score for i, score in scores.items()}
+            scores = dict.fromkeys(scores, 0.0)
         # A character without a piece is penalised once, on its first byte.
         penalty = min(scores.values()) - 10
         scores |= {i: 0.0 if byte[0] >> 6 == 2 else penalty for i, byte in fallback.items()}
-        return cls(tuple(surfaces), scores, model.unk_id(), prefix.encode())
+        return cls(tuple(surfaces), scores, model.unk_id(), prefix.encode(), ranks)
 
 
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -108,15 +120,16 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class StreamingViterbi:
-    """The likeliest pieces of texts. `peak_pending` is the most backpointers a lane has held."""
+    """The best pieces for texts. `peak_pending` is the most backpointers a lane has held."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.prefix, self.peak_pending = vocabulary.prefix, 0
         longest_first = sorted(vocabulary.scores, key=lambda i: -len(vocabulary.surfaces[i]))
         self.ids = np.array(longest_first, np.int32)
-        self.lengths = np.array([len(vocabulary.surfaces[i]) for i in longest_first])
+        surfaces = [vocabulary.surfaces[i] for i in longest_first]
+        self.lengths = np.array([len(surface) for surface in surfaces])
         edges, ends, inner_pairs = {}, [], set()
-        for surface in (vocabulary.surfaces[i] for i in longest_first):
+        for surface in surfaces:
             node = _ROOT
             for byte in surface:
                 node = edges.setdefault(node << 8 | byte, len(edges) + 2)
@@ -126,8 +139,10 @@ class StreamingViterbi:
         self.children[list(edges)] = list(edges.values())
         self.spanned = np.isin(np.arange(1 << 16), list(inner_pairs))
         costs = np.array([round(-vocabulary.scores[i] / _COST_UNIT) for i in longest_first])
-        self.keys = np.full(len(edges) + 2, 1 << 62)
+        self.keys = np.full(len(edges) + 2, _BARRED)
         np.minimum.at(self.keys, ends, costs << _PIECE_BITS | np.arange(len(costs)))
+        self.separator = surfaces.index(_SEPARATOR)
+        self.steps = vocabulary.merge_ranks and _MergeSteps(surfaces, vocabulary.merge_ranks)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         raw = texts.cast(pa.large_binary()).to_pylist()
@@ -147,11 +162,11 @@ class StreamingViterbi:
     def _search(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The id of the piece that ends with each byte, or -1. The longest lane comes first.
 
-        Row k of the window is the boundary k bytes back: the cost of the best path to it, and the
-        trie node that the bytes since then lead to.
+        Row k of the window is the boundary k bytes back: the cost and last piece of the best path
+        to it, and the trie node that the bytes since then lead to.
         """
         id_at_end = np.full(len(data), -1, np.int32)
-        nodes, costs = np.full((1, len(starts)), _ROOT), np.zeros((1, len(starts)), np.int64)
+        nodes, paths = np.full((1, len(starts)), _ROOT), np.full((1, len(starts)), self.separator)
         committed = np.zeros(len(starts), np.intp)
         pending = np.zeros((2 * _STEPS_PER_COMMIT, len(starts)), np.int32)
         base = now = 0
@@ -159,12 +174,15 @@ class StreamingViterbi:
             for now in range(now + 1, now + _STEPS_PER_COMMIT + 1):
                 byte = np.where(now <= sizes, data.take(starts + now - 1, mode="clip"), 0xFF)
                 nodes = self.children.take(nodes << 8 | byte).astype(np.intp)
-                best = (costs + self.keys.take(nodes)).min(axis=0)
+                keys = self.keys.take(nodes)
+                if self.steps:
+                    self.steps.bar(keys, paths)
+                best = ((paths & ~_PIECE_MASK) + keys).min(axis=0)
                 pending[now - base - 1] = best & _PIECE_MASK
                 depth = np.flatnonzero(nodes.any(axis=1))[-1] + 1
                 nodes = np.vstack([np.full(len(starts), _ROOT), nodes[:depth]])
-                costs = np.vstack([best & ~_PIECE_MASK, costs[:depth]])
-            costs = costs - costs[0]
+                paths = np.vstack([best, paths[:depth]])
+            paths = paths - (paths[0] & ~_PIECE_MASK)
 
             # Walk the surviving paths back, always the foremost, until they stand together.
             lanes = np.arange(len(starts))
@@ -182,13 +200,57 @@ class StreamingViterbi:
             self.peak_pending = max(self.peak_pending, now - base)
             going = np.count_nonzero(sizes > now)
             starts, sizes, committed = starts[:going], sizes[:going], front[:going]
-            nodes, costs = nodes[:, :going], costs[:, :going]
+            nodes, paths = nodes[:, :going], paths[:, :going]
             oldest = committed.min(initial=now)
             room = np.zeros((_STEPS_PER_COMMIT, going), np.int32)
             pending, base = np.vstack([pending[oldest - base : now - base, :going], room]), oldest
         return id_at_end
 
 
+class _MergeSteps:
+    """Which piece may follow which under BPE, worked out when first asked and then remembered."""
+
+    def __init__(self, surfaces: list[bytes], ranks: dict[str, float]):
+        self.surfaces, self.ranks = surfaces, ranks
+        self.history = cache(self._history)
+        self.memo = np.full(1 << _MEMO_BITS, -1)
+
+    def bar(self, keys: np.ndarray, paths: np.ndarray) -> None:
+        """Bar each key whose piece may not follow the last piece of its path."""
+        places = np.flatnonzero(keys != _BARRED)
+        pairs = (paths.take(places) & _PIECE_MASK) << _PIECE_BITS | keys.take(places) & _PIECE_MASK
+        slots = (pairs.view(np.uint64) * _MEMO_MULTIPLIER >> 64 - _MEMO_BITS).view(np.int64)
+        entries = self.memo.take(slots)
+        if len(missed := np.flatnonzero(entries >> 1 != pairs)):
+            entries[missed] = [pair << 1 | self._is_barred(pair) for pair in pairs[missed].tolist()]
+            self.memo[slots[missed]] = entries[missed]
+        keys.put(places[entries & 1 == 1], _BARRED)
+
+    def _is_barred(self, pair: int) -> bool:
+        """Replays both pieces' merges in rank order, until one across their border comes first."""
+        left, right = self.history(pair >> _PIECE_BITS), self.history(pair & _PIECE_MASK)
+        i = j = 0
+        while True:
+            (left_rank, left_parts), (right_rank, right_parts) = left[i], right[j]
+            across = self.ranks.get(left_parts[-1] + right_parts[0], math.inf)
+            if across < left_rank and across <= right_rank:
+                return True
+            if left_rank == right_rank == math.inf:
+                return len(right_parts) > 1
+            i, j = (i + 1, j) if left_rank <= right_rank else (i, j + 1)
+
+    def _history(self, piece: int) -> list[tuple[float, list[str]]]:
+        """The rank of each merge within a piece, with the parts before it; then what is left."""
+        parts, history = list(self.surfaces[piece].decode(errors="surrogateescape")), []
+        while True:
+            ranks = [self.ranks.get(a + b, math.inf) for a, b in zip(parts, parts[1:])]
+            history.append((first := min(ranks, default=math.inf), parts))
+            if first == math.inf:
+                return history
+            at = ranks.index(first)
+            parts = [*parts[:at], parts[at] + parts[at + 1], *parts[at + 2 :]]
+
+
 class _Decoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
