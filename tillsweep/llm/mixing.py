@@ -1,9 +1,9 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment of equal blocks of words.
 
 The budget is cut into blocks, which go to the sources and then to each source's shards by the
-highest quotients. A shard lays its documents end to end in a seeded order, as a ring, and gives
-its quota of blocks from a seeded one onwards. So a document comes a second time only after all
-others of its shard came once, and at most two documents of a shard are cut.
+highest quotients. A shard gives all its documents as often as its quota covers them. For the rest
+it lays them end to end in a seeded order and gives a run of blocks from a seeded one onwards. So a
+document comes again only after all others of its shard came, and at most two of them are cut.
 
 Texts are only counted. Documents are ordered within shards of bounded size, so a large source is
 many tasks; only the totals of sources, and of one source's shards, are ever ranked together.
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsweep.llm.corpus import broadcast_if_few, packed
-from tillsweep.llm.expressions import BLANK, WORD, constant_array, or_empty
+from tillsweep.llm.expressions import BLANK, WORD, constant_array, or_empty, record
 from tillsweep.operators.joins import lookup
 from tillsweep.sources.scratch import materialize
 
@@ -155,28 +155,31 @@ def _select_blocks(documents: DataFrame, mix: Mix) -> DataFrame:
     sharded = sharded.withColumn("shard", F.pmod(F.xxhash64(seed, *_ROW_KEY), "n_shards"))
     shards = sharded.groupBy("source", "shard").agg(F.sum(words).alias("votes"))
     shards = sainte_lague(lookup(shards, sources, "source", nulls_match=True), "shard", ["source"])
-    block, ring = F.col("block_words"), F.col("votes")
-    n_blocks = F.greatest(F.ceil(ring / block), F.lit(1))
-    first = F.pmod(F.xxhash64(seed, "source", "shard"), n_blocks) * block
+    block, total = F.col("block_words"), F.col("votes")
+    quota = F.least(F.col("won") * block, total * mix.max_repeats)
+    run = F.coalesce(F.try_mod(quota, total), F.lit(0))
+    first = F.pmod(F.xxhash64(seed, "source", "shard"), F.floor((total - run) / block) + 1) * block
     runs = shards.select(
         *("source", "shard", "source_size", "target"),
-        ring.alias("ring"),
+        F.floor(quota / F.greatest(total, F.lit(1))).cast("int").alias("repeats"),
         first.alias("run_start"),
-        (first + F.least(F.col("won") * block, ring * mix.max_repeats)).alias("run_end"),
+        (first + run).alias("run_end"),
     )
 
     order = Window.partitionBy("source", "shard").orderBy(F.xxhash64(*_ROW_KEY, seed), *_ROW_KEY)
     placed = sharded.withColumn("offset", F.sum(words).over(order) - words)
-    position = "offset + copy * size + lap * ring"
-    pieces = f"""filter(
-        transform(sequence(0, {mix.max_repeats}), lap -> named_struct(
-            'start', greatest(run_start - ({position}), 0),
-            'end', least(run_end - ({position}), size))),
-        piece -> piece.start < piece.end)"""
+    size = F.col("size")
+    offset = F.col("offset") + F.col("copy") * size
+    whole = F.array_repeat(record(start=F.lit(0).cast("bigint"), end=size), F.col("repeats"))
+    in_run = record(
+        start=F.greatest(F.col("run_start") - offset, F.lit(0)),
+        end=F.least(F.col("run_end") - offset, size),
+    )
+    pieces = F.filter(F.concat(whole, F.array(in_run)), lambda piece: piece["start"] < piece["end"])
     return (
         lookup(placed, materialize(runs), ["source", "shard"], nulls_match=True)
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1)))
-        .withColumn("pieces", F.expr(pieces))
+        .withColumn("pieces", pieces)
         .withColumn("taken", F.expr("aggregate(pieces, 0L, (n, p) -> n + p.end - p.start)"))
     )
 
