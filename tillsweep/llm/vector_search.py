@@ -2,8 +2,11 @@
 
 Vectors are dealt into files of bounded size, each with its own grid. A search scans a file's cell
 numbers for bounds on the scores, and then reads exact vectors, the most promising first, until
-no unread one can enter the top k. Every file meets every block of queries in a task of its own,
-so nothing is broadcast and at most k rows leave per query and file, however many vectors tie.
+no unread one can enter the top k.
+
+Every file meets every block of queries in a task, so nothing is broadcast, and at most k rows leave
+per query and file however many vectors tie. The exact vectors travel with their file, in as few
+bytes as they need: each query reads few, but a whole block of queries reads nearly all of them.
 """
 
 import math
@@ -11,12 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tillsweep.sources.scratch import materialize
-
-_FILE = "file bigint, ids binary, cells binary, edges binary, exact binary"
+_PACKED = "ids binary, exact binary, width bigint"
 _HITS = pa.schema(dict.fromkeys(["query_id", "vec_id", "score", "n_read"], pa.int64()))
 _QUERIES_PER_SCAN = 128
 
@@ -40,8 +41,9 @@ def build_files(vectors: DataFrame, cell_bits: int = 5, file_vectors: int = 16_3
     if not 1 <= cell_bits <= 8:
         raise ValueError("a cell number has 1 to 8 bits")
 
-    def pack(key: tuple, rows: pa.Table) -> pa.Table:
-        exact = _matrix(rows["vector"].combine_chunks())
+    def approximate(key: tuple, rows: pa.Table) -> pa.Table:
+        packed = _pack(rows)
+        _, exact = _unpack(packed)
         # Half of the edges are evenly spaced, which keeps the cells of outliers narrow, and half
         # are quantiles, which resolve a crowd of near copies.
         steps = np.linspace(0, 1, 2**cell_bits + 1)
@@ -49,11 +51,11 @@ def build_files(vectors: DataFrame, cell_bits: int = 5, file_vectors: int = 16_3
         quantiles = np.quantile(exact, steps[1::2], axis=0, method="lower")
         edges = np.sort(np.vstack([even, quantiles]), axis=0)
         cells = sum((exact >= edge).astype(np.uint8) for edge in edges[1:-1])
-        columns = {"ids": rows["vec_id"].to_numpy(), "cells": cells, "edges": edges, "exact": exact}
-        return pa.table({"file": [key[0]]} | {n: [a.tobytes()] for n, a in columns.items()})
+        grid = {"cells": cells.tobytes(), "edges": edges.tobytes()}
+        return pa.Table.from_pylist([{"file": key[0].as_py(), **packed, **grid}])
 
-    dealt = _deal(_one_per_id(vectors), "file", math.ceil(vectors.count() / file_vectors))
-    return dealt.groupBy("file").applyInArrow(pack, _FILE)
+    dealt = _deal(vectors, "file", math.ceil(vectors.count() / file_vectors))
+    return dealt.applyInArrow(approximate, f"file bigint, {_PACKED}, cells binary, edges binary")
 
 
 def top_k(
@@ -69,37 +71,39 @@ def top_k(
     if k < 1:
         raise ValueError("k must be positive")
 
+    def pack(key: tuple, rows: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([{"block": key[0].as_py(), **_pack(rows)}])
+
     def search(file: pa.Table, block: pa.Table) -> pa.Table:
-        hits = _search_file(file.to_pylist()[0], block, k) if len(file) and len(block) else []
-        return pa.Table.from_pylist([dict(zip(_HITS.names, hit)) for hit in hits], _HITS)
+        met = zip(file.to_pylist(), block.to_pylist())
+        hits = [dict(zip(_HITS.names, hit)) for pair in met for hit in _search_file(*pair, k)]
+        return pa.Table.from_pylist(hits, _HITS)
 
-    queries = materialize(_one_per_id(queries))
     n_blocks = max(1, math.ceil(queries.count() / block_queries))
     last_file = files.agg(F.max("file")).first()[0] or 0
-    tiles = files.withColumn("block", _each_up_to(n_blocks - 1)).groupBy("file", "block")
-    blocks = _deal(queries, "block", n_blocks).withColumn("file", _each_up_to(last_file))
-    hits = tiles.cogroup(blocks.groupBy("file", "block")).applyInArrow(
-        search, ", ".join(f"{name} bigint" for name in _HITS.names)
-    )
+    blocks = _deal(queries, "block", n_blocks).applyInArrow(pack, f"block bigint, {_PACKED}")
+    blocks = blocks.withColumn("file", _each_up_to(last_file)).groupBy("file", "block")
+    files = files.withColumn("block", _each_up_to(n_blocks - 1)).groupBy("file", "block")
+    hits = files.cogroup(blocks).applyInArrow(search, ", ".join(f"{n} bigint" for n in _HITS.names))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = hits.select("query_id", rank.alias("rank"), "vec_id", "score", "n_read")
     return ranked.where(F.col("rank") <= k)
 
 
-def _search_file(file: dict, block: pa.Table, k: int) -> Iterator[tuple[int, int, int, int]]:
-    ids = np.frombuffer(file["ids"], np.int64)
-    cells = np.frombuffer(file["cells"], np.uint8).reshape(len(ids), -1).astype(np.intp)
-    exact = np.frombuffer(file["exact"], np.int64).reshape(cells.shape)
+def _search_file(file: dict, block: dict, k: int) -> Iterator[tuple[int, int, int, int]]:
+    ids, exact = _unpack(file)
+    query_ids, all_queries = _unpack(block, file["width"])
+    cells = np.frombuffer(file["cells"], np.uint8).reshape(exact.shape).astype(np.intp)
     edges = np.frombuffer(file["edges"]).reshape(-1, cells.shape[1])
     low, high = np.take_along_axis(edges, cells, 0), np.take_along_axis(edges, cells + 1, 0)
     centres, radii = (high + low) / 2, (high - low) / 2
-    for batch in block.to_batches(_QUERIES_PER_SCAN):
-        queries = _matrix(batch["vector"], cells.shape[1])
+    for first in range(0, len(query_ids), _QUERIES_PER_SCAN):
+        queries = all_queries[first : first + _QUERIES_PER_SCAN]
         sizes = np.abs(queries.astype(float))
         reaches = sizes @ np.abs(edges).max(axis=0)
         # The last term covers the rounding of the bounds themselves.
         middles, slacks = queries @ centres.T, sizes @ radii.T + 1e-9 * reaches[:, None]
-        for i, query_id in enumerate(batch["vec_id"].to_pylist()):
+        for i, query_id in enumerate(query_ids[first : first + len(queries)].tolist()):
             others = ids != query_id
             lower, upper = middles[i] - slacks[i], np.floor(middles[i] + slacks[i])
             bar = np.partition(lower[others], -k)[-k] if others.sum() >= k else -math.inf
@@ -116,20 +120,29 @@ def _search_file(file: dict, block: pa.Table, k: int) -> Iterator[tuple[int, int
             yield from ((query_id, vec_id, -negated, n_read) for negated, vec_id in best)
 
 
-def _matrix(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
-    """The vectors as rows, padded with zeros and then cut to `width`."""
+def _pack(rows: pa.Table) -> dict:
+    """Vectors as one matrix, padded with zeros, of the narrowest integers that hold them."""
+    vectors = rows["vector"].combine_chunks()
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(lengths.max(), width or 1)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix[:, :width]
+    exact = np.zeros((len(vectors), max(lengths.max(), 1)), np.int64)
+    exact[np.arange(exact.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    exact = exact.astype(np.min_scalar_type(min(exact.min(), ~exact.max())))
+    ids = rows["vec_id"].to_numpy()
+    return {"ids": ids.tobytes(), "exact": exact.tobytes(), "width": exact.shape[1]}
 
 
-def _one_per_id(vectors: DataFrame) -> DataFrame:
-    return vectors.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+def _unpack(packed: dict, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the vectors, which are cut or padded to `width` if there is one."""
+    ids, stored = np.frombuffer(packed["ids"], np.int64), packed["width"]
+    exact = np.frombuffer(packed["exact"], f"i{len(packed['exact']) // len(ids) // stored}")
+    padding = (0, 0), (0, max((width or 0) - stored, 0))
+    return ids, np.pad(exact.reshape(-1, stored), padding)[:, :width].astype(np.int64)
 
 
-def _deal(vectors: DataFrame, name: str, n_hands: int) -> DataFrame:
-    return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(max(n_hands, 1))))
+def _deal(vectors: DataFrame, name: str, n_hands: int) -> GroupedData:
+    vec_id = F.col("vec_id").cast("bigint").alias("vec_id")
+    once = vectors.groupBy(vec_id).agg(F.max("vector").alias("vector"))
+    return once.withColumn(name, F.pmod(F.xxhash64("vec_id"), max(n_hands, 1))).groupBy(name)
 
 
 def _each_up_to(last: int) -> Column:
