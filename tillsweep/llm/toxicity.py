@@ -171,19 +171,31 @@ def _ngrams(
     for part in text_slices(texts, _SLICE_BYTES, max_rows=1 << (32 - _HASH_BITS)):
         padded = [f" {(text or '').lower()} " for text in texts[part].to_pylist()]
         points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-        points = np.where(points < 128, _ASCII_FOLD.take(points & 127), points)
         owners = np.arange(len(padded), dtype=np.uint32) << _HASH_BITS
         owners = np.repeat(owners, [len(text) for text in padded])
-        hashes, found = np.zeros(len(points) + 1, np.uint32), []
-        for length in range(1, max(lengths) + 1):
-            hashes = (hashes[:-1] + points[length - 1 :]) * np.uint32(0x9E3779B1)
-            hashes ^= hashes >> 15
-            if length in lengths:
-                grams, first = hashes >> (32 - _HASH_BITS), owners[: len(hashes)]
-                keep = first == owners[length - 1 :]
-                if wanted is not None:
-                    keep &= wanted.take(grams)
-                found.append((first | grams)[keep])
-        pairs = np.sort(np.concatenate(found)).astype(np.intp)
-        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+        # A very long text is hashed in overlapping windows.
+        pairs, stride = np.zeros(0, np.uint32), 8 * _SLICE_BYTES
+        for start in range(0, len(points), stride):
+            window = slice(start, start + stride + max(lengths))
+            found = _hash_window(points[window], owners[window], lengths, wanted)
+            pairs = np.sort(np.concatenate([pairs, *found]))
+            pairs = pairs[np.diff(pairs, prepend=~pairs[:1]) != 0]
+        pairs = pairs.astype(np.intp)
         yield part.start + (pairs >> _HASH_BITS), pairs & (_BUCKETS - 1)
+
+
+def _hash_window(
+    points: np.ndarray, owners: np.ndarray, lengths: tuple[int, ...], wanted: np.ndarray | None
+) -> Iterator[np.ndarray]:
+    """For each length, the n-grams that lie within one text, as their owner's bits and a hash."""
+    points = np.where(points < 128, _ASCII_FOLD.take(points & 127), points)
+    hashes = np.zeros(len(points) + 1, np.uint32)
+    for length in range(1, max(lengths) + 1):
+        hashes = (hashes[:-1] + points[length - 1 :]) * np.uint32(0x9E3779B1)
+        hashes ^= hashes >> 15
+        if length in lengths:
+            grams, first = hashes >> (32 - _HASH_BITS), owners[: len(hashes)]
+            keep = first == owners[length - 1 :]
+            if wanted is not None:
+                keep &= wanted.take(grams)
+            yield (first | grams)[keep]
