@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsweep.llm import mixing, pieces, pii, quality, secret_scan, simhash, urls, vector_search
+from tillsweep.llm.chat import INSTRUCT, format_conversations
 from tillsweep.llm.corpus import read_corpus
 from tillsweep.llm.pii_labelers import PROVEN_KINDS
 from tillsweep.llm.spans import listing
@@ -53,6 +54,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, [kind.name for kind in PROVEN_KINDS])
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with its loss flags and a verdict on its turn order."""
+    return format_conversations(read_corpus(spark, data_dir, "conversations"), INSTRUCT)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near copies."""
     groups = simhash.near_duplicate_groups(read_corpus(spark, data_dir, "documents"), NEAR_COPIES)
