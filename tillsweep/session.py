@@ -9,10 +9,6 @@ TUNING = {
     # Row-level lookups leave their hot keys to adaptive execution; see operators.joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Payment matching keeps every payment in streaming state, which must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A job is dozens of short steps, repeated for every day or batch. These let the steps share
     # generated code, and skip noting the Python call site of each column expression.
     "spark.sql.codegen.cache.maxEntries": "2000",
