@@ -64,7 +64,7 @@ def test_each_rule_sets_its_own_bit(spark):
         "too_short": None,
         "repeated_passages": f"{clean} {clean}",
         "symbols": f"{clean}###",
-        "repeated_lines": f"menu\n{clean}\nmenu",
+        "repeated_lines": f"menu\nmenu\n{clean}\nmenu\nmenu",
         "word_length": " ".join(word * 4 for word in words),
         "few_letters": " ".join(map(str, range(100, 120))),
         "shouting": clean.upper(),

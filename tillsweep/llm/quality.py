@@ -40,12 +40,12 @@ class Policy:
 
 
 # The thresholds follow the Gopher (Rae et al. 2021) and C4 (Raffel et al. 2020) filters, widened
-# for languages with long words.
+# for short texts and for languages with long words.
 RULES = (
     Rule(0, "too_short", "n_words < 10"),
     Rule(1, "repeated_passages", "100 * n_repeat_words > 20 * n_words"),
     Rule(2, "symbols", "100 * n_symbols > 10 * n_words"),
-    Rule(3, "repeated_lines", "100 * n_dup_lines > 30 * n_lines"),
+    Rule(3, "repeated_lines", "n_dup_lines > 2 AND 100 * n_dup_lines > 30 * n_lines"),
     Rule(4, "word_length", "word_chars NOT BETWEEN 2 * n_words AND 15 * n_words"),
     Rule(5, "few_letters", "100 * n_letterless_words > 40 * n_words"),
     Rule(6, "shouting", "100 * n_capitals > 50 * word_chars"),

@@ -24,7 +24,7 @@ WITH parts AS (
            (n_words < 10)::BIGINT
            + 2 * (100 * n_repeat_words > 20 * n_words)::BIGINT
            + 4 * (100 * n_symbols > 10 * n_words)::BIGINT
-           + 8 * (100 * n_dup_lines > 30 * len(lines))::BIGINT
+           + 8 * (n_dup_lines > 2 AND 100 * n_dup_lines > 30 * len(lines))::BIGINT
            + 16 * (word_chars NOT BETWEEN 2 * n_words AND 15 * n_words)::BIGINT
            + 32 * (100 * len([w FOR w IN words IF NOT regexp_matches(w, '\pL')]) > 40 * n_words)::BIGINT
            + 64 * (2 * len(regexp_extract_all(body, '\p{Lu}')) > word_chars)::BIGINT
