@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, at, database, frame, rows_of
 from tests.schemes import txn
 from tillsweep.plans.models import anomalies, classifier, forecast, late_arrivals, queries, segments
-from tillsweep.sources.schemas import TERMINALS, TRANSACTIONS
+from tillsweep.sources.schemas import FEED, TERMINALS, TRANSACTIONS
 from tillsweep.sources.store import Store
-from tillsweep.sources.tables import Tables
+from tillsweep.sources.tables import Tables, read_table
 from tillsweep.sql_checks import check_sql
 
 PURCHASES = f"FROM ({check_sql('merchant_transactions')}) WHERE amount_cents > 0 AND txn_ts NOTNULL"
@@ -143,6 +143,14 @@ def test_fewer_kinds_of_merchant_than_segments(spark, amounts, distinct):
     assert (len(result), len(set(result))) == (len(amounts), distinct)
 
 
+def test_anomaly_scores_rank_reviewed_misuse_above_cleared_transactions(spark, tables):
+    partner = read_table(spark, tables.path("partner_txns"), FEED)
+    reviews = spark.read.parquet(tables.path("txn_reviews"))
+    scored = anomalies.anomaly_scores(partner, tables.owners).join(reviews, "txn_id").toPandas()
+    misuse, cleared = (scored.anomaly_score[scored.confirmed_misuse == v].values for v in (1, 0))
+    assert (misuse[:, None] > cleared).mean() > 0.7
+
+
 def test_planted_misuse_gets_the_highest_anomaly_scores(spark, slicing):
     rng = random.Random(0)
     start = at("2024-01-01 09:00")

@@ -1,4 +1,4 @@
-"""All queries by name. Each is a function of `(spark, data_dir)` that returns a DataFrame."""
+"""All queries by name. Each takes a session and an input folder, and returns a DataFrame."""
 
 import inspect
 from collections.abc import Callable
