@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import at, database, lines_of, rows_of, visible_names
 from tests.schemes import BANK_FILE, parameters, small_scheme, txn, write_tables
-from tillsweep.errors import InputError, SettingError
+from tillsweep.errors import InputError, SettingError, SettlementError
 from tillsweep.operators.calendar import Period
 from tillsweep.plans.banking import records
 from tillsweep.plans.banking.bank_file import FILE_LIMITS
