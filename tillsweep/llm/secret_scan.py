@@ -1,7 +1,7 @@
 """Finding credentials in documents.
 
-A rule's pattern runs only on the candidates that the trigram index names for it, so each further
-rule costs little. A rule without a mandatory trigram runs on every text.
+A rule's pattern runs only on the candidates that the trigram index names for it. A rule
+without a mandatory trigram runs on every text.
 """
 
 from collections.abc import Sequence
