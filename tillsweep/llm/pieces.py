@@ -15,7 +15,6 @@ import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -29,15 +28,13 @@ from tillsweep.llm.batches import text_slices
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _SLICE_BYTES = 1 << 20
-_LANE_BYTES = 512
+_LANE_BYTES = 144
 _STEPS_PER_COMMIT = 32
 # Ends each text. UTF-8 never holds this byte, so no piece does.
 _SEPARATOR = b"\xff"
 # A search key is a whole-number cost above a piece's number, so one minimum yields both.
 _COST_UNIT, _PIECE_BITS = 2.0**-20, 22
 _PIECE_MASK = (1 << _PIECE_BITS) - 1
-_BARRED = 1 << 62
-_DEAD, _ROOT = 0, 1
 _MEMO_BITS, _MEMO_MULTIPLIER = 22, np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -124,31 +121,23 @@ class StreamingViterbi:
 
     def __init__(self, vocabulary: Vocabulary):
         self.prefix, self.peak_pending = vocabulary.prefix, 0
-        longest_first = sorted(vocabulary.scores, key=lambda i: -len(vocabulary.surfaces[i]))
-        self.ids = np.array(longest_first, np.int32)
-        surfaces = [vocabulary.surfaces[i] for i in longest_first]
+        # Of two ids for the same bytes the likelier stays. Pieces are numbered longest first.
+        by_score = sorted(vocabulary.scores, key=vocabulary.scores.get)
+        id_of = {vocabulary.surfaces[i]: i for i in by_score}
+        surfaces = sorted(id_of, key=len, reverse=True)
+        self.ids = np.array([id_of[surface] for surface in surfaces], np.int32)
         self.lengths = np.array([len(surface) for surface in surfaces])
-        edges, ends, inner_pairs = {}, [], set()
-        for surface in surfaces:
-            node = _ROOT
-            for byte in surface:
-                node = edges.setdefault(node << 8 | byte, len(edges) + 2)
-            ends.append(node)
-            inner_pairs.update(a << 8 | b for a, b in zip(surface, surface[1:]))
-        self.children = np.full((len(edges) + 2) << 8, _DEAD, np.min_scalar_type(len(edges) + 2))
-        self.children[list(edges)] = list(edges.values())
-        self.spanned = np.isin(np.arange(1 << 16), list(inner_pairs))
-        costs = np.array([round(-vocabulary.scores[i] / _COST_UNIT) for i in longest_first])
-        self.keys = np.full(len(edges) + 2, _BARRED)
-        np.minimum.at(self.keys, ends, costs << _PIECE_BITS | np.arange(len(costs)))
+        costs = np.array([round(-vocabulary.scores[i] / _COST_UNIT) for i in self.ids.tolist()])
+        self.keys = costs << _PIECE_BITS | np.arange(len(surfaces))
         self.separator = surfaces.index(_SEPARATOR)
-        self.steps = vocabulary.merge_ranks and _MergeSteps(surfaces, vocabulary.merge_ranks)
+        self.matcher = _Matcher(surfaces)
+        self.merges = vocabulary.merge_ranks and _Merges(surfaces, vocabulary.merge_ranks)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         raw = texts.cast(pa.large_binary()).to_pylist()
         rows = [(self.prefix + text if text else b"") + _SEPARATOR for text in raw]
         data = np.frombuffer(b"".join(rows), np.uint8)
-        free = np.flatnonzero(~self.spanned[data[:-1].astype(np.uint16) << 8 | data[1:]]) + 1
+        free = np.flatnonzero(~self.matcher.spanned[data[:-1].astype(np.uint16) << 8 | data[1:]]) + 1
         starts = np.append(0, free[np.diff(free // _LANE_BYTES, prepend=0) > 0])
         sizes = np.diff(starts, append=len(data))
         by_size = np.argsort(-sizes)
@@ -160,75 +149,122 @@ class StreamingViterbi:
         return pa.ListArray.from_arrays(offsets, id_at_end[piece_ends], mask=texts.is_null())
 
     def _search(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The id of the piece that ends with each byte, or -1. The longest lane comes first.
-
-        Row k of the window is the boundary k bytes back: the cost and last piece of the best path
-        to it, and the trie node that the bytes since then lead to.
-        """
+        """The id of the piece that ends with each byte, or -1. The longest lane comes first."""
         id_at_end = np.full(len(data), -1, np.int32)
-        nodes, paths = np.full((1, len(starts)), _ROOT), np.full((1, len(starts)), self.separator)
-        committed = np.zeros(len(starts), np.intp)
-        pending = np.zeros((2 * _STEPS_PER_COMMIT, len(starts)), np.int32)
+        # A ring with the cost and last piece of the best path to each recent boundary.
+        window = np.full((self.lengths[0] + 1, len(starts)), self.separator)
+        states, committed = np.zeros((2, len(starts)), np.intp)
+        pending = np.zeros((_STEPS_PER_COMMIT, len(starts)), np.int32)
         base = now = 0
         while len(starts):
             for now in range(now + 1, now + _STEPS_PER_COMMIT + 1):
                 byte = np.where(now <= sizes, data.take(starts + now - 1, mode="clip"), 0xFF)
-                nodes = self.children.take(nodes << 8 | byte).astype(np.intp)
-                keys = self.keys.take(nodes)
-                if self.steps:
-                    self.steps.bar(keys, paths)
-                best = ((paths & ~_PIECE_MASK) + keys).min(axis=0)
+                states = self.matcher.moves.take(states << 8 | byte).astype(np.intp)
+                window[now % len(window)] = best = self._best_paths(states, window, now)
                 pending[now - base - 1] = best & _PIECE_MASK
-                depth = np.flatnonzero(nodes.any(axis=1))[-1] + 1
-                nodes = np.vstack([np.full(len(starts), _ROOT), nodes[:depth]])
-                paths = np.vstack([best, paths[:depth]])
-            paths = paths - (paths[0] & ~_PIECE_MASK)
-
-            # Walk the surviving paths back, always the foremost, until they stand together.
-            lanes = np.arange(len(starts))
-            heads = np.where(nodes != _DEAD, now - np.arange(len(nodes))[:, None], now)
-            heads = np.where(now < sizes, heads, sizes)
-            while (apart := (front := heads.max(axis=0)) > heads.min(axis=0)).any():
-                heads -= (heads == front) * (apart * self.lengths[pending[front - base - 1, lanes]])
-            ends, open_lanes = front, lanes
-            while (unwritten := ends > committed[open_lanes]).any():
-                ends, open_lanes = ends[unwritten], open_lanes[unwritten]
-                pieces = pending[ends - base - 1, open_lanes]
-                id_at_end[starts[open_lanes] + ends - 1] = self.ids[pieces]
+
+            # At the end of a lane only one path is left.
+            states[sizes <= now] = 0
+            met = self._meeting_points(states, np.minimum(sizes, now) - base, pending) + base
+            ends, lanes = met, np.arange(len(starts))
+            while (unwritten := ends > committed[lanes]).any():
+                ends, lanes = ends[unwritten], lanes[unwritten]
+                pieces = pending[ends - base - 1, lanes]
+                id_at_end[starts[lanes] + ends - 1] = self.ids[pieces]
                 ends = ends - self.lengths[pieces]
 
             self.peak_pending = max(self.peak_pending, now - base)
             going = np.count_nonzero(sizes > now)
-            starts, sizes, committed = starts[:going], sizes[:going], front[:going]
-            nodes, paths = nodes[:, :going], paths[:, :going]
+            starts, sizes, states, committed = (x[:going] for x in (starts, sizes, states, met))
+            window = window[:, :going] - (best[:going] & ~_PIECE_MASK)
             oldest = committed.min(initial=now)
             room = np.zeros((_STEPS_PER_COMMIT, going), np.int32)
             pending, base = np.vstack([pending[oldest - base : now - base, :going], room]), oldest
         return id_at_end
 
+    def _best_paths(self, states: np.ndarray, window: np.ndarray, now: int) -> np.ndarray:
+        """Try the pieces that end here, longest first. Under BPE the first allowed one is it."""
+        best = np.full(len(states), np.iinfo(np.int64).max)
+        row_starts = (now - np.arange(len(window))) % len(window) * len(states)
+        lanes, pieces = np.arange(len(states)), self.matcher.longest.take(states)
+        while len(lanes):
+            paths = window.take(row_starts.take(self.lengths.take(pieces)) + lanes)
+            keys = (paths & ~_PIECE_MASK) + self.keys.take(pieces)
+            shorter = self.matcher.shorter.take(pieces)
+            if self.merges:
+                best[lanes], go_on = keys, self.merges.are_barred(paths & _PIECE_MASK, pieces)
+            else:
+                best[lanes], go_on = np.minimum(best.take(lanes), keys), shorter >= 0
+            go_on = np.flatnonzero(go_on)
+            lanes, pieces = lanes.take(go_on), shorter.take(go_on)
+        return best
+
+    def _meeting_points(
+        self, states: np.ndarray, ends: np.ndarray, pending: np.ndarray
+    ) -> np.ndarray:
+        """Walk the surviving paths back, always the foremost, until they stand together."""
+        survivors = [ends]
+        while states.any():
+            survivors.append(ends - self.matcher.depths[states])
+            states = self.matcher.fallbacks[states]
+        heads, met, lanes = np.array(survivors), ends.copy(), np.arange(len(ends))
+        while len(lanes):
+            met[lanes] = front = heads.max(axis=0)
+            apart = np.flatnonzero(front > heads.min(axis=0))
+            heads, front, lanes = heads.take(apart, axis=1), front[apart], lanes[apart]
+            heads -= (heads == front) * self.lengths[pending[front - 1, lanes]]
+        return met
+
+
+class _Matcher:
+    """An Aho-Corasick automaton, whose state is the longest start of a piece that a text ends in.
+
+    `longest` is the longest piece that ends in each state, and `shorter` the next after each
+    piece. `spanned` says of two bytes whether any piece holds them side by side.
+    """
 
-class _MergeSteps:
+    def __init__(self, surfaces: list[bytes]):
+        starts = sorted({surface[:n] for surface in surfaces for n in range(len(surface) + 1)})
+        state_of = {start: state for state, start in enumerate(starts)}
+        parents = np.array([state_of[start[:-1]] for start in starts])
+        last_bytes = np.array([int.from_bytes(start[-1:]) for start in starts])
+        finals = [state_of[surface] for surface in surfaces]
+        self.depths = np.array([len(start) for start in starts])
+        self.moves = np.zeros((len(starts), 256), np.min_scalar_type(len(starts)))
+        self.fallbacks, self.longest = np.zeros(len(starts), np.intp), np.full(len(starts), -1)
+        self.longest[finals] = range(len(surfaces))
+        for depth in range(1, self.depths.max() + 1):
+            states = np.flatnonzero(self.depths == depth)
+            self.fallbacks[states] = fallbacks = self.moves[parents[states], last_bytes[states]]
+            self.moves[parents[states], last_bytes[states]] = states
+            self.moves[states] = self.moves[fallbacks]
+            own = self.longest[states]
+            self.longest[states] = np.where(own >= 0, own, self.longest[fallbacks])
+        self.shorter = self.longest[self.fallbacks[finals]]
+        self.spanned = np.zeros(1 << 16, bool)
+        self.spanned[(last_bytes[parents] << 8 | last_bytes)[self.depths > 1]] = True
+
+
+class _Merges:
     """Which piece may follow which under BPE, worked out when first asked and then remembered."""
 
     def __init__(self, surfaces: list[bytes], ranks: dict[str, float]):
-        self.surfaces, self.ranks = surfaces, ranks
-        self.history = cache(self._history)
+        self.surfaces, self.ranks, self.histories = surfaces, ranks, {}
         self.memo = np.full(1 << _MEMO_BITS, -1)
 
-    def bar(self, keys: np.ndarray, paths: np.ndarray) -> None:
-        """Bar each key whose piece may not follow the last piece of its path."""
-        places = np.flatnonzero(keys != _BARRED)
-        pairs = (paths.take(places) & _PIECE_MASK) << _PIECE_BITS | keys.take(places) & _PIECE_MASK
+    def are_barred(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        pairs = before << _PIECE_BITS | after
         slots = (pairs.view(np.uint64) * _MEMO_MULTIPLIER >> 64 - _MEMO_BITS).view(np.int64)
         entries = self.memo.take(slots)
         if len(missed := np.flatnonzero(entries >> 1 != pairs)):
-            entries[missed] = [pair << 1 | self._is_barred(pair) for pair in pairs[missed].tolist()]
-            self.memo[slots[missed]] = entries[missed]
-        keys.put(places[entries & 1 == 1], _BARRED)
+            unknown = pairs[missed].tolist()
+            answers = {pair: pair << 1 | self._is_barred(pair) for pair in set(unknown)}
+            self.memo[slots[missed]] = entries[missed] = [answers[pair] for pair in unknown]
+        return entries & 1 == 1
 
     def _is_barred(self, pair: int) -> bool:
         """Replays both pieces' merges in rank order, until one across their border comes first."""
-        left, right = self.history(pair >> _PIECE_BITS), self.history(pair & _PIECE_MASK)
+        left, right = self._history(pair >> _PIECE_BITS), self._history(pair & _PIECE_MASK)
         i = j = 0
         while True:
             (left_rank, left_parts), (right_rank, right_parts) = left[i], right[j]
@@ -241,7 +277,9 @@ class _MergeSteps:
 
     def _history(self, piece: int) -> list[tuple[float, list[str]]]:
         """The rank of each merge within a piece, with the parts before it; then what is left."""
-        parts, history = list(self.surfaces[piece].decode(errors="surrogateescape")), []
+        if history := self.histories.setdefault(piece, []):
+            return history
+        parts = list(self.surfaces[piece].decode(errors="surrogateescape"))
         while True:
             ranks = [self.ranks.get(a + b, math.inf) for a, b in zip(parts, parts[1:])]
             history.append((first := min(ranks, default=math.inf), parts))
