@@ -9,6 +9,7 @@ free if merging the two pieces' text gives those two pieces, and barred otherwis
 path is then what merging the whole text gives (Berglund and van der Merwe 2023).
 
 Each task cuts its texts into lanes, at places that no piece spans, and steps many lanes together.
+A long stretch without such a place, such as one letter repeated, is a single and slow lane.
 """
 
 import math
@@ -157,7 +158,7 @@ class StreamingViterbi:
         pending = np.zeros((_STEPS_PER_COMMIT, len(starts)), np.int32)
         base = now = 0
         while len(starts):
-            for now in range(now + 1, now + _STEPS_PER_COMMIT + 1):
+            for now in range(now + 1, base + len(pending) + 1):
                 byte = np.where(now <= sizes, data.take(starts + now - 1, mode="clip"), 0xFF)
                 states = self.matcher.moves.take(states << 8 | byte).astype(np.intp)
                 window[now % len(window)] = best = self._best_paths(states, window, now)
@@ -178,7 +179,8 @@ class StreamingViterbi:
             starts, sizes, states, committed = (x[:going] for x in (starts, sizes, states, met))
             window = window[:, :going] - (best[:going] & ~_PIECE_MASK)
             oldest = committed.min(initial=now)
-            room = np.zeros((_STEPS_PER_COMMIT, going), np.int32)
+            # Paths that stay apart are walked back ever more rarely, which keeps the time linear.
+            room = np.zeros((max(_STEPS_PER_COMMIT, now - oldest), going), np.int32)
             pending, base = np.vstack([pending[oldest - base : now - base, :going], room]), oldest
         return id_at_end
 
