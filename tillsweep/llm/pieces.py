@@ -9,13 +9,15 @@ free if merging the two pieces' text gives those two pieces, and barred otherwis
 path is then what merging the whole text gives (Berglund and van der Merwe 2023).
 
 Each task cuts its texts into lanes, at places that no piece spans, and steps many lanes together.
-A long stretch without such a place, such as one letter repeated, is a single and slow lane.
+A long stretch without such a place, such as one letter repeated, is searched on its own.
 """
 
 import math
 import os
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +31,7 @@ from tillsweep.llm.batches import text_slices
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _SLICE_BYTES = 1 << 20
-_LANE_BYTES = 144
+_LANE_BYTES, _LONGEST_LANE = 144, 320
 _STEPS_PER_COMMIT = 32
 # Ends each text. UTF-8 never holds this byte, so no piece does.
 _SEPARATOR = b"\xff"
@@ -138,19 +140,60 @@ class StreamingViterbi:
         raw = texts.cast(pa.large_binary()).to_pylist()
         rows = [(self.prefix + text if text else b"") + _SEPARATOR for text in raw]
         data = np.frombuffer(b"".join(rows), np.uint8)
-        free = np.flatnonzero(~self.matcher.spanned[data[:-1].astype(np.uint16) << 8 | data[1:]]) + 1
+        neighbours = data[:-1].astype(np.uint16) << 8 | data[1:]
+        free = np.flatnonzero(~self.matcher.spanned[neighbours]) + 1
         starts = np.append(0, free[np.diff(free // _LANE_BYTES, prepend=0) > 0])
         sizes = np.diff(starts, append=len(data))
-        by_size = np.argsort(-sizes)
-        id_at_end = self._search(data, starts[by_size], sizes[by_size])
+        long, short = np.split(np.argsort(-sizes), [np.count_nonzero(sizes > _LONGEST_LANE)])
+        id_at_end = self._search_together(data, starts[short], sizes[short])
+        for start, end in zip(starts[long], starts[long] + sizes[long]):
+            self._search_alone(data[start:end].tobytes(), id_at_end[start:end])
         separators = np.cumsum([len(row) for row in rows]) - 1
         id_at_end[separators] = -1
         piece_ends = np.flatnonzero(id_at_end >= 0)
         offsets = np.append(0, np.searchsorted(piece_ends, separators)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, id_at_end[piece_ends], mask=texts.is_null())
 
-    def _search(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The id of the piece that ends with each byte, or -1. The longest lane comes first."""
+    def _search_alone(self, data: bytes, id_at_end: np.ndarray) -> None:
+        """Search one lane, and note each piece's id at its last byte."""
+        matcher, lengths, keys = self.matcher, memoryview(self.lengths), memoryview(self.keys)
+        moves, longest, shorter = map(memoryview, (matcher.moves, matcher.longest, matcher.shorter))
+        is_barred = lru_cache(1 << 16)(self.merges.is_barred) if self.merges else lambda _: False
+        window, pending = deque([self.separator], maxlen=lengths[0]), []
+        state, due = 0, _STEPS_PER_COMMIT
+        for now, byte in enumerate(data, 1):
+            state = moves[state, byte]
+            piece, best = longest[state], math.inf
+            while piece >= 0:
+                path = window[-lengths[piece]]
+                if not is_barred((path & _PIECE_MASK) << _PIECE_BITS | piece):
+                    best = min(best, (path & ~_PIECE_MASK) + keys[piece])
+                piece = shorter[piece]
+            window.append(best)
+            pending.append(best & _PIECE_MASK)
+            if len(pending) < due and now < len(data):
+                continue
+
+            heads, live = {len(pending)}, state if now < len(data) else 0
+            while live:
+                heads.add(len(pending) - int(matcher.depths[live]))
+                live = matcher.fallbacks[live]
+            while len(heads) > 1:
+                heads.remove(front := max(heads))
+                heads.add(front - lengths[pending[front - 1]])
+            end = met = heads.pop()
+            while end:
+                id_at_end[now - len(pending) + end - 1] = self.ids[pending[end - 1]]
+                end -= lengths[pending[end - 1]]
+            self.peak_pending = max(self.peak_pending, len(pending))
+            del pending[:met]
+            # Paths that stay apart are walked back ever more rarely, which keeps the time linear.
+            due = 2 * len(pending) + _STEPS_PER_COMMIT
+
+    def _search_together(
+        self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
+        """The same for many lanes, given longest first. A byte that ends no piece gets -1."""
         id_at_end = np.full(len(data), -1, np.int32)
         # A ring with the cost and last piece of the best path to each recent boundary.
         window = np.full((self.lengths[0] + 1, len(starts)), self.separator)
@@ -158,7 +201,7 @@ class StreamingViterbi:
         pending = np.zeros((_STEPS_PER_COMMIT, len(starts)), np.int32)
         base = now = 0
         while len(starts):
-            for now in range(now + 1, base + len(pending) + 1):
+            for now in range(now + 1, now + _STEPS_PER_COMMIT + 1):
                 byte = np.where(now <= sizes, data.take(starts + now - 1, mode="clip"), 0xFF)
                 states = self.matcher.moves.take(states << 8 | byte).astype(np.intp)
                 window[now % len(window)] = best = self._best_paths(states, window, now)
@@ -179,8 +222,7 @@ class StreamingViterbi:
             starts, sizes, states, committed = (x[:going] for x in (starts, sizes, states, met))
             window = window[:, :going] - (best[:going] & ~_PIECE_MASK)
             oldest = committed.min(initial=now)
-            # Paths that stay apart are walked back ever more rarely, which keeps the time linear.
-            room = np.zeros((max(_STEPS_PER_COMMIT, now - oldest), going), np.int32)
+            room = np.zeros((_STEPS_PER_COMMIT, going), np.int32)
             pending, base = np.vstack([pending[oldest - base : now - base, :going], room]), oldest
         return id_at_end
 
@@ -260,11 +302,11 @@ class _Merges:
         entries = self.memo.take(slots)
         if len(missed := np.flatnonzero(entries >> 1 != pairs)):
             unknown = pairs[missed].tolist()
-            answers = {pair: pair << 1 | self._is_barred(pair) for pair in set(unknown)}
+            answers = {pair: pair << 1 | self.is_barred(pair) for pair in set(unknown)}
             self.memo[slots[missed]] = entries[missed] = [answers[pair] for pair in unknown]
         return entries & 1 == 1
 
-    def _is_barred(self, pair: int) -> bool:
+    def is_barred(self, pair: int) -> bool:
         """Replays both pieces' merges in rank order, until one across their border comes first."""
         left, right = self._history(pair >> _PIECE_BITS), self._history(pair & _PIECE_MASK)
         i = j = 0
