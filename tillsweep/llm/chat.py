@@ -113,8 +113,10 @@ class Template:
         opening, middle, _ = self.named_role
         names = {style.opening: name for name, style in self.roles.items()}
         openings, closings = _either([*names, opening]), _either(self.controls)
-        named = f"(?<={re.escape(opening)})(.*?){re.escape(middle)}"
-        pattern = f"(?s)({openings})(?:{named})?(.*?)(?:{closings})"
+        initials = re.escape("".join(control[0] for control in self.controls))
+        content = f"((?:[^{initials}]++|(?!{closings}).)*+)"
+        named = f"(?<={re.escape(opening)}){content}{re.escape(middle)}"
+        pattern = f"(?s)({openings})(?:{named})?{content}(?:{closings})"
 
         def turn(found: Column) -> Column:
             mark, name, text = (F.regexp_extract(found, pattern, group) for group in (1, 2, 3))
@@ -154,8 +156,8 @@ def format_parts(
 
     Turns are ordered by `turn` with nulls last, then by role and text. Every row is a turn, even
     a repeated one or one out of order; a null role or text is empty, and rows with a null conv_id
-    are one conversation. `state` is the machine's after the part, and `n_accepted` counts the
-    part's turns before the first that it rejects. Other columns are ignored.
+    are one conversation. Turns of one number share a part. `state` is the machine's after the part,
+    and `n_accepted` counts its turns before the first that is rejected. Other columns are ignored.
     """
     last = F.lit(2**63 - 1)
     rows = turns.select(
