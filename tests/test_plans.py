@@ -8,6 +8,7 @@ from tests.helpers import configured, final_plan
 from tillsweep.catalog import QUERIES
 from tillsweep.operators.ordered import MIN_SLICE_SETTING
 from tillsweep.plans.feed import audit
+from tillsweep.sources.store import Store
 
 
 @pytest.fixture
@@ -19,6 +20,11 @@ def plan_of(spark, sample_data):
     return plan
 
 
+def is_aggregated_before_any_join(plan: str) -> bool:
+    above, scan, _ = plan.partition("card_txns")
+    return bool(scan) and "HashAggregate" in above.rpartition("Join ")[2]
+
+
 def test_merchant_totals_read_three_columns_of_the_unpaid_rows(plan_of):
     plan = plan_of("merchant_totals")
     assert "struct<terminal_id:string,amount_cents:bigint,lodgement_nr:string>" in plan
@@ -42,8 +48,14 @@ def test_a_sliced_fraud_trail_scans_the_transactions_once_more(spark, plan_of):
 
 
 def test_turnover_is_summed_before_it_meets_the_terminals(plan_of):
-    above_the_scan = plan_of("turnover_rollup").partition("card_txns")[0]
-    assert "HashAggregate" in above_the_scan.rpartition("Join ")[2]
+    assert is_aggregated_before_any_join(plan_of("turnover_rollup"))
+
+
+def test_cards_are_sketched_before_they_meet_the_terminals(plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Store, "upsert", lambda store, table, rows: plans.append(final_plan(rows)))
+    plan_of("approx_cards_per_merchant")
+    assert is_aggregated_before_any_join(plans[0])
 
 
 def test_revisions_are_searched_by_digest(spark, sample_data, monkeypatch):

@@ -4,10 +4,10 @@ from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 
 from tests.helpers import arrow_table, at, rows_of
 from tests.schemes import txn
+from tillsweep.operators.parallel import in_parallel
 from tillsweep.plans.banking.publishing import Dispatch
 from tillsweep.plans.fraud.watchlist import WATCHLIST
 from tillsweep.plans.settlement.books import Books
@@ -53,19 +53,26 @@ def rows_written_by_month(store_dir: str, run_month) -> list[int]:
     return written
 
 
-@pytest.mark.parametrize(
-    ("stream", "table", "final_rows"),
-    [(hourly, hourly.HOURLY, 11), (bursts, bursts.BURSTS, 15), (alerts, WATCHLIST, 1)],
-)
-def test_monitors(spark, tmp_path, store_dir, stream, table, final_rows):
-    def run_month(month: int):
-        folder = deliver(tmp_path / "landing", month, TRANSACTIONS, month_of_trade(month))
-        return stream.start(spark, folder, store_dir)
+def test_monitors_leave_the_months_between_alone(spark, tmp_path):
+    def check(stream, table, final_rows: int) -> None:
+        store_dir = str(tmp_path / table.name)
+
+        def run_month(month: int):
+            landing = tmp_path / f"for_{table.name}"
+            folder = deliver(landing, month, TRANSACTIONS, month_of_trade(month))
+            return stream.start(spark, folder, store_dir)
+
+        written = rows_written_by_month(store_dir, run_month)
+        assert any(Path(store_dir).glob("data/*/period=2024-02-*"))
+        assert max(written) <= written[0] + 3
+        assert Store(spark, store_dir).read(table).count() == final_rows
 
-    written = rows_written_by_month(store_dir, run_month)
-    assert any(Path(store_dir).glob("data/*/period=2024-02-*"))
-    assert max(written) <= written[0] + 3
-    assert Store(spark, store_dir).read(table).count() == final_rows
+    in_parallel(
+        spark,
+        lambda: check(hourly, hourly.HOURLY, 11),
+        lambda: check(bursts, bursts.BURSTS, 15),
+        lambda: check(alerts, WATCHLIST, 1),
+    )
 
 
 def test_matching_leaves_no_trace_of_payments_that_were_never_open(spark, tmp_path, store_dir):
