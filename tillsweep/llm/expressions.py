@@ -23,6 +23,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def uniform_draw(name: str) -> Column:
+    """A number from 0 to 1 that looks random, but is the same whenever the column's value is."""
+    return F.xxhash64(name) / 2.0**64 + 0.5
+
+
 def record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 

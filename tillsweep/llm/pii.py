@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsweep.llm.expressions import constant_array, let, or_empty, record
+from tillsweep.llm.expressions import constant_array, let, or_empty, record, uniform_draw
 from tillsweep.llm.logistic import fit_logistic, sigmoid
 from tillsweep.llm.pii_labelers import PROVEN_KINDS, VOTED_KINDS, VotedKind, tokens_of
 from tillsweep.llm.spans import as_spans, matches, redact, with_reach
@@ -103,9 +103,9 @@ def train_pii_model(documents: DataFrame, fit_rows: int = 20_000) -> PiiModel:
             F.sum("count").alias("n_candidates"), F.count("*").alias("n_distinct")
         )
         tallies = sorted(patterns.collect())
-        draw = F.pmod(F.xxhash64("features"), F.lit(1 << 30)).cast("double") * F.col("n_distinct")
-        drawn = examples.join(F.broadcast(patterns), ["kind", "votes"]).orderBy(draw, "features")
-        sample = drawn.select("kind", "votes", "features").take(fit_rows)
+        draw = uniform_draw("features") * F.col("n_distinct") * len(tallies)
+        drawn = examples.join(F.broadcast(patterns), ["kind", "votes"]).where(draw < fit_rows)
+        sample = drawn.orderBy(draw, "features").select("kind", "votes", "features").take(fit_rows)
 
     label_models = {}
     for kind in sorted({row.kind for row in tallies}):
