@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillsweep.llm.batches import text_slices
 from tillsweep.llm.corpus import broadcast_if_few
+from tillsweep.llm.expressions import uniform_draw
 from tillsweep.llm.logistic import fit_logistic, sigmoid
 from tillsweep.operators.joins import lookup
 from tillsweep.sources.scratch import materialize, scratch_scope
@@ -131,7 +132,7 @@ def _log_count_ratios(labelled: DataFrame, training: Training) -> tuple[np.ndarr
 
 
 def _sample(labelled: DataFrame, features: np.ndarray, training: Training) -> tuple[list, list]:
-    """The features and labels of the `fit_rows` rows with the lowest hash of their doc_id."""
+    """The features and labels of at most `fit_rows` rows, drawn by a hash of their doc_id."""
 
     @F.arrow_udf("binary")
     def feature_bits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -142,10 +143,10 @@ def _sample(labelled: DataFrame, features: np.ndarray, training: Training) -> tu
                 held[rows, slots[grams]] = True
             yield pa.array([row.tobytes() for row in np.packbits(held, axis=1)], pa.binary())
 
-    drawn = labelled.withColumn("draw", F.xxhash64("doc_id"))
-    last = drawn.select("draw").orderBy("draw").limit(training.fit_rows).agg(F.max("draw")).first()
+    # The filter lets a few more rows through than are wanted, so only those are ever sorted.
     sample = (
-        drawn.where(F.col("draw") <= F.lit(last[0]))
+        labelled.withColumn("draw", uniform_draw("doc_id"))
+        .where(F.col("draw") * labelled.count() < 1.1 * training.fit_rows)
         .select("draw", feature_bits("text").alias("bits"), "toxic")
         .orderBy("draw", "bits")
         .take(training.fit_rows)
