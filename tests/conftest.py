@@ -18,6 +18,9 @@ def spark():
         master="local[*]",
         config={
             "spark.driver.memory": "6g",
+            # One JVM runs tens of thousands of jobs, so it keeps their code but not their records.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
+            "spark.sql.ui.retainedExecutions": "20",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving exposes any result that depends on the session's zone.

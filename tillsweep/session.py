@@ -10,7 +10,8 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A job is dozens of short steps, repeated for every day or batch. These let the steps share
-    # generated code, and skip noting the Python call site of each column expression.
+    # generated code, describe their plans briefly, and skip noting each column's Python call site.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
