@@ -1,5 +1,6 @@
 """Models are accurate on held-out data, and held-out data has no effect on them."""
 
+import math
 import random
 from datetime import date, timedelta
 
@@ -9,10 +10,19 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, at, database, frame, rows_of
 from tests.schemes import txn
-from tillsweep.plans.models import anomalies, classifier, forecast, late_arrivals, queries, segments
-from tillsweep.sources.schemas import FEED, TERMINALS, TRANSACTIONS
+from tillsweep.plans.models import (
+    anomalies,
+    classifier,
+    forecast,
+    late_arrivals,
+    misuse,
+    queries,
+    segments,
+)
+from tillsweep.plans.models.supervised import UNINFORMED_SCORE
+from tillsweep.sources.schemas import FEED, TERMINALS, TRANSACTIONS, TXN_REVIEWS
 from tillsweep.sources.store import Store
-from tillsweep.sources.tables import Tables, read_table
+from tillsweep.sources.tables import Tables
 from tillsweep.sql_checks import check_sql
 
 PURCHASES = f"FROM ({check_sql('merchant_transactions')}) WHERE amount_cents > 0 AND txn_ts NOTNULL"
@@ -51,7 +61,7 @@ def test_the_classifier_is_constant_when_it_has_seen_no_fraud(spark, awkward_dat
     cleared = awkward.card_reviews.where("confirmed_fraud = 0")
     store = Store(spark, store_dir)
     scores = classifier.train_and_score(store, awkward.transactions, cleared, HELD_FROM)
-    assert set(rows_of(scores, "fraud_score")) == {(classifier.UNINFORMED_SCORE,)}
+    assert set(rows_of(scores, "fraud_score")) == {(UNINFORMED_SCORE,)}
 
 
 def test_the_forecast_beats_last_week_without_seeing_the_week(spark, tables):
@@ -144,8 +154,7 @@ def test_fewer_kinds_of_merchant_than_segments(spark, amounts, distinct):
 
 
 def test_anomaly_scores_rank_reviewed_misuse_above_cleared_transactions(spark, tables):
-    partner = read_table(spark, tables.path("partner_txns"), FEED)
-    reviews = spark.read.parquet(tables.path("txn_reviews"))
+    partner, reviews = tables.partner_transactions, tables.transaction_reviews
     scored = anomalies.anomaly_scores(partner, tables.owners).join(reviews, "txn_id").toPandas()
     misuse, cleared = (scored.anomaly_score[scored.confirmed_misuse == v].values for v in (1, 0))
     assert (misuse[:, None] > cleared).mean() > 0.7
@@ -184,3 +193,58 @@ def test_mis_keyed_amounts_in_the_sample_tables_score_as_anomalies(spark, tables
     assert scored.anomaly_score.count() == tables.transactions.count()
     huge = scored[scored.amount_cents >= 500_000]
     assert huge.anomaly_score.min() > scored.anomaly_score.quantile(0.99)
+
+
+def test_misuse_scores_rank_later_disputes_without_their_verdicts(spark, tables, store_dir):
+    store, reviews = Store(spark, store_dir), tables.transaction_reviews
+    verdict = F.col("confirmed_misuse")
+    flipped = reviews.withColumn(
+        "confirmed_misuse",
+        F.when(F.col("reviewed_ts") >= HELD_FROM, 1 - verdict).otherwise(verdict),
+    )
+    partner = tables.partner_transactions
+    scores = misuse.train_and_score(store, partner, tables.owners, flipped, HELD_FROM)
+    scored = scores.join(reviews, "txn_id", "left").toArrow().to_pandas()
+    assert scored.txn_id.nunique() == len(scored) == partner.count()
+    assert scored.misuse_score.between(0, 1).all()
+
+    test = scored[scored.review_set == "test"]
+    assert test.reviewed_ts.min() > scored[scored.review_set == "train"].reviewed_ts.max()
+    misused, cleared = (test.misuse_score[test.confirmed_misuse == v].values for v in (1, 0))
+    auc = (misused[:, None] > cleared).mean()
+    assert auc >= 0.9
+    assert rows_of(store.read(misuse.MODEL_QUALITY).drop("model")) == [
+        (len(test), len(cleared), pytest.approx(1 - auc, abs=0.005))
+    ]
+
+
+def test_misuse_features_describe_a_spree_and_spare_rows_without_a_card(spark, slicing):
+    rows = [
+        txn(1, 1, "2024-01-01 09:00:00", "T1", 0, 500),
+        txn(2, 1, "2024-01-02 09:00:00", "T1", 0, 500),
+        txn(3, 1, "2024-01-02 09:00:59", "T2", 0, 9000),
+        {"txn_id": 4, "txn_ts": at("2024-01-02 09:00:00"), "terminal_id": "T1"},
+        {"txn_id": 5, "txn_ts": at("2024-01-02 09:00:01"), "terminal_id": "T2"},
+        {"txn_id": 6},
+    ]
+    owners = frame(spark, TERMINALS, [("T1", 1), ("T2", 1)])
+    features = misuse.misuse_features(frame(spark, FEED, rows), owners)
+    minute, twice = pytest.approx(math.log(60)), pytest.approx(math.log(2))
+    columns = "txn_id", "haste_before", "haste_after", "unfamiliarity", "day_uses"
+    assert rows_of(features, *columns) == [
+        (1, 0, 0, 0.5, 0),
+        (2, 0, minute, 0.5, twice),
+        (3, minute, 0, 1, twice),
+        (4, 0, 0, 0, 0),
+        (5, 0, 0, 0, 0),
+        (6, 0, 0, 0, 0),
+    ]
+
+
+@pytest.mark.parametrize("ids", [[], [1]])
+def test_misuse_scores_are_constant_without_verdicts(spark, store_dir, ids):
+    transactions = frame(spark, FEED, [{"txn_id": txn_id} for txn_id in ids])
+    owners, reviews = frame(spark, TERMINALS, []), frame(spark, TXN_REVIEWS, [])
+    store = Store(spark, store_dir)
+    scores = misuse.train_and_score(store, transactions, owners, reviews, HELD_FROM)
+    assert rows_of(scores) == [(txn_id, "none", UNINFORMED_SCORE) for txn_id in ids]

@@ -16,6 +16,7 @@ MISSED_DAYS = Period(date(2024, 2, 27), MONTH_END_AS_OF.date())
 
 # The days from which the models' inputs are held back, to test them.
 VERDICTS_HELD_FROM = date(2024, 2, 20)
+DISPUTES_HELD_FROM = date(2024, 2, 10)
 TAKINGS_HELD_FROM = date(2024, 2, 10)
 DELIVERIES_HELD_FROM = date(2024, 1, 20)
 

@@ -18,7 +18,7 @@ from tillsweep.functions.nulls import present, total
 from tillsweep.functions.rules import is_purchase
 from tillsweep.functions.times import seconds_between
 from tillsweep.operators.joins import lookup, with_merchant
-from tillsweep.operators.ordered import OrderedGroups, group_sum, previous
+from tillsweep.operators.ordered import OrderedGroups, following, group_sum, previous
 from tillsweep.plans.fraud.breaks import CARD_ORDER
 from tillsweep.sources.scratch import materialize
 
@@ -43,6 +43,22 @@ def anomaly_scores(transactions: DataFrame, owners: DataFrame) -> DataFrame:
 
     A signal whose inputs are missing is 0, so a score is never null.
     """
+    scored = with_signals(transactions, owners).withColumn("strongest", F.greatest(*SIGNALS))
+    strongest = F.col("strongest")
+    named = F.coalesce(*(F.when(F.col(signal) == strongest, signal) for signal in SIGNALS))
+    return scored.select(
+        *_DESCRIBED,
+        *SIGNALS,
+        sum(map(F.col, SIGNALS)).alias("anomaly_score"),
+        F.when(strongest > 0, named).alias("main_signal"),
+    )
+
+
+def with_signals(transactions: DataFrame, owners: DataFrame) -> DataFrame:
+    """Every transaction with its signals and its card's `prev` and `next` use.
+
+    `card_deviation` and `terminal_deviation` are the signed distances of its size from the usual.
+    """
     readings = transactions.withColumns(
         {
             "size": F.when(is_purchase(), F.ln("amount_cents")),
@@ -59,21 +75,13 @@ def anomaly_scores(transactions: DataFrame, owners: DataFrame) -> DataFrame:
         .select(*_DESCRIBED, "txn_ts", "size", "part", *_signals("terminal"))
     )
     card_profile = {name: group_sum(value) for name, value in _contributions("card").items()}
-    scored = (
+    use = "txn_ts", "terminal_id", "terminal_deviation"
+    return (
         OrderedGroups.of(placed, ["card_id"], CARD_ORDER, spread_like=transactions)
-        .measure(prev=previous("txn_ts", "terminal_id"), **card_profile)
+        .measure(prev=previous(*use), next=following(*use), **card_profile)
         .rows.withColumns(_scheme_expectation(scheme))
         .withColumns(_refined_by("card"))
         .withColumns({**_signals("card"), "card_pace": _pace_surprise()})
-        .withColumn("strongest", F.greatest(*SIGNALS))
-    )
-    strongest = F.col("strongest")
-    named = F.coalesce(*(F.when(F.col(signal) == strongest, signal) for signal in SIGNALS))
-    return scored.select(
-        *_DESCRIBED,
-        *SIGNALS,
-        sum(map(F.col, SIGNALS)).alias("anomaly_score"),
-        F.when(strongest > 0, named).alias("main_signal"),
     )
 
 
@@ -130,14 +138,15 @@ def _refined_by(profile: str) -> dict[str, Column]:
 
 def _signals(subject: str) -> dict[str, Column]:
     """How far a row's amount and hour are from the expectation for its card or terminal."""
-    squared_z = (F.col("size") - F.col("mean")) ** 2 / (F.col("variance") + MIN_VARIANCE)
+    known = present(f"{subject}_id")
+    deviation = (F.col("size") - F.col("mean")) / F.sqrt(F.col("variance") + MIN_VARIANCE)
     surprises = {
-        "amount": (TAIL_DEGREES + 1) / 2 * F.log1p(squared_z / TAIL_DEGREES),
+        "amount": (TAIL_DEGREES + 1) / 2 * F.log1p(deviation**2 / TAIL_DEGREES),
         # Only a part of the day that is rarer than an even spread would make it counts.
         "hour": -F.ln(F.col("share") * _DAY_PARTS),
     }
-    return {
-        f"{subject}_{name}": F.greatest(F.when(present(f"{subject}_id"), surprise), F.lit(0.0))
+    return {f"{subject}_deviation": F.when(known, deviation)} | {
+        f"{subject}_{name}": F.greatest(F.when(known, surprise), F.lit(0.0))
         for name, surprise in surprises.items()
     }
 

@@ -5,38 +5,26 @@ rows that are out of order make jumps that cancel. Writing an earlier balance ba
 The features describe these patterns, and a logistic regression weighs them.
 """
 
-import logging
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsweep.functions.nulls import present, total
+from tillsweep.functions.nulls import total
 from tillsweep.functions.rules import is_refund
-from tillsweep.functions.times import day_of, seconds
+from tillsweep.functions.times import seconds
 from tillsweep.plans.fraud.breaks import card_sequence, is_raise, jump
-from tillsweep.sources.files import unique_name
-from tillsweep.sources.scratch import materialize
+from tillsweep.plans.models.supervised import VerdictModel
 from tillsweep.sources.store import Store, Table
 
-log = logging.getLogger(__name__)
-
 RELOAD_STEP_CENTS = 500
 QUICK_USE_SECONDS = 600
-UNINFORMED_SCORE = 0.5
-
-_MODEL_NOTE = "fraud_model"
 
-# One row per training. Without both verdicts there is no model, or no area under the curve.
 MODEL_QUALITY = Table(
     "fraud_model_quality",
     {"model": "string", "test_cards": "bigint", "test_frauds": "bigint", "test_auc": "double"},
 )
+FRAUD_MODEL = VerdictModel("fraud", "card_id", MODEL_QUALITY)
 
 
 def card_features(transactions: DataFrame) -> DataFrame:
@@ -63,64 +51,8 @@ def card_features(transactions: DataFrame) -> DataFrame:
     )
 
 
-def score_cards(store: Store, features: DataFrame) -> DataFrame:
-    """Add a `fraud_score` from the store's saved model, or a constant if it has none."""
-    model = store.notes.get(_MODEL_NOTE)
-    if model is None:
-        return features.withColumn("fraud_score", F.lit(UNINFORMED_SCORE))
-    scored = PipelineModel.load(f"{store.root}/{model}").transform(features)
-    return scored.select(*features.columns, vector_to_array("probability")[1].alias("fraud_score"))
-
-
 def train_and_score(
     store: Store, transactions: DataFrame, reviews: DataFrame, held_from: date
 ) -> DataFrame:
-    """Train on the verdicts before `held_from`, save the model and score every card with it.
-
-    The later verdicts are used only to measure the model, for `MODEL_QUALITY`.
-    """
-    features = card_features(transactions)
-    verdicts = reviews.where(F.col("confirmed_fraud").isin(0, 1) & present("reviewed_ts")).select(
-        "card_id",
-        F.col("confirmed_fraud").cast("double").alias("label"),
-        F.when(day_of("reviewed_ts") < held_from, "train").otherwise("test").alias("review_set"),
-    )
-    cards = materialize(features.join(verdicts, "card_id", "left").fillna({"review_set": "none"}))
-
-    training = cards.where(F.col("review_set") == "train")
-    store.notes[_MODEL_NOTE] = _train(store, training, features.drop("card_id").columns)
-    scored = score_cards(store, cards)
-    _record_quality(store, scored.where(F.col("review_set") == "test"))
-    store.commit()
-    return scored.select("card_id", "review_set", "fraud_score")
-
-
-def _has_both_verdicts(cards: DataFrame) -> bool:
-    return bool(cards.agg(F.min("label") < F.max("label")).first()[0])
-
-
-def _train(store: Store, training: DataFrame, feature_names: list[str]) -> str | None:
-    """Fit and save a model; returns its folder within the store."""
-    if not _has_both_verdicts(training):
-        return None
-    stages = [
-        VectorAssembler(inputCols=feature_names, outputCol="features"),
-        LogisticRegression(regParam=0.01, tol=1e-4),
-    ]
-    folder = f"models/{unique_name('fraud')}"
-    Pipeline(stages=stages).fit(training).save(f"{store.root}/{folder}")
-    return folder
-
-
-def _record_quality(store: Store, test: DataFrame) -> None:
-    auc = None
-    if _has_both_verdicts(test):
-        auc = BinaryClassificationEvaluator(rawPredictionCol="fraud_score").evaluate(test)
-    log.info("area under the ROC curve of the test cards: %s", auc)
-    quality = test.agg(
-        F.lit(store.notes[_MODEL_NOTE]).alias("model"),
-        F.count("*").alias("test_cards"),
-        total("label").alias("test_frauds"),
-        F.lit(auc).alias("test_auc"),
-    )
-    store.append(MODEL_QUALITY, quality)
+    """(card_id, review_set, fraud_score), learned from the verdicts before `held_from`."""
+    return FRAUD_MODEL.train_and_score(store, card_features(transactions), reviews, held_from)

@@ -4,8 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsweep.plans.defaults import DELIVERIES_HELD_FROM, TAKINGS_HELD_FROM, VERDICTS_HELD_FROM
-from tillsweep.plans.models import anomalies, classifier, forecast, late_arrivals, segments
+from tillsweep.plans.defaults import (
+    DELIVERIES_HELD_FROM,
+    DISPUTES_HELD_FROM,
+    TAKINGS_HELD_FROM,
+    VERDICTS_HELD_FROM,
+)
+from tillsweep.plans.models import anomalies, classifier, forecast, late_arrivals, misuse, segments
 from tillsweep.sources.scratch import work_folder
 from tillsweep.sources.store import Store
 from tillsweep.sources.tables import Source, open_tables
@@ -45,3 +50,14 @@ def transaction_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame
     """Every transaction scored by how unusual it is for its card and terminal."""
     tables = open_tables(spark, source)
     return anomalies.anomaly_scores(tables.transactions, tables.owners)
+
+
+def partner_misuse_scores(
+    spark: SparkSession, source: Source, held_from: date = DISPUTES_HELD_FROM
+) -> DataFrame:
+    """Every partner transaction scored for misuse, as learned from earlier disputes and checks."""
+    tables = open_tables(spark, source)
+    store = Store(spark, work_folder(spark, "misuse-model"))
+    return misuse.train_and_score(
+        store, tables.partner_transactions, tables.owners, tables.transaction_reviews, held_from
+    )

@@ -43,6 +43,7 @@ MERCHANTS = {
 TERMINALS = {"terminal_id": "string", "merchant_id": "bigint"}
 LINES = {"file_name": "string", "line_no": "bigint", "line": "string"}
 CARD_REVIEWS = {"card_id": "string", "reviewed_ts": "timestamp_ntz", "confirmed_fraud": "int"}
+TXN_REVIEWS = {"txn_id": "bigint", "reviewed_ts": "timestamp_ntz", "confirmed_misuse": "int"}
 RUN_LOG = {
     "run_id": "bigint",
     "start_ts": "timestamp_ntz",
@@ -70,6 +71,8 @@ INPUT_TABLES = {
     "terminals": TERMINALS,
     "bank_archive": LINES,
     "card_reviews": CARD_REVIEWS,
+    "partner_txns": FEED,
+    "txn_reviews": TXN_REVIEWS,
     "run_log": RUN_LOG,
     "app_parameters": PARAMETERS,
     "organisations": ORGANISATIONS,

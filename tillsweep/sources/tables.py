@@ -66,6 +66,8 @@ class Tables:
     terminals = _input("terminals")
     bank_archive = _input("bank_archive")
     card_reviews = _input("card_reviews")
+    partner_transactions = _input("partner_txns")
+    transaction_reviews = _input("txn_reviews")
     run_log = _input("run_log")
     parameters = _input("app_parameters")
     organisations = _input("organisations")
