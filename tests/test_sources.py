@@ -10,7 +10,8 @@ from tests.helpers import frame
 from tests.schemes import empty_scheme, parameters
 from tillsweep.errors import InputError, SettingError
 from tillsweep.sources import schemas
-from tillsweep.sources.scratch import materialize, shared_folder
+from tillsweep.sources.files import Files
+from tillsweep.sources.scratch import materialize, materialize_only, scratch_scope, shared_folder
 from tillsweep.sources.settings import Settings, read_minimum, read_payer
 from tillsweep.sources.tables import read_table
 
@@ -96,3 +97,18 @@ def test_a_local_session_without_a_shared_folder_gets_one_and_keeps_it(monkeypat
     folder = shared_folder(session)
     assert Path(folder).parent == tmp_path
     assert shared_folder(session) == folder
+
+
+def test_a_result_outlives_the_tables_that_it_was_built_from(spark):
+    files, steps = Files(spark, shared_folder(spark)), []
+
+    def doubled():
+        numbers = materialize(spark.range(3))
+        steps.extend(numbers.inputFiles())
+        return numbers.selectExpr("2 * id")
+
+    with scratch_scope():
+        result = materialize_only(doubled)
+        assert steps and not any(map(files.exists, steps))
+        assert sorted(result.collect()) == [(0,), (2,), (4,)]
+    assert not any(map(files.exists, result.inputFiles()))

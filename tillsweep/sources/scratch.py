@@ -1,7 +1,7 @@
 """Working space on the cluster's shared storage, where results outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -37,11 +37,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     sees the true size when it decides whether a join side may be broadcast. The table lasts until
     the end of the enclosing `scratch_scope`, or else of the application.
     """
-    spark = rows.sparkSession
-    shared = shared_folder(spark)
-    folder = Files(spark, shared).temporary_folder(shared, "intermediate", _scope.get(None))
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_temporary(rows, _scope.get(None))
+
+
+def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that `build` returns, then free what it materialized on the way."""
+    enclosing = _scope.get(None)
+    with scratch_scope():
+        return _write_temporary(build(), enclosing)
 
 
 @contextmanager
@@ -50,3 +53,11 @@ def scratch_scope() -> Iterator[None]:
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
+
+
+def _write_temporary(rows: DataFrame, scope: ExitStack | None) -> DataFrame:
+    spark = rows.sparkSession
+    shared = shared_folder(spark)
+    folder = Files(spark, shared).temporary_folder(shared, "intermediate", scope)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
