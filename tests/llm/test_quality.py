@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, frame, rows_of
 from tests.llm.corpora import (
@@ -56,6 +57,20 @@ def test_measurements_of_odd_repetitive_and_very_long_texts(spark):
     assert rows_of(build_ledger(docs.union(docs)), "doc_id", *MEASURES) == sorted(expected * 2)
 
 
+def test_colliding_window_hashes_change_no_count(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda word: F.length(word).cast("bigint"))
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices("abc", k=n)) for n in range(60)]
+    expected = [(i, *measures(text)) for i, text in enumerate(texts)]
+    assert rows_of(build_ledger(documents(spark, texts)), "doc_id", *MEASURES) == expected
+
+
+def test_words_without_a_letter_are_counted_at_any_blank(spark):
+    texts = ["1 2\t3\v4\f5\r\n6", "1a a1 é 中 𝐀", "😀 1\xa02  --", None]
+    ledger = build_ledger(documents(spark, texts))
+    assert rows_of(ledger, "doc_id", "n_letterless_words") == [(0, 6), (1, 0), (2, 3), (3, 0)]
+
+
 def test_each_rule_sets_its_own_bit(spark):
     # Made-up junk, one kind for each rule.
     words = [f"word{letter}" for letter in "abcdefghijklmnopqrst"]

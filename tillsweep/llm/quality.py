@@ -6,6 +6,7 @@ Policies and ablations then read the ledger alone, so trying another policy cost
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tillsweep.llm.expressions import WORD, let, or_empty, record, words_of
 
 WINDOW_WORDS = 5
+_LETTERLESS_WORD = r"\s[^\p{L}\s]++(?!\S)"
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,7 @@ def measure(documents: DataFrame) -> DataFrame:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
-        "n_letterless_words": F.size(F.filter(words, lambda word: ~word.rlike(r"\p{L}"))),
+        "n_letterless_words": F.regexp_count(F.concat(F.lit(" "), text), F.lit(_LETTERLESS_WORD)),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_bullet_lines": lines_like(r"^\s*+[-*•]\s"),
         "n_ellipsis_lines": F.regexp_count(text, F.lit(r"(?md)[.…](?<=\.{3}|…)[ \t\r]*+$")),
@@ -144,18 +146,13 @@ def ablate(ledger: DataFrame, policies: Iterable[Policy] = (CURRENT_POLICY,)) ->
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice or more.
 
-    Sorting puts equal windows side by side. Each repeated one then counts its words up to the
-    start of the next.
+    Only the windows whose hash recurs are spelled out and compared, so a collision costs time but
+    changes nothing. Each repeated one then counts its words up to the start of the next.
     """
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + offset] for offset in range(WINDOW_WORDS)))
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return entry["text"].isin(F.get(ordered, i - 1)["text"], F.get(ordered, i + 1)["text"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled_out(start: Column) -> Column:
+        window = (words[start + offset] for offset in range(WINDOW_WORDS))
+        return record(key=F.concat_ws(" ", *window), start=start)
 
     def covered(starts: Column) -> Column:
         strides = F.transform(
@@ -163,10 +160,35 @@ def _repeated_words(words: Column) -> Column:
         )
         return F.aggregate(strides, F.lit(0), lambda total, stride: total + stride)
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda text, i: record(text=text, start=i)))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(ordered, repeated_starts), covered))
+    def count(hashes: Column) -> Column:
+        suspects = _recurring(F.transform(hashes, lambda key, i: record(key=key, start=i)))
+        starts = F.sort_array(_recurring(F.transform(suspects, spelled_out)))
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(starts, covered))
+
+    return F.when(F.size(words) > WINDOW_WORDS, let(_window_hashes(words), count)).otherwise(0)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window. Words are hashed once, and every pass joins two narrower windows."""
+
+    def widen(hashes: Column, width: int) -> Column:
+        later = F.slice(hashes, 1 + min(width, WINDOW_WORDS - width), F.size(hashes))
+        return F.zip_with(hashes, later, lambda a, b: F.shiftleft(a, width).bitwiseXOR(b))
+
+    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while width < WINDOW_WORDS:
+        hashes, width = let(hashes, partial(widen, width=width)), 2 * width
+    return F.slice(hashes, 1, F.size(words) - WINDOW_WORDS + 1)
+
+
+def _recurring(entries: Column) -> Column:
+    """The `start` of each entry whose `key` another has too. Sorting puts those side by side."""
+
+    def starts(ordered: Column) -> Column:
+        def has_twin(entry: Column, i: Column) -> Column:
+            return entry["key"].isin(F.get(ordered, i - 1)["key"], F.get(ordered, i + 1)["key"])
+
+        return F.filter(ordered, has_twin)["start"]
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window)
-    return F.when(F.size(words) > WINDOW_WORDS, let(windows, count)).otherwise(0)
+    return let(F.sort_array(entries), starts)
