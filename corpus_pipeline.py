@@ -3,7 +3,8 @@
     spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. Its result is
-written to the shared folder, so a lost executor never makes an earlier stage run again. Nulls,
+written to the shared folder, so a lost executor never makes an earlier stage run again, and is
+freed once the next one is written, so the folder holds two versions of the corpus at most. Nulls,
 repeated rows and further columns are treated as each operator describes.
 """
 
@@ -20,7 +21,7 @@ from tillsweep.llm.queries import NEAR_COPIES, TRAINING_MIX, toxicity_model
 from tillsweep.llm.simhash import drop_near_duplicates
 from tillsweep.llm.toxicity import drop_toxic
 from tillsweep.session import build_session
-from tillsweep.sources.scratch import materialize
+from tillsweep.sources.scratch import materialize_only
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +60,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages, applied to the `documents` of a folder."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return materialize_only(lambda: _first_stages(spark, sf_dir, len(STAGES)))
+
+
+def _first_stages(spark: SparkSession, sf_dir: str, count: int) -> DataFrame:
+    """The result of the first `count` stages, with the last of them not yet written."""
+    if count == 1:
+        docs = read_corpus(spark, sf_dir, "documents")
+    else:
+        docs = materialize_only(lambda: _first_stages(spark, sf_dir, count - 1))
+    _, stage = STAGES[count - 1]
+    return stage(spark, docs, sf_dir)
 
 
 def _recount(docs: DataFrame) -> DataFrame:
@@ -71,4 +79,5 @@ def _recount(docs: DataFrame) -> DataFrame:
 
 if __name__ == "__main__":
     input_folder, output_folder = sys.argv[1:]
-    run(build_session("corpus-pipeline"), input_folder).write.parquet(output_folder)
+    session = build_session("corpus-pipeline")
+    _first_stages(session, input_folder, len(STAGES)).write.parquet(output_folder)
