@@ -10,7 +10,8 @@ from tests.helpers import frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tillsweep.llm.corpus import SCHEMAS
 from tillsweep.llm.pieces import Vocabulary, decode_documents
-from tillsweep.sources.scratch import materialize
+from tillsweep.sources.files import Files
+from tillsweep.sources.scratch import materialize, shared_folder
 
 TOXIC = set(range(0, 200, 5))
 
@@ -75,8 +76,12 @@ def test_the_ids_decode_to_the_mix(tables):
     assert rows_of(decoded) == rows_of(tables[4], "doc_id", "text")
 
 
-def test_running_it_whole_gives_the_same_ids(spark, folder, tables):
+def test_running_it_whole_gives_the_same_ids_and_keeps_only_those(spark, folder, tables):
+    shared = shared_folder(spark)
+    files = Files(spark, shared)
+    before = set(files.names(shared))
     assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(tables[5])
+    assert len(set(files.names(shared)) - before) == 1
 
 
 def test_no_documents(spark, tmp_path):
