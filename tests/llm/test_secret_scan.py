@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, stored, with_clashing_columns
 from tillsweep.llm import corpus, queries
-from tillsweep.llm.secret_scan import BASE_RULES, RULES, find_secrets
+from tillsweep.llm.secret_scan import BASE_RULES, RULES, SecretRule, find_secrets
 from tillsweep.llm.trigrams import EVERYTHING, build_index, implied_query, search_index
 
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -118,3 +118,24 @@ def test_a_text_that_matches_always_satisfies_the_query(pattern, parts):
 
 def test_no_documents(spark):
     assert find_secrets(documents(spark, [])).collect() == []
+
+
+def test_rules_in_syntax_that_only_java_has_lose_no_match(spark):
+    # Made-up credentials.
+    examples = {
+        r"[a-c[x]]_key": "x_key",
+        r"id[a-z&&[^b]]=9": "idc=9",
+        r"pin\v42": "pin\n42",
+        r"\0101KEY": "AKEY",
+        r"(pw)\101": "pwpw01",
+        r"otp\b{g}7": "otp7",
+    }
+    rules = [SecretRule(f"rule{i}", pattern) for i, pattern in enumerate(examples)]
+    texts = list(examples.values())
+    found = rows_of(find_secrets(documents(spark, texts), rules), "doc_id", "spans")
+    assert found == [(i, [(0, len(text), f"rule{i}")]) for i, text in enumerate(texts)]
+
+
+@pytest.mark.parametrize("pattern", [r"key[a][b]", r"key[\[\]]", r"\[key[ab]", r"key\\v"])
+def test_escapes_and_neighbouring_classes_still_use_the_index(pattern):
+    assert "key" in implied_query(pattern).trigrams()

@@ -17,6 +17,10 @@ from tillsweep.llm.expressions import constant_array, let
 
 # Part of a pattern that can be spelled in more ways is taken to match anything.
 MAX_SPELLINGS = 12
+# What Java, which runs a pattern, reads otherwise than Python, which analyses it: vertical space,
+# three-digit escapes, grapheme boundaries and nested classes.
+_JAVA_SYNTAX = re.compile(r"\\v|\\[0-9]{3}|\\b\{|\[\^?\]?[^\[\]]*\[")
+_ESCAPED_DELIMITER = re.compile(r"\\[\\\[\]]")
 
 
 @dataclass(frozen=True)
@@ -47,9 +51,10 @@ EVERYTHING = Query(needs_all=True, terms=())
 def implied_query(pattern: str) -> Query:
     """What the lower-cased text must hold wherever the pattern matches.
 
-    It is `EVERYTHING` if no trigram is mandatory, or if Python cannot read the pattern. Patterns
-    must avoid what Java and Python read differently, which is nested classes and `\\v`.
+    It is `EVERYTHING` if no trigram is mandatory or Python cannot read the pattern as Java does.
     """
+    if _JAVA_SYNTAX.search(_ESCAPED_DELIMITER.sub(".", pattern)):
+        return EVERYTHING
     try:
         parsed = syntax.parse(pattern, re.ASCII)
     except (re.error, ValueError):
