@@ -48,6 +48,21 @@ def test_a_stop_while_a_file_is_replaced_leaves_the_old_one(spark, tmp_path, mon
     assert lines_of(tmp_path / "a.dat") == ["old"]
 
 
+def test_a_report_that_cannot_be_put_in_place_leaves_the_old_one(spark, tmp_path, monkeypatch):
+    move = Files.move
+
+    def refuse_new_edition(files, source, target):
+        if "_staging" in source:
+            raise OSError("rename refused")
+        move(files, source, target)
+
+    publish_documents(frame(spark, LINES, document("a.dat", ["old"])), str(tmp_path), IN_PARTS)
+    monkeypatch.setattr(Files, "move", refuse_new_edition)
+    with pytest.raises(OSError, match="rename refused"):
+        publish_documents(frame(spark, LINES, document("a.dat", ["new"])), str(tmp_path), IN_PARTS)
+    assert rows_of(read_documents(spark, str(tmp_path))) == [("a.dat", 1, "old")]
+
+
 def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, tmp_path):
     lines = [str(n) * (n % 7) for n in range(2000)]
     (tmp_path / "a b+c.dat").write_text("\r\n".join(lines))

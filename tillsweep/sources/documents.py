@@ -79,15 +79,23 @@ def put_in_place(files: Files, staged: str, target: str) -> None:
 
     An earlier edition may already have been sent on, so it is kept under `_superseded/`. A file
     is copied there and then replaced, so its name is never vacant. No file system swaps folders in
-    one step; a report that a stop leaves missing is simply printed again.
+    one step, so the earlier report is moved back if the new one cannot take its place. Only a
+    process that dies between the two renames leaves a report to be printed again.
     """
-    if files.exists(target) and files.is_file(target) and files.is_file(staged):
-        files.copy(target, _superseded(files, target))
+    if not files.exists(target):
+        files.move(staged, target)
+        return
+    earlier = _superseded(files, target)
+    if files.is_file(target) and files.is_file(staged):
+        files.copy(target, earlier)
         files.replace(staged, target)
         return
-    if files.exists(target):
-        withdraw(files, target)
-    files.move(staged, target)
+    files.move(target, earlier)
+    try:
+        files.move(staged, target)
+    finally:
+        if not files.exists(target):
+            files.move(earlier, target)
 
 
 def withdraw(files: Files, path: str) -> None:
