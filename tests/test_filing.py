@@ -117,8 +117,8 @@ def test_stops_and_a_reused_tag_lose_and_repeat_nothing(spark, scheme, store_dir
     def books() -> Books:
         return Books.open(spark, input_dir, store_dir)
 
-    # The fifth write is the commit, after which only the delivery is left.
-    for fatal_write in (3, 4, 5):
+    # The sixth write is the commit, after which only the delivery is left.
+    for fatal_write in (3, 4, 5, 6):
         with pytest.raises(Killed):
             pay(kill_at(books(), fatal_write))
         assert visible_names(f"{store_dir}/out") == []

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsweep.catalog import QUERIES, analyse_books
 from tillsweep.errors import SettingError, TillsweepError
 from tillsweep.operators.calendar import Period
+from tillsweep.plans.banking import register
 from tillsweep.plans.banking.bank_file import FILE_LIMITS
 from tillsweep.plans.banking.publishing import Dispatch, pay_and_publish
 from tillsweep.plans.banking.records import read_bank_files, scan_bank_files
@@ -22,6 +23,7 @@ from tillsweep.plans.feed.takings import update_takings
 from tillsweep.plans.fraud.report import print_report
 from tillsweep.plans.fraud.watchlist import update_watchlist
 from tillsweep.plans.models.classifier import train_and_score
+from tillsweep.plans.settlement.archive import close_month
 from tillsweep.plans.settlement.books import Books
 from tillsweep.plans.settlement.daily import DailySettlement
 from tillsweep.plans.settlement.payouts import BatchLimits
@@ -30,6 +32,7 @@ from tillsweep.plans.settlement.runs import REFUSAL_REMARKS, run_log
 from tillsweep.plans.settlement.settle import Terms
 from tillsweep.plans.settlement.snapshot import write_snapshot
 from tillsweep.session import build_session
+from tillsweep.sources.scratch import materialize
 from tillsweep.sources.settings import Settings
 from tillsweep.sources.store import Store
 from tillsweep.sources.tables import Tables
@@ -40,17 +43,22 @@ log = logging.getLogger("tillsweep")
 
 EXIT_FAILED = 1
 EXIT_REFUSED = 3
+EXIT_FAULTS = 4
 
 STREAMS = "ingest", "settlement", "balances", "alerts", "hourly", "bursts", "matching"
 BOOK_VIEWS = {
     "transactions": Books.transactions,
+    "live": Books.live_transactions,
     "ledger": Books.ledger,
+    "files": Books.bank_files,
+    "filed": register.filed_entries,
     "held": Books.held_merchants,
     "quarantine": Books.quarantine,
     "runs": run_log,
 }
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_MONTH = {"type": lambda text: date.fromisoformat(f"{text}-01"), "metavar": "YYYY-MM"}
 _ARGUMENTS = {
     "--input": {"required": True, "help": "folder of input tables"},
     "--store": {"required": True, "help": "folder in which the jobs keep their tables"},
@@ -62,6 +70,8 @@ _ARGUMENTS = {
     "--bulk": {"action": "store_true", "help": "also load the feed of large charges"},
     "--first": {"required": True, **_DAY},
     "--last": {"help": "default: the first day", **_DAY},
+    "--month": {"required": True, **_MONTH},
+    "--adopt": {"action": "store_true", "help": "first register the ledger's earlier files"},
     "--held-from": {"required": True, "help": "first day of the test verdicts", **_DAY},
     "--folder": {"required": True, "help": "folder to read"},
     "--to": {"required": True, "help": "folder to write"},
@@ -129,7 +139,8 @@ def recover(spark: SparkSession, args: Namespace) -> None:
 def summary(spark: SparkSession, args: Namespace) -> None:
     """Print the banking summary of a day or of each day of a period."""
     books = _books(spark, args)
-    print_summaries(books.ledger(), _period(args), args.tag, _output_folder(books, args))
+    folder = _output_folder(books, args)
+    print_summaries(books.ledger(), _period(args), args.tag, folder, books.bank_files())
 
 
 @command("--input", "--store", "--tag", "--documents", "--as-of")
@@ -148,6 +159,31 @@ def reissue(spark: SparkSession, args: Namespace) -> None:
     _deliver(withheld_days(books), args)
 
 
+@command("--input", "--store", "--documents", "--adopt", "--output")
+def audit(spark: SparkSession, args: Namespace) -> int:
+    """List the bank files that are missing, altered, unregistered or at odds with the ledger."""
+    books = _books(spark, args)
+    folder = _output_folder(books, args)
+    if args.adopt:
+        log.info("adopted %d files", register.adopt_files(books, folder).count())
+    files = register.audit_folder(books, folder)
+    faults = materialize(files.where(files["finding"] != register.OK))
+    _deliver(faults, args)
+    return 0 if faults.isEmpty() else EXIT_FAULTS
+
+
+@command("--input", "--store", "--month", "--output")
+def close(spark: SparkSession, args: Namespace) -> None:
+    """Move a month's paid and reconciled transactions to its archive, and say what stays live."""
+    _deliver(close_month(_books(spark, args), args.month), args)
+
+
+@command("--input", "--store", "--month", "--output")
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Read one closed month's transactions, without opening any others."""
+    _deliver(_books(spark, args).archived(args.month), args)
+
+
 @command("--folder", "--store", "--output")
 def scan(spark: SparkSession, args: Namespace) -> None:
     """Read a folder of bank files as payment records, and quarantine malformed lines."""

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ class Period:
         if self.last < self.first:
             raise ValueError(f"period ends on {self.last}, before it begins on {self.first}")
 
+    @classmethod
+    def month_of(cls, day: date) -> Self:
+        first = day.replace(day=1)
+        return cls(first, (first + timedelta(31)).replace(day=1) - timedelta(1))
+
     def days(self) -> list[date]:
         return [self.first + timedelta(n) for n in range((self.last - self.first).days + 1)]
 

@@ -40,9 +40,9 @@ class Record:
                 parts.append(blanks(width))
         return on_one_line(F.concat(*parts))
 
-    def field(self, name: str) -> Column:
-        """A field of the `line` column, as written."""
-        return F.substring("line", *self._spans[name])
+    def field(self, name: str, line: Column | str = "line") -> Column:
+        """A field of a line, as written."""
+        return F.substring(line, *self._spans[name])
 
     def largest(self, name: str) -> int:
         """The largest number that a field can hold."""

@@ -1,21 +1,32 @@
-"""Settling and publishing the bank files in one step, so that each payment is filed just once."""
+"""Publishing bank files, so that each payment is filed once and none ever leaves the folder.
 
+Files are staged and registered, committed with their payments, and only then renamed into sight.
+A settlement only adds files. A reissue or recovery supersedes those of its own books, and leaves
+alone any file with payments that the books do not know, such as another store's.
+"""
+
+import logging
+import re
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from tillsweep.plans.banking import register, summary
 from tillsweep.plans.banking.bank_file import FILE_LIMITS, Envelope, bank_file_lines
+from tillsweep.plans.banking.layout import FILE_PREFIX
 from tillsweep.plans.settlement.books import Books
 from tillsweep.plans.settlement.payouts import BatchLimits
 from tillsweep.plans.settlement.settle import Terms, settle
-from tillsweep.sources.documents import ONE_FILE, checked_tag
-from tillsweep.sources.outbox import deliver_documents, queue_documents
+from tillsweep.sources import outbox
+from tillsweep.sources.documents import ONE_FILE, checked_tag, day_prefix
 from tillsweep.sources.settings import Settings, read_payer
-from tillsweep.sources.store import Store
 
-_NOTE = "bank_files"
+log = logging.getLogger(__name__)
+
+_FILE_NAME = re.compile(rf"{FILE_PREFIX}_(?P<day>[0-9]{{8}})_(?P<tag>.+?)(-(?P<no>[0-9]+))?\.dat")
 
 
 @dataclass(frozen=True)
@@ -45,19 +56,64 @@ class Dispatch:
         folder = folder or settings.output_folder(books.store.root)
         return cls(Envelope.of(payer, settings), folder, checked_tag(tag), limits)
 
-    def files_sent(self, store: Store, day: date) -> int:
-        return store.notes.get(_NOTE, {}).get(f"{day} {self.tag}", 0)
+    def queue(self, books: Books, entries: DataFrame, day: date) -> None:
+        """Queue and register a settlement's files, under names that the day has never used."""
+        after = _last_number(books, self.folder, day, self.tag)
+        lines = bank_file_lines(entries, self.envelope, self.tag, bool(self.limits), after)
+        if staged := outbox.queue_documents(books.store, lines, self.folder, ONE_FILE):
+            books.register_files(register.describe_files(books.store.spark, staged))
+
+    def queue_anew(
+        self, books: Books, entries: DataFrame, days: list[date], by_batch: bool = False
+    ) -> None:
+        """Queue and register files of whole days, in place of all that the books have of `days`.
+
+        A file is theirs if it is registered, or holds no payment that their ledger lacks.
+        """
+        store, earlier = books.store, register.standing(books.bank_files())
+        lines = bank_file_lines(entries, self.envelope, self.tag, by_batch)
+        staged = outbox.queue_documents(store, lines, self.folder, ONE_FILE)
+        books.register_files(register.describe_files(store.spark, staged), withdrawing=days)
+        present = register.names_in(store.spark, self.folder, days)
+        if not present:
+            return
 
-    def note_files_sent(self, store: Store, day: date, count: int) -> None:
-        store.notes.setdefault(_NOTE, {})[f"{day} {self.tag}"] = count
+        successors = register.standing(books.bank_files()).where(F.col("business_date").isin(days))
+        successors = {row.file_name: row for row in successors.collect()}
+        registered = {row.file_name for row in earlier.select("file_name").collect()}
+        traced = register.trace_files(books, self.folder, present).collect()
+        payments = {row.file_name: row for row in traced}
+        for name in present:
+            old, new = payments.get(name), successors.get(name)
+            if old and not old.is_booked and name not in registered:
+                log.warning("%s holds payments that these books lack, and stays", name)
+            elif new and (not old or _spans(new, old.lowest, old.highest)):
+                outbox.allow_replacing(store, f"{self.folder}/{name}")
+            else:
+                outbox.queue_withdrawal(store, f"{self.folder}/{name}")
 
-    def queue(self, store: Store, entries: DataFrame, day: date) -> list[str]:
-        """Queue a settlement's files, numbered on from those that the day has under this tag."""
-        sent = self.files_sent(store, day)
-        lines = bank_file_lines(entries, self.envelope, self.tag, bool(self.limits), after=sent)
-        paths = queue_documents(store, lines, self.folder, ONE_FILE)
-        self.note_files_sent(store, day, sent + len(paths))
-        return paths
+
+def deliver(books: Books) -> list[str]:
+    """Deliver what is committed, and return the paths of the bank files that were still waiting.
+
+    One whose name has been taken by a file of other payments gets the next free number instead.
+    """
+    store = books.store
+    for target in outbox.blocked_targets(store):
+        folder, _, name = target.rpartition("/")
+        digits, tag = _FILE_NAME.fullmatch(name).group("day", "tag")
+        day = datetime.strptime(digits, "%d%m%Y").date()
+        number = _last_number(books, folder, day, tag) + 1
+        free = f"{day_prefix(FILE_PREFIX, day)}{tag}-{number}.dat"
+        log.warning("%s is taken, so its payments are published as %s", name, free)
+        outbox.readdress(store, target, f"{folder}/{free}")
+        books.rename_file(name, free)
+        report = f"{folder}/{day_prefix(summary.FILE_PREFIX, day)}{tag}.dat"
+        if report in outbox.undelivered(store).values():
+            summary.queue_summaries(books, [day], tag, folder)
+        store.commit()
+    delivered = outbox.deliver_documents(store)
+    return [path for path in delivered if _FILE_NAME.fullmatch(path.rpartition("/")[2])]
 
 
 def pay_and_publish(books: Books, terms: Terms, dispatch: Dispatch, as_of: datetime) -> list[str]:
@@ -65,9 +121,24 @@ def pay_and_publish(books: Books, terms: Terms, dispatch: Dispatch, as_of: datet
 
     It begins by delivering what a stopped step committed, and publishes nothing if nobody is paid.
     """
-    deliver_documents(books.store)
+    deliver(books)
     entries = settle(books, terms, as_of, dispatch.limits, capacity=FILE_LIMITS)
-    paths = dispatch.queue(books.store, entries, as_of.date())
+    dispatch.queue(books, entries, as_of.date())
     books.store.commit()
-    deliver_documents(books.store)
-    return paths
+    return deliver(books)
+
+
+def _spans(file: Row, lowest: str | None, highest: str | None) -> bool:
+    return file.first_lodgement_nr <= (lowest or "") and (highest or "") <= file.last_lodgement_nr
+
+
+def _last_number(books: Books, folder: str, day: date, tag: str) -> int:
+    """The day's highest file number under a tag, or 0.
+
+    The folder knows other stores' files, and the register those that have been sent and removed.
+    """
+    registered = books.bank_files().where(F.col("business_date") == day).select("file_name")
+    names = register.names_in(books.store.spark, folder, [day])
+    names += [name for (name,) in registered.collect()]
+    parsed = filter(None, map(_FILE_NAME.fullmatch, names))
+    return max((int(name["no"] or 1) for name in parsed if name["tag"] == tag), default=0)

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsweep.functions.accounts import bsb_text
@@ -10,12 +10,16 @@ from tillsweep.functions.rules import is_credit
 from tillsweep.operators.calendar import Period
 from tillsweep.plans.banking import records, reissue, summary
 from tillsweep.plans.banking.bank_file import Envelope, detail_line, footer_line, header_line
+from tillsweep.plans.banking.layout import FILE_PREFIX
 from tillsweep.plans.banking.publishing import Dispatch, pay_and_publish
 from tillsweep.plans.banking.recovery import recover_crashed_days
+from tillsweep.plans.banking.register import filed_entries
 from tillsweep.plans.defaults import AS_OF, FILE_TAG, SUMMARY_DATE, TO_DATE
 from tillsweep.plans.settlement.books import LEDGER, Books
+from tillsweep.plans.settlement.ledger import control_totals
 from tillsweep.plans.settlement.settle import Terms
-from tillsweep.sources.documents import read_documents
+from tillsweep.plans.settlement.snapshot import write_snapshot
+from tillsweep.sources.documents import day_of_name, read_documents
 from tillsweep.sources.scratch import work_folder
 from tillsweep.sources.settings import Settings, read_payer
 from tillsweep.sources.store import Store
@@ -59,6 +63,54 @@ def settle_and_publish(spark: SparkSession, source: Source, as_of: datetime = AS
     )
 
 
+def bank_file_register(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+    """One folder's bank files after a day of settlements with a change of store between them.
+
+    Each is read back beside the credits that the register assigns to it and the summary's trailer.
+    """
+    folder, snapshot, store_dir = (work_folder(spark, use) for use in ("bank", "snapshot", "books"))
+
+    def pay(books: Books) -> Books:
+        terms = Terms.check(books.tables)
+        pay_and_publish(books, terms, Dispatch.check(books, FILE_TAG, folder, terms=terms), as_of)
+        return books
+
+    write_snapshot(pay(Books.trial(spark, source)), snapshot)
+    tables = Tables(spark, snapshot)
+    Books.open(spark, tables, store_dir).load_feed()
+    pay(Books.open(spark, tables, store_dir))
+    books = pay(Books.open(spark, tables, store_dir))
+    today = Period(as_of.date(), as_of.date())
+    summary.print_summaries(books.ledger(), today, FILE_TAG, folder, books.bank_files())
+
+    published = (
+        records.payment_records(records.read_bank_files(spark, folder))
+        .groupBy("file_name", day_of_name(FILE_PREFIX).alias("day"))
+        .agg(
+            F.min("lodgement_nr").alias("first_lodgement_nr"),
+            F.max("lodgement_nr").alias("last_lodgement_nr"),
+            F.count_if(is_credit()).alias("credit_count"),
+            *control_totals(),
+        )
+    )
+    credits = filed_entries(books).where(is_credit())
+    booked = credits.groupBy("file_name").agg(F.sum("amount_cents").alias("booked_cents"))
+    trailers = (
+        read_documents(spark, folder, "*.txt")
+        .where(F.col("line").startswith(summary.BANK_FILE_LABEL))
+        .select(day_of_name(summary.FILE_PREFIX).alias("day"), F.col("line").alias("summary_line"))
+    )
+    file_no = F.row_number().over(Window.partitionBy("day").orderBy("first_lodgement_nr"))
+    return (
+        published.join(booked, "file_name", "left")
+        .join(trailers, "day", "left")
+        .select(
+            *(file_no.alias("file_no"), "file_name", "first_lodgement_nr", "last_lodgement_nr"),
+            *("credit_count", "credit_cents", "debit_cents", "booked_cents", "summary_line"),
+        )
+    )
+
+
 def crashed_day_recovery(spark: SparkSession, source: Source) -> DataFrame:
     """The days that crashed before their debit, and which of them could be completed."""
     books = Books.trial(spark, source)
@@ -93,8 +145,8 @@ def archive_payouts_by_account(spark: SparkSession, source: Source) -> DataFrame
 def banking_summary(spark: SparkSession, source: Source, day: date = SUMMARY_DATE) -> DataFrame:
     """Print a day's banking summary and return its credit, debit and total lines."""
     tables = open_tables(spark, source)
-    folder = work_folder(spark, "summaries")
-    lines = summary.print_summaries(tables.ledger, Period(day, day), FILE_TAG, folder)
+    folder, period = work_folder(spark, "summaries"), Period(day, day)
+    lines = summary.print_summaries(tables.ledger, period, FILE_TAG, folder, tables.bank_files)
     return lines.where(F.col("line_kind").isin("credit", "debit", "total")).drop("file_name")
 
 
@@ -104,7 +156,7 @@ def banking_summary_backfill(
     """Print the summaries of a whole period and describe each report as it was written."""
     tables = open_tables(spark, source)
     folder = work_folder(spark, "summaries")
-    summary.print_summaries(tables.ledger, period, FILE_TAG, folder)
+    summary.print_summaries(tables.ledger, period, FILE_TAG, folder, tables.bank_files)
     return summary.describe_reports(read_documents(spark, folder))
 
 
@@ -141,11 +193,8 @@ def ledger_for_date(spark: SparkSession, source: Source, day: date = SUMMARY_DAT
 
 
 def debit_credit_split(spark: SparkSession, source: Source) -> DataFrame:
-    """The ledger with each amount in a debit or a credit column."""
-    amount = F.col("amount_cents")
-    return open_tables(spark, source).ledger.withColumns(
-        {"debit_cents": F.when(~is_credit(), amount), "credit_cents": F.when(is_credit(), amount)}
-    )
+    """The ledger with each amount in a debit or a credit column, and no merchant on a debit."""
+    return summary.in_two_columns(open_tables(spark, source).ledger)
 
 
 def summary_lines(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,7 +6,7 @@ the day then fits a bank file, does it get its debit, its file and a new summary
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsweep.functions.nulls import present, total
@@ -15,15 +15,15 @@ from tillsweep.functions.times import day_of
 from tillsweep.operators.calendar import Period
 from tillsweep.operators.joins import lookup
 from tillsweep.plans.accounting.controls import payment_finding, payment_sides
-from tillsweep.plans.banking import layout, summary
-from tillsweep.plans.banking.bank_file import FILE_LIMITS, bank_file_lines
-from tillsweep.plans.banking.publishing import Dispatch
-from tillsweep.plans.banking.reissue import fits_a_record, withdraw_other_files
+from tillsweep.plans.banking.bank_file import FILE_LIMITS
+from tillsweep.plans.banking.layout import FILE_PREFIX
+from tillsweep.plans.banking.publishing import Dispatch, deliver
+from tillsweep.plans.banking.reissue import fits_a_record
+from tillsweep.plans.banking.summary import queue_summaries
 from tillsweep.plans.settlement import payouts
 from tillsweep.plans.settlement.books import LEDGER, Books
 from tillsweep.plans.settlement.ledger import payer_debits
-from tillsweep.sources.documents import IN_PARTS, ONE_FILE, dated_name, read_documents
-from tillsweep.sources.outbox import deliver_documents, queue_documents
+from tillsweep.sources.documents import day_of_name, read_documents
 from tillsweep.sources.scratch import materialize
 
 UNRECONCILED, UNFIT, COMPLETED = "unreconciled", "unfit", "completed"
@@ -31,16 +31,15 @@ UNRECONCILED, UNFIT, COMPLETED = "unreconciled", "unfit", "completed"
 
 def recover_crashed_days(books: Books, dispatch: Dispatch) -> DataFrame:
     """One row per crashed day, with what became of it. A completed day is crashed no longer."""
-    store = books.store
-    deliver_documents(store)
+    deliver(books)
     days = materialize(assess_crashed_days(books))
     completed = days.where(F.col("outcome") == COMPLETED)
     dates = completed.agg(F.collect_set("business_date")).first()[0]
     paths = _complete(books, dispatch, completed, dates) if dates else []
 
-    lengths = read_documents(store.spark, paths).groupBy("file_name").count()
-    named = days.withColumn("file_name", _name(layout.FILE_PREFIX, dispatch))
-    return named.join(lengths, "file_name", "left").select(
+    published = read_documents(books.store.spark, paths)
+    lengths = published.groupBy(day_of_name(FILE_PREFIX).alias("business_date")).count()
+    return days.join(lengths, "business_date", "left").select(
         *("business_date", "credit_count", "credit_cents", "outcome"),
         F.col("lodgement_nr").alias("debit_lodgement_nr"),
         F.col("count").alias("file_lines"),
@@ -89,25 +88,13 @@ def assess_crashed_days(books: Books) -> DataFrame:
 
 
 def _complete(books: Books, dispatch: Dispatch, days: DataFrame, dates: list[date]) -> list[str]:
-    store, folder, tag = books.store, dispatch.folder, dispatch.tag
     totals = days.withColumnRenamed("credit_cents", "amount_cents")
-    store.append(LEDGER, payer_debits(totals, dispatch.envelope.payer))
+    books.store.append(LEDGER, payer_debits(totals, dispatch.envelope.payer))
     books.forget_counter()
 
     period = Period(min(dates), max(dates))
     entries = books.ledger().where(period.covers("created_ts") & day_of("created_ts").isin(dates))
-    bank_files = bank_file_lines(entries, dispatch.envelope, tag)
-    paths = queue_documents(store, bank_files, folder, ONE_FILE)
-    names = days.select(_name(summary.FILE_PREFIX, dispatch).alias("file_name"))
-    reports = summary.summary_lines(entries, period, tag)
-    queue_documents(store, lookup(reports, names, "file_name", "left_semi"), folder, IN_PARTS)
-    for day in dates:
-        dispatch.note_files_sent(store, day, 1)
-    withdraw_other_files(store.spark, folder, dates, keep=paths)
-    store.commit()
-    deliver_documents(store)
-    return paths
-
-
-def _name(prefix: str, dispatch: Dispatch) -> Column:
-    return dated_name(prefix, F.col("business_date"), dispatch.tag)
+    dispatch.queue_anew(books, entries, dates)
+    queue_summaries(books, dates, dispatch.tag, dispatch.folder)
+    books.store.commit()
+    return deliver(books)

@@ -1,31 +1,19 @@
 """Republishing past bank files from the ledger, without ever sending an unsound one."""
 
-from collections.abc import Collection, Iterable
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsweep.functions.accounts import has_sound_account
 from tillsweep.functions.rules import CREDIT_CODE, DEBIT_CODE
 from tillsweep.functions.text import is_digits
 from tillsweep.functions.times import day_of
-from tillsweep.plans.banking.bank_file import bank_file_lines
-from tillsweep.plans.banking.layout import DETAIL, FILE_PREFIX, FOOTER
-from tillsweep.plans.banking.publishing import Dispatch
+from tillsweep.plans.banking.layout import DETAIL, FOOTER
+from tillsweep.plans.banking.publishing import Dispatch, deliver
 from tillsweep.plans.banking.records import payment_records
 from tillsweep.plans.settlement.books import Books
 from tillsweep.plans.settlement.ledger import control_totals, with_batch_no
 from tillsweep.plans.settlement.payouts import LODGEMENT_DIGITS
-from tillsweep.sources.documents import (
-    ONE_FILE,
-    dated_name,
-    publish_documents,
-    read_documents,
-    withdraw,
-)
-from tillsweep.sources.files import Files
-from tillsweep.sources.outbox import deliver_documents
+from tillsweep.sources.documents import read_documents
 from tillsweep.sources.store import Table
 
 UNFIT_ENTRIES, UNBALANCED = "unfit_entries", "unbalanced"
@@ -85,37 +73,17 @@ def withheld_days(books: Books) -> DataFrame:
 def reissue_bank_files(books: Books, dispatch: Dispatch, by_batch: bool = False) -> DataFrame:
     """Publish every sound day, in one file or one per batch, and return the records read back.
 
-    All earlier files of a day make way, so no payment is ever in the folder twice. Those of a day
-    that has turned unsound are withdrawn. A day that is only too large keeps the files it has.
+    The books' earlier files of a day make way once the new ones are in place, so a stop leaves no
+    payment out, and the next job leaves none in twice. Those of a day that has turned unsound are
+    withdrawn. A day that is only too large keeps the files it has.
     """
-    store, ledger, folder = books.store, books.ledger(), dispatch.folder
-    deliver_documents(store)
+    store, ledger = books.store, books.ledger()
+    deliver(books)
     store.clear(REISSUE_DAYS)
     screened = store.append(REISSUE_DAYS, screen_days(ledger, by_batch))
-    day = F.col("business_date")
-    days = screened.withColumn("name", dated_name(FILE_PREFIX, day, dispatch.tag)).collect()
-    sound = [row for row in days if not row.withheld_reason]
-    unsound = [row for row in days if row.withheld_reason in (UNFIT_ENTRIES, UNBALANCED)]
-    # Noted first, so that a settlement after a stopped reissue takes none of its names.
-    for row in sound:
-        taken = max(row.file_count, dispatch.files_sent(store, row.business_date))
-        dispatch.note_files_sent(store, row.business_date, taken)
+    day, reason = F.col("business_date"), F.col("withheld_reason")
+    affected = screened.where(reason.isNull() | reason.isin(UNFIT_ENTRIES, UNBALANCED))
+    entries = ledger.join(screened.where(reason.isNull()), day_of("created_ts") == day, "left_semi")
+    dispatch.queue_anew(books, entries, [d for (d,) in affected.select(day).collect()], by_batch)
     store.commit()
-
-    replaced = [f"{folder}/{row.name}" for row in sound if row.file_count == 1]
-    withdraw_other_files(store.spark, folder, [r.business_date for r in sound + unsound], replaced)
-    sound_days = screened.where(F.isnull("withheld_reason"))
-    entries = ledger.join(sound_days, day_of("created_ts") == day, "left_semi")
-    lines = bank_file_lines(entries, dispatch.envelope, dispatch.tag, by_batch)
-    return payment_records(read_documents(store.spark, publish_documents(lines, folder, ONE_FILE)))
-
-
-def withdraw_other_files(
-    spark: SparkSession, folder: str, days: Iterable[date], keep: Collection[str]
-) -> None:
-    """Withdraw the days' bank files under any tag, but for those about to be replaced."""
-    files = Files(spark, folder)
-    prefixes = tuple(f"{FILE_PREFIX}_{day:%d%m}{day.year:04d}_" for day in days)
-    for name in files.names(folder):
-        if name.startswith(prefixes) and f"{folder}/{name}" not in keep:
-            withdraw(files, f"{folder}/{name}")
+    return payment_records(read_documents(store.spark, deliver(books)))

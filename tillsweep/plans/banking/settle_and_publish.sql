@@ -1,19 +1,9 @@
-WITH morning AS ${lodgement_numbers}, afternoon AS (
-    WITH run AS (SELECT DATE '2024-02-28' AS business_date), backlog AS (
-        SELECT * FROM ${ingest_new_transactions} a
-        WHERE is_new OR NOT EXISTS (
-            FROM morning m JOIN terminals t USING (merchant_id)
-            WHERE t.terminal_id = a.terminal_id AND m.lodgement_nr IS NOT NULL
-        )
-    ), taken AS (SELECT count(lodgement_nr) + sign(count(lodgement_nr)) AS numbers FROM morning)
-    SELECT p.* REPLACE ((lodgement_nr::BIGINT + numbers)::VARCHAR AS lodgement_nr)
-    FROM ${payouts_of_day} p, taken
-), entries AS (
-    (WITH payouts AS (FROM morning) SELECT 'AM' AS tag, * FROM ${entries_of_payouts})
+WITH sessions AS ${morning_and_afternoon}, entries AS (
+    (WITH payouts AS (FROM sessions WHERE session = 1) SELECT 'AM' AS tag, * FROM ${entries_of_payouts})
     UNION ALL
-    (WITH payouts AS (FROM afternoon) SELECT 'PM' AS tag, * FROM ${entries_of_payouts})
+    (WITH payouts AS (FROM sessions WHERE session = 2) SELECT 'PM' AS tag, * FROM ${entries_of_payouts})
 ), stamps AS (
-    SELECT lodgement_nr, txn_count FROM (FROM morning UNION ALL FROM afternoon)
+    SELECT lodgement_nr, txn_count FROM sessions
 )
 SELECT 'DS_28022024_' || tag || '.dat' AS file_name,
     1 + row_number() OVER (PARTITION BY tag ORDER BY lodgement_nr) AS line_no,

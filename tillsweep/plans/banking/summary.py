@@ -1,10 +1,13 @@
 """The daily banking summary: every credit and debit of a day, then the totals.
 
-It is printed from the ledger alone, so any past day can be reprinted, and a whole period takes
-the same single pass as one day.
+Its figures come from the ledger alone, so any past day can be reprinted, and a whole period takes
+the same single pass as one day. The register supplies the names of the day's bank files.
 """
 
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import cache
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +21,11 @@ from tillsweep.functions.times import day_of
 from tillsweep.operators.calendar import Period
 from tillsweep.operators.ordered import NullsLast, OrderedGroups, position
 from tillsweep.plans.banking import layout
+from tillsweep.plans.banking.register import standing
+from tillsweep.plans.settlement.books import Books
 from tillsweep.plans.settlement.ledger import control_totals
-from tillsweep.sources.documents import IN_PARTS, dated_name, publish_documents
+from tillsweep.sources.documents import IN_PARTS, dated_name, day_of_name, publish_documents
+from tillsweep.sources.outbox import queue_documents
 from tillsweep.sources.scratch import materialize
 
 FILE_PREFIX = "DailyBankingSummary"
@@ -41,12 +47,28 @@ def entry_kind() -> Column:
     return F.when(is_credit(), "credit").otherwise("debit")
 
 
+def payee_id() -> Column:
+    """A debit shows no id, since its id is the payer's and could pass for a merchant's."""
+    return F.when(is_credit(), F.col("merchant_id"))
+
+
+def in_two_columns(ledger: DataFrame) -> DataFrame:
+    """Entries as the summary shows them: with the amount as `debit_cents` or `credit_cents`."""
+    amount = F.col("amount_cents")
+    return ledger.withColumns(
+        {
+            "merchant_id": payee_id(),
+            "debit_cents": F.when(~is_credit(), amount),
+            "credit_cents": F.when(is_credit(), amount),
+        }
+    )
+
+
 @cache
 def entry_line() -> Column:
-    """A debit shows no id, since its id is the payer's and could pass for a merchant's."""
     return F.concat_ws(
         "  ",
-        left_aligned(F.when(is_credit(), F.col("merchant_id")), COLUMNS["Merchant ID"]),
+        left_aligned(payee_id(), COLUMNS["Merchant ID"]),
         fitted(F.col("title"), COLUMNS["Merchant Name"]),
         F.concat(left_aligned(bsb_text(), 7), left_aligned(F.col("account_nr"), 10)),
         F.when(is_credit(), blanks(COLUMNS["Debit"])),
@@ -61,52 +83,80 @@ def daily_totals(entries: DataFrame, period: Period) -> DataFrame:
     return days.join(totals, "report_date", "left").fillna(0)
 
 
-def summary_lines(ledger: DataFrame, period: Period, tag: str) -> DataFrame:
-    """(file_name, line_no, line_kind, line) of one complete report per day of the period."""
-    # Copies of an entry tie on everything else; the stored id lets even those be cut into slices.
-    entries = materialize(
-        entries_of(ledger, period).select(
-            "report_date",
-            "tran_code",
-            "amount_cents",
-            "lodgement_nr",
-            entry_line().alias("line"),
-            F.monotonically_increasing_id().alias("entry_id"),
+@dataclass(frozen=True)
+class Summaries:
+    """The reports of a period, complete but for the names of their bank files."""
+
+    body: DataFrame
+    totals: DataFrame
+
+    @classmethod
+    def of(cls, ledger: DataFrame, period: Period) -> Self:
+        # Copies of an entry tie on all else; the stored id lets even those be cut into slices.
+        entries = materialize(
+            entries_of(ledger, period).select(
+                "report_date",
+                "tran_code",
+                "amount_cents",
+                "lodgement_nr",
+                entry_line().alias("line"),
+                F.monotonically_increasing_id().alias("entry_id"),
+            )
         )
-    )
-    order = NullsLast("lodgement_nr"), "line", "entry_id"
-    body = (
-        OrderedGroups.of(entries, ["report_date"], order)
-        .measure(position=position())
-        .rows.select(
-            "report_date",
-            (F.col("position") + HEAD_LINES).alias("line_no"),
-            entry_kind().alias("line_kind"),
-            "line",
+        order = NullsLast("lodgement_nr"), "line", "entry_id"
+        body = (
+            OrderedGroups.of(entries, ["report_date"], order)
+            .measure(position=position())
+            .rows.select(
+                "report_date",
+                (F.col("position") + HEAD_LINES).alias("line_no"),
+                entry_kind().alias("line_kind"),
+                "line",
+            )
         )
-    )
-    day = F.col("report_date")
-    frames = daily_totals(entries, period).select(day, F.inline(_frame(day, tag)))
-    name = dated_name(FILE_PREFIX, day, tag).alias("file_name")
-    return body.unionByName(frames).select(name, "line_no", "line_kind", "line")
-
-
-def print_summaries(ledger: DataFrame, period: Period, tag: str, folder: str) -> DataFrame:
+        return cls(body, daily_totals(entries, period))
+
+    def lines(self, tag: str, bank_files: DataFrame | None = None) -> DataFrame:
+        """(file_name, line_no, line_kind, line) of one complete report per day.
+
+        One trailer line names all the day's files in the register, whatever their tags, in the
+        order of their payments. A day without any names the file that it would have under `tag`.
+        """
+        day = F.col("report_date")
+        totals, names = self.totals, dated_name(layout.FILE_PREFIX, day, tag)
+        if bank_files is not None:
+            totals = totals.join(_names_by_day(bank_files), "report_date", "left")
+            names = F.coalesce("names", names)
+        frames = totals.select(day, F.inline(_frame(day, names)))
+        name = dated_name(FILE_PREFIX, day, tag).alias("file_name")
+        return self.body.unionByName(frames).select(name, "line_no", "line_kind", "line")
+
+
+def print_summaries(
+    ledger: DataFrame, period: Period, tag: str, folder: str, bank_files: DataFrame | None = None
+) -> DataFrame:
     """Publish the period's reports, leaving those of other days alone, and return their lines."""
-    lines = summary_lines(ledger, period, tag)
+    lines = Summaries.of(ledger, period).lines(tag, bank_files)
     publish_documents(lines, folder, IN_PARTS)
     return lines
 
 
+def queue_summaries(books: Books, days: list[date], tag: str, folder: str) -> None:
+    """Queue the reports of some days, to be delivered after the books' next commit."""
+    entries = books.ledger().where(day_of("created_ts").isin(days))
+    reports = Summaries.of(entries, Period(min(days), max(days)))
+    wanted = replace(reports, totals=reports.totals.where(F.col("report_date").isin(days)))
+    queue_documents(books.store, wanted.lines(tag, books.bank_files()), folder, IN_PARTS)
+
+
 def describe_reports(lines: DataFrame) -> DataFrame:
     """The date, length and total line of each report among the lines of written summaries."""
-    printed_date = F.substring("file_name", len(FILE_PREFIX) + 2, len("ddMMyyyy"))
     total_line = F.when(F.col("line").startswith(TOTAL_LABEL), F.col("line"))
     return (
         lines.groupBy("file_name")
         .agg(F.count("*").alias("line_count"), F.max(total_line).alias("total_line"))
         .select(
-            F.to_date(printed_date, "ddMMyyyy").alias("report_date"),
+            day_of_name(FILE_PREFIX).alias("report_date"),
             F.col("file_name").alias("report_name"),
             "line_count",
             "total_line",
@@ -119,11 +169,17 @@ def _money(name: str) -> Column:
     return right_aligned(dollar_text(F.col(name)), COLUMNS["Credit"])
 
 
-def _frame(day: Column, tag: str) -> Column:
+def _names_by_day(bank_files: DataFrame) -> DataFrame:
+    files = F.sort_array(F.collect_list(F.struct("first_lodgement_nr", "file_name")))
+    by_day = standing(bank_files).groupBy(F.col("business_date").alias("report_date"))
+    return by_day.agg(F.array_join(files["file_name"], ", ").alias("names"))
+
+
+def _frame(day: Column, bank_file_names: Column) -> Column:
     """The lines above and below the entries, for a row of daily totals."""
     rule_no = F.col("record_count") + HEAD_LINES + 1
     totals = F.concat(F.lit(TOTAL_LABEL), _money("debit_cents"), blanks(2), _money("credit_cents"))
-    bank_file = F.concat(F.lit(BANK_FILE_LABEL), dated_name(layout.FILE_PREFIX, day, tag))
+    bank_file = F.concat(F.lit(BANK_FILE_LABEL), bank_file_names)
     return F.concat(
         numbered(heading(TITLE, day, COLUMNS), "heading", F.lit(1)),
         numbered([TOTAL_RULE], "rule", rule_no),

@@ -13,6 +13,7 @@ FIRST_TRADING_DAY = date(2023, 12, 1)
 TO_DATE = Period(FIRST_TRADING_DAY, TODAY)
 TO_MONTH_END = Period(FIRST_TRADING_DAY, MONTH_END_AS_OF.date())
 MISSED_DAYS = Period(date(2024, 2, 27), MONTH_END_AS_OF.date())
+PAST_MONTHS = Period(FIRST_TRADING_DAY, date(2024, 1, 31))
 
 # The days from which the models' inputs are held back, to test them.
 VERDICTS_HELD_FROM = date(2024, 2, 20)

@@ -1,13 +1,15 @@
 """The scheme's books: the input tables as they stood, plus all that the store has recorded since.
 
-History is never copied or rewritten. Settled transactions do not change, so they are only ever
-appended; the unsettled ones are few, and each settlement divides them into those it stamped and
-those it carries forward. A day therefore writes as much as its backlog, not as the history, and
-reading the transaction table needs no join unless a repair has withdrawn stamps.
+Settled transactions do not change, so they are only appended until their month is closed. The
+unsettled ones are few, and each settlement divides them into those it stamped and those it
+carries forward. A day therefore writes as much as its backlog, not as the history, and reading
+the transaction table needs no join unless a repair has withdrawn stamps.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +24,9 @@ from tillsweep.plans.settlement.payouts import BAD_ACCOUNT, is_paid
 from tillsweep.sources import schemas
 from tillsweep.sources.scratch import work_folder
 from tillsweep.sources.store import Store, Table
-from tillsweep.sources.tables import Source, Tables, open_tables
+from tillsweep.sources.tables import Source, Tables, empty_table, open_tables, with_archives
 
-# Transactions stamped by the store's settlements.
+# Live transactions stamped by the store's settlements and, once it has closed a month, all others.
 SETTLED = Table("settled", schemas.TRANSACTIONS)
 # Transactions that the last settlement left unpaid.
 CARRIED = Table("carried", schemas.TRANSACTIONS, key=("txn_id",))
@@ -59,7 +61,15 @@ RELEASED = Table(
         "merchant_id": "bigint",
     },
 )
+# The whole register of bank files, from the store's first change to it.
+BANK_FILES = Table("bank_files", schemas.BANK_FILES)
 _COUNTER_NOTE = "last_counter"
+_CLOSED_NOTE = "closed_months"
+
+
+def archive_table(month: date) -> Table:
+    """The transactions that the store has archived for a month, in Parquet folders of their own."""
+    return Table(f"archive_{month:%Y_%m}", schemas.TRANSACTIONS)
 
 
 @dataclass(frozen=True)
@@ -82,29 +92,46 @@ class Books:
         if self.store.has(CARRIED):
             carried = self.store.read(CARRIED)
         else:
-            carried = self.tables.transactions.where(~is_settled())
+            carried = self.tables.live_transactions.where(~is_settled())
         return carried.unionByName(self.store.read(ADDED))
 
     def ever_stamped(self) -> DataFrame:
         """Transactions under every stamp they have borne, withdrawn ones included."""
-        return self.tables.transactions.where(is_settled()).unionByName(self.store.read(SETTLED))
+        return with_archives(self._live_stamped(), self.archives())
 
     def settled(self) -> DataFrame:
-        withdrawn = self.store.read(RELEASED).withColumnRenamed("old_lodgement_nr", "lodgement_nr")
-        standing = self.ever_stamped().join(withdrawn, ["txn_id", "lodgement_nr"], "left_anti")
-        return standing.select(*schemas.TRANSACTIONS)
+        return with_archives(self._live_settled(), self.archives())
 
     def transactions(self) -> DataFrame:
-        return self.settled().unionByName(self.unsettled())
+        """All loaded transactions, whether live or in a closed month."""
+        return with_archives(self.live_transactions(), self.archives())
+
+    def live_transactions(self) -> DataFrame:
+        return self._live_settled().unionByName(self.unsettled())
+
+    def archives(self) -> list[DataFrame]:
+        """The tables, if any, that hold the transactions of closed months."""
+        return [*self.tables.archives, *self._stored_archives()]
+
+    def archived(self, month: date | None = None) -> DataFrame:
+        """Archived transactions with their `archive_month`. For one month no other is opened."""
+        nothing = empty_table(self.store.spark, schemas.ARCHIVE)
+        rows = reduce(lambda a, b: a.unionByName(b), self.archives(), nothing)
+        return rows if month is None else rows.where(F.col("archive_month") == month.replace(day=1))
 
     def stored_transactions(self) -> DataFrame:
         """The transactions that lie in the store itself, which include all that it loaded."""
         settled, carried, added = (self.store.read(table) for table in (SETTLED, CARRIED, ADDED))
-        return settled.unionByName(carried).unionByName(added)
+        live = settled.unionByName(carried).unionByName(added)
+        return with_archives(live, self._stored_archives())
 
     def ledger(self) -> DataFrame:
         return self.tables.ledger.unionByName(self.store.read(LEDGER))
 
+    def bank_files(self) -> DataFrame:
+        """The register: a row for every bank file published from these books, by any store."""
+        return self.store.read(BANK_FILES) if self.store.has(BANK_FILES) else self.tables.bank_files
+
     def quarantine(self) -> DataFrame:
         """The feed rows that loads have rejected, each with its reason."""
         return self.store.read(QUARANTINE)
@@ -167,6 +194,29 @@ class Books:
             leaving = paid.join(added, "txn_id", "left_anti")
             self.store.upsert(CARRIED, joining.unionByName(leaving), delete_if=is_settled())
 
+    def move_to_archive(self, numbers: DataFrame, month: date) -> None:
+        """Divide the live stamped transactions: those with one of the distinct numbers leave."""
+        leaving = numbers.withColumn("leaves", F.lit(True))
+        marked = lookup(self._live_stamped(), leaving, "lodgement_nr", "left")
+        self.store.clear(SETTLED)
+        self.store.divide(marked, F.col("leaves"), met=archive_table(month), unmet=SETTLED)
+        self.store.notes[_CLOSED_NOTE] = sorted(map(str, {*self._closed_months(), month}))
+
+    def register_files(self, files: DataFrame, withdrawing: Sequence[date] = ()) -> None:
+        """Add bank files to the register, and mark all earlier ones of some days as withdrawn."""
+        if withdrawing or not self.store.has(BANK_FILES):
+            withdrawn = F.col("withdrawn") | F.col("business_date").isin(*withdrawing)
+            files = self.bank_files().withColumn("withdrawn", withdrawn).unionByName(files)
+            self.store.clear(BANK_FILES)
+        self.store.append(BANK_FILES, files)
+
+    def rename_file(self, name: str, new_name: str) -> None:
+        is_meant = (F.col("file_name") == name) & ~F.col("withdrawn")
+        renamed = F.when(is_meant, new_name).otherwise(F.col("file_name"))
+        files = self.bank_files().withColumn("file_name", renamed)
+        self.store.clear(BANK_FILES)
+        self.store.append(BANK_FILES, files)
+
     def noted_counter(self, day: date) -> int | None:
         """The day's last lodgement counter, if the store's latest booking was on that day."""
         return self.store.notes.get(_COUNTER_NOTE, {}).get(str(day))
@@ -176,3 +226,23 @@ class Books:
 
     def forget_counter(self) -> None:
         self.store.notes.pop(_COUNTER_NOTE, None)
+
+    def _closed_months(self) -> list[date]:
+        return [date.fromisoformat(month) for month in self.store.notes.get(_CLOSED_NOTE, [])]
+
+    def _stored_archives(self) -> list[DataFrame]:
+        return [
+            self.store.read(archive_table(month)).withColumn("archive_month", F.lit(month))
+            for month in self._closed_months()
+        ]
+
+    def _live_stamped(self) -> DataFrame:
+        stored = self.store.read(SETTLED)
+        if self._closed_months():
+            return stored
+        return self.tables.live_transactions.where(is_settled()).unionByName(stored)
+
+    def _live_settled(self) -> DataFrame:
+        withdrawn = self.store.read(RELEASED).withColumnRenamed("old_lodgement_nr", "lodgement_nr")
+        standing = self._live_stamped().join(withdrawn, ["txn_id", "lodgement_nr"], "left_anti")
+        return standing.select(*schemas.TRANSACTIONS)

@@ -18,15 +18,15 @@ from tillsweep.functions.times import wall_clock
 from tillsweep.operators.calendar import Period
 from tillsweep.operators.parallel import in_parallel
 from tillsweep.plans.banking.bank_file import FILE_LIMITS
-from tillsweep.plans.banking.publishing import Dispatch
-from tillsweep.plans.banking.summary import summary_lines
+from tillsweep.plans.banking.publishing import Dispatch, deliver
+from tillsweep.plans.banking.summary import Summaries
 from tillsweep.plans.settlement import runs
 from tillsweep.plans.settlement.books import Books
 from tillsweep.plans.settlement.payouts import BatchLimits
 from tillsweep.plans.settlement.runs import Run
 from tillsweep.plans.settlement.settle import Terms, settle
 from tillsweep.sources.documents import IN_PARTS, checked_tag
-from tillsweep.sources.outbox import deliver_documents, queue_documents
+from tillsweep.sources.outbox import queue_documents
 from tillsweep.sources.store import Store, log_write
 from tillsweep.sources.tables import Source, Tables, open_tables
 
@@ -75,7 +75,7 @@ class DailySettlement:
         books = self.books()
         run = runs.open_run(books, as_of, retry)
         try:
-            deliver_documents(books.store)
+            deliver(books)
             if run.admitted:
                 self._load_and_settle(books, as_of, only_delivered)
         except Exception as error:
@@ -84,7 +84,7 @@ class DailySettlement:
             raise
         if run.admitted:
             close(books.store, runs.SUCCESS, runs.SUCCESS_REMARKS)
-            deliver_documents(books.store)
+            deliver(books)
         else:
             close(books.store, runs.FAILURE, runs.REFUSAL_REMARKS)
         return run
@@ -92,7 +92,7 @@ class DailySettlement:
     def catch_up(self, period: Period) -> list[Run]:
         """Run the period's unfinished days in order, each on the feed as it stood that evening."""
         books = self.books()
-        deliver_documents(books.store)
+        deliver(books)
         days = runs.unfinished_days(books, period)
         evenings = (datetime(day.year, day.month, day.day, RUN_HOUR) for day in days)
         return [self.run(as_of, retry=True, only_delivered=True) for as_of in evenings]
@@ -107,12 +107,13 @@ class DailySettlement:
             screened = screened.where(delivered.isNull() | (delivered <= wall_clock(as_of)))
         books.load(screened)
         entries = settle(books, terms, as_of, self.limits, capacity=FILE_LIMITS)
-
-        def queue_summary() -> None:
-            summary = summary_lines(books.ledger(), Period(day, day), self.tag)
-            queue_documents(books.store, summary, dispatch.folder, IN_PARTS)
-
-        in_parallel(self.spark, lambda: dispatch.queue(books.store, entries, day), queue_summary)
+        _, summary = in_parallel(
+            self.spark,
+            lambda: dispatch.queue(books, entries, day),
+            lambda: Summaries.of(books.ledger(), Period(day, day)),
+        )
+        lines = summary.lines(self.tag, books.bank_files())
+        queue_documents(books.store, lines, dispatch.folder, IN_PARTS)
 
     @cached_property
     def _tables(self) -> Tables:

@@ -18,8 +18,17 @@ from tillsweep.operators.calendar import Period
 from tillsweep.operators.joins import sum_by_merchant
 from tillsweep.plans.banking.bank_file import FILE_LIMITS
 from tillsweep.plans.banking.records import payment_records, read_bank_files, validate_files
-from tillsweep.plans.defaults import AS_OF, FILE_TAG, MISSED_DAYS, MONTH_END_AS_OF, TODAY
+from tillsweep.plans.defaults import (
+    AS_OF,
+    FILE_TAG,
+    MISSED_DAYS,
+    MONTH_END_AS_OF,
+    PAST_MONTHS,
+    TODAY,
+)
+from tillsweep.plans.fraud.breaks import card_history
 from tillsweep.plans.settlement import ledger, payouts, runs
+from tillsweep.plans.settlement.archive import close_month, placed_transactions
 from tillsweep.plans.settlement.books import LEDGER, PAYOUTS, SETTLED, Books
 from tillsweep.plans.settlement.daily import DailySettlement
 from tillsweep.plans.settlement.drills import killed_after
@@ -145,6 +154,21 @@ def live_books_analysis(
     return before.unionByName(after_daily).unionByName(positions("after_month_end"))
 
 
+def settled_history_archive(
+    spark: SparkSession, source: Source, months: Period = PAST_MONTHS
+) -> DataFrame:
+    """Where each transaction lies after past months were closed and the feed loaded again."""
+    tables, store_dir = open_tables(spark, source), work_folder(spark, "books")
+    for month in months.month_starts():
+        close_month(Books.open(spark, tables, store_dir), month)
+    Books.open(spark, tables, store_dir).load_feed()
+
+    placed = placed_transactions(Books.open(spark, tables, store_dir))
+    columns = "txn_id", "archive_month", "card_id", "amount_cents", "lodgement_nr"
+    cardless = placed.where(F.isnull("card_id")).select(*columns, F.lit(False).alias("is_break"))
+    return card_history(placed).select(*cardless.columns).unionByName(cardless)
+
+
 def run_guard(spark: SparkSession, source: Source) -> DataFrame:
     """Each logged run as admitted or refused by the once-a-day rule."""
     return runs.audit_guard(open_tables(spark, source).run_log)

@@ -1,42 +1,55 @@
 """The books as they stand: as tables for any analysis, or written out as a new input folder."""
 
 from copy import copy
+from functools import partial
 
+from tillsweep.errors import StorageError
+from tillsweep.operators.parallel import in_parallel
+from tillsweep.plans.banking.publishing import deliver
 from tillsweep.plans.settlement.books import Books
 from tillsweep.plans.settlement.runs import run_log
 from tillsweep.sources.files import Files
-from tillsweep.sources.schemas import INPUT_TABLES
+from tillsweep.sources.schemas import CARRIED_TABLES, INPUT_TABLES
 from tillsweep.sources.tables import Tables, read_table
 
 
 def live_tables(books: Books) -> Tables:
-    """The input tables with the transactions, ledger and run log of the books in their place.
+    """The input tables with those that the books have changed in their place.
 
     Nothing is copied. They show the one commit that the books were opened at, whatever runs later.
     """
     tables = copy(books.tables)
     tables.transactions = books.transactions()
+    tables.live_transactions = books.live_transactions()
+    tables.archives = books.archives()
     tables.ledger = books.ledger()
     tables.run_log = run_log(books)
+    tables.bank_files = books.bank_files()
     return tables
 
 
 def write_snapshot(books: Books, folder: str) -> None:
-    """Write all tables as they now stand into a folder that must not hold them yet.
+    """Write all tables as they now stand into a folder that must not hold any of them yet.
 
     The result can replace the input folder under a new, empty store, which is how a store that
-    has grown old is retired.
+    has grown old is retired. The register of bank files and the closed months go with it, and
+    documents that the old store still owes are delivered first. The transactions are written
+    last, so no job can run on a snapshot that was stopped.
     """
-    source = books.tables
-    target = Tables(source.spark, folder)
-    files = Files(source.spark, source.folder)
-    tables = {
-        name: read_table(source.spark, source.path(name), schema)
-        for name, schema in INPUT_TABLES.items()
-        if files.exists(source.path(name))
-    }
-    tables.update(
-        card_txns=books.transactions(), ledger_entries=books.ledger(), run_log=run_log(books)
-    )
-    for name, rows in tables.items():
-        rows.write.parquet(target.path(name))
+    spark, source = books.store.spark, books.tables
+    target = Tables(spark, folder)
+    for path in map(target.path, (*INPUT_TABLES, *CARRIED_TABLES)):
+        if Files(spark, path).exists(path):
+            raise StorageError(f"{path} exists already")
+    deliver(books)
+
+    changed = {"ledger_entries": books.ledger(), "run_log": run_log(books)}
+    writers = {name: rows.write for name, rows in changed.items()}
+    writers["bank_files"] = books.bank_files().write
+    if books.archives():
+        writers["archived_txns"] = books.archived().write.partitionBy("archive_month")
+    for name in INPUT_TABLES.keys() - {"card_txns", *writers}:
+        if Files(spark, source.folder).exists(source.path(name)):
+            writers[name] = read_table(spark, source.path(name), INPUT_TABLES[name]).write
+    in_parallel(spark, *(partial(w.parquet, target.path(name)) for name, w in writers.items()))
+    books.live_transactions().write.parquet(target.path("card_txns"))

@@ -8,6 +8,7 @@ parts, and no task writes more than a part of it; `cat NAME/*/*.txt` prints it i
 import re
 from contextlib import ExitStack
 from dataclasses import dataclass
+from datetime import date
 from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,6 +22,11 @@ from tillsweep.sources.schemas import LINES
 from tillsweep.sources.tables import empty_table
 
 SUPERSEDED_FOLDER = "_superseded"
+# On a local disk Hadoop keeps a checksum beside each file, and would refuse one that was edited.
+_AS_ON_DISK = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -48,6 +54,17 @@ def dated_name(prefix: str, day: Column, tag: str, number: Column | None = None)
     return F.concat(F.lit(f"{prefix}_"), F.date_format(day, "ddMMyyyy"), ending, F.lit(".dat"))
 
 
+def day_prefix(prefix: str, day: date) -> str:
+    """How the names of a day's documents of one kind begin."""
+    return f"{prefix}_{day:%d%m}{day.year:04d}_"
+
+
+def day_of_name(prefix: str) -> Column:
+    """The date in `file_name`, or null if it holds none."""
+    digits = F.regexp_extract("file_name", f"^{prefix}_([0-9]{{8}})_", 1)
+    return F.regexp_replace(digits, "(..)(..)(....)", "$3-$2-$1").try_cast("date")
+
+
 def stage_documents(lines: DataFrame, staging: str, shape: Shape) -> dict[str, str]:
     """Write any number of documents to a new folder; returns where each name's text lies."""
     keys = ["file_name"]
@@ -98,11 +115,6 @@ def put_in_place(files: Files, staged: str, target: str) -> None:
             files.move(earlier, target)
 
 
-def withdraw(files: Files, path: str) -> None:
-    """Take a document out of sight, but keep it."""
-    files.move(path, _superseded(files, path))
-
-
 def publish_documents(lines: DataFrame, folder: str, shape: Shape) -> list[str]:
     """Write documents into a folder, in place of those of the same names; returns their paths."""
     files = Files(lines.sparkSession, folder)
@@ -122,7 +134,8 @@ def read_documents(spark: SparkSession, paths: str | list[str], pattern: str = "
     """
     if not paths:
         return empty_table(spark, LINES)
-    text = spark.read.text(paths, recursiveFileLookup=True, pathGlobFilter=pattern).select(
+    reader = spark.read.options(**_AS_ON_DISK)
+    text = reader.text(paths, recursiveFileLookup=True, pathGlobFilter=pattern).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line"),
@@ -149,5 +162,16 @@ def read_documents(spark: SparkSession, paths: str | list[str], pattern: str = "
     )
 
 
+def read_whole(spark: SparkSession, paths: list[str], most_bytes: int) -> DataFrame:
+    """(file_name, content) of single files, staged or in place. Larger ones have null content."""
+    if not paths:
+        return empty_table(spark, {"file_name": "string", "content": "binary"})
+    files = spark.read.options(**_AS_ON_DISK).load(paths, "binaryFile")
+    name = F.regexp_extract("path", r"(?:/file_name=(?=[^/]+/[^/]+$)|/(?=[^/]+$))([^/]+)", 1)
+    fits = F.col("length") <= most_bytes
+    unread = files.where(~fits).withColumn("content", F.lit(None))
+    return files.where(fits).union(unread).select(name.alias("file_name"), "content")
+
+
 def _superseded(files: Files, path: str) -> str:
     return f"{files.parent(path)}/{SUPERSEDED_FOLDER}/{unique_name(PurePosixPath(path).name)}"

@@ -2,30 +2,100 @@
 
 A job queues its documents out of sight, commits, and then delivers them. If it stops between
 the last two steps, the queue is part of the commit and the next delivery finishes the work.
+
+A report takes the place of its earlier edition. A single file may hold payments, so it displaces
+only what the job has named, and whatever is withdrawn stays in sight until all new files are.
 """
 
 from pyspark.sql import DataFrame
 
-from tillsweep.sources.documents import Shape, put_in_place, stage_documents
+from tillsweep.sources.documents import SUPERSEDED_FOLDER, Shape, put_in_place, stage_documents
 from tillsweep.sources.files import Files, unique_name
 from tillsweep.sources.store import Store
 
-_NOTE = "outbox"
+# The notes: each staged path's target, the targets to overwrite, and each leaver's interim path.
+_QUEUED, _REPLACED, _WITHDRAWN = "outbox", "outbox_replaces", "outbox_withdraws"
 
 
 def queue_documents(store: Store, lines: DataFrame, folder: str, shape: Shape) -> list[str]:
-    """Write documents beside where they belong, and return the paths that they will have."""
+    """Write documents beside where they belong, and return where they lie until delivery."""
     staged = stage_documents(lines, f"{folder}/_outbox/{unique_name('documents')}", shape)
     moves = {path: f"{folder}/{name}" for name, path in staged.items()}
-    store.notes.setdefault(_NOTE, {}).update(moves)
+    store.notes.setdefault(_QUEUED, {}).update(moves)
     store.on_write("documents")
-    return list(moves.values())
+    return list(moves)
+
+
+def allow_replacing(store: Store, path: str) -> None:
+    """Let a queued file overwrite this one, which must hold nothing that its successor lacks."""
+    store.notes.setdefault(_REPLACED, []).append(path)
+
+
+def queue_withdrawal(store: Store, path: str) -> None:
+    """Have a file moved to `_superseded/` once all queued documents are in place."""
+    stem, _, extension = path.rpartition(".")
+    store.notes.setdefault(_WITHDRAWN, {})[path] = f"{stem}.{unique_name('old')}.{extension}"
 
 
-def deliver_documents(store: Store) -> None:
-    """Put the committed documents in place, skipping those that already are."""
-    for staged, target in sorted(store.notes.pop(_NOTE, {}).items(), key=lambda move: move[1]):
+def undelivered(store: Store) -> dict[str, str]:
+    """The target of each staged document that still waits, in the order of delivery."""
+    moves = sorted(store.notes.get(_QUEUED, {}).items(), key=lambda move: move[1])
+    return {path: target for path, target in moves if Files(store.spark, path).exists(path)}
+
+
+def blocked_targets(store: Store) -> list[str]:
+    """The paths of waiting files at which another file lies that they may not displace."""
+    yielding = {*store.notes.get(_REPLACED, ()), *store.notes.get(_WITHDRAWN, ())}
+    blocked = []
+    for staged, target in undelivered(store).items():
         files = Files(store.spark, target)
-        if files.exists(staged):
+        if target not in yielding and files.is_file(staged) and files.exists(target):
+            blocked.append(target)
+    return blocked
+
+
+def readdress(store: Store, target: str, new_target: str) -> None:
+    queued = store.notes[_QUEUED]
+    queued.update({staged: new_target for staged, path in queued.items() if path == target})
+
+
+def deliver_documents(store: Store) -> list[str]:
+    """Put the committed documents in place, and return the paths of those that were not yet.
+
+    Every step is a rename that is skipped if it has been made. A blocked file fails the delivery.
+    """
+    replaced, leaving = set(store.notes.get(_REPLACED, ())), store.notes.get(_WITHDRAWN, {})
+    waiting = undelivered(store)
+    for staged, target in waiting.items():
+        files = Files(store.spark, target)
+        if target in leaving:
+            _step_aside(store, target, leaving[target])
+        if target in replaced or not files.is_file(staged):
             put_in_place(files, staged, target)
-            store.on_write(target)
+        else:
+            files.move(staged, target)
+        store.on_write(target)
+    refilled = set(store.notes.get(_QUEUED, {}).values())
+    for path, interim in leaving.items():
+        files = Files(store.spark, path)
+        if path not in refilled:
+            _step_aside(store, path, interim)
+        if files.exists(interim):
+            files.move(interim, _resting_place(interim))
+            store.on_write(_resting_place(interim))
+    for note in _QUEUED, _REPLACED, _WITHDRAWN:
+        store.notes.pop(note, None)
+    return list(waiting.values())
+
+
+def _step_aside(store: Store, path: str, interim: str) -> None:
+    """Free a name but keep its file in sight. Done once only, as the name may be used again."""
+    files = Files(store.spark, path)
+    if files.exists(path) and not any(map(files.exists, (interim, _resting_place(interim)))):
+        files.move(path, interim)
+        store.on_write(interim)
+
+
+def _resting_place(interim: str) -> str:
+    folder, _, name = interim.rpartition("/")
+    return f"{folder}/{SUPERSEDED_FOLDER}/{name}"

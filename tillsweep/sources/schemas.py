@@ -61,6 +61,18 @@ PARAMETERS = {
 }
 ORGANISATIONS = {"org_id": "bigint", "bsb": "string", "account_nr": "string", "title": "string"}
 REFERENCE_VALUES = {"reference_id": "string", "value": "string"}
+BANK_FILES = {
+    "file_name": "string",
+    "business_date": "date",
+    "first_lodgement_nr": "string",
+    "last_lodgement_nr": "string",
+    "record_count": "bigint",
+    "credit_cents": "bigint",
+    "debit_cents": "bigint",
+    "sha256": "string",
+    "withdrawn": "boolean",
+}
+ARCHIVE = {**TRANSACTIONS, "archive_month": "date"}
 
 INPUT_TABLES = {
     "txn_feed": FEED,
@@ -78,6 +90,8 @@ INPUT_TABLES = {
     "organisations": ORGANISATIONS,
     "reference_values": REFERENCE_VALUES,
 }
+# What a snapshot of the books adds to them. Any other input folder goes without.
+CARRIED_TABLES = {"bank_files": BANK_FILES, "archived_txns": ARCHIVE}
 
 
 def ddl(schema: Schema) -> str:

@@ -1,7 +1,7 @@
 """The scheme's input tables: one Parquet file or folder each, checked against its schema."""
 
 import re
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillsweep.errors import InputError
 from tillsweep.operators.joins import terminal_owners
 from tillsweep.sources import schemas
+from tillsweep.sources.files import Files
 from tillsweep.sources.schemas import Schema
 
 # Other stored types that are accepted for a declared one, as database exports tend to have them.
@@ -47,6 +48,11 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).where(F.lit(False))
 
 
+def with_archives(live: DataFrame, archives: list[DataFrame]) -> DataFrame:
+    """Live transactions together with archived ones, as if no month had been closed."""
+    return reduce(lambda rows, more: rows.unionByName(more.drop("archive_month")), archives, live)
+
+
 def _input(name: str) -> cached_property:
     schema = schemas.INPUT_TABLES[name]
     return cached_property(lambda self: read_table(self.spark, self.path(name), schema))
@@ -60,7 +66,7 @@ class Tables:
 
     feed = _input("txn_feed")
     bulk_feed = _input("bulk_feed")
-    transactions = _input("card_txns")
+    live_transactions = _input("card_txns")
     ledger = _input("ledger_entries")
     merchants = _input("merchants")
     terminals = _input("terminals")
@@ -80,10 +86,32 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    @cached_property
+    def transactions(self) -> DataFrame:
+        """All loaded transactions, whether live or in a closed month."""
+        return with_archives(self.live_transactions, self.archives)
+
+    @cached_property
+    def archives(self) -> list[DataFrame]:
+        """The tables, if any, that hold the transactions of closed months."""
+        return self._carried("archived_txns")
+
+    @cached_property
+    def bank_files(self) -> DataFrame:
+        """The register of the bank files that earlier stores published."""
+        carried = self._carried("bank_files")
+        return carried[0] if carried else empty_table(self.spark, schemas.BANK_FILES)
+
     @cached_property
     def owners(self) -> DataFrame:
         return terminal_owners(self.terminals, self.merchants)
 
+    def _carried(self, name: str) -> list[DataFrame]:
+        path = self.path(name)
+        if not Files(self.spark, path).exists(path):
+            return []
+        return [read_table(self.spark, path, schemas.CARRIED_TABLES[name])]
+
 
 # What a query reads: an input folder, or tables that are open already, such as the live books'.
 Source = str | Tables

@@ -18,7 +18,7 @@ from tillsweep.functions.rules import is_credit, is_settled
 from tillsweep.operators.joins import lookup, sum_by_merchant
 from tillsweep.operators.upserts import add_totals, in_range_of
 from tillsweep.plans.banking.bank_file import FILE_LIMITS
-from tillsweep.plans.banking.publishing import Dispatch, pay_and_publish
+from tillsweep.plans.banking.publishing import Dispatch, deliver, pay_and_publish
 from tillsweep.plans.feed.verdicts import screen_feed
 from tillsweep.plans.settlement.books import CARRIED, LEDGER, Books
 from tillsweep.plans.settlement.payouts import is_paid, with_outcome
@@ -44,6 +44,7 @@ def start(
 ) -> StreamingQuery:
     """Settle the unstamped transactions that arrive in `arrivals_dir`, dated by `clock`."""
     opening = Books(tables, Store(tables.spark, store_dir))
+    deliver(opening)
     if not opening.store.has(CARRIED):
         # All that is unpaid comes through the stream, so the books open with no backlog.
         opening.store.clear(CARRIED)
@@ -99,7 +100,7 @@ def _settle_batch(
     among = materialize(lookup(books.unsettled(), terminals, "terminal_id", "left_semi"))
     entries = settle(books, terms, as_of, dispatch.limits, FILE_LIMITS, among)
     store.upsert(OWED, due, delete_if=F.lit(True))
-    dispatch.queue(store, entries, as_of.date())
+    dispatch.queue(books, entries, as_of.date())
 
 
 def _add_owed(books: Books, transactions: DataFrame) -> None:
