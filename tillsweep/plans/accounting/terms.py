@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillsweep.functions.accounts import bare_account
 from tillsweep.functions.rules import is_credit
+from tillsweep.plans.settlement.payouts import TITLE_WIDTH
 from tillsweep.sources.settings import Payer, Settings
 
 # The ledger columns that copy the setting of the same name when an entry is booked.
@@ -25,7 +26,7 @@ def against_settings(ledger: DataFrame, settings: Settings) -> DataFrame:
 
 
 def against_payer(ledger: DataFrame, payer: Payer) -> DataFrame:
-    """Each entry beside the present payer.
+    """Each entry beside the present payer, whose title is cut as a debit would bear it.
 
     It `is_misrouted` if it is a debit on any other account or a credit to the payer's own.
     """
@@ -42,6 +43,7 @@ def against_payer(ledger: DataFrame, payer: Payer) -> DataFrame:
         F.lit(payer.org_id).cast("long").alias("payer_id"),
         F.lit(payer.bsb).alias("payer_bsb"),
         F.lit(payer.account_nr).alias("payer_account_nr"),
+        F.substring(F.lit(payer.title).cast("string"), 1, TITLE_WIDTH).alias("payer_title"),
         (is_credit() == on_payer_account).alias("is_misrouted"),
     )
 
