@@ -68,3 +68,16 @@ def test_revisions_are_searched_by_digest(spark, sample_data, monkeypatch):
 
 def test_the_largest_payouts_are_picked_before_a_day_is_gathered(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of("largest_daily_payouts"))
+
+
+@pytest.mark.parametrize(
+    ("name", "most_jobs"), [("card_history", 6), ("settle_transactions", 35), ("bank_file", 44)]
+)
+def test_the_daily_work_takes_few_jobs(spark, sample_data, name, most_jobs):
+    context = spark.sparkContext
+    context.setJobGroup(name, name)
+    try:
+        QUERIES[name](spark, str(sample_data / "sf0.01")).write.mode("append").save(format="noop")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(name)) <= most_jobs

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillsweep.sources.scratch import materialize
+from tillsweep.sources.scratch import materialize, materialize_with
 
 # A smaller slice would cost more than it spreads; the session setting overrides this.
 MIN_SLICE_SETTING = "spark.tillsweep.minSliceRows"
@@ -203,12 +203,14 @@ class _Cuts:
         if row_count < slice_rows:
             return None
         # Now that the size is known, the sample is thinned to a fixed number of rows per slice.
+        # The slices are limited too, so one task can both place the cuts and gather them.
         weight, unit = F.col("_weight"), slice_rows / _SAMPLES_PER_SLICE
         point = _sort_key([*keys, *order])
         key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
         cuts = (
             sample.where(F.rand(seed=1 << 32) * unit < weight)
             .withColumn("_weight", F.greatest(weight, F.lit(unit)))
+            .repartition(1)
             .withColumn("_so_far", running_sum(weight).within(_window(keys, order)))
             .where(F.col("_so_far") % slice_rows < weight)
             .select(point.alias("point"), F.expr(key_hash).alias("key_hash"))
@@ -247,9 +249,9 @@ def _weighted_sample(rows: DataFrame) -> tuple[DataFrame, float, float]:
     """
     place = F.monotonically_increasing_id() % (1 << 33)
     weighted = rows.withColumn("_weight", F.greatest(place / _SAMPLE_HEAD_ROWS, F.lit(1.0)))
-    sample = materialize(weighted.where(F.rand(seed=0) * F.col("_weight") < 1))
-    total, heaviest = sample.agg(F.sum("_weight"), F.max("_weight")).first()
-    return sample, total or 0, heaviest or 0
+    kept = weighted.where(F.rand(seed=0) * F.col("_weight") < 1)
+    sample, weights = materialize_with(kept, total=F.sum("_weight"), heaviest=F.max("_weight"))
+    return sample, weights["total"] or 0, weights["heaviest"] or 0
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

@@ -101,19 +101,23 @@ def last_counter(ledger: DataFrame, transactions: DataFrame, day: date) -> int:
     return used.agg(F.max(lodgement_counter())).first()[0] or 0
 
 
+def in_paying_order(decided: DataFrame, merchants: DataFrame) -> OrderedGroups:
+    """The totals by merchant id. They spread as the merchants do, which are cheaper to sample."""
+    return OrderedGroups.of(decided, [], ["merchant_id", "piece"], spread_like=uncut(merchants))
+
+
 def with_lodgement_numbers(
-    decided: DataFrame, merchants: DataFrame, day: date, after: int, limits: BatchLimits | None
+    in_order: OrderedGroups, day: date, after: int, limits: BatchLimits | None
 ) -> DataFrame:
-    """Number the paid totals by merchant id, from counter `after` + 1; the others get null.
+    """Number the paid totals in order, from counter `after` + 1; the others get null.
 
     Each also gets its `batch`, of which there is only one unless there are limits. The counter
     after a batch's last is left free for its debit.
     """
-    in_order = OrderedGroups.of(decided, [], ["merchant_id", "piece"], spread_like=uncut(merchants))
     counted = in_order.measure(paid_so_far=running_sum(is_paid().cast("int")))
     batched = _with_batch(counted, limits) if limits else counted.with_columns(batch=F.lit(0))
     number = F.when(is_paid(), lodgement_number(day, after + F.col("paid_so_far") + F.col("batch")))
-    return batched.rows.select(*decided.columns, number.alias("lodgement_nr"), "batch")
+    return batched.rows.select(*in_order.rows.columns, number.alias("lodgement_nr"), "batch")
 
 
 def _used_numbers(ledger: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -29,22 +29,27 @@ class Terms:
     @classmethod
     def check(cls, tables: Tables) -> Self:
         """Read the terms. Fails on a missing one, a malformed table or an id listed twice."""
-        settings, organisations, minimum_cents, *_ = in_parallel(
+
+        def settings_and_payer() -> tuple[Settings, Payer]:
+            settings = Settings(tables.parameters)
+            return settings, read_payer(tables.organisations, settings)
+
+        (settings, payer), minimum_cents, *_ = in_parallel(
             tables.spark,
-            lambda: Settings(tables.parameters),
-            lambda: tables.organisations,
+            settings_and_payer,
             lambda: read_minimum(tables.reference_values),
             lambda: _require_unique_payees(tables.terminals, tables.merchants),
             lambda: (tables.transactions, tables.ledger),
         )
-        return cls(settings, read_payer(organisations, settings), minimum_cents)
+        return cls(settings, payer, minimum_cents)
 
 
 def decide_payouts(books: Books, day: date, minimum_cents: int) -> DataFrame:
     """The outcome for each merchant with unsettled transactions, and its number if it is paid."""
     decided = _outcomes(books.unsettled(), books.tables, day, minimum_cents)
     after = payouts.last_counter(books.ledger(), books.ever_stamped(), day)
-    return payouts.with_lodgement_numbers(decided, books.tables.merchants, day, after, None)
+    in_order = payouts.in_paying_order(decided, books.tables.merchants)
+    return payouts.with_lodgement_numbers(in_order, day, after, None)
 
 
 def settle(
@@ -67,19 +72,29 @@ def settle(
     decided, pieces = _outcomes(unsettled, tables, day, terms.minimum_cents), None
     if limits:
         decided, pieces = cut_oversize(decided, unsettled, tables.terminals, limits.cents)
-    if among is None or (after := books.noted_counter(day)) is None:
-        after = payouts.last_counter(books.ledger(), books.ever_stamped(), day)
-    decided = payouts.with_lodgement_numbers(decided, tables.merchants, day, after, limits)
-    decided = books.store.append(PAYOUTS, decided)
-
-    last_debit, entries = in_parallel(
-        spark,
-        lambda: _check_batches(decided, capacity),
-        lambda: books.store.append(LEDGER, settlement_entries(decided, terms.payer, as_of)),
-    )
-    in_parallel(
-        spark, lambda: require_balanced(entries), lambda: books.stamp(decided, pieces, among)
+
+    def last_counter() -> int:
+        if among is not None and (noted := books.noted_counter(day)) is not None:
+            return noted
+        return payouts.last_counter(books.ledger(), books.ever_stamped(), day)
+
+    in_order, after = in_parallel(
+        spark, lambda: payouts.in_paying_order(decided, tables.merchants), last_counter
     )
+    numbered = payouts.with_lodgement_numbers(in_order, day, after, limits)
+    written = books.store.append(PAYOUTS, numbered)
+
+    def stamp() -> int | None:
+        last_debit = _check_batches(written, capacity)
+        books.stamp(written, pieces, among)
+        return last_debit
+
+    def book() -> DataFrame:
+        entries = books.store.append(LEDGER, settlement_entries(written, terms.payer, as_of))
+        require_balanced(entries)
+        return entries
+
+    last_debit, entries = in_parallel(spark, stamp, book)
     books.note_counter(day, last_debit or after)
     return entries
 

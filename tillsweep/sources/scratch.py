@@ -1,11 +1,11 @@
 """Working space on the cluster's shared storage, where results outlive any executor."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillsweep.errors import SettingError
 from tillsweep.sources.files import Files, unique_name
@@ -40,6 +40,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_temporary(rows, _scope.get(None))
 
 
+def materialize_with(
+    rows: DataFrame, partition_by: Sequence[str] = (), **aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """Materialize rows, and take aggregates of them during that write instead of in another job."""
+    observation = Observation()
+    observed = rows.observe(observation, *(value.alias(n) for n, value in aggregates.items()))
+    return _write_temporary(observed, _scope.get(None), partition_by), observation.get
+
+
 def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize the rows that `build` returns, then free what it materialized on the way."""
     enclosing = _scope.get(None)
@@ -55,9 +64,23 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def _write_temporary(rows: DataFrame, scope: ExitStack | None) -> DataFrame:
+@contextmanager
+def rolling_table() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for a loop's state, which frees each table once the next one is written."""
+    with ExitStack() as scope:
+
+        def advance(rows: DataFrame) -> DataFrame:
+            with scope.pop_all():
+                return _write_temporary(rows, scope)
+
+        yield advance
+
+
+def _write_temporary(
+    rows: DataFrame, scope: ExitStack | None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     spark = rows.sparkSession
     shared = shared_folder(spark)
     folder = Files(spark, shared).temporary_folder(shared, "intermediate", scope)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").parquet(folder, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(folder)
