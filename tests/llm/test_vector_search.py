@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_matches_sql, rows_of
 from tests.llm.corpora import with_clashing_columns
 from tillsweep.llm import queries
-from tillsweep.llm.vector_search import build_files, to_integers, top_k
+from tillsweep.llm.vector_search import build_files, plan_visits, top_k
+from tillsweep.llm.vectors import by_blocks, to_integers
 from tillsweep.sources.scratch import materialize
 
 
-def search(spark, rows, k=5, block_queries=1000, **layout):
+def vectors_of(spark, rows):
     schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    vectors = to_integers(with_clashing_columns(spark.createDataFrame(table)))
+    return to_integers(with_clashing_columns(spark.createDataFrame(table)))
+
+
+def search(spark, rows, k=5, block_queries=1000, **layout):
+    vectors = vectors_of(spark, rows)
     files = materialize(build_files(vectors, **layout))
     return top_k(files, vectors.where("vec_id % 5 = 0"), k, block_queries)
 
@@ -71,3 +76,16 @@ def test_few_exact_vectors_are_read_even_among_copies(spark):
 def test_fewer_vectors_than_k(spark, n_rows):
     rows = [(i, [1.0, -float(i)]) for i in range(n_rows)]
     assert rows_of(search(spark, rows).drop("n_read")) == all_pairs(rows)
+
+
+def test_one_bar_over_all_files_spares_most_of_them_without_any_exact_vector(spark):
+    vectors = vectors_of(spark, scattered(2000))
+    cells_only = materialize(build_files(vectors, cell_bits=7, file_vectors=40).drop("exact"))
+    visits = by_blocks(vectors.limit(50), lambda block: plan_visits(cells_only, block, 5))
+    assert visits.count() < 0.2 * 50 * cells_only.count()
+
+
+@pytest.mark.parametrize(("size", "message"), [(1e30, "does not fit 64 bits"), (1e10, "too large")])
+def test_huge_components_and_scores_fail_loudly(spark, size, message):
+    with pytest.raises(Exception, match=message):
+        search(spark, [(0, [size]), (1, [size]), (2, [2 * size])]).collect()

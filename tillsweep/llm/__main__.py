@@ -21,6 +21,10 @@ JOBS = {
         queries.quality_verdicts,
         queries.token_ids,
         queries.nearest_vectors,
+        queries.hard_negatives,
+        queries.collocations,
+        queries.packed_pieces,
+        queries.training_sequences,
     )
 }
 

@@ -22,9 +22,9 @@ SCHEMAS = {
 BROADCAST_BYTES = 64 * 2**20
 
 
-def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The declared columns of one table of a folder."""
-    return read_table(spark, f"{data_dir}/{table}.parquet", SCHEMAS[table])
+def read_corpus(spark: SparkSession, data_dir: str, table: str, **further: str) -> DataFrame:
+    """The declared columns of one table of a folder, and any further ones with their types."""
+    return read_table(spark, f"{data_dir}/{table}.parquet", SCHEMAS[table] | further)
 
 
 def broadcast_if_few(facts: DataFrame, width: int = 1) -> DataFrame:

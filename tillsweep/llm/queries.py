@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from tillsweep.llm import mixing, pieces, pii, quality, secret_scan, simhash, urls, vector_search
 from tillsweep.llm.chat import INSTRUCT, format_conversations
+from tillsweep.llm.collocations import mine_collocations
 from tillsweep.llm.corpus import read_corpus
+from tillsweep.llm.negatives import Mining, mine_negatives
+from tillsweep.llm.packing import assemble, cut_pieces, pack
+from tillsweep.llm.phrase_counts import Counting
 from tillsweep.llm.pii_labelers import PROVEN_KINDS
 from tillsweep.llm.spans import listing
+from tillsweep.llm.tokens import Encoder
 from tillsweep.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity
+from tillsweep.llm.vectors import to_integers
 from tillsweep.sources.scratch import materialize
 
 SITE_RULES = (
@@ -19,6 +25,8 @@ SITE_RULES = (
 )
 NEAR_COPIES = simhash.SimHash(shingle_words=3, max_distance=2)
 TRAINING_MIX = mixing.Mix(weights=(5, 2, 1), budget=1.5, max_repeats=2)
+TRIPLETS = Mining(positives=5, negatives=10, least_percent=30, most_percent=90, scale=256)
+SEQUENCE_TOKENS = 2048
 
 
 def is_held_out() -> Column:
@@ -95,11 +103,49 @@ def token_ids(spark: SparkSession, data_dir: str, model_path: str | None = None)
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding with all others."""
-    vectors = vector_search.to_integers(read_corpus(spark, data_dir, "embeddings"), scale=256)
+    vectors = to_integers(read_corpus(spark, data_dir, "embeddings"), scale=256)
     files = materialize(vector_search.build_files(vectors))
     return vector_search.top_k(files, vectors.where(F.col("vec_id") % 50 == 0), k=5).drop("n_read")
 
 
+def labelled_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus(spark, data_dir, "embeddings", label="bigint")
+
+
+def sampled_negatives(embeddings: DataFrame) -> DataFrame:
+    """Ten hard negatives for each of the five best positives of every hundredth embedding."""
+    return mine_negatives(embeddings, F.col("vec_id") % 100 == 0, TRIPLETS)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training triplets from the embeddings and their labels."""
+    return sampled_negatives(labelled_embeddings(spark, data_dir))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words."""
+    documents = read_corpus(spark, data_dir, "documents")
+    return mine_collocations(documents, Counting(min_count=30, longest=4), top=2000)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with its ids' checksum."""
+    digested = _pieces(spark, data_dir, model_path).withColumn("ids_crc32", F.crc32("ids"))
+    return pack(digested.drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_sequences(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """The documents' token ids, packed into sequences."""
+    return assemble(pack(_pieces(spark, data_dir, model_path), SEQUENCE_TOKENS))
+
+
+def _pieces(spark: SparkSession, data_dir: str, model_path: str | None) -> DataFrame:
+    documents = read_corpus(spark, data_dir, "documents")
+    return cut_pieces(documents, Encoder.load(model_path), SEQUENCE_TOKENS, end_id=0)
+
+
 def _span_report(found: DataFrame, base_kinds: list[str]) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

@@ -1,36 +1,29 @@
 """Exact top-k search by inner product with vector-approximation files (Weber et al. 1998).
 
-Vectors are dealt into files of bounded size, each with its own grid. A search scans a file's cell
-numbers for bounds on the scores, and then reads exact vectors, the most promising first, until
-no unread one can enter the top k.
+Vectors are dealt into files of bounded size, each with its own grid. A search first scans only the
+cell numbers, in place, for bounds on the scores. A query's kth lower bound over all files is its
+bar. The query then visits the files in which some upper bound reaches the bar, and there reads
+exact vectors, the most promising first, until no unread one can enter the top k.
 
-Every file meets every block of queries in a task, so nothing is broadcast, and at most k rows leave
-per query and file however many vectors tie. The exact vectors travel with their file, in as few
-bytes as they need: each query reads few, but a whole block of queries reads nearly all of them.
+Exact vectors are shuffled once at most, however many queries there are, and at most k rows leave
+a visit however many vectors tie.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_PACKED = "ids binary, exact binary, width bigint"
-_HITS = pa.schema(dict.fromkeys(["query_id", "vec_id", "score", "n_read"], pa.int64()))
-_QUERIES_PER_SCAN = 128
-
+from tillsweep.llm.vectors import as_matrix, by_blocks, once_per_id
+from tillsweep.sources.scratch import materialize
 
-def to_integers(embeddings: DataFrame, scale: float = 256) -> DataFrame:
-    """(vec_id, vector), where a component x of `embedding` becomes floor(scale * x).
-
-    Rows with a null id, a null vector or a null or non-finite component take no part.
-    """
-    finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
-    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    usable = embeddings.where(F.col("vec_id").isNotNull() & finite)
-    return usable.select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
+_HITS = pa.schema(dict.fromkeys(["query_id", "vec_id", "score", "n_read"], pa.int64()))
+_QUERIES_PER_SCAN = 64
 
 
 def build_files(vectors: DataFrame, cell_bits: int = 5, file_vectors: int = 16_384) -> DataFrame:
@@ -42,24 +35,30 @@ def build_files(vectors: DataFrame, cell_bits: int = 5, file_vectors: int = 16_3
         raise ValueError("a cell number has 1 to 8 bits")
 
     def approximate(key: tuple, rows: pa.Table) -> pa.Table:
-        packed = _pack(rows)
-        _, exact = _unpack(packed)
+        exact = as_matrix(rows["vector"].combine_chunks())
         # Half of the edges are evenly spaced, which keeps the cells of outliers narrow, and half
         # are quantiles, which resolve a crowd of near copies.
         steps = np.linspace(0, 1, 2**cell_bits + 1)
         even = np.linspace(exact.min(axis=0), exact.max(axis=0), len(steps[::2]))
         quantiles = np.quantile(exact, steps[1::2], axis=0, method="lower")
         edges = np.sort(np.vstack([even, quantiles]), axis=0)
-        cells = sum((exact >= edge).astype(np.uint8) for edge in edges[1:-1])
-        grid = {"cells": cells.tobytes(), "edges": edges.tobytes()}
-        return pa.Table.from_pylist([{"file": key[0].as_py(), **packed, **grid}])
+        parts = {
+            "ids": rows["vec_id"].to_numpy(),
+            "cells": sum((exact >= edge).astype(np.uint8) for edge in edges[1:-1]),
+            "edges": edges,
+            "exact": exact.astype(np.min_scalar_type(min(exact.min(), ~exact.max()))),
+        }
+        packed = {name: part.tobytes() for name, part in parts.items()}
+        return pa.Table.from_pylist([{"file": key[0].as_py(), **packed}])
 
-    dealt = _deal(vectors, "file", math.ceil(vectors.count() / file_vectors))
-    return dealt.applyInArrow(approximate, f"file bigint, {_PACKED}, cells binary, edges binary")
+    n_files = max(math.ceil(vectors.count() / file_vectors), 1)
+    dealt = once_per_id(vectors).withColumn("file", F.pmod(F.xxhash64("vec_id"), n_files))
+    layout = "file bigint, ids binary, cells binary, edges binary, exact binary"
+    return dealt.groupBy("file").applyInArrow(approximate, layout)
 
 
 def top_k(
-    files: DataFrame, queries: DataFrame, k: int = 5, block_queries: int = 16_384
+    files: DataFrame, queries: DataFrame, k: int = 5, block_queries: int | None = None
 ) -> DataFrame:
     """(query_id, rank, vec_id, score, n_read): each query's k best among the other vectors.
 
@@ -71,79 +70,89 @@ def top_k(
     if k < 1:
         raise ValueError("k must be positive")
 
-    def pack(key: tuple, rows: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist([{"block": key[0].as_py(), **_pack(rows)}])
-
-    def search(file: pa.Table, block: pa.Table) -> pa.Table:
-        met = zip(file.to_pylist(), block.to_pylist())
-        hits = [dict(zip(_HITS.names, hit)) for pair in met for hit in _search_file(*pair, k)]
-        return pa.Table.from_pylist(hits, _HITS)
-
-    n_blocks = max(1, math.ceil(queries.count() / block_queries))
-    last_file = files.agg(F.max("file")).first()[0] or 0
-    blocks = _deal(queries, "block", n_blocks).applyInArrow(pack, f"block bigint, {_PACKED}")
-    blocks = blocks.withColumn("file", _each_up_to(last_file)).groupBy("file", "block")
-    files = files.withColumn("block", _each_up_to(n_blocks - 1)).groupBy("file", "block")
-    hits = files.cogroup(blocks).applyInArrow(search, ", ".join(f"{n} bigint" for n in _HITS.names))
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            openings = np.flatnonzero(batch["vec_id"].is_null()).tolist()
+            for start, end in pairwise(sorted({0, *openings, len(batch)})):
+                if start in openings:
+                    file, start = _File(batch[start : start + 1]), start + 1
+                for first in range(start, end, _QUERIES_PER_SCAN):
+                    found = file.search(batch[first : min(first + _QUERIES_PER_SCAN, end)], k)
+                    hits = [dict(zip(_HITS.names, hit)) for hit in found]
+                    yield pa.RecordBatch.from_pylist(hits, _HITS)
+
+    queries = materialize(once_per_id(queries))
+    visits = by_blocks(queries, lambda block: plan_visits(files, block, k), block_queries)
+    # Each file is sorted in just before its visitors, which then stream past it.
+    hits = (
+        files.join(visits.select("file").distinct(), "file", "left_semi")
+        .unionByName(visits.join(queries, "vec_id"), allowMissingColumns=True)
+        .repartition("file")
+        .sortWithinPartitions("file", "vec_id")
+        .mapInArrow(read, ", ".join(f"{name} bigint" for name in _HITS.names))
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = hits.select("query_id", rank.alias("rank"), "vec_id", "score", "n_read")
     return ranked.where(F.col("rank") <= k)
 
 
-def _search_file(file: dict, block: dict, k: int) -> Iterator[tuple[int, int, int, int]]:
-    ids, exact = _unpack(file)
-    query_ids, all_queries = _unpack(block, file["width"])
-    cells = np.frombuffer(file["cells"], np.uint8).reshape(exact.shape).astype(np.intp)
-    edges = np.frombuffer(file["edges"]).reshape(-1, cells.shape[1])
-    low, high = np.take_along_axis(edges, cells, 0), np.take_along_axis(edges, cells + 1, 0)
-    centres, radii = (high + low) / 2, (high - low) / 2
-    for first in range(0, len(query_ids), _QUERIES_PER_SCAN):
-        queries = all_queries[first : first + _QUERIES_PER_SCAN]
-        sizes = np.abs(queries.astype(float))
-        reaches = sizes @ np.abs(edges).max(axis=0)
+def plan_visits(files: DataFrame, block: Broadcast, k: int) -> DataFrame:
+    """(vec_id, file, bar) wherever a file may hold one of a query's k best, by the cells alone."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = block.value.combine_chunks().to_batches(_QUERIES_PER_SCAN)
+        for file in (_File(batch[i : i + 1]) for batch in batches for i in range(len(batch))):
+            for queries in chunks:
+                lower, upper = file.bounds(queries)
+                padded = np.pad(lower, ((0, 0), (0, k)), constant_values=-math.inf)
+                best = np.partition(padded, -k)[:, -k:].tolist()
+                columns = queries["vec_id"], [file.number] * len(queries), best, upper.max(axis=1)
+                yield pa.record_batch(list(columns), ["vec_id", "file", "lowers", "upper"])
+
+    layout = "vec_id bigint, file bigint, lowers array<double>, upper double"
+    bounds = materialize(files.drop("exact").mapInArrow(scan, layout))
+    place = F.row_number().over(Window.partitionBy("vec_id").orderBy(F.desc("bar")))
+    lowers = bounds.select("vec_id", F.explode("lowers").alias("bar"))
+    bars = lowers.withColumn("place", place).where(F.col("place") == k)
+    return bounds.join(bars, "vec_id").where("upper >= bar").select("vec_id", "file", "bar")
+
+
+class _File:
+    """One row of `build_files`, with or without its exact vectors, which stay packed."""
+
+    def __init__(self, row: pa.RecordBatch):
+        (file,) = row.to_pylist()
+        self.number, self.ids = file["file"], np.frombuffer(file["ids"], np.int64)
+        cells = np.frombuffer(file["cells"], np.uint8).reshape(len(self.ids), -1).astype(np.intp)
+        edges = np.frombuffer(file["edges"]).reshape(-1, cells.shape[1])
+        low, high = np.take_along_axis(edges, cells, 0), np.take_along_axis(edges, cells + 1, 0)
+        self.centres, self.radii = (high + low) / 2, (high - low) / 2
+        self.extents = np.abs(edges).max(axis=0)
+        if exact := file.get("exact"):
+            self.exact = np.frombuffer(exact, f"i{len(exact) // cells.size}").reshape(cells.shape)
+
+    def bounds(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the most that each query can score with each vector but its own."""
+        vectors = as_matrix(queries["vector"], len(self.extents)).astype(float)
         # The last term covers the rounding of the bounds themselves.
-        middles, slacks = queries @ centres.T, sizes @ radii.T + 1e-9 * reaches[:, None]
-        for i, query_id in enumerate(query_ids[first : first + len(queries)].tolist()):
-            others = ids != query_id
-            lower, upper = middles[i] - slacks[i], np.floor(middles[i] + slacks[i])
-            bar = np.partition(lower[others], -k)[-k] if others.sum() >= k else -math.inf
-            rows = np.flatnonzero(others & (upper >= bar))
+        slacks = np.abs(vectors) @ (self.radii + 1e-9 * self.extents).T
+        middles = vectors @ self.centres.T
+        middles[queries["vec_id"].to_numpy()[:, None] == self.ids] = -math.inf
+        return middles - slacks, np.floor(middles + slacks)
+
+    def search(self, visits: pa.RecordBatch, k: int) -> Iterator[tuple[int, int, int, int]]:
+        ids, vectors = self.ids, as_matrix(visits["vector"], len(self.extents))
+        query_ids, bars = visits["vec_id"].to_pylist(), visits["bar"].to_pylist()
+        for query_id, query, bar, upper in zip(query_ids, vectors, bars, self.bounds(visits)[1]):
+            rows = np.flatnonzero((ids != query_id) & (upper >= bar))
             rows = rows[np.lexsort((ids[rows], -upper[rows]))]
-            query = queries[i] if reaches[i] < 2**62 else queries[i].astype(object)
+            if np.abs(query.astype(float)) @ self.extents >= 2**62:
+                query = query.astype(object)
             best, n_read = [], 0
             while n_read < len(rows) and (
                 len(best) < k or (-int(upper[rows[n_read]]), ids[rows[n_read]]) < best[-1]
             ):
                 step = rows[n_read : n_read + max(k, n_read // 2)]
-                read = zip((-(exact[step] @ query)).tolist(), ids[step].tolist())
+                read = zip((-(self.exact[step] @ query)).tolist(), ids[step].tolist())
                 best, n_read = sorted([*best, *read])[:k], n_read + len(step)
             yield from ((query_id, vec_id, -negated, n_read) for negated, vec_id in best)
-
-
-def _pack(rows: pa.Table) -> dict:
-    """Vectors as one matrix, padded with zeros, of the narrowest integers that hold them."""
-    vectors = rows["vector"].combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    exact = np.zeros((len(vectors), max(lengths.max(), 1)), np.int64)
-    exact[np.arange(exact.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    exact = exact.astype(np.min_scalar_type(min(exact.min(), ~exact.max())))
-    ids = rows["vec_id"].to_numpy()
-    return {"ids": ids.tobytes(), "exact": exact.tobytes(), "width": exact.shape[1]}
-
-
-def _unpack(packed: dict, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and the vectors, which are cut or padded to `width` if there is one."""
-    ids, stored = np.frombuffer(packed["ids"], np.int64), packed["width"]
-    exact = np.frombuffer(packed["exact"], f"i{len(packed['exact']) // len(ids) // stored}")
-    padding = (0, 0), (0, max((width or 0) - stored, 0))
-    return ids, np.pad(exact.reshape(-1, stored), padding)[:, :width].astype(np.int64)
-
-
-def _deal(vectors: DataFrame, name: str, n_hands: int) -> GroupedData:
-    vec_id = F.col("vec_id").cast("bigint").alias("vec_id")
-    once = vectors.groupBy(vec_id).agg(F.max("vector").alias("vector"))
-    return once.withColumn(name, F.pmod(F.xxhash64("vec_id"), max(n_hands, 1))).groupBy(name)
-
-
-def _each_up_to(last: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(last).cast("bigint")))
