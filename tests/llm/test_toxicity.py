@@ -1,7 +1,9 @@
 """The toxicity classifier on held-out labels. The insults here are made up."""
 
+import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,13 +11,26 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored, with_clashing_columns
-from tillsweep.llm import corpus, queries
+from tillsweep.llm import corpus, queries, toxicity
 from tillsweep.llm.corpus import SCHEMAS
 from tillsweep.llm.toxicity import Training, drop_toxic, train_toxicity
 
 INSULTS = "zwerk", "skwonky", "grömph"
 
 
+def hashed_ngrams(text: str | None) -> set[int]:
+    folded = [ord(c) if c.isalnum() or not c.isascii() else 32 for c in f" {text or ''} ".lower()]
+    grams = set()
+    for start in range(len(folded)):
+        state = 0
+        for length, point in enumerate(folded[start : start + 6], 1):
+            state = (state + point) * 0x9E3779B1 % 2**32
+            state ^= state >> 15
+            if length >= 4:
+                grams.add(state >> 10)
+    return grams
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     rng = random.Random(1)
@@ -81,3 +96,39 @@ def test_without_toxic_examples_nothing_is_dropped(spark, labelled):
     for untaught in train_toxicity(nothing, labels), train_toxicity(docs, clean):
         assert drop_toxic(docs, untaught).count() == docs.count()
         assert drop_toxic(nothing, untaught).collect() == []
+
+
+def test_every_telling_ngram_has_its_ratio_and_repeated_rows_count_again(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = [prose(rng, 60) for _ in range(40)]
+    texts += ["".join(rng.choices("klmnwxyzö!", k=3000)), *ODD_TEXTS]
+    toxic, fitted = {40, 3, 45}, []
+
+    def keep_ratios(examples, targets, ratios, **penalties):
+        fitted.extend(examples)
+        return ratios, 0.0
+
+    monkeypatch.setattr(toxicity, "fit_logistic", keep_ratios)
+    docs = documents(spark, texts)
+    labels = frame(spark, SCHEMAS["labels"], [(i, int(i in toxic)) for i in range(len(texts))] * 2)
+    unfitted = train_toxicity(docs.union(docs.where("doc_id = 40")), labels)
+
+    p, q = Counter(), Counter()
+    for i in [*range(len(texts)), 40]:
+        (p if i in toxic else q).update(hashed_ngrams(texts[i]))
+    share = p.total() / (p + q).total()
+    ratios = {g: math.log((p[g] / share + 2) / (q[g] / (1 - share) + 2)) for g in p + q}
+    expected = {g: ratio for g, ratio in ratios.items() if abs(ratio) >= 1 and p[g] + q[g] > 1}
+    assert dict(zip(unfitted.features, unfitted.weights)) == pytest.approx(expected)
+    assert len(expected) > 5000
+    examples = sorted([unfitted.features[slot] for slot in row] for row in fitted)
+    held = (sorted(hashed_ngrams(text) & expected.keys()) for text in [*texts, texts[40], ""])
+    assert examples == sorted(held)
+
+
+def test_scores_equal_a_plain_sum_of_weights(spark, model):
+    rng, weights = random.Random(4), dict(zip(model.features, model.weights))
+    texts = ODD_TEXTS + [f"{prose(rng, n)},{rng.choice(INSULTS)[: n % 9]}" for n in range(50)]
+    logits = [model.bias + sum(weights.get(g, 0) for g in hashed_ngrams(text)) for text in texts]
+    found = dict(rows_of(documents(spark, texts), "doc_id", model.score(F.col("text"))))
+    assert list(found.values()) == pytest.approx([1 / (1 + math.exp(-x)) for x in logits])

@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
+_STAGES = 10
+
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
@@ -13,7 +15,6 @@ def fit_logistic(
     examples: Sequence[Sequence[int]],
     targets: np.ndarray,
     scales: np.ndarray,
-    counts: np.ndarray | None = None,
     l1: float = 0.0,
     l2: float = 1.0,
     steps: int = 400,
@@ -23,28 +24,50 @@ def fit_logistic(
     An example lists its features, and feature j has the value `scales[j]` wherever it occurs.
     Targets may lie between 0 and 1. The bias is pulled as by half an example of either class, so
     it is finite even if one class is missing.
+
+    `l1` holds most features at zero. They sit out a stage of the descent, and all are examined
+    again before the next, so having very many costs little and excludes none.
     """
-    counts = np.ones(len(examples)) if counts is None else counts
     rows = np.repeat(np.arange(len(examples)), [len(example) for example in examples])
     columns = np.concatenate([[], *examples]).astype(np.intp)
+    point, stages = np.zeros(len(scales) + 1), _STAGES if l1 else 1
+    for _ in range(stages):
+        logits = np.bincount(rows, (point[:-1] * scales)[columns], len(targets)) + point[-1]
+        slopes = np.bincount(columns, (sigmoid(logits) - targets)[rows], len(scales)) * scales
+        free = (point[:-1] != 0) | (np.abs(slopes) >= l1)
+        kept, moving = free[columns], np.append(free, True)
+        cells = rows[kept], (np.cumsum(free) - 1)[columns[kept]]
+        problem = *cells, targets, scales[free], l1, l2
+        point[moving] = _descend(point[moving], *problem, steps // stages)
+    return point[:-1] * scales, float(point[-1])
+
 
+def _descend(
+    point: np.ndarray,
+    rows: np.ndarray,
+    columns: np.ndarray,
+    targets: np.ndarray,
+    scales: np.ndarray,
+    l1: float,
+    l2: float,
+    steps: int,
+) -> np.ndarray:
     def by_row(values: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, values[columns], len(examples))
+        return np.bincount(rows, values[columns], len(targets))
 
     def by_feature(values: np.ndarray) -> np.ndarray:
         return np.bincount(columns, values[rows], len(scales))
 
     def loss_and_errors(point: np.ndarray) -> tuple[float, np.ndarray]:
         logits = by_row(point[:-1] * scales) + point[-1]
-        loss = counts @ (np.logaddexp(0, logits) - targets * logits)
+        loss = np.sum(np.logaddexp(0, logits) - targets * logits)
         pull = np.logaddexp(0, point[-1]) - point[-1] / 2
-        return loss + pull, counts * (sigmoid(logits) - targets)
+        return loss + pull, sigmoid(logits) - targets
 
     # The bias is the last coordinate. Each coordinate's step is sized by its own curvature.
-    curvature = np.append(by_feature(counts) * scales**2, counts.sum()) / 4 + 1
+    curvature = np.append(by_feature(np.ones(len(targets))) * scales**2, len(targets)) / 4 + 1
     penalised = np.append(np.ones(len(scales)), 0)
-    point = ahead = np.zeros(len(scales) + 1)
-    rate, since_restart = 1.0, 0
+    ahead, rate, since_restart = point, 1.0, 0
     for _ in range(steps):
         loss, errors = loss_and_errors(ahead)
         gradient = np.append(by_feature(errors) * scales, errors.sum() + sigmoid(ahead[-1]) - 0.5)
@@ -61,4 +84,4 @@ def fit_logistic(
         since_restart = 0 if (change / step) @ (landed - point) < 0 else since_restart + 1
         point, ahead = landed, landed + (landed - point) * since_restart / (since_restart + 3)
         rate = min(rate * 1.1, 1e3)
-    return point[:-1] * scales, float(point[-1])
+    return point

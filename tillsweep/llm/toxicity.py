@@ -29,12 +29,11 @@ _ASCII_FOLD = np.array([c if chr(c).isalnum() else ord(" ") for c in range(128)]
 
 @dataclass(frozen=True)
 class Training:
-    """The `max_features` n-grams with the most evidence and a ratio of `min_ratio` get weights."""
+    """Every n-gram that is in two texts and has a ratio of `min_ratio` either way is a feature."""
 
     lengths: tuple[int, ...] = (4, 5, 6)
     smoothing: float = 2.0
     min_ratio: float = 1.0
-    max_features: int = 4096
     fit_rows: int = 20_000
     l1: float = 1.0
     l2: float = 10.0
@@ -69,8 +68,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts whose doc_id has `toxic` 0 or 1 in `labels`; nothing else is read.
 
-    Null labels are ignored, and a document with both labels is toxic. Without a toxic example no
-    text reaches the threshold.
+    Null labels are ignored, and a document with both labels is toxic. Repeated labels count once,
+    and repeated document rows each time. Without a toxic example no text reaches the threshold.
     """
     known = labels.where(F.col("toxic").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -95,7 +94,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = THRESH
 
 
 def _log_count_ratios(labelled: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that best tell the classes apart, by their G statistic, and their ratios."""
+    """All features in ascending order, and their ratios. The hash space bounds their number."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * _BUCKETS, np.int32)
@@ -122,37 +121,39 @@ def _log_count_ratios(labelled: DataFrame, training: Training) -> tuple[np.ndarr
         return F.log((count / share + smoothing) / (p + q + smoothing))
 
     toxic, clean = log_lift(p, all_p / (all_p + all_q)), log_lift(q, all_q / (all_p + all_q))
-    best = (
+    telling = (
         counts.withColumn("ratio", toxic - clean)
         .where((F.abs("ratio") >= training.min_ratio) & (p + q > 1))
-        .orderBy((p * toxic + q * clean).desc(), "gram")
-        .take(training.max_features)
+        .select("gram", "ratio")
+        .toArrow()
+        .sort_by("gram")
     )
-    return np.array([row.gram for row in best], np.intp), np.array([row.ratio for row in best])
+    return telling["gram"].to_numpy(), telling["ratio"].to_numpy()
 
 
 def _sample(labelled: DataFrame, features: np.ndarray, training: Training) -> tuple[list, list]:
     """The features and labels of at most `fit_rows` rows, drawn by a hash of their doc_id."""
 
     @F.arrow_udf("binary")
-    def feature_bits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def held_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         slots = _slots(features)
         for texts in batches:
-            held = np.zeros((len(texts), len(features)), bool)
+            held = [b""] * len(texts)
             for rows, grams in _ngrams(texts, training.lengths, slots >= 0):
-                held[rows, slots[grams]] = True
-            yield pa.array([row.tobytes() for row in np.packbits(held, axis=1)], pa.binary())
+                owners, firsts = np.unique(rows, return_index=True)
+                for row, own in zip(owners, np.split(slots[grams], firsts[1:])):
+                    held[row] = own.tobytes()
+            yield pa.array(held, pa.binary())
 
     # The filter lets a few more rows through than are wanted, so only those are ever sorted.
     sample = (
         labelled.withColumn("draw", uniform_draw("doc_id"))
         .where(F.col("draw") * labelled.count() < 1.1 * training.fit_rows)
-        .select("draw", feature_bits("text").alias("bits"), "toxic")
-        .orderBy("draw", "bits")
+        .select("draw", held_features("text").alias("held"), "toxic")
+        .orderBy("draw", "held")
         .take(training.fit_rows)
     )
-    examples = [np.flatnonzero(np.unpackbits(np.frombuffer(row.bits, np.uint8))) for row in sample]
-    return examples, [row.toxic for row in sample]
+    return [np.frombuffer(row.held, np.int32) for row in sample], [row.toxic for row in sample]
 
 
 def _slots(features) -> np.ndarray:
