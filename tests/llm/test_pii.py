@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 from tests.llm.corpora import (
@@ -20,7 +21,8 @@ from tests.llm.corpora import (
     stored,
     with_clashing_columns,
 )
-from tillsweep.llm import queries
+from tillsweep.llm import pii, queries
+from tillsweep.llm.corpus import read_corpus
 from tillsweep.llm.pii import estimate_reliabilities, find_pii, redact_pii, train_pii_model
 
 
@@ -150,3 +152,44 @@ def test_no_documents(spark):
     assert find_pii(documents(spark, []), untaught).collect() == []
     found = find_pii(documents(spark, ["Dr. Maria Smith a@b.c"]), untaught)
     assert rows_of(found, "spans") == [([(16, 21, "email")],)]
+
+
+def test_a_cue_counts_across_any_run_of_blanks_but_not_across_many_words(spark, model):
+    leads = ["call ", "call" + " " * 45, f"Call{'.' * 5000} {'x' * 90}\n", "call ba co de "]
+    docs = documents(spark, [f"{lead}415.555.2671" for lead in leads])
+    votes = rows_of(docs, "doc_id", pii._candidates(F.col("text"))["votes"])
+    assert [found for _, found in votes] == [[[0, 0, 1]]] * 3 + [[[0, 0, 0]]]
+    assert len({len(row.spans) for row in find_pii(docs.where("doc_id < 3"), model).collect()}) == 1
+
+
+def test_a_model_carries_over_to_kinds_that_its_corpus_lacks(spark, sample_data):
+    taught = train_pii_model(read_corpus(spark, str(sample_data / "sf0.1"), "documents"))
+    cases = {
+        "my ssn is 123-45-6789": "my ssn is [IDENTIFIER]",
+        "I live at 12 Baker Street": "I live at [ADDRESS]",
+        "Dear John Smith": "Dear [PERSON]",
+        "My name is Priya Raman": "My name is [PERSON]",
+        "Je m'appelle Ines Okafor": "Je m'appelle [PERSON]",
+    }
+    clean = "Under the Apache License", "near Kalo Miro", "order 123456789", "its name is Big Rock"
+    cases |= dict(zip(clean, clean))
+    redacted = rows_of(redact_pii(documents(spark, cases), taught), "doc_id", "text")
+    assert [text for _, text in redacted] == list(cases.values())
+
+
+def test_added_spans_are_the_candidates_that_score_above_zero_inside_no_other_span(spark, model):
+    rng = random.Random(4)
+    parts = [text for text, _ in sentences(rng, 60)] + ["+1 (202) 555-0100", "4111111111111111"]
+    texts = [" ".join(rng.choices(parts, k=6)) for _ in range(80)]
+    text = F.col("text")
+    found = documents(spark, texts).select(text, pii._candidates(text), model.spans(text))
+    for text, candidates, spans in found.collect():
+        proven = proven_spans(text)
+        odds = {c[:3]: model.bias + sum(model.weights[i] for i in c.features) for c in candidates}
+        accepted = [span for span, log_odds in odds.items() if log_odds > 0]
+        outermost = [
+            span
+            for span in accepted
+            if not any(o != span and o[0] <= span[0] and span[1] <= o[1] for o in proven + accepted)
+        ]
+        assert sorted(spans) == sorted(proven + outermost)

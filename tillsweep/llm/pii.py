@@ -8,21 +8,25 @@ labels train a classifier that also sees a candidate's words, shape and surround
 Texts meet only built-in expressions and are never shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillsweep.llm.expressions import constant_array, let, or_empty, record, uniform_draw
 from tillsweep.llm.logistic import fit_logistic, sigmoid
-from tillsweep.llm.pii_labelers import PROVEN_KINDS, VOTED_KINDS, VotedKind, tokens_of
+from tillsweep.llm.pii_labelers import PROVEN_KINDS, VOTED_KINDS, VotedKind, lead_of, tokens_of
 from tillsweep.llm.spans import as_spans, matches, redact, with_reach
 from tillsweep.sources.scratch import materialize, scratch_scope
 
 KINDS = tuple(kind.name for kind in PROVEN_KINDS + VOTED_KINDS)
+# The first features stand for the patterns of votes, the next for the kinds; the rest are hashed.
 _N_FEATURES = 1 << 14
+_PATTERNS = tuple(product((-1, 0, 1), repeat=3))
+_FIRST_HASHED = len(_PATTERNS) + len(VOTED_KINDS)
 # What is believed before any vote is seen, and for how many candidates the belief counts.
 _PRIOR_SHARE, _PRIOR_ACCURACY, _PRIOR_WEIGHT = 0.15, 0.8, 20
 
@@ -93,7 +97,8 @@ def train_pii_model(documents: DataFrame, fit_rows: int = 20_000) -> PiiModel:
 
     Votes are counted over every candidate, which gives 27 counts to a kind at most. The classifier
     is fitted on at most `fit_rows` distinct candidates, drawn evenly from the patterns of votes so
-    that a rare kind is learned too. Without candidates it accepts nothing.
+    that a rare kind is learned too. The patterns that a kind never showed are taught as well, so
+    the model carries over to texts with other personal data. Without candidates it accepts nothing.
     """
     with scratch_scope():
         found = documents.select(F.inline_outer(_candidates(or_empty("text"))))
@@ -112,10 +117,11 @@ def train_pii_model(documents: DataFrame, fit_rows: int = 20_000) -> PiiModel:
         votes, counts = zip(*((row.votes, row.n_candidates) for row in tallies if row.kind == kind))
         label_models[kind] = estimate_reliabilities(np.array(votes), np.array(counts))
     soft_labels = [label_models[row.kind].posterior(np.array(row.votes)) for row in sample]
+    unseen = dict(_unseen_patterns(tallies, label_models)) if tallies else {}
     # A candidate about which nothing is known is always a harmless example.
     weights, bias = fit_logistic(
-        [*(row.features for row in sample), []],
-        np.array([*soft_labels, 0]),
+        [*(row.features for row in sample), *unseen, []],
+        np.array([*soft_labels, *unseen.values(), 0]),
         scales=np.ones(_N_FEATURES),
         l2=0.05,
     )
@@ -135,6 +141,24 @@ def redact_pii(documents: DataFrame, model: PiiModel) -> DataFrame:
     return documents.withColumn("text", redact(F.col("text"), model.spans(or_empty("text"))))
 
 
+def _unseen_patterns(
+    tallies: Sequence[Row], label_models: Mapping[str, LabelModel]
+) -> Iterator[tuple[tuple[int, int], float]]:
+    """The features and soft label of a bare candidate for each pattern that its kind lacks.
+
+    A corpus without any personal data of a kind says nothing of how its labelers treat some, so
+    for that kind the prior belief stands.
+    """
+    for number, kind in enumerate(VOTED_KINDS):
+        seen = [tuple(row.votes) for row in tallies if row.kind == kind.name]
+        model = LabelModel(_PRIOR_SHARE, (_PRIOR_ACCURACY,) * 3)
+        if seen and label_models[kind.name].posterior(np.array(seen)).max() > 0.5:
+            model = label_models[kind.name]
+        for place, votes in enumerate(_PATTERNS):
+            if votes not in seen:
+                yield (place, len(_PATTERNS) + number), model.posterior(np.array(votes))
+
+
 def _search(text: Column, kinds: Sequence, describe) -> Column:
     """What `describe` makes of each kind's matches. Kinds with the same hint share its test."""
     parts = []
@@ -162,24 +186,29 @@ def _candidates(text: Column) -> Column:
         )
 
     def describe(kind: VotedKind, found: Column) -> Column:
-        return F.transform(found, lambda match: candidate(kind, match))
+        led = F.transform(found, lambda match: match.withField("lead", lead_of(match["before"])))
+        return F.transform(led, lambda match: candidate(kind, match))
 
     return _search(text, VOTED_KINDS, describe)
 
 
 def _features(kind: VotedKind, match: Column, votes: Column) -> Column:
-    """Hashes of the votes, the shape, the words and the two words before, each with the kind."""
+    """The pattern of votes and the shape, which all kinds share, and the kind's own features.
+
+    Those are each vote, each word and the two words before.
+    """
     shape = F.regexp_replace(F.regexp_replace(match["value"], "[0-9]", "9"), r"\p{L}+", "a")
     groups = {
-        "kind": F.array(F.lit("")),
-        "vote": F.transform(votes, lambda vote, i: F.concat_ws("=", i, vote)),
         "shape": F.array(shape),
-        "word": tokens_of(match["value"]),
-        "before": F.slice(F.reverse(tokens_of(match["before"])), 1, 2),
+        f"{kind.name} vote": F.transform(votes, lambda vote, i: F.concat_ws("=", i, vote)),
+        f"{kind.name} word": tokens_of(match["value"]),
+        f"{kind.name} before": F.slice(match["lead"], 1, 2),
     }
 
     def hashed(group: str) -> Column:
-        salt = F.lit(f"{kind.name} {group}")
-        return F.transform(groups[group], lambda item: F.pmod(F.hash(salt, item), _N_FEATURES))
+        room, salt = _N_FEATURES - _FIRST_HASHED, F.lit(group)
+        return F.transform(groups[group], lambda x: _FIRST_HASHED + F.pmod(F.hash(salt, x), room))
 
-    return F.array_distinct(F.concat(*map(hashed, groups)))
+    pattern = F.aggregate(votes, F.lit(0), lambda so_far, vote: 3 * so_far + vote + 1)
+    fixed = F.array(pattern, F.lit(len(_PATTERNS) + VOTED_KINDS.index(kind)))
+    return F.array_distinct(F.concat(fixed, *map(hashed, groups)))

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A test of one match, which is a struct of its `value` and the text `before` it.
+# A test of one match, which is a struct of its `value` and, if it is voted on, its `lead`.
 Test = Callable[[Column], Column]
+LEAD_WORDS = 3
 
 # Common given and family names in English, German, French and Spanish.
 NAMES = """
@@ -28,6 +29,11 @@ COMMON_WORDS = """
 """
 MAIL_PROVIDERS = "aol gmail gmx hotmail icloud mail orange outlook proton yahoo"
 STREET_TYPES = "ave avenue blvd boulevard drive lane rd road street"
+# Words that lead up to a name, and the phrases in which people give their own.
+NAME_CUES = """
+    appelle dear dr frau heiße herr llamo madame monsieur mr mrs ms name prof señor señora signed
+"""
+INTRODUCTIONS = "(?:my|his|her|their) name is|mein name ist|ich heiße|je m appelle|me llamo"
 # Words after which a number names a thing.
 REFERENCE_CUES = "article build invoice isbn item model order part product serial tracking version"
 
@@ -36,6 +42,12 @@ def tokens_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
 
+def lead_of(before: Column) -> Column:
+    """The last words of a text, lower-cased and nearest first, however long or far apart."""
+    backwards = rf"\A(?:\P{{L}}*+\p{{L}}++){{0,{LEAD_WORDS}}}"
+    return F.reverse(tokens_of(F.reverse(F.regexp_extract(F.reverse(before), backwards, 0))))
+
+
 def never(match: Column) -> Column:
     return F.lit(False)
 
@@ -52,10 +64,20 @@ def listed(words: str) -> Test:
     return lambda match: F.lower(match["value"]).rlike(_any_word(words))
 
 
-def cued(words: str, within: int = 3) -> Test:
+def cued(words: str, within: int = LEAD_WORDS) -> Test:
     """One of the words is among the last few before the match."""
-    pattern = rf"{_any_word(words)}(?:\P{{L}}++\p{{L}}++){{0,{within - 1}}}\P{{L}}*\z"
-    return lambda match: F.lower(match["before"]).rlike(pattern)
+    pattern = _any_word(words)
+    return lambda match: F.array_join(F.slice(match["lead"], 1, within), " ").rlike(pattern)
+
+
+def phrased(pattern: str) -> Test:
+    """The words before the match, a colon and the match itself end as the pattern says."""
+
+    def test(match: Column) -> Column:
+        phrase = F.concat_ws(" ", F.reverse(match["lead"]), F.lit(":"), match["value"])
+        return phrase.rlike(rf"(?<!\S)(?:{pattern})\z")
+
+    return test
 
 
 def has_digits(fewest: int, most: int) -> Test:
@@ -188,11 +210,8 @@ VOTED_KINDS = (
         r"\p{Lu}",
         rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}{{1,24}}+(?<!\b(?:Dear|Frau|Herr|Madame|Monsieur|Señora?))"
         rf"(?: \p{{Lu}}\.)?(?: {_NAME}){{1,2}}",
-        regex=Labeler(shaped(r"\S+ [B-HJ-NP-TV-XZ]\. .*")),
+        regex=Labeler(phrased(rf": \S+ [B-HJ-NP-TV-XZ]\. .*|(?:{INTRODUCTIONS}) : .*")),
         gazetteer=Labeler(listed(NAMES), listed(COMMON_WORDS)),
-        context=Labeler(
-            cued("dear dr frau herr madame monsieur mr mrs ms name prof señor señora signed", 2),
-            cued("at the under", 1),
-        ),
+        context=Labeler(cued(NAME_CUES, 2), cued("at the under", 1)),
     ),
 )

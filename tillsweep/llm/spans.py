@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from tillsweep.llm.expressions import let, record, running
 
-CONTEXT_CHARS = 40
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def matches(text: Column, pattern: str) -> Column:
     """(start, end, value, before) of a pattern's leftmost matches that do not overlap.
 
-    `before` is the text that leads up to the match, back to the previous one at most. Spark
+    `before` is all the text that leads up to the match, back to the previous one. Spark
     reports no positions, so they are summed from the lengths of the matches and of the gaps
     between them. The pattern must not match the empty string.
     """
@@ -24,10 +23,7 @@ def matches(text: Column, pattern: str) -> Column:
         return F.transform(
             running(strides, add),
             lambda end, i: record(
-                start=end - F.length(values[i]),
-                end=end,
-                value=values[i],
-                before=F.right(gaps[i], F.lit(CONTEXT_CHARS)),
+                start=end - F.length(values[i]), end=end, value=values[i], before=gaps[i]
             ),
         )
 
