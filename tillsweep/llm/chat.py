@@ -7,15 +7,19 @@ in. The texts are thus shuffled once, and no task needs a whole conversation.
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import permutations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsweep.llm.expressions import constant_array, let, or_empty, record, running
+from tillsweep.operators.joins import lookup
+from tillsweep.operators.ordered import OrderedGroups, position
+from tillsweep.sources.scratch import materialize
 
 REJECTED = "rejected"
+_OPENING_CHARS = 64
 
 
 @dataclass(frozen=True)
@@ -152,21 +156,15 @@ INSTRUCT = Template(
 def format_parts(
     turns: DataFrame, template: Template = INSTRUCT, turns_per_part: int = 1024
 ) -> DataFrame:
-    """(conv_id, part, n_parts, segments, state, n_accepted) for each range of turn numbers.
+    """(conv_id, part, n_parts, segments, state, n_accepted) for each run of `turns_per_part`.
 
     Turns are ordered by `turn` with nulls last, then by role and text. Every row is a turn, even
     a repeated one or one out of order; a null role or text is empty, and rows with a null conv_id
-    are one conversation. Turns of one number share a part. `state` is the machine's after the part,
-    and `n_accepted` counts its turns before the first that is rejected. Other columns are ignored.
+    are one conversation. No part has more turns, whatever their numbers. `state` is the machine's
+    after the part, and `n_accepted` counts its turns before the first that is rejected. Other
+    columns are ignored.
     """
-    last = F.lit(2**63 - 1)
-    rows = turns.select(
-        "conv_id",
-        F.coalesce(F.expr(f"turn DIV {turns_per_part}"), last).alias("part"),
-        record(
-            turn=F.coalesce("turn", last), role=or_empty("role"), text=or_empty("text")
-        ).alias("said"),
-    )
+    rows = _in_parts(turns, turns_per_part)
     # The entry states join the texts' own shuffle as extra rows.
     parts = (
         rows.unionByName(_entry_states(rows, template), allowMissingColumns=True)
@@ -218,18 +216,46 @@ def format_conversations(
         "conv_id",
         F.array_join("segments.text", "").alias("formatted"),
         "segments",
-        (F.col("state") != REJECTED).alias("in_order"),
-        F.col("state").isin(sorted(template.complete)).alias("complete"),
+        *verdicts(template),
         "n_accepted",
     )
 
 
+def verdicts(template: Template) -> tuple[Column, Column]:
+    """`in_order` and `complete`, from the `state` in which a conversation ends."""
+    in_order = (F.col("state") != REJECTED).alias("in_order")
+    return in_order, F.col("state").isin(sorted(template.complete)).alias("complete")
+
+
 def learned_text(segments: Column, template: Template = INSTRUCT) -> Column:
     """All text under the loss mask, unescaped."""
     learned = F.filter(segments, lambda segment: segment["loss"])
     return template.unescape(F.array_join(learned["text"], ""))
 
 
+def _in_parts(turns: DataFrame, most: int) -> DataFrame:
+    """(conv_id, part, said). A part is a range of turn numbers, cut by position if crowded."""
+    last, key = F.lit(2**63 - 1), ["conv_id", "numbers"]
+    said = {"turn": F.coalesce("turn", last), "role": or_empty("role"), "text": or_empty("text")}
+    numbers = F.coalesce(F.expr(f"turn DIV {most}"), last).alias("numbers")
+    rows = turns.select("conv_id", numbers, *(value.alias(name) for name, value in said.items()))
+
+    def parted(rows: DataFrame, cut: Column) -> DataFrame:
+        part = record(numbers=F.col("numbers"), cut=cut.cast("bigint"))
+        return rows.select("conv_id", part.alias("part"), F.struct(*said).alias("said"))
+
+    crowded = materialize(rows.groupBy(key).count().where(F.col("count") > most))
+    if crowded.isEmpty():
+        return parted(rows, F.lit(0))
+    sparse = lookup(rows, crowded, key, "left_anti", nulls_match=True)
+    dense = lookup(rows, crowded, key, "left_semi", nulls_match=True)
+    # The texts' openings suffice to place the slices; within one, the whole texts are compared.
+    dense = materialize(dense.withColumn("opening", F.left("text", F.lit(_OPENING_CHARS))))
+    place = replace(position(), within=lambda slice_: F.row_number().over(slice_.orderBy(*said)))
+    placed = OrderedGroups.of(dense, key, ["turn", "role", "opening"]).measure(place=place).rows
+    return parted(sparse, F.lit(0)).union(parted(placed, F.expr(f"(place - 1) DIV {most}")))
+
+
 def _entry_states(rows: DataFrame, template: Template) -> DataFrame:
     """(conv_id, part, position, n_parts, entry) for conversations of several parts."""
     roles = F.sort_array(F.collect_list(F.struct("said.turn", "said.role")))["role"]
