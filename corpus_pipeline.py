@@ -74,6 +74,9 @@ def _first_stages(spark: SparkSession, sf_dir: str, count: int) -> DataFrame:
 
 
 def _recount(docs: DataFrame) -> DataFrame:
+    """Bring `n_chars` up to date, if there is such a column. A null text keeps its count."""
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
 
 

@@ -86,3 +86,12 @@ def test_running_it_whole_gives_the_same_ids_and_keeps_only_those(spark, folder,
 
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
+
+
+def test_repeats_that_differ_in_a_further_column_and_no_count_of_characters(spark, folder):
+    columns = {"doc_id": "bigint", "text": "string", "source": "string", "note": "string"}
+    docs = frame(spark, columns, [(1, "mail a@b.c now", "web", note) for note in "mzak"])
+    assert rows_of(corpus_pipeline.remove_near_copies(spark, docs, folder), "note") == [("a",)]
+    assert set(rows_of(corpus_pipeline.mix_sources(spark, docs, folder), "note")) == {("a",)}
+    redacted = corpus_pipeline.redact_personal_data(spark, docs, folder)
+    assert rows_of(redacted) == [(1, "mail [EMAIL] now", "web", note) for note in "akmz"]

@@ -1,8 +1,9 @@
 """The corpus tables, and joining small facts to documents without moving their texts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsweep.llm.expressions import or_empty
 from tillsweep.sources.scratch import materialize
 from tillsweep.sources.tables import read_table
 
@@ -16,6 +17,7 @@ SCHEMAS = {
     },
     "labels": {"doc_id": "bigint", "toxic": "int"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
+    "page_labels": {"page_id": "bigint", "blocked": "boolean"},
     "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
     "embeddings": {"vec_id": "bigint", "embedding": "array<double>"},
 }
@@ -40,3 +42,9 @@ def broadcast_if_few(facts: DataFrame, width: int = 1) -> DataFrame:
 def packed(documents: DataFrame) -> DataFrame:
     """(doc_id, document), with the whole row in one struct so that no joined column clashes."""
     return documents.select("doc_id", F.struct("*").alias("document"))
+
+
+def first_document() -> Column:
+    """Of a group of packed rows, that with the first text, and then the first written as JSON."""
+    order = F.struct(or_empty("document.text"), F.to_json("document"))
+    return F.min_by("document", order).alias("document")

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsweep.llm.corpus import broadcast_if_few, packed
+from tillsweep.llm.corpus import broadcast_if_few, first_document, packed
 from tillsweep.llm.expressions import BLANK, WORD, constant_array, or_empty, record
 from tillsweep.operators.joins import lookup
 from tillsweep.sources.scratch import materialize
@@ -114,7 +114,8 @@ def mix_documents(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The mix itself: a row with the document's own columns for each piece of `plan_mix`.
 
     A document that is taken twice comes twice, under its doc_id. Where the edge of a block cuts
-    a document, `text` holds just the words taken.
+    a document, `text` holds just the words taken. Rows that agree in doc_id, source and text all
+    come out with the other columns of the one that is first when written as JSON.
     """
     plan = _select_blocks(documents, mix).select(*_ROW_KEY, "size", "pieces", "n_rows")
     plan = broadcast_if_few(plan.where(F.size("pieces") > 0), width=2 * mix.max_repeats + 6)
@@ -123,7 +124,7 @@ def mix_documents(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
     if not (repeated := plan.where("n_rows > 1")).isEmpty():
         # Each of some repeated rows would meet the pieces of them all, so one stands for them.
         copies = lookup(rows, repeated.select(*_ROW_KEY).distinct(), _ROW_KEY, "left_semi", True)
-        once = copies.dropDuplicates(list(_ROW_KEY))
+        once = copies.groupBy(*_ROW_KEY).agg(first_document())
         taken = taken.unionByName(lookup(repeated, once, _ROW_KEY, nulls_match=True))
 
     text, length = F.col("document.text"), F.col("end") - F.col("start")

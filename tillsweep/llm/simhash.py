@@ -11,7 +11,7 @@ from math import comb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsweep.llm.corpus import broadcast_if_few, packed
+from tillsweep.llm.corpus import broadcast_if_few, first_document, packed
 from tillsweep.llm.expressions import ascii_lower, constant_array, or_empty, words_of
 from tillsweep.operators.components import component_leaders
 from tillsweep.operators.joins import lookup
@@ -138,8 +138,9 @@ def near_duplicate_groups(documents: DataFrame, search: SimHash = SimHash()) ->
 def drop_near_duplicates(documents: DataFrame, search: SimHash = SimHash()) -> DataFrame:
     """One row of each group, with all its columns: the one with the smallest doc_id.
 
-    Of several rows with that doc_id the one with the first text stays. A row without a doc_id
-    cannot be named as a copy, and stays.
+    Of several rows with that doc_id the one with the first text stays, and if they differ only in
+    other columns, the first written as JSON. A row without a doc_id cannot be named as a copy, and
+    stays.
     """
     groups = near_duplicate_groups(documents.where(F.col("doc_id").isNotNull()), search)
     marks = groups.select("doc_id", "n_rows", F.expr("doc_id = component_id AS is_first"))
@@ -147,9 +148,8 @@ def drop_near_duplicates(documents: DataFrame, search: SimHash = SimHash()) -> D
     rows = packed(documents)
     kept = lookup(rows, marks, "doc_id", "left_anti")
     if not (repeated := marks.where("is_first")).isEmpty():
-        first = F.min_by("document", or_empty("document.text")).alias("document")
         copies = lookup(rows, repeated, "doc_id", "left_semi")
-        kept = kept.union(copies.groupBy("doc_id").agg(first))
+        kept = kept.union(copies.groupBy("doc_id").agg(first_document()))
     return kept.select("document.*")
 
 
