@@ -1,6 +1,7 @@
 """Running an operator from the command line."""
 
-from tests.llm.corpora import stored
+from tests.helpers import rows_of
+from tests.llm.corpora import documents, stored
 from tillsweep.llm.__main__ import main
 
 
@@ -9,3 +10,21 @@ def test_a_job_writes_its_result(spark, sample_data, tmp_path):
     main(["formatted_chats", "--input", str(folder), "--output", str(output)], spark)
     expected = {row["conv_id"] for row in stored(folder, "conversations")}
     assert sorted(row["conv_id"] for row in stored(tmp_path, "chats")) == sorted(expected)
+
+
+def test_a_stored_index_serves_a_new_rule(spark, tmp_path):
+    # The ticket numbers are made up for the test.
+    texts = ["see TICKET=42 and TICKET=7", None, "ticket=1"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    source, index, found = ["--input", str(tmp_path)], f"{tmp_path}/index", f"{tmp_path}/found"
+    main(["trigram_index", *source, "--output", index], spark)
+    search = ["--index-path", index, "--rules", "ticket=TICKET=[0-9]+", "--output", found]
+    main(["pattern_search", *source, *search], spark)
+    assert rows_of(spark.read.parquet(found)) == [(0, 4, 13, "ticket"), (0, 18, 26, "ticket")]
+
+
+def test_ablations_need_only_the_stored_ledger(spark, tmp_path, capsys):
+    documents(spark, ["too few words", ""]).write.parquet(f"{tmp_path}/in/documents.parquet")
+    main(["quality_ledger", "--input", f"{tmp_path}/in", "--output", f"{tmp_path}/ledger"], spark)
+    main(["quality_ablations", "--input", f"{tmp_path}/ledger"], spark)
+    assert "|too_short|2|2|3|" in capsys.readouterr().out.replace(" ", "")

@@ -1,13 +1,17 @@
 """URL rules by hand-written cases, and the learned verdicts on held-out hosts, all made up."""
 
+import math
 import random
 import re
+from itertools import compress, pairwise, product
 
 import pytest
 
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import by_id, stored, with_clashing_columns
 from tillsweep.llm import queries
+from tillsweep.llm.__main__ import main
+from tillsweep.llm.corpus import SCHEMAS
 from tillsweep.llm.queries import SITE_RULES
 from tillsweep.llm.urls import judge_urls, segment_hosts, train_url_model, unigram_costs
 
@@ -105,3 +109,67 @@ def test_no_pages(spark):
     untaught = train_url_model(pages_of(spark, []), texts_of(spark))
     assert judge_urls(pages_of(spark, []), SITE_RULES, untaught).collect() == []
     assert judge_urls(pages_of(spark, ["http://a.b/"]), [], untaught).first().verdict == "allow"
+
+
+def test_the_split_is_the_best_of_all_splits_with_ties_to_the_longest_last_word(spark):
+    rng = random.Random(3)
+    words = {"".join(rng.choices("abc", k=rng.randint(1, 3))) for _ in range(14)}
+    costs = {word: float(rng.randint(1, 3)) for word in sorted(words)}
+    hosts = {"".join(rng.choices("aabbccx", k=rng.randint(1, 9))) for _ in range(300)}
+
+    def ranked_splits(host: str):
+        for marks in product([0, 1], repeat=len(host) - 1):
+            cuts = [0, *compress(range(1, len(host)), marks), len(host)]
+            split = [host[start:end] for start, end in pairwise(cuts)]
+            cost = sum(costs.get(word, 4 + len(word) * math.log(10)) for word in split)
+            yield round(cost, 4), cuts[::-1], split
+
+    ranked = {host: sorted(ranked_splits(host)) for host in hosts}
+    assert sum(len(splits) > 1 and splits[0][0] == splits[1][0] for splits in ranked.values()) > 10
+    table = frame(spark, {"host": "string"}, [(host,) for host in hosts])
+    unigrams = spark.createDataFrame(list(costs.items()), "word string, cost double")
+    found = dict(rows_of(segment_hosts(table, unigrams, unknown_cost=4)))
+    assert found == {host: splits[0][2] for host, splits in ranked.items()}
+
+
+def test_a_known_word_stays_whole_however_long(spark):
+    long, longer = "donaudampfschifffahrtsgesellschaft", "ab" * 300
+    texts = texts_of(spark, f"{long} {long}en {longer} die " * 50)
+    hosts = {f"die{long}.at": ["die", long, "at"], f"{longer}die": [longer, "die"]}
+    hosts |= {long[:-1]: [long[:-1]], "xy" * 40: ["xy" * 40]}
+    table = frame(spark, {"host": "string"}, [(host,) for host in hosts])
+    assert dict(rows_of(segment_hosts(table, *unigram_costs(texts)))) == hosts
+
+
+def test_log_odds_by_hand(spark):
+    urls = ["://pokerwin/win", "://pokerwin/win", "://river/win", "://river/map/map"]
+    taught = train_url_model(pages_of(spark, urls), texts_of(spark, "win river"), smoothing=2)
+
+    def ratio(blocked: int, allowed: int) -> float:
+        """One distinct blocked URL has three words, and the two allowed ones have five."""
+        return math.log((blocked / 3 + 2 / 8) / (allowed / 5 + 2 / 8))
+
+    (found,) = judge_urls(pages_of(spark, ["://winriver/Win/unseen"]), [], taught).collect()
+    expected = math.log(2 / 3) + 2 * ratio(2, 1) + ratio(0, 2)
+    assert found.log_odds == pytest.approx(expected, abs=1e-4)
+
+
+def test_pages_texts_or_given_labels_block_a_host_without_a_listed_word(spark, tmp_path):
+    filler = " ".join(GOOD + SHADY) + " "
+    bodies = {"luckyspin": f"<b>Poker</b> jackpot, slots! {filler}", "gardenriver": filler}
+    bodies |= {"history": f"{filler * 20} poker casino roulette", "music": None}
+    pages = [(f"http://{host}.test/{n}", body) for host, body in bodies.items() for n in range(9)]
+    pages.append(("http://spinlucky.test/", filler))
+    rows = [(i, *page) for i, page in enumerate(pages)]
+    frame(spark, SCHEMAS["pages"], rows).write.parquet(f"{tmp_path}/pages.parquet")
+
+    def blocked(verdicts) -> set[str]:
+        return {host for (host,) in rows_of(verdicts.where("verdict = 'block'"), "host")}
+
+    found = queries.url_verdicts(spark, str(tmp_path))
+    assert blocked(found) == {"luckyspin.test", "spinlucky.test"}
+    marks = [(i, "music" in url) for i, url, _ in rows]
+    frame(spark, SCHEMAS["page_labels"], marks).write.parquet(f"{tmp_path}/marks")
+    options = ["--labels-path", f"{tmp_path}/marks", "--output", f"{tmp_path}/out"]
+    main(["url_verdicts", "--input", str(tmp_path), *options], spark)
+    assert blocked(spark.read.parquet(f"{tmp_path}/out")) == {"music.test"}

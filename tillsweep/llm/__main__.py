@@ -1,41 +1,68 @@
 """Apply a training-data operator to its table in a folder, and write the result as Parquet."""
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from tillsweep.llm import queries
+from tillsweep.llm.secret_scan import SecretRule
 from tillsweep.session import build_session
 
-JOBS = {
-    job.__name__: job
-    for job in (
-        queries.toxicity_scores,
-        queries.url_verdicts,
-        queries.personal_data,
-        queries.formatted_chats,
-        queries.near_duplicates,
-        queries.source_mix,
-        queries.leaked_secrets,
-        queries.quality_verdicts,
-        queries.token_ids,
-        queries.nearest_vectors,
-        queries.hard_negatives,
-        queries.collocations,
-        queries.packed_pieces,
-        queries.training_sequences,
-    )
+JOBS = (
+    queries.toxicity_scores,
+    queries.url_verdicts,
+    queries.personal_data,
+    queries.formatted_chats,
+    queries.chat_digests,
+    queries.near_duplicates,
+    queries.source_mix,
+    queries.leaked_secrets,
+    queries.trigram_index,
+    queries.pattern_search,
+    queries.quality_verdicts,
+    queries.quality_ledger,
+    queries.quality_ablations,
+    queries.token_ids,
+    queries.nearest_vectors,
+    queries.hard_negatives,
+    queries.collocations,
+    queries.packed_pieces,
+    queries.training_sequences,
+)
+# The option for each further parameter that a job may have.
+_OPTIONS = {
+    "model_path": {"help": "tokenizer file; default: the usual one in TOKENIZER_DIR"},
+    "labels_path": {"help": "Parquet table of page_id and blocked to learn from"},
+    "index_path": {"help": "stored result of trigram_index"},
+    "rules": {
+        "nargs": "+",
+        "metavar": "KIND=PATTERN",
+        "type": lambda text: SecretRule(*text.split("=", 1)),
+    },
 }
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tillsweep.llm", description=__doc__)
-    parser.add_argument("job", choices=JOBS)
-    parser.add_argument("--input", required=True, help="folder of corpus tables")
-    parser.add_argument("--output", required=True, help="new folder for the result")
-    args = parser.parse_args(argv)
-    JOBS[args.job](spark or build_session(), args.input).write.parquet(args.output)
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for job in JOBS:
+        purpose = job.__doc__.partition("\n")[0]
+        command = commands.add_parser(job.__name__, help=purpose, description=job.__doc__)
+        command.set_defaults(job=job)
+        command.add_argument("--input", required=True, help="folder to read")
+        command.add_argument("--output", help="new folder for the result; default: print it")
+        for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
+            required = parameter.default is parameter.empty
+            command.add_argument(f"--{name.replace('_', '-')}", required=required, **_OPTIONS[name])
+    options = vars(parser.parse_args(argv))
+    job, folder, output = map(options.pop, ("job", "input", "output"))
+    result = job(spark or build_session(), folder, **options)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(50, truncate=100)
 
 
 if __name__ == "__main__":

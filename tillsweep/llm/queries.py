@@ -1,12 +1,15 @@
 """Each operator applied to its whole table, with the settings used in production."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsweep.llm import mixing, pieces, pii, quality, secret_scan, simhash, urls, vector_search
-from tillsweep.llm.chat import INSTRUCT, format_conversations
+from tillsweep.llm.chat import INSTRUCT, format_conversations, format_parts
+from tillsweep.llm.chat_digests import read_back
 from tillsweep.llm.collocations import mine_collocations
-from tillsweep.llm.corpus import read_corpus
+from tillsweep.llm.corpus import SCHEMAS, read_corpus
 from tillsweep.llm.negatives import Mining, mine_negatives
 from tillsweep.llm.packing import assemble, cut_pieces, pack
 from tillsweep.llm.phrase_counts import Counting
@@ -14,8 +17,10 @@ from tillsweep.llm.pii_labelers import PROVEN_KINDS
 from tillsweep.llm.spans import listing
 from tillsweep.llm.tokens import Encoder
 from tillsweep.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity
+from tillsweep.llm.trigrams import build_index
 from tillsweep.llm.vectors import to_integers
 from tillsweep.sources.scratch import materialize
+from tillsweep.sources.tables import read_table
 
 SITE_RULES = (
     urls.UrlRule(urls.BLOCK, "net", "/"),
@@ -48,11 +53,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed. The pages' own text tells which words there are."""
-    pages = read_corpus(spark, data_dir, "pages")
-    texts = pages.select(urls.visible_text(F.col("html")).alias("text"))
-    return urls.judge_urls(pages, SITE_RULES, urls.train_url_model(pages, texts))
+def url_verdicts(spark: SparkSession, data_dir: str, labels_path: str | None = None) -> DataFrame:
+    """Whether each page is allowed.
+
+    The pages' own text tells which words there are and, without labels, which pages are unwanted.
+    """
+    pages, text = read_corpus(spark, data_dir, "pages"), urls.visible_text(F.col("html"))
+    labels = read_table(spark, labels_path, SCHEMAS["page_labels"]) if labels_path else None
+    texts = pages.select(text.alias("text"))
+    model = urls.train_url_model(pages, texts, labels, flagged=urls.is_unwanted_text(text))
+    return urls.judge_urls(pages, SITE_RULES, model)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +77,11 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_conversations(read_corpus(spark, data_dir, "conversations"), INSTRUCT)
 
 
+def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and digests of each conversation as it reads back from its training text."""
+    return read_back(format_parts(read_corpus(spark, data_dir, "conversations"), INSTRUCT))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near copies."""
     groups = simhash.near_duplicate_groups(read_corpus(spark, data_dir, "documents"), NEAR_COPIES)
@@ -85,9 +100,34 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, [rule.kind for rule in secret_scan.BASE_RULES])
 
 
+def trigram_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents' whole trigram index, sorted so that a search of it reads little."""
+    return build_index(read_corpus(spark, data_dir, "documents")).sortWithinPartitions("trigram")
+
+
+def pattern_search(
+    spark: SparkSession, data_dir: str, index_path: str, rules: Sequence[secret_scan.SecretRule]
+) -> DataFrame:
+    """The documents in which new rules match, and where, found through a stored trigram index."""
+    documents = read_corpus(spark, data_dir, "documents")
+    found = secret_scan.find_secrets(documents, rules, spark.read.parquet(index_path))
+    return found.select("doc_id", F.inline_outer("spans")).where(F.isnotnull("kind"))
+
+
+def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measurements and failure bits, from which any policy can be applied."""
+    return quality.build_ledger(read_corpus(spark, data_dir, "documents"))
+
+
+def quality_ablations(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """What each rule of each policy costs, from a stored quality ledger and without the texts."""
+    policies = quality.BASE_POLICY, quality.CURRENT_POLICY
+    return quality.ablate(spark.read.parquet(ledger_dir), policies).sort("policy_version", "rule")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measurements, its failed rules and whether it is kept."""
-    ledger = materialize(quality.build_ledger(read_corpus(spark, data_dir, "documents")))
+    ledger = materialize(quality_ledger(spark, data_dir))
     return quality.apply_policy(ledger).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         (quality.BASE_POLICY.violations() != 0).alias("base_failed"),

@@ -9,15 +9,20 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsweep.llm.expressions import ascii_lower, constant_array
+from tillsweep.llm.expressions import ascii_lower, constant_array, let
 from tillsweep.operators.joins import lookup
 from tillsweep.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
-MAX_WORD_LETTERS = 24
+# Words up to this length are looked up whole, and longer ones by as many first letters.
+_STEM_LETTERS = 24
+# Costs are added in millionths, so that equally likely splits tie exactly.
+_COST_UNITS = 10**6
+_LETTER_COST = round(math.log(10) * _COST_UNITS)
 
 # Words that mark gambling, adult, drug-selling, piracy and advertising sites.
 UNWANTED_WORDS = """
@@ -46,34 +51,53 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """`unigrams` is (word, cost) and `weights` is (word, log_ratio) of blocked to allowed URLs."""
+    """`unigrams` is (word, cost) and `weights` is (word, log_ratio) of blocked to allowed URLs.
 
+    `hosts` holds those that were split in training, so that judging them need not do it again.
+    """
+
+    hosts: DataFrame
     unigrams: DataFrame
     unknown_cost: float
     weights: DataFrame
     log_prior: float
 
 
-def split_urls(pages: DataFrame) -> DataFrame:
-    """(page_id, host, path). Both are empty for a null URL or one without `://`."""
+def split_urls(pages: DataFrame, *further: Column) -> DataFrame:
+    """(page_id, host, path, ...). Both are empty for a null URL or one without `://`."""
 
     def part(group: int) -> Column:
         return F.coalesce(F.regexp_extract("url", "://([^/?#]*)([^?#]*)", group), F.lit(""))
 
-    return pages.select("page_id", ascii_lower(part(1)).alias("host"), part(2).alias("path"))
+    host, path = ascii_lower(part(1)).alias("host"), part(2).alias("path")
+    return pages.select("page_id", host, path, *further)
 
 
 def visible_text(html: Column) -> Column:
     return F.regexp_replace(html, "<[^<>]*+>", " ")
 
 
+def is_unwanted_text(
+    text: Column, unwanted: Sequence[str] = UNWANTED_WORDS, kinds: int = 3, share: float = 0.02
+) -> Column:
+    """Whether several `kinds` of unwanted words make up a `share` of a text; null for null."""
+    listed = constant_array(unwanted, "string")
+
+    def judge(words: Column) -> Column:
+        count = F.size(F.filter(words, lambda word: F.array_contains(listed, word)))
+        is_varied = F.size(F.array_intersect(words, listed)) >= kinds
+        return is_varied & (count >= share * F.size(words))
+
+    return let(_letter_runs(text), judge)
+
+
 def unigram_costs(texts: DataFrame, lexicon: Sequence[str] = ()) -> tuple[DataFrame, float]:
     """(word, cost) for all words of a `text` column, and the cost of a word that was never seen.
 
     A cost is a negative log-probability. The words of `lexicon` are added as fairly common ones.
     """
     words = texts.select(F.explode(_letter_runs(F.col("text"))).alias("word"))
-    counts = materialize(words.where(F.length("word") <= MAX_WORD_LETTERS).groupBy("word").count())
+    counts = materialize(words.groupBy("word").count())
     total = (counts.agg(F.sum("count")).first()[0] or 0) + len(lexicon) + 1
     listed = texts.sparkSession.range(1).select(
         F.explode(constant_array(lexicon, "string")), F.lit(1 + total // 100_000)
@@ -85,27 +109,33 @@ def unigram_costs(texts: DataFrame, lexicon: Sequence[str] = ()) -> tuple[DataFr
 def segment_hosts(hosts: DataFrame, unigrams: DataFrame, unknown_cost: float) -> DataFrame:
     """(host, host_words): the likeliest words of each distinct host, in order.
 
-    Only letters make words. An unknown word is ten times less likely with each further letter.
+    Only letters make words, of any length. An unknown word is ten times less likely with each
+    further letter. Of equally likely splits, that with the longest last word wins, and so on back.
     """
 
-    @F.udf("array<string>", useArrow=True)
-    def likeliest_words(name: str, known: list | None) -> list[str]:
-        costs = {} if known is None else {entry["word"]: entry["cost"] for entry in known}
-        return [word for run in name.split() for word in _viterbi(run, costs, unknown_cost)]
+    @F.arrow_udf("array<string>")
+    def likeliest_words(names: pa.Array, known: pa.Array) -> pa.Array:
+        unknown = round(unknown_cost * _COST_UNITS)
+        lattices = zip(names.to_pylist(), known.to_pylist())
+        splits = [_split_name(name, entries or [], unknown) for name, entries in lattices]
+        return pa.array(splits, pa.list_(pa.string()))
 
     name = F.array_join(_letter_runs(F.col("host")), " ")
-    names = hosts.select("host").distinct().withColumn("name", name)
-    tails = F.regexp_extract_all("name", F.lit(rf"(?=(\S{{1,{MAX_WORD_LETTERS}}}))"), 1)
-    digest = _digest("name")
-    substrings = (
-        names.select(digest, F.array_distinct(tails).alias("tails"))
-        .select("digest", F.explode("tails").alias("tail"))
-        .select("digest", "tail", F.explode(F.sequence(F.lit(1), F.length("tail"))).alias("n"))
-        .select("digest", F.left("tail", "n").alias("word"))
-    )
-    dearest_first = F.sort_array(F.collect_set(F.struct("cost", "word")), asc=False)
-    known = lookup(substrings, unigrams, "word").groupBy("digest").agg(dearest_first.alias("known"))
-    lattices = lookup(names.select("*", digest), known, "digest", "left")
+    named = hosts.select("host").distinct().withColumn("name", name)
+    names = materialize(named.select("*", _digest("name")))
+    every_stem = F.regexp_extract_all("name", F.lit(rf"(?=(\S{{1,{_STEM_LETTERS}}}))"), 1)
+    stems = names.select("digest", F.explode(F.array_distinct(every_stem)).alias("stem"))
+    lengths = F.explode(F.sequence(F.lit(1), F.length("stem")))
+    substrings = stems.withColumn("n", lengths).select("digest", F.left("stem", "n").alias("word"))
+    long_words = unigrams.where(F.length("word") > _STEM_LETTERS)
+    stemmed = long_words.withColumn("stem", F.left("word", F.lit(_STEM_LETTERS)))
+    long = lookup(lookup(stems, stemmed, "stem"), names, "digest").where(F.contains("name", "word"))
+    short = lookup(substrings, unigrams, "word")
+
+    entry = F.struct("word", F.round(F.col("cost") * _COST_UNITS).cast("bigint").alias("cost"))
+    found = short.union(long.select(*short.columns))
+    known = found.groupBy("digest").agg(F.collect_set(entry).alias("known"))
+    lattices = lookup(names, known, "digest", "left")
     return lattices.select("host", likeliest_words("name", "known").alias("host_words"))
 
 
@@ -115,22 +145,25 @@ def train_url_model(
     labels: DataFrame | None = None,
     unwanted_words: Sequence[str] = UNWANTED_WORDS,
     smoothing: float = 2.0,
+    flagged: Column | None = None,
 ) -> UrlModel:
     """Count words over all `texts`, and naive Bayes over all distinct URLs of `pages`.
 
-    `labels` is (page_id, blocked). Without it, a URL is an example of blocking if one of its host's
-    words is unwanted, and the model learns which other words go with those. A model that has
+    `labels` is (page_id, blocked). Without it, a URL is an example of blocking if its page is
+    `flagged`, as by `is_unwanted_text`, or one of its host's words is unwanted. The model learns
+    which other words go with those, and so judges pages that give nothing away. A model that has
     seen only one class, or none, gives that class, or `allow`, to everything.
     """
     unigrams, unknown_cost = unigram_costs(texts, unwanted_words)
-    urls = split_urls(pages)
+    urls = split_urls(pages, F.lit(flagged).eqNullSafe(True).alias("blocked"))
     hosts = materialize(segment_hosts(urls, unigrams, unknown_cost))
+    blocked = F.col("blocked")
     if labels is None:
-        unwanted = F.arrays_overlap("host_words", constant_array(unwanted_words, "string"))
-        hosts = hosts.withColumn("blocked", unwanted)
+        blocked |= F.arrays_overlap("host_words", constant_array(unwanted_words, "string"))
     else:
-        urls = lookup(urls, labels.select("page_id", "blocked").dropna(), "page_id")
-    examples = lookup(urls.drop("page_id").distinct(), hosts, "host")
+        urls = lookup(urls.drop("blocked"), labels.select("page_id", "blocked").dropna(), "page_id")
+    distinct = urls.groupBy("host", "path").agg(F.some("blocked").alias("blocked"))
+    examples = lookup(distinct, hosts, "host").withColumn("blocked", blocked)
     # The empty word stands for the example itself, and so counts the classes.
     words = F.concat(F.array(F.lit("")), "host_words", _letter_runs(F.col("path")))
     counts = materialize(
@@ -149,7 +182,8 @@ def train_url_model(
     both = bad_words and good_words
     ratio = log_rate("bad", bad_words) - log_rate("good", good_words) if both else F.lit(0.0)
     weights = counts.where("word != ''").select("word", ratio.alias("log_ratio"))
-    return UrlModel(unigrams, unknown_cost, weights, math.log((bad_urls + 1) / (good_urls + 1)))
+    log_prior = math.log((bad_urls + 1) / (good_urls + 1))
+    return UrlModel(hosts, unigrams, unknown_cost, weights, log_prior)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel) -> DataFrame:
@@ -160,7 +194,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel) -> D
     null or malformed URL has the odds of the classes. Only page_id and url are read.
     """
     urls = split_urls(pages)
-    hosts = materialize(segment_hosts(urls, model.unigrams, model.unknown_cost))
+    hosts = model.hosts
+    unseen = materialize(urls.select("host").distinct().join(hosts, "host", "left_anti"))
+    if not unseen.isEmpty():
+        hosts = hosts.union(materialize(segment_hosts(unseen, model.unigrams, model.unknown_cost)))
     paths = urls.select("path").distinct()
     scored = lookup(urls, _with_evidence(hosts, hosts, "host", F.col("host_words"), model), "host")
     scored = _with_evidence(scored, paths, "path", _letter_runs(F.col("path")), model)
@@ -196,14 +233,23 @@ def _letter_runs(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
 
-def _viterbi(letters: str, costs: dict[str, float], unknown_cost: float) -> list[str]:
-    best = [(0.0, 0)]
+def _split_name(name: str, entries: list[dict], unknown_cost: int) -> list[str]:
+    dearest_first = sorted(entries, key=lambda entry: -entry["cost"])
+    costs = {entry["word"]: entry["cost"] for entry in dearest_first}
+    return [word for letters in name.split() for word in _viterbi(letters, costs, unknown_cost)]
+
+
+def _viterbi(letters: str, costs: dict[str, int], unknown_cost: int) -> list[str]:
+    lengths = set(map(len, costs))
+    # An unknown word's cost is linear in its length, so one running minimum serves all its starts.
+    best, opening = [(0, 0)], (unknown_cost, 0)
     for end in range(1, len(letters) + 1):
-        options = []
-        for start in range(max(0, end - MAX_WORD_LETTERS), end):
-            unknown = unknown_cost + (end - start) * math.log(10)
-            options.append((best[start][0] + costs.get(letters[start:end], unknown), start))
+        options = [(opening[0] + end * _LETTER_COST, opening[1])]
+        for start in (end - length for length in lengths if length <= end):
+            if (cost := costs.get(letters[start:end])) is not None:
+                options.append((best[start][0] + cost, start))
         best.append(min(options))
+        opening = min(opening, (best[end][0] + unknown_cost - end * _LETTER_COST, end))
     words, end = [], len(letters)
     while end:
         words.append(letters[best[end][1] : end])
