@@ -71,7 +71,7 @@ def test_the_largest_payouts_are_picked_before_a_day_is_gathered(plan_of):
 
 
 @pytest.mark.parametrize(
-    ("name", "most_jobs"), [("card_history", 6), ("settle_transactions", 35), ("bank_file", 44)]
+    ("name", "most_jobs"), [("card_history", 5), ("settle_transactions", 35), ("bank_file", 44)]
 )
 def test_the_daily_work_takes_few_jobs(spark, sample_data, name, most_jobs):
     context = spark.sparkContext

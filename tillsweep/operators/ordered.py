@@ -8,15 +8,16 @@ happen to fall. The input is read three times at most: for the sample, for the o
 which are stored, and for the others.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillsweep.sources.scratch import materialize, materialize_with
+from tillsweep.sources.scratch import materialize
 
 # A smaller slice would cost more than it spreads; the session setting overrides this.
 MIN_SLICE_SETTING = "spark.tillsweep.minSliceRows"
@@ -26,7 +27,8 @@ MAX_SLICES = 1 << 15
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 32
 _SAMPLE_HEAD_ROWS = 2048
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_SAMPLES_PER_TASK = 1 << 20
+_TIME_OPTION, _TIME_FORMAT = "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 @dataclass(frozen=True)
@@ -165,7 +167,7 @@ class OrderedGroups:
 
     def _inherited(self, measures: dict[str, Measure]) -> DataFrame:
         """What each slice inherits from its group's other slices."""
-        order = _sort_key(self._order)
+        order = F.expr(_sort_key(self._order))
         summaries = self._sliced.groupBy(*self._keys, "_slice").agg(
             *(m.summary(order).alias(name) for name, m in measures.items())
         )
@@ -192,8 +194,27 @@ class _Cuts:
     @classmethod
     def choose(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self | None:
         """Cut groups into slices that are a fraction of an average shuffle partition."""
-        conf = rows.sparkSession.conf
-        sample, row_count, heaviest = _weighted_sample(rows.select(*keys, *order))
+        # A task keeps its first rows and ever fewer of the later ones, so no count is needed first.
+        # The sample is only cached: if part of it is lost and drawn anew, that serves as well.
+        place = f"monotonically_increasing_id() % {1 << 33}"
+        weight = f"greatest({place} / {_SAMPLE_HEAD_ROWS}, 1D) AS _weight"
+        weighted = rows.selectExpr(*(f"`{name}`" for name in (*keys, *order)), weight)
+        sample = weighted.where("rand(0) * _weight < 1").cache()
+        try:
+            return cls._among(sample, keys, order)
+        finally:
+            sample.unpersist()
+
+    @classmethod
+    def _among(cls, sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self | None:
+        """Each row of the sample stands for `_weight` rows. Its totals are seen as it is drawn."""
+        conf, totals = sample.sparkSession.conf, Observation()
+        names = "count", "sum", "max"
+        measures = (F.expr(f"{name}(_weight) AS {name}") for name in names)
+        sample.observe(totals, *measures).write.save(format="noop", mode="append")
+        sampled, row_count, heaviest = map(totals.get.get, names)
+        if not sampled:
+            return None
         partitions = int(conf.get("spark.sql.shuffle.partitions"))
         slice_rows = max(
             row_count / min(partitions * _SLICES_PER_PARTITION, MAX_SLICES),
@@ -203,29 +224,27 @@ class _Cuts:
         if row_count < slice_rows:
             return None
         # Now that the size is known, the sample is thinned to a fixed number of rows per slice.
-        # The slices are limited too, so one task can both place the cuts and gather them.
-        weight, unit = F.col("_weight"), slice_rows / _SAMPLES_PER_SLICE
-        point = _sort_key([*keys, *order])
-        key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
-        cuts = (
-            sample.where(F.rand(seed=1 << 32) * unit < weight)
-            .withColumn("_weight", F.greatest(weight, F.lit(unit)))
-            .repartition(1)
-            .withColumn("_so_far", running_sum(weight).within(_window(keys, order)))
-            .where(F.col("_so_far") % slice_rows < weight)
-            .select(point.alias("point"), F.expr(key_hash).alias("key_hash"))
+        unit = slice_rows / _SAMPLES_PER_SLICE
+        weight, point = f"greatest(_weight, {unit}D)", _sort_key([*keys, *order])
+        key_hash = f"xxhash64({_listed(keys) or 0})"
+        so_far = f"sum({weight}) OVER ({_window_sql(keys, order)} ROWS UNBOUNDED PRECEDING)"
+        begins_slice = f"{so_far} % {slice_rows}D < {weight}"
+        marked = (
+            sample.coalesce(math.ceil(sampled / _SAMPLES_PER_TASK))
+            .where(f"rand({1 << 32}) * {unit}D < _weight")
+            .selectExpr(f"IF({begins_slice}, struct({point} point, {key_hash} hash), NULL) cut")
         )
-        points = F.collect_set("point")
-        count, as_json, hashes = cuts.agg(
-            F.size(points), F.to_json(points, _JSON_OPTIONS), F.collect_set("key_hash")
-        ).first()
+        ((count, as_json, hashes),) = marked.selectExpr(
+            "size(collect_set(cut))",
+            f"to_json(collect_set(cut).point, map({_TIME_OPTION!r}, {_TIME_FORMAT!r}))",
+            "collect_set(cut.hash)",
+        ).collect()
         if not count:
             return None
-        parsed = F.from_json(
-            F.lit(as_json), ArrayType(cuts.schema["point"].dataType), _JSON_OPTIONS
-        )
+        points = ArrayType(marked.schema["cut"].dataType["point"].dataType)
+        parsed = F.from_json(F.lit(as_json), points, {_TIME_OPTION: _TIME_FORMAT})
         is_cut = F.expr(f"{key_hash} IN ({', '.join(map(str, hashes))})")
-        return cls(F.sort_array(parsed), count, point, is_cut)
+        return cls(F.sort_array(parsed), count, F.expr(point), is_cut)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`, the number of cuts at or before the row.
@@ -242,31 +261,28 @@ class _Cuts:
         return rows.drop("_point")
 
 
-def _weighted_sample(rows: DataFrame) -> tuple[DataFrame, float, float]:
-    """A sample whose rows stand for `_weight` rows each, with the weights' sum and maximum.
-
-    It needs no count beforehand: a task keeps its first rows and ever fewer of the later ones.
-    """
-    place = F.monotonically_increasing_id() % (1 << 33)
-    weighted = rows.withColumn("_weight", F.greatest(place / _SAMPLE_HEAD_ROWS, F.lit(1.0)))
-    kept = weighted.where(F.rand(seed=0) * F.col("_weight") < 1)
-    sample, weights = materialize_with(kept, total=F.sum("_weight"), heaviest=F.max("_weight"))
-    return sample, weights["total"] or 0, weights["heaviest"] or 0
-
-
 def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     ascending = (F.asc_nulls_last(name) if isinstance(name, NullsLast) else name for name in order)
     return Window.partitionBy(*keys).orderBy(*ascending)
 
 
-def _sort_key(order: Sequence[str]) -> Column:
-    """A struct that compares as the rows sort."""
+def _window_sql(keys: Sequence[str], order: Sequence[str]) -> str:
+    ascending = (f"`{name}`" + " NULLS LAST" * isinstance(name, NullsLast) for name in order)
+    return f"PARTITION BY {_listed(keys) or 0} ORDER BY {', '.join(ascending)}"
+
+
+def _sort_key(order: Sequence[str]) -> str:
+    """SQL for a struct that compares as the rows sort."""
     fields = []
     for name in order:
         if isinstance(name, NullsLast):
-            fields.append(F.isnull(name).alias(f"{name}_is_null"))
-        fields.append(name)
-    return F.struct(*fields)
+            fields.append(f"`{name}` IS NULL AS `{name}_is_null`")
+        fields.append(f"`{name}`")
+    return f"struct({', '.join(fields)})"
+
+
+def _listed(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}`" for name in names)
 
 
 def _up_to(window: WindowSpec, end: int) -> WindowSpec:

@@ -49,10 +49,9 @@ def is_raise() -> Column:
 
 def card_history(transactions: DataFrame) -> DataFrame:
     """Every transaction with its place on its card and the balance it should have opened with."""
-    expected = F.col("prev.new_cents").alias("prev_new_cents")
-    return card_sequence(transactions).rows.select(
-        *transactions.columns, "position", expected, "is_break"
-    )
+    given = (f"`{name}`" for name in transactions.columns)
+    rows = card_sequence(transactions).rows
+    return rows.selectExpr(*given, "position", "prev.new_cents AS prev_new_cents", "is_break")
 
 
 def first_breaks(transactions: DataFrame) -> DataFrame:
