@@ -10,9 +10,9 @@ import pytest
 from tests.helpers import at, frame, lines_of, rows_of, visible_names
 from tests.schemes import BANK_FILE, small_scheme
 from tests.test_filing import EVENING, MOST, assert_filed_once, charges, kill_at, pay
-from tillsweep.cli import EXIT_FAULTS, main
+from tillsweep.cli import EXIT_FAILED, EXIT_FAULTS, main
 from tillsweep.errors import InputError, StorageError
-from tillsweep.plans.banking.publishing import Dispatch, deliver
+from tillsweep.plans.banking.publishing import Dispatch, deliver, pay_and_publish
 from tillsweep.plans.banking.queries import bank_file_register
 from tillsweep.plans.banking.recovery import recover_crashed_days
 from tillsweep.plans.banking.register import audit_folder, filed_entries
@@ -22,6 +22,7 @@ from tillsweep.plans.settlement.books import LEDGER, Books
 from tillsweep.plans.settlement.daily import DailySettlement
 from tillsweep.plans.settlement.drills import Killed, killed_after
 from tillsweep.plans.settlement.payouts import BatchLimits
+from tillsweep.plans.settlement.settle import Terms
 from tillsweep.plans.settlement.snapshot import write_snapshot
 from tillsweep.sources.documents import read_whole
 from tillsweep.sources.outbox import deliver_documents
@@ -101,6 +102,29 @@ def test_settle_snapshot_and_daily_under_one_tag_lose_nothing(spark, scheme, sto
         write_snapshot(new, snapshot)
 
 
+def test_a_retired_store_pays_no_more(spark, scheme, store_dir, tmp_path):
+    books = ["--input", scheme(card_txns=charges([6000])), "--store", store_dir]
+    assert main(["snapshot", *books, "--to", str(tmp_path / "next"), "--retire"], spark) == 0
+    assert main(["daily", *books, "--tag", "TST"], spark) == EXIT_FAILED
+    assert main(["show", "live", *books], spark) == 0
+    assert visible_names(f"{store_dir}/out") == []
+
+
+def test_a_rerun_on_another_store_files_the_same_payments_once(spark, scheme, tmp_path):
+    input_dir, folder = scheme(card_txns=charges([6000])), tmp_path / "bank"
+
+    def books(store: str) -> Books:
+        return Books.open(spark, input_dir, str(tmp_path / store))
+
+    terms, dispatch = Terms.check(books("a").tables), Dispatch.check(books("a"), "TST", str(folder))
+    with pytest.raises(Killed):
+        pay_and_publish(kill_on(books("stopped"), "commit"), terms, dispatch, EVENING)
+    for store in "a", "b":
+        assert pay_and_publish(books(store), terms, dispatch, EVENING) == [str(folder / FIRST)]
+    assert deliver(books("stopped")) == [str(folder / FIRST)]
+    assert findings(books("b"), folder) == {FIRST: "ok"}
+
+
 def test_no_job_runs_on_a_stopped_snapshot(spark, scheme, store_dir, tmp_path, monkeypatch):
     books = Books.open(spark, scheme(), store_dir)
     failing = spark.range(1).selectExpr("CAST(raise_error('disk full') AS string) AS file_name")
@@ -215,7 +239,7 @@ def test_the_audit_names_every_kind_of_fault(spark, scheme, store_dir, tmp_path,
     held = [name for name in (FIRST, SECOND, THIRD, FOURTH) for _ in range(2)]
     assert [row[1] for row in rows_of(filed_entries(books), "lodgement_nr", "file_name")] == held
 
-    (folder / SECOND).rename(folder / "DS_junk.dat")
+    (folder / SECOND).rename(folder / "DS_junk [1].dat")
     (folder / THIRD).write_bytes((folder / THIRD).read_bytes().replace(b"\n", b"\r\n"))
     by_hand = [
         {"tran_code": 50, "amount_cents": 1, "lodgement_nr": number, "created_ts": time}
@@ -233,7 +257,7 @@ def test_the_audit_names_every_kind_of_fault(spark, scheme, store_dir, tmp_path,
         (THIRD, "altered", 4000),
         (FOURTH, "ledger_differs", 3001),
         (FIRST, "ok", 6000),
-        ("DS_junk.dat", "unregistered", None),
+        ("DS_junk [1].dat", "unregistered", None),
     ]
 
 

@@ -30,7 +30,7 @@ from tillsweep.plans.settlement.payouts import BatchLimits
 from tillsweep.plans.settlement.repair import release_orphans
 from tillsweep.plans.settlement.runs import REFUSAL_REMARKS, run_log
 from tillsweep.plans.settlement.settle import Terms
-from tillsweep.plans.settlement.snapshot import write_snapshot
+from tillsweep.plans.settlement.snapshot import retire_store, write_snapshot
 from tillsweep.session import build_session
 from tillsweep.sources.scratch import materialize
 from tillsweep.sources.settings import Settings
@@ -72,6 +72,7 @@ _ARGUMENTS = {
     "--last": {"help": "default: the first day", **_DAY},
     "--month": {"required": True, **_MONTH},
     "--adopt": {"action": "store_true", "help": "first register the ledger's earlier files"},
+    "--retire": {"action": "store_true", "help": "let the store take no further changes"},
     "--held-from": {"required": True, "help": "first day of the test verdicts", **_DAY},
     "--folder": {"required": True, "help": "folder to read"},
     "--to": {"required": True, "help": "folder to write"},
@@ -202,10 +203,11 @@ def export(spark: SparkSession, args: Namespace) -> None:
     export_transactions(_books(spark, args).transactions(), args.to)
 
 
-@command("--input", "--store", "--to")
+@command("--input", "--store", "--to", "--retire")
 def snapshot(spark: SparkSession, args: Namespace) -> None:
     """Write the books as they stand into a new folder of input tables."""
-    write_snapshot(_books(spark, args), args.to)
+    write = retire_store if args.retire else write_snapshot
+    write(_books(spark, args), args.to)
 
 
 @command("view", "--input", "--store", "--output")

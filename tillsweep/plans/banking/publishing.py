@@ -57,11 +57,24 @@ class Dispatch:
         return cls(Envelope.of(payer, settings), folder, checked_tag(tag), limits)
 
     def queue(self, books: Books, entries: DataFrame, day: date) -> None:
-        """Queue and register a settlement's files, under names that the day has never used."""
-        after = _last_number(books, self.folder, day, self.tag)
+        """Queue and register a settlement's files, under names that the day has never used.
+
+        If a rerun on another store finds the very same file in the folder, it takes that one's
+        name, so that the payments are not there twice.
+        """
+        store, folder = books.store, self.folder
+        registered, foreign = _names_in_use(books, folder, day)
+        after = _last_number(registered | foreign, self.tag)
         lines = bank_file_lines(entries, self.envelope, self.tag, bool(self.limits), after)
-        if staged := outbox.queue_documents(books.store, lines, self.folder, ONE_FILE):
-            books.register_files(register.describe_files(books.store.spark, staged))
+        if not (staged := outbox.queue_documents(store, lines, folder, ONE_FILE)):
+            return
+        books.register_files(register.describe_files(store.spark, staged))
+        for name, twin in register.twins(store.spark, staged, folder, foreign).items():
+            _rename(books, folder, name, twin)
+            outbox.allow_replacing(store, f"{folder}/{twin}")
+            foreign.remove(twin)
+        if foreign:
+            log.warning("the books do not know %s; audit the folder", ", ".join(sorted(foreign)))
 
     def queue_anew(
         self, books: Books, entries: DataFrame, days: list[date], by_batch: bool = False
@@ -70,7 +83,8 @@ class Dispatch:
 
         A file is theirs if it is registered, or holds no payment that their ledger lacks.
         """
-        store, earlier = books.store, register.standing(books.bank_files())
+        store, of_days = books.store, F.col("business_date").isin(days)
+        earlier = register.standing(books.bank_files()).where(of_days)
         lines = bank_file_lines(entries, self.envelope, self.tag, by_batch)
         staged = outbox.queue_documents(store, lines, self.folder, ONE_FILE)
         books.register_files(register.describe_files(store.spark, staged), withdrawing=days)
@@ -78,9 +92,9 @@ class Dispatch:
         if not present:
             return
 
-        successors = register.standing(books.bank_files()).where(F.col("business_date").isin(days))
-        successors = {row.file_name: row for row in successors.collect()}
-        registered = {row.file_name for row in earlier.select("file_name").collect()}
+        later = register.standing(books.bank_files()).where(of_days)
+        successors = {row.file_name: row for row in later.collect()}
+        registered = {row.file_name for row in earlier.collect()}
         traced = register.trace_files(books, self.folder, present).collect()
         payments = {row.file_name: row for row in traced}
         for name in present:
@@ -99,15 +113,17 @@ def deliver(books: Books) -> list[str]:
     One whose name has been taken by a file of other payments gets the next free number instead.
     """
     store = books.store
-    for target in outbox.blocked_targets(store):
+    for staged, target in outbox.blocked(store).items():
         folder, _, name = target.rpartition("/")
+        if register.twins(store.spark, [staged], folder, [name]):
+            outbox.allow_replacing(store, target)
+            continue
         digits, tag = _FILE_NAME.fullmatch(name).group("day", "tag")
         day = datetime.strptime(digits, "%d%m%Y").date()
-        number = _last_number(books, folder, day, tag) + 1
+        number = _last_number(set.union(*_names_in_use(books, folder, day)), tag) + 1
         free = f"{day_prefix(FILE_PREFIX, day)}{tag}-{number}.dat"
         log.warning("%s is taken, so its payments are published as %s", name, free)
-        outbox.readdress(store, target, f"{folder}/{free}")
-        books.rename_file(name, free)
+        _rename(books, folder, name, free)
         report = f"{folder}/{day_prefix(summary.FILE_PREFIX, day)}{tag}.dat"
         if report in outbox.undelivered(store).values():
             summary.queue_summaries(books, [day], tag, folder)
@@ -132,13 +148,19 @@ def _spans(file: Row, lowest: str | None, highest: str | None) -> bool:
     return file.first_lodgement_nr <= (lowest or "") and (highest or "") <= file.last_lodgement_nr
 
 
-def _last_number(books: Books, folder: str, day: date, tag: str) -> int:
-    """The day's highest file number under a tag, or 0.
+def _rename(books: Books, folder: str, name: str, new_name: str) -> None:
+    outbox.readdress(books.store, f"{folder}/{name}", f"{folder}/{new_name}")
+    books.rename_file(name, new_name)
 
-    The folder knows other stores' files, and the register those that have been sent and removed.
-    """
-    registered = books.bank_files().where(F.col("business_date") == day).select("file_name")
-    names = register.names_in(books.store.spark, folder, [day])
-    names += [name for (name,) in registered.collect()]
+
+def _names_in_use(books: Books, folder: str, day: date) -> tuple[set[str], set[str]]:
+    """The day's names in the register, even of files since removed, and the folder's others."""
+    of_day = books.bank_files().where(F.col("business_date") == day)
+    registered = {row.file_name for row in of_day.collect()}
+    return registered, set(register.names_in(books.store.spark, folder, [day])) - registered
+
+
+def _last_number(names: set[str], tag: str) -> int:
+    """The highest file number under a tag, or 0."""
     parsed = filter(None, map(_FILE_NAME.fullmatch, names))
     return max((int(name["no"] or 1) for name in parsed if name["tag"] == tag), default=0)

@@ -18,7 +18,7 @@ from tillsweep.plans.defaults import AS_OF, FILE_TAG, SUMMARY_DATE, TO_DATE
 from tillsweep.plans.settlement.books import LEDGER, Books
 from tillsweep.plans.settlement.ledger import control_totals
 from tillsweep.plans.settlement.settle import Terms
-from tillsweep.plans.settlement.snapshot import write_snapshot
+from tillsweep.plans.settlement.snapshot import retire_store
 from tillsweep.sources.documents import day_of_name, read_documents
 from tillsweep.sources.scratch import work_folder
 from tillsweep.sources.settings import Settings, read_payer
@@ -75,7 +75,7 @@ def bank_file_register(spark: SparkSession, source: Source, as_of: datetime = AS
         pay_and_publish(books, terms, Dispatch.check(books, FILE_TAG, folder, terms=terms), as_of)
         return books
 
-    write_snapshot(pay(Books.trial(spark, source)), snapshot)
+    retire_store(pay(Books.trial(spark, source)), snapshot)
     tables = Tables(spark, snapshot)
     Books.open(spark, tables, store_dir).load_feed()
     pay(Books.open(spark, tables, store_dir))

@@ -5,7 +5,7 @@ it however many payments it has. The row is taken from the file's own bytes and
 payments. A withdrawn file keeps its row, since it may already have gone to the bank.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +20,7 @@ from tillsweep.plans.banking.records import payment_records, validate_files
 from tillsweep.plans.settlement.books import Books
 from tillsweep.plans.settlement.ledger import control_totals
 from tillsweep.sources.documents import day_of_name, day_prefix, read_documents, read_whole
-from tillsweep.sources.files import Files
+from tillsweep.sources.files import Files, literal_path
 from tillsweep.sources.outbox import undelivered
 from tillsweep.sources.scratch import materialize
 
@@ -62,6 +62,16 @@ def describe_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
+def twins(spark: SparkSession, staged: list[str], folder: str, names: Collection[str]) -> dict:
+    """For each staged file that equals one of the named files byte for byte, that one's name."""
+    if not names:
+        return {}
+    present = describe_files(spark, _paths(folder, names))
+    distinct = present.groupBy("sha256").agg(F.min("file_name").alias("twin"))
+    pairs = describe_files(spark, staged).join(distinct, "sha256")
+    return dict(pairs.select("file_name", "twin").collect())
+
+
 def filed_entries(books: Books) -> DataFrame:
     """The ledger entries of every day that the register knows, each with its `file_name` or null.
 
@@ -95,7 +105,7 @@ def trace_files(books: Books, folder: str, names: list[str]) -> DataFrame:
     A file `is_booked` if the ledger has each of its payments, to the same account and cent.
     """
     payment = "lodgement_nr", "tran_code", "bsb", "account_nr", "amount_cents"
-    lines = read_documents(books.store.spark, [f"{folder}/{name}" for name in names])
+    lines = read_documents(books.store.spark, _paths(folder, names))
     booked = books.ledger().withColumn("account_nr", padded_account()).groupBy(*payment).count()
     return (
         lookup(payment_records(lines.drop("line_no")), booked, payment, "left")
@@ -117,8 +127,7 @@ def audit_folder(books: Books, folder: str) -> DataFrame:
     without a name, as `unfiled`. Days from before the register began are not judged.
     """
     spark, file_name = books.store.spark, F.col("file_name")
-    paths = [f"{folder}/{name}" for name in names_in(spark, folder)]
-    found = describe_files(spark, paths).selectExpr(
+    found = describe_files(spark, _paths(folder, names_in(spark, folder))).selectExpr(
         "file_name", "business_date", "sha256 AS found_sha256", "true AS is_found"
     )
     booked = (
@@ -157,7 +166,7 @@ def adopt_files(books: Books, folder: str) -> DataFrame:
     the folder has any. Returns the rows added.
     """
     spark, names = books.store.spark, names_in(books.store.spark, folder)
-    paths = [f"{folder}/{name}" for name in names]
+    paths = _paths(folder, names)
     lines = read_documents(spark, paths)
     payments = payment_records(lines.drop("line_no")).select("file_name", "lodgement_nr").distinct()
     repeated = payments.groupBy("lodgement_nr").count().where("count > 1")
@@ -172,3 +181,7 @@ def adopt_files(books: Books, folder: str) -> DataFrame:
     books.register_files(adopted)
     books.store.commit()
     return adopted
+
+
+def _paths(folder: str, names: Iterable[str]) -> list[str]:
+    return [f"{folder}/{literal_path(name)}" for name in names]

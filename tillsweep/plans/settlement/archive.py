@@ -14,7 +14,7 @@ from tillsweep.functions.rules import is_credit
 from tillsweep.operators.calendar import Period
 from tillsweep.plans.accounting.controls import payment_finding, payment_sides
 from tillsweep.plans.settlement.books import Books
-from tillsweep.sources.scratch import materialize
+from tillsweep.sources.scratch import materialize_with
 
 
 def close_month(books: Books, month: date) -> DataFrame:
@@ -25,10 +25,10 @@ def close_month(books: Books, month: date) -> DataFrame:
     what has been paid since, and rewrites nothing if that is nothing.
     """
     period = Period.month_of(month)
-    payments = materialize(_payments_of(books, period))
-    closing = payments.where((F.col("finding") == "ok") & ~F.col("is_archived"))
-    if not closing.isEmpty():
-        books.move_to_archive(closing.select("lodgement_nr"), period.first)
+    moves = (F.col("finding") == "ok") & ~F.col("is_archived")
+    payments, counted = materialize_with(_payments_of(books, period), moving=F.count_if(moves))
+    if counted["moving"]:
+        books.move_to_archive(payments.where(moves).select("lodgement_nr"), period.first)
         books.store.commit()
     return payments.groupBy("finding").agg(
         F.count("*").alias("payment_count"),

@@ -31,10 +31,9 @@ def live_tables(books: Books) -> Tables:
 def write_snapshot(books: Books, folder: str) -> None:
     """Write all tables as they now stand into a folder that must not hold any of them yet.
 
-    The result can replace the input folder under a new, empty store, which is how a store that
-    has grown old is retired. The register of bank files and the closed months go with it, and
-    documents that the old store still owes are delivered first. The transactions are written
-    last, so no job can run on a snapshot that was stopped.
+    The result can replace the input folder under a new, empty store. The register of bank files
+    and the closed months go with it, and documents that the old store still owes are delivered
+    first. The transactions are written last, so no job can run on a snapshot that was stopped.
     """
     spark, source = books.store.spark, books.tables
     target = Tables(spark, folder)
@@ -53,3 +52,12 @@ def write_snapshot(books: Books, folder: str) -> None:
             writers[name] = read_table(spark, source.path(name), INPUT_TABLES[name]).write
     in_parallel(spark, *(partial(w.parquet, target.path(name)) for name, w in writers.items()))
     books.live_transactions().write.parquet(target.path("card_txns"))
+
+
+def retire_store(books: Books, folder: str) -> None:
+    """Write a snapshot and seal the store, so that it can never pay the same backlog as its heir.
+
+    Fails if a job has committed meanwhile, in which case the snapshot must not be used.
+    """
+    write_snapshot(books, folder)
+    books.store.seal(f"its books have moved to {folder}")

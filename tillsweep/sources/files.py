@@ -1,5 +1,6 @@
 """The few file operations that Spark's writers lack, on any Hadoop-compatible file system."""
 
+import re
 import uuid
 from contextlib import ExitStack
 
@@ -12,6 +13,11 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex}"
 
 
+def literal_path(path: str) -> str:
+    """A path in which readers will see no pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Files:
     """The file system that holds `location`."""
 

@@ -43,15 +43,15 @@ def undelivered(store: Store) -> dict[str, str]:
     return {path: target for path, target in moves if Files(store.spark, path).exists(path)}
 
 
-def blocked_targets(store: Store) -> list[str]:
-    """The paths of waiting files at which another file lies that they may not displace."""
+def blocked(store: Store) -> dict[str, str]:
+    """Those waiting files at whose target another file lies that they may not displace."""
     yielding = {*store.notes.get(_REPLACED, ()), *store.notes.get(_WITHDRAWN, ())}
-    blocked = []
+    found = {}
     for staged, target in undelivered(store).items():
         files = Files(store.spark, target)
         if target not in yielding and files.is_file(staged) and files.exists(target):
-            blocked.append(target)
-    return blocked
+            found[staged] = target
+    return found
 
 
 def readdress(store: Store, target: str, new_target: str) -> None:

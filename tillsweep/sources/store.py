@@ -28,6 +28,7 @@ SMALL_BYTES = 1 << 30
 
 # What an upsert adds to its rows; a higher `_change` overrides a lower.
 _CHANGE_MARKS = {"_deleted": "boolean", "_change": "int"}
+_SEAL_NOTE = "sealed"
 
 
 @dataclass(frozen=True)
@@ -69,15 +70,24 @@ class Store:
         if self.version:
             state = json.loads(self._files.read_text(self._commit_path(self.version)))
         self.notes: dict = state["notes"]
+        self._sealed_for = self.notes.get(_SEAL_NOTE)
         self._folders: dict[str, list[str]] = state["tables"]
 
     def commit(self) -> None:
         """Make all writes visible at once. Fails if another writer has committed meanwhile."""
+        if self._sealed_for:
+            raise StorageError(f"{self.root} takes no more changes: {self._sealed_for}")
         state = {"tables": self._folders, "notes": self.notes}
         self._files.create_text(self._commit_path(self.version + 1), json.dumps(state))
         self.version += 1
         self.on_write("commit")
 
+    def seal(self, reason: str) -> None:
+        """Commit for the last time. The store can still be read."""
+        self.notes[_SEAL_NOTE] = reason
+        self.commit()
+        self._sealed_for = reason
+
     def has(self, table: Table) -> bool:
         """Whether the table was ever written, even without rows."""
         return table.name in self._folders

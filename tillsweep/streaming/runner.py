@@ -1,6 +1,5 @@
 """Reading arriving files, and applying each batch to a store exactly once."""
 
-import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsweep.errors import StorageError
-from tillsweep.sources.files import Files
+from tillsweep.sources.files import Files, literal_path
 from tillsweep.sources.outbox import deliver_documents
 from tillsweep.sources.schemas import Schema, ddl
 from tillsweep.sources.scratch import scratch_scope
@@ -102,4 +101,4 @@ def _read(spark: SparkSession, uris: list[str], schema: Schema) -> DataFrame:
 
 
 def _literal_path(uri: str) -> str:
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+    return literal_path(unquote(uri))
