@@ -1,11 +1,21 @@
 """Temporary tables that are measured as they are written, or that a loop replaces."""
 
+import time
+from pathlib import Path
+
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 from tillsweep.sources.files import Files
-from tillsweep.sources.scratch import materialize_with, rolling_table, shared_folder
+from tillsweep.sources.scratch import (
+    freeing_shuffles,
+    materialize,
+    materialize_with,
+    rolling_table,
+    shared_folder,
+)
 
 
 @pytest.mark.parametrize(("count", "total"), [(0, None), (5, 10)])
@@ -25,3 +35,22 @@ def test_a_loop_keeps_only_its_latest_table(spark):
             assert len(set(files.names(shared)) - before) == 1
         assert rows_of(state) == [(3,), (4,)]
     assert set(files.names(shared)) == before
+
+
+def test_a_stored_step_can_leave_no_shuffle_files(spark):
+    def shuffle_files() -> set[Path]:
+        return set(Path(SparkFiles.getRootDirectory()).parents[1].glob("blockmgr-*/*/shuffle_*"))
+
+    counts = spark.range(1000).groupBy(F.expr("id % 2 AS half")).count()
+    before = shuffle_files()
+    counts.collect()
+    lingering = shuffle_files()
+    assert lingering - before
+    with freeing_shuffles(spark):
+        stored = materialize(counts)
+    deadline = time.monotonic() + 5
+    while shuffle_files() - lingering and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - lingering
+    assert rows_of(stored) == [(0, 500), (1, 500)]
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"

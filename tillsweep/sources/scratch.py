@@ -11,6 +11,7 @@ from tillsweep.errors import SettingError
 from tillsweep.sources.files import Files, unique_name
 
 _scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -76,6 +77,21 @@ def rolling_table() -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield advance
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query in a block as soon as that query ends.
+
+    They otherwise stay until the driver collects garbage, so a loop holds those of all its steps.
+    This suits steps that store their results, and so never read a shuffle twice.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _write_temporary(
     rows: DataFrame, scope: ExitStack | None, partition_by: Sequence[str] = ()
 ) -> DataFrame:
