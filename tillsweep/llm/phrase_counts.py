@@ -24,7 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsweep.llm.word_blocks import Block, word_blocks
-from tillsweep.sources.scratch import materialize_only, materialize_with, rolling_table
+from tillsweep.sources.scratch import (
+    freeing_shuffles,
+    materialize_only,
+    materialize_with,
+    rolling_table,
+)
 
 _PAGE_BITS = 17
 _PAGE = 1 << _PAGE_BITS
@@ -63,7 +68,8 @@ def frequent_phrases(documents: DataFrame, counting: Counting = Counting()) -> D
     empty phrase occurs once per word, and so gives a language's size. Only `lang` and `text` are
     read, as `word_blocks` describes.
     """
-    return materialize_only(lambda: _frequent_phrases(documents, counting))
+    with freeing_shuffles(documents.sparkSession):
+        return materialize_only(lambda: _frequent_phrases(documents, counting))
 
 
 def _frequent_phrases(documents: DataFrame, counting: Counting) -> DataFrame:
