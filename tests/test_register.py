@@ -12,12 +12,13 @@ from tests.schemes import BANK_FILE, small_scheme
 from tests.test_filing import EVENING, MOST, assert_filed_once, charges, kill_at, pay
 from tillsweep.cli import EXIT_FAILED, EXIT_FAULTS, main
 from tillsweep.errors import InputError, StorageError
+from tillsweep.operators.calendar import Period
 from tillsweep.plans.banking.publishing import Dispatch, deliver, pay_and_publish
 from tillsweep.plans.banking.queries import bank_file_register
 from tillsweep.plans.banking.recovery import recover_crashed_days
 from tillsweep.plans.banking.register import audit_folder, filed_entries
 from tillsweep.plans.banking.reissue import reissue_bank_files
-from tillsweep.plans.banking.summary import BANK_FILE_LABEL
+from tillsweep.plans.banking.summary import BANK_FILE_LABEL, print_summaries
 from tillsweep.plans.settlement.books import LEDGER, Books
 from tillsweep.plans.settlement.daily import DailySettlement
 from tillsweep.plans.settlement.drills import Killed, killed_after
@@ -102,6 +103,28 @@ def test_settle_snapshot_and_daily_under_one_tag_lose_nothing(spark, scheme, sto
         write_snapshot(new, snapshot)
 
 
+def test_a_printed_summary_follows_later_settlements_and_reissues(spark, scheme, store_dir):
+    books = Books.open(spark, scheme(card_txns=small_scheme()["txn_feed"][:3]), store_dir)
+    folder, today = Path(store_dir, "out"), Period(EVENING.date(), EVENING.date())
+
+    def named() -> str:
+        return lines_of(folder / SUMMARY)[-3].removeprefix(BANK_FILE_LABEL)
+
+    pay(books)
+    assert visible_names(folder) == [FIRST]
+    print_summaries(books.ledger(), today, "TST", str(folder), books.bank_files())
+    (folder / SUMMARY.replace("TST", "TST copy")).mkdir()
+    books.load_feed()
+    pay(books, "PM")
+    assert named() == f"{FIRST}, DS_30012024_PM.dat"
+    reissue_bank_files(books, Dispatch.check(books, "ALL"))
+    assert named() == "DS_30012024_ALL.dat"
+
+    (folder / THIRD).write_bytes(FOREIGN)
+    Dispatch.check(books, "TST").renew_summaries(books, [today.first])
+    assert deliver_documents(books.store) == []
+
+
 def test_a_retired_store_pays_no_more(spark, scheme, store_dir, tmp_path):
     books = ["--input", scheme(card_txns=charges([6000])), "--store", store_dir]
     assert main(["snapshot", *books, "--to", str(tmp_path / "next"), "--retire"], spark) == 0

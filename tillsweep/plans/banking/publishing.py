@@ -7,6 +7,7 @@ alone any file with payments that the books do not know, such as another store's
 
 import logging
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Self
@@ -106,6 +107,24 @@ class Dispatch:
             else:
                 outbox.queue_withdrawal(store, f"{self.folder}/{name}")
 
+    def renew_summaries(self, books: Books, days: list[date]) -> None:
+        """Queue anew the summaries already printed for some days, since their files have changed.
+
+        A day with files that the books do not know keeps its own, as a new one would omit those.
+        """
+        spark = books.store.spark
+        if not (printed := summary.printed_in(spark, self.folder, days)):
+            return
+        registered = books.bank_files().where(F.col("business_date").isin(days)).collect()
+        present = set(register.names_in(spark, self.folder, days))
+        foreign = present - {row.file_name for row in registered}
+        days_by_tag = defaultdict(list)
+        for day, tag in printed:
+            if not any(name.startswith(day_prefix(FILE_PREFIX, day)) for name in foreign):
+                days_by_tag[tag].append(day)
+        for tag, outdated in days_by_tag.items():
+            summary.queue_summaries(books, outdated, tag, self.folder)
+
 
 def deliver(books: Books) -> list[str]:
     """Deliver what is committed, and return the paths of the bank files that were still waiting.
@@ -136,10 +155,13 @@ def pay_and_publish(books: Books, terms: Terms, dispatch: Dispatch, as_of: datet
     """Settle what is loaded, at any time of day, and return the paths of the new bank files.
 
     It begins by delivering what a stopped step committed, and publishes nothing if nobody is paid.
+    A summary that the day already has is printed again, so that it names the new files too.
     """
     deliver(books)
     entries = settle(books, terms, as_of, dispatch.limits, capacity=FILE_LIMITS)
     dispatch.queue(books, entries, as_of.date())
+    if outbox.undelivered(books.store):
+        dispatch.renew_summaries(books, [as_of.date()])
     books.store.commit()
     return deliver(books)
 

@@ -75,7 +75,7 @@ def reissue_bank_files(books: Books, dispatch: Dispatch, by_batch: bool = False)
 
     The books' earlier files of a day make way once the new ones are in place, so a stop leaves no
     payment out, and the next job leaves none in twice. Those of a day that has turned unsound are
-    withdrawn. A day that is only too large keeps the files it has.
+    withdrawn. A day that is only too large keeps the files it has. Printed summaries follow suit.
     """
     store, ledger = books.store, books.ledger()
     deliver(books)
@@ -84,6 +84,8 @@ def reissue_bank_files(books: Books, dispatch: Dispatch, by_batch: bool = False)
     day, reason = F.col("business_date"), F.col("withheld_reason")
     affected = screened.where(reason.isNull() | reason.isin(UNFIT_ENTRIES, UNBALANCED))
     entries = ledger.join(screened.where(reason.isNull()), day_of("created_ts") == day, "left_semi")
-    dispatch.queue_anew(books, entries, [d for (d,) in affected.select(day).collect()], by_batch)
+    days = [row.business_date for row in affected.select(day).collect()]
+    dispatch.queue_anew(books, entries, days, by_batch)
+    dispatch.renew_summaries(books, days)
     store.commit()
     return payment_records(read_documents(store.spark, deliver(books)))

@@ -9,7 +9,7 @@ from datetime import date
 from functools import cache
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsweep.functions.accounts import bsb_text
@@ -24,7 +24,15 @@ from tillsweep.plans.banking import layout
 from tillsweep.plans.banking.register import standing
 from tillsweep.plans.settlement.books import Books
 from tillsweep.plans.settlement.ledger import control_totals
-from tillsweep.sources.documents import IN_PARTS, dated_name, day_of_name, publish_documents
+from tillsweep.sources.documents import (
+    IN_PARTS,
+    dated_name,
+    day_of_name,
+    day_prefix,
+    is_tag,
+    publish_documents,
+)
+from tillsweep.sources.files import Files
 from tillsweep.sources.outbox import queue_documents
 from tillsweep.sources.scratch import materialize
 
@@ -149,6 +157,17 @@ def queue_summaries(books: Books, days: list[date], tag: str, folder: str) -> No
     queue_documents(books.store, wanted.lines(tag, books.bank_files()), folder, IN_PARTS)
 
 
+def printed_in(spark: SparkSession, folder: str, days: list[date]) -> list[tuple[date, str]]:
+    """The day and the tag of each report that a folder holds for some days."""
+    prefixes = {day_prefix(FILE_PREFIX, day): day for day in days}
+    if not prefixes:
+        return []
+    pattern, width = f"{folder}/{{{','.join(prefixes)}}}*.dat", len(min(prefixes))
+    names = Files(spark, folder).matching(pattern, folders=True)
+    reports = ((prefixes[name[:width]], name[width:].removesuffix(".dat")) for name in names)
+    return [(day, tag) for day, tag in reports if is_tag(tag)]
+
+
 def describe_reports(lines: DataFrame) -> DataFrame:
     """The date, length and total line of each report among the lines of written summaries."""
     total_line = F.when(F.col("line").startswith(TOTAL_LABEL), F.col("line"))

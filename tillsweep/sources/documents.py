@@ -22,6 +22,7 @@ from tillsweep.sources.schemas import LINES
 from tillsweep.sources.tables import empty_table
 
 SUPERSEDED_FOLDER = "_superseded"
+_TAG, _FILE_NUMBER = re.compile(r"[A-Za-z0-9_-]+"), re.compile(r"-[0-9]+$")
 # On a local disk Hadoop keeps a checksum beside each file, and would refuse one that was edited.
 _AS_ON_DISK = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -40,10 +41,14 @@ ONE_FILE = Shape(None)
 IN_PARTS = Shape(1 << 20)
 
 
+def is_tag(text: str) -> bool:
+    return bool(_TAG.fullmatch(text)) and not _FILE_NUMBER.search(text)
+
+
 def checked_tag(tag: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9_-]+", tag):
+    if not _TAG.fullmatch(tag):
         raise SettingError(f"file tag {tag!r} may hold only letters, digits, '_' and '-'")
-    if re.search(r"-[0-9]+$", tag):
+    if _FILE_NUMBER.search(tag):
         raise SettingError(f"file tag {tag!r} would pass for a further file of another tag")
     return tag
 

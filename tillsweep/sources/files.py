@@ -45,10 +45,10 @@ class Files:
         listed = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in listed if not name.startswith((".", "_")))
 
-    def matching(self, pattern: str) -> list[str]:
-        """The sorted names of the files that match a pattern."""
+    def matching(self, pattern: str, folders: bool = False) -> list[str]:
+        """The sorted names of the files, or else of the folders, that match a pattern."""
         matches = self._fs.globStatus(self._path(pattern)) or []
-        return [match.getPath().getName() for match in matches if match.isFile()]
+        return [match.getPath().getName() for match in matches if match.isDirectory() == folders]
 
     def last_name(self, pattern: str) -> str | None:
         """The name of the last file, in sorted order, that matches a pattern."""
