@@ -111,6 +111,7 @@ class Dispatch:
         """Queue anew the summaries already printed for some days, since their files have changed.
 
         A day with files that the books do not know keeps its own, as a new one would omit those.
+        One that the job has queued itself is not printed twice.
         """
         spark = books.store.spark
         if not (printed := summary.printed_in(spark, self.folder, days)):
@@ -119,7 +120,7 @@ class Dispatch:
         present = set(register.names_in(spark, self.folder, days))
         foreign = present - {row.file_name for row in registered}
         days_by_tag = defaultdict(list)
-        for day, tag in printed:
+        for day, tag in sorted(printed - summary.queued_for(books, self.folder, days)):
             if not any(name.startswith(day_prefix(FILE_PREFIX, day)) for name in foreign):
                 days_by_tag[tag].append(day)
         for tag, outdated in days_by_tag.items():
@@ -129,7 +130,8 @@ class Dispatch:
 def deliver(books: Books) -> list[str]:
     """Deliver what is committed, and return the paths of the bank files that were still waiting.
 
-    One whose name has been taken by a file of other payments gets the next free number instead.
+    One whose name has been taken by a file of other payments gets the next free number instead,
+    and the summaries that wait with it, under any tag, are printed again with that name.
     """
     store = books.store
     for staged, target in outbox.blocked(store).items():
@@ -143,9 +145,8 @@ def deliver(books: Books) -> list[str]:
         free = f"{day_prefix(FILE_PREFIX, day)}{tag}-{number}.dat"
         log.warning("%s is taken, so its payments are published as %s", name, free)
         _rename(books, folder, name, free)
-        report = f"{folder}/{day_prefix(summary.FILE_PREFIX, day)}{tag}.dat"
-        if report in outbox.undelivered(store).values():
-            summary.queue_summaries(books, [day], tag, folder)
+        for _, report_tag in sorted(summary.queued_for(books, folder, [day])):
+            summary.queue_summaries(books, [day], report_tag, folder)
         store.commit()
     delivered = outbox.deliver_documents(store)
     return [path for path in delivered if _FILE_NAME.fullmatch(path.rpartition("/")[2])]

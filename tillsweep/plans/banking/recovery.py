@@ -96,5 +96,6 @@ def _complete(books: Books, dispatch: Dispatch, days: DataFrame, dates: list[dat
     entries = books.ledger().where(period.covers("created_ts") & day_of("created_ts").isin(dates))
     dispatch.queue_anew(books, entries, dates)
     queue_summaries(books, dates, dispatch.tag, dispatch.folder)
+    dispatch.renew_summaries(books, dates)
     books.store.commit()
     return deliver(books)

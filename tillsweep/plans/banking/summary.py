@@ -33,7 +33,7 @@ from tillsweep.sources.documents import (
     publish_documents,
 )
 from tillsweep.sources.files import Files
-from tillsweep.sources.outbox import queue_documents
+from tillsweep.sources.outbox import queue_documents, undelivered
 from tillsweep.sources.scratch import materialize
 
 FILE_PREFIX = "DailyBankingSummary"
@@ -157,15 +157,18 @@ def queue_summaries(books: Books, days: list[date], tag: str, folder: str) -> No
     queue_documents(books.store, wanted.lines(tag, books.bank_files()), folder, IN_PARTS)
 
 
-def printed_in(spark: SparkSession, folder: str, days: list[date]) -> list[tuple[date, str]]:
+def printed_in(spark: SparkSession, folder: str, days: list[date]) -> set[tuple[date, str]]:
     """The day and the tag of each report that a folder holds for some days."""
-    prefixes = {day_prefix(FILE_PREFIX, day): day for day in days}
-    if not prefixes:
-        return []
-    pattern, width = f"{folder}/{{{','.join(prefixes)}}}*.dat", len(min(prefixes))
-    names = Files(spark, folder).matching(pattern, folders=True)
-    reports = ((prefixes[name[:width]], name[width:].removesuffix(".dat")) for name in names)
-    return [(day, tag) for day, tag in reports if is_tag(tag)]
+    if not days:
+        return set()
+    pattern = f"{folder}/{{{','.join(day_prefix(FILE_PREFIX, day) for day in days)}}}*.dat"
+    return _reports_among(Files(spark, folder).matching(pattern, folders=True), days)
+
+
+def queued_for(books: Books, folder: str, days: list[date]) -> set[tuple[date, str]]:
+    """The day and the tag of each report for some days that has yet to reach a folder."""
+    targets = (path.rpartition("/") for path in undelivered(books.store).values())
+    return _reports_among([name for parent, _, name in targets if parent == folder], days)
 
 
 def describe_reports(lines: DataFrame) -> DataFrame:
@@ -188,6 +191,13 @@ def _money(name: str) -> Column:
     return right_aligned(dollar_text(F.col(name)), COLUMNS["Credit"])
 
 
+def _reports_among(names: list[str], days: list[date]) -> set[tuple[date, str]]:
+    prefixes = {day_prefix(FILE_PREFIX, day): day for day in days}
+    width = len(day_prefix(FILE_PREFIX, date.min))
+    reports = ((prefixes.get(name[:width]), name[width:].removesuffix(".dat")) for name in names)
+    return {(day, tag) for day, tag in reports if day and is_tag(tag)}
+
+
 def _names_by_day(bank_files: DataFrame) -> DataFrame:
     files = F.sort_array(F.collect_list(F.struct("first_lodgement_nr", "file_name")))
     by_day = standing(bank_files).groupBy(F.col("business_date").alias("report_date"))

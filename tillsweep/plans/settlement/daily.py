@@ -114,6 +114,7 @@ class DailySettlement:
         )
         lines = summary.lines(self.tag, books.bank_files())
         queue_documents(books.store, lines, dispatch.folder, IN_PARTS)
+        dispatch.renew_summaries(books, [day])
 
     @cached_property
     def _tables(self) -> Tables:
