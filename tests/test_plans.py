@@ -7,7 +7,10 @@ import pytest
 from tests.helpers import configured, final_plan
 from tillsweep.catalog import QUERIES
 from tillsweep.operators.ordered import MIN_SLICE_SETTING
+from tillsweep.plans.banking.bank_file import bank_file_lines
+from tillsweep.plans.banking.publishing import Dispatch
 from tillsweep.plans.feed import audit
+from tillsweep.plans.settlement.books import Books
 from tillsweep.sources.store import Store
 
 
@@ -70,6 +73,13 @@ def test_the_largest_payouts_are_picked_before_a_day_is_gathered(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of("largest_daily_payouts"))
 
 
+def test_bank_files_scan_and_shuffle_their_entries_once(spark, sample_data, store_dir):
+    books = Books.open(spark, str(sample_data / "sf0.01"), store_dir)
+    entries = books.ledger().where("date(created_ts) = '2024-02-23'")
+    plan = final_plan(bank_file_lines(entries, Dispatch.check(books, "TST").envelope, "TST"))
+    assert [plan.count(step) for step in ("FileScan", "Exchange", "Sort [")] == [1, 1, 1]
+
+
 @pytest.mark.parametrize(
     ("name", "most_jobs"), [("card_history", 5), ("settle_transactions", 35), ("bank_file", 44)]
 )

@@ -3,15 +3,17 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
-def total(value: Column | str, where: Column | None = None) -> Column:
+def total(
+    value: Column | str, where: Column | None = None, over: WindowSpec | None = None
+) -> Column:
     """Sum of the rows that meet `where`. Nulls add nothing and an empty sum is 0."""
     if where is not None:
         value = F.when(where, F.col(value) if isinstance(value, str) else value)
-    return F.coalesce(F.sum(value), F.lit(0))
+    return F.coalesce(F.sum(value).over(over) if over else F.sum(value), F.lit(0))
 
 
 def present(*names: str) -> Column:

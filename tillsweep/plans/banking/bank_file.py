@@ -1,7 +1,7 @@
 """Writing bank files: a header, one detail per ledger entry and a footer of control totals."""
 
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -75,20 +75,31 @@ def bank_file_lines(
         entries, number = with_batch_no(entries), F.col("batch_no")
     name = dated_name(FILE_PREFIX, day, tag, F.nullif(after + number, F.lit(1)))
     filed = entries.withColumn("day", day_of("created_ts")).withColumn("file_name", name)
-    in_file_order = Window.partitionBy("file_name").orderBy(
-        "lodgement_nr", "tran_code", "bsb", padded_account(), "amount_cents", "line"
-    )
-    details = filed.withColumn("line", detail_line()).select(
-        "file_name", (F.row_number().over(in_file_order) + 1).alias("line_no"), "line"
+    details = filed.withColumns({"line": detail_line(), "account_key": padded_account()})
+    placed = details.select("file_name", "day", "line", *_place_and_totals())
+    return (
+        placed.select("file_name", "place", F.posexplode(_around(envelope)).alias("step", "line"))
+        .where(F.isnotnull("line"))
+        .selectExpr("file_name", "bigint(place + step) AS line_no", "line")
     )
-    header_and_footer = F.stack(
-        F.lit(2),
-        *(F.lit(1).cast("long"), header_line(day, envelope)),
-        *(F.col("record_count") + 2, footer_line(envelope)),
+
+
+@cache
+def _place_and_totals() -> tuple[Column, ...]:
+    """An entry's `place` in its file and that file's totals, from one shuffle and one sort."""
+    in_order = Window.partitionBy("file_name").orderBy(
+        "lodgement_nr", "tran_code", "bsb", "account_key", "amount_cents", "line"
     )
-    return (
-        filed.groupBy("file_name", day)
-        .agg(*control_totals())
-        .select("file_name", header_and_footer.alias("line_no", "line"))
-        .unionByName(details)
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.row_number().over(in_order).alias("place"), *control_totals(whole_file)
+
+
+@lru_cache(maxsize=8)
+def _around(envelope: Envelope) -> Column:
+    """A detail with the line before it, if that is the header, and after it, if the footer."""
+    place = F.col("place")
+    return F.array(
+        F.when(place == 1, header_line(F.col("day"), envelope)),
+        "line",
+        F.when(place == F.col("record_count"), footer_line(envelope)),
     )

@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tillsweep.errors import SettlementError
@@ -70,11 +70,11 @@ def with_batch_no(entries: DataFrame) -> DataFrame:
 
 
 @cache
-def control_totals() -> tuple[Column, ...]:
-    """The aggregates by which any set of ledger entries is proved."""
-    credit, debit = total("amount_cents", is_credit()), total("amount_cents", ~is_credit())
+def control_totals(over: WindowSpec | None = None) -> tuple[Column, ...]:
+    """The aggregates by which any set of ledger entries is proved, for a group or a window."""
+    credit, debit = (total("amount_cents", side, over) for side in (is_credit(), ~is_credit()))
     return (
-        F.count("*").alias("record_count"),
+        (F.count("*").over(over) if over else F.count("*")).alias("record_count"),
         credit.alias("credit_cents"),
         debit.alias("debit_cents"),
         (credit - debit).alias("net_cents"),
