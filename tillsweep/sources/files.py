@@ -4,6 +4,7 @@ import re
 import uuid
 from contextlib import ExitStack
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 from tillsweep.errors import StorageError
@@ -64,7 +65,10 @@ class Files:
             raise StorageError(f"cannot move {source} to {target}; is another writer at work?")
 
     def copy(self, source: str, target: str) -> None:
+        """Copy a file as it is, even if it was edited behind the checksum on a local disk."""
         copier, fs = self._gateway.jvm.org.apache.hadoop.fs.FileUtil, self._fs
+        if is_instance_of(self._gateway, fs, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            fs = fs.getRawFileSystem()
         copier.copy(fs, self._path(source), fs, self._path(target), False, False, fs.getConf())
 
     def replace(self, source: str, target: str) -> None:
