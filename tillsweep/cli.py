@@ -17,6 +17,7 @@ from tillsweep.plans.banking.publishing import Dispatch, pay_and_publish
 from tillsweep.plans.banking.records import read_bank_files, scan_bank_files
 from tillsweep.plans.banking.recovery import recover_crashed_days
 from tillsweep.plans.banking.reissue import reissue_bank_files, withheld_days
+from tillsweep.plans.banking.restore import RESTORED, restore_files
 from tillsweep.plans.banking.summary import print_summaries
 from tillsweep.plans.feed.export import export_transactions
 from tillsweep.plans.feed.takings import update_takings
@@ -72,6 +73,7 @@ _ARGUMENTS = {
     "--last": {"help": "default: the first day", **_DAY},
     "--month": {"required": True, **_MONTH},
     "--adopt": {"action": "store_true", "help": "first register the ledger's earlier files"},
+    "--force": {"action": "store_true", "help": "also displace a valid file of other payments"},
     "--retire": {"action": "store_true", "help": "let the store take no further changes"},
     "--held-from": {"required": True, "help": "first day of the test verdicts", **_DAY},
     "--folder": {"required": True, "help": "folder to read"},
@@ -173,6 +175,15 @@ def audit(spark: SparkSession, args: Namespace) -> int:
     return 0 if faults.isEmpty() else EXIT_FAULTS
 
 
+@command("--input", "--store", "--documents", "--first", "--last", "--force", "--output")
+def restore(spark: SparkSession, args: Namespace) -> int:
+    """Rebuild a period's missing and altered bank files, byte for byte as they were published."""
+    books = _books(spark, args)
+    report = restore_files(books, _output_folder(books, args), _period(args), args.force)
+    _deliver(report, args)
+    return 0 if report.where(report["outcome"] != RESTORED).isEmpty() else EXIT_FAULTS
+
+
 @command("--input", "--store", "--month", "--output")
 def close(spark: SparkSession, args: Namespace) -> None:
     """Move a month's paid and reconciled transactions to its archive, and say what stays live."""

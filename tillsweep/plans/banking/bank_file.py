@@ -70,12 +70,18 @@ def bank_file_lines(
     A day's files have `-2`, `-3` and so on after the tag, counting `after` earlier ones. A file is
     numbered in one task, which is safe once its entries have been checked against `FILE_LIMITS`.
     """
-    day, number = F.col("day"), F.lit(1)
+    number = F.lit(1)
     if by_batch:
         entries, number = with_batch_no(entries), F.col("batch_no")
-    name = dated_name(FILE_PREFIX, day, tag, F.nullif(after + number, F.lit(1)))
-    filed = entries.withColumn("day", day_of("created_ts")).withColumn("file_name", name)
-    details = filed.withColumns({"line": detail_line(), "account_key": padded_account()})
+    name = dated_name(FILE_PREFIX, day_of("created_ts"), tag, F.nullif(after + number, F.lit(1)))
+    return lines_of_files(entries.withColumn("file_name", name), envelope)
+
+
+def lines_of_files(filed: DataFrame, envelope: Envelope) -> DataFrame:
+    """(file_name, line_no, line) of ledger entries that already have their `file_name`."""
+    details = filed.withColumns(
+        {"day": day_of("created_ts"), "line": detail_line(), "account_key": padded_account()}
+    )
     placed = details.select("file_name", "day", "line", *_place_and_totals())
     return (
         placed.select("file_name", "place", F.posexplode(_around(envelope)).alias("step", "line"))

@@ -24,8 +24,8 @@ from tillsweep.sources.files import Files, literal_path
 from tillsweep.sources.outbox import undelivered
 from tillsweep.sources.scratch import materialize
 
-OK = "ok"
-_PROVED_BY = "record_count", "credit_cents", "debit_cents"
+OK, MISSING, ALTERED = "ok", "missing", "altered"
+PROVED_BY = "record_count", "credit_cents", "debit_cents"
 # No bank file can be larger: all its lines full, with four bytes to a character.
 _MOST_BYTES = (FOOTER.largest("record_count") + 2) * (4 * RECORD_WIDTH + 1)
 
@@ -56,17 +56,34 @@ def describe_files(spark: SparkSession, paths: list[str]) -> DataFrame:
         day_of_name(FILE_PREFIX).alias("business_date"),
         DETAIL.field("lodgement_nr", first).alias("first_lodgement_nr"),
         DETAIL.field("lodgement_nr", last).alias("last_lodgement_nr"),
-        *(FOOTER.field(name, footer).try_cast("long").alias(name) for name in _PROVED_BY),
+        *(FOOTER.field(name, footer).try_cast("long").alias(name) for name in PROVED_BY),
         F.sha2("content", 256).alias("sha256"),
         F.lit(False).alias("withdrawn"),
     )
 
 
+def found_files(spark: SparkSession, folder: str, days: Iterable[date] | None = None) -> DataFrame:
+    """(file_name, business_date, found_sha256, is_found) of the files of `names_in`.
+
+    Spark's readers pass over an empty file, so the rows come from the listing. Its digest is null.
+    """
+    names = names_in(spark, folder, days)
+    each_name = F.explode(F.array_remove(F.split(F.lit("/".join(names)), "/"), ""))
+    digests = describe_files(spark, paths_in(folder, names)).select("file_name", "sha256")
+    listed = spark.range(1).select(each_name.alias("file_name"))
+    return listed.join(digests, "file_name", "left").select(
+        "file_name",
+        day_of_name(FILE_PREFIX).alias("business_date"),
+        F.col("sha256").alias("found_sha256"),
+        F.lit(True).alias("is_found"),
+    )
+
+
 def twins(spark: SparkSession, staged: list[str], folder: str, names: Collection[str]) -> dict:
     """For each staged file that equals one of the named files byte for byte, that one's name."""
     if not names:
         return {}
-    present = describe_files(spark, _paths(folder, names))
+    present = describe_files(spark, paths_in(folder, names))
     distinct = present.groupBy("sha256").agg(F.min("file_name").alias("twin"))
     pairs = describe_files(spark, staged).join(distinct, "sha256")
     return dict(pairs.select("file_name", "twin").collect())
@@ -105,7 +122,7 @@ def trace_files(books: Books, folder: str, names: list[str]) -> DataFrame:
     A file `is_booked` if the ledger has each of its payments, to the same account and cent.
     """
     payment = "lodgement_nr", "tran_code", "bsb", "account_nr", "amount_cents"
-    lines = read_documents(books.store.spark, _paths(folder, names))
+    lines = read_documents(books.store.spark, paths_in(folder, names))
     booked = books.ledger().withColumn("account_nr", padded_account()).groupBy(*payment).count()
     return (
         lookup(payment_records(lines.drop("line_no")), booked, payment, "left")
@@ -126,24 +143,21 @@ def audit_folder(books: Books, folder: str) -> DataFrame:
     its entries no longer add up to it; or `ok`. A day's entries that lie in no file get a row
     without a name, as `unfiled`. Days from before the register began are not judged.
     """
-    spark, file_name = books.store.spark, F.col("file_name")
-    found = describe_files(spark, _paths(folder, names_in(spark, folder))).selectExpr(
-        "file_name", "business_date", "sha256 AS found_sha256", "true AS is_found"
-    )
+    found, file_name = found_files(books.store.spark, folder), F.col("file_name")
     booked = (
         filed_entries(books)
         .groupBy("file_name", "business_date")
         .agg(*control_totals())
-        .select("file_name", "business_date", F.struct(*_PROVED_BY).alias("booked"))
+        .select("file_name", "business_date", F.struct(*PROVED_BY).alias("booked"))
     )
     waiting = [target.rpartition("/")[2] for target in undelivered(books.store).values()]
     finding = (
         F.when(file_name.isNull(), "unfiled")
         .when(F.isnull("sha256"), "unregistered")
         .when(file_name.isin(waiting), "undelivered")
-        .when(F.isnull("is_found"), "missing")
-        .when(~F.col("sha256").eqNullSafe(F.col("found_sha256")), "altered")
-        .when(~F.struct(*_PROVED_BY).eqNullSafe(F.col("booked")), "ledger_differs")
+        .when(F.isnull("is_found"), MISSING)
+        .when(~F.col("sha256").eqNullSafe(F.col("found_sha256")), ALTERED)
+        .when(~F.struct(*PROVED_BY).eqNullSafe(F.col("booked")), "ledger_differs")
         .otherwise(OK)
     )
     return (
@@ -166,7 +180,7 @@ def adopt_files(books: Books, folder: str) -> DataFrame:
     the folder has any. Returns the rows added.
     """
     spark, names = books.store.spark, names_in(books.store.spark, folder)
-    paths = _paths(folder, names)
+    paths = paths_in(folder, names)
     lines = read_documents(spark, paths)
     payments = payment_records(lines.drop("line_no")).select("file_name", "lodgement_nr").distinct()
     repeated = payments.groupBy("lodgement_nr").count().where("count > 1")
@@ -183,5 +197,5 @@ def adopt_files(books: Books, folder: str) -> DataFrame:
     return adopted
 
 
-def _paths(folder: str, names: Iterable[str]) -> list[str]:
+def paths_in(folder: str, names: Iterable[str]) -> list[str]:
     return [f"{folder}/{literal_path(name)}" for name in names]
