@@ -18,8 +18,9 @@ from tokenizers import Tokenizer
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, plan_of, prose, stored, with_clashing_columns
 from tillsweep.llm import queries
-from tillsweep.llm.bins import best_fit, dominant_set, fix_dominant_bins
-from tillsweep.llm.packing import assemble, cut_pieces, pack
+from tillsweep.llm.__main__ import main
+from tillsweep.llm.bins import best_fit, dominant_set, fewest_bins_possible, fix_dominant_bins
+from tillsweep.llm.packing import assemble, audit_packing, cut_pieces, pack
 from tillsweep.llm.tokens import DEFAULT_FILE, Encoder
 
 CAPACITY = 20
@@ -160,3 +161,34 @@ def test_a_trillion_pieces_take_few_kinds_of_sequence():
     bins = fixed + best_fit(left)
     assert len(bins) < 4 * 2048
     assert sum(count for _, count in bins) < 1.001 * (counts @ np.arange(2049)) / 2048
+
+
+@settings(max_examples=400, deadline=None, database=None)
+@given(st.lists(st.integers(1, CAPACITY) | st.integers(4, 11), max_size=10))
+def test_the_bound_lies_between_the_volume_and_the_best_packing(items):
+    bound = fewest_bins_possible(counts_of(items))
+    assert sum(items) / CAPACITY <= bound <= fewest_bins(tuple(sorted(items)))
+
+
+def test_the_bound_sees_room_that_no_item_can_use():
+    # No 7 fits beside a 14, although 152 tokens would fit eight bins.
+    assert fewest_bins_possible(counts_of([14] * 8 + [7] * 5 + [1] * 5)) == 10
+
+
+def test_the_audit_counts_gaps_overlaps_overflows_and_repeated_rows(spark, slicing):
+    columns = dict.fromkeys(["sequence_id", "offset", "length", "count"], "bigint")
+    sound, gap = [(0, 0, 5), (0, 5, 3)], [(1, 0, 2), (1, 3, 2)]
+    overlap, overflow = [(2, 0, 4), (2, 3, 4)], [(3, 0, 6), (3, 6, 3)]
+    repeated, placeless = [(4, 0, 1)] * 2, [(None, 0, 1), (5, None, 4)]
+    packed = frame(spark, columns, sound + gap + overlap + overflow + repeated + placeless)
+    assert rows_of(audit_packing(packed, 8)) == [(12, 6, 36, 6, 5, 0.75)]
+    assert rows_of(audit_packing(frame(spark, columns, []), 8)) == [(0, 0, 0, 0, 0, None)]
+
+
+def test_a_stored_packing_is_audited_without_its_texts(spark, sample_data, tmp_path):
+    packed, report = str(tmp_path / "packed"), str(tmp_path / "report")
+    main(["packed_pieces", "--input", str(sample_data / "sf0.01"), "--output", packed], spark)
+    main(["packing_audit", "--input", packed, "--output", report], spark)
+    (found,) = spark.read.parquet(report).collect()
+    assert found.n_misplaced == 0
+    assert 0 <= found.n_sequences - found.fewest_possible <= 1

@@ -30,6 +30,7 @@ JOBS = (
     queries.collocations,
     queries.packed_pieces,
     queries.training_sequences,
+    queries.packing_audit,
 )
 # The option for each further parameter that a job may have.
 _OPTIONS = {

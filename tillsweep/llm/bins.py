@@ -79,3 +79,22 @@ def best_fit(counts: np.ndarray) -> list[Bins]:
                 insort(by_room, (room, runs, count - used))
             left -= used * copies
     return [Bins(runs, count) for _, runs, count in by_room if runs]
+
+
+def fewest_bins_possible(counts: np.ndarray) -> int:
+    """No packing has fewer bins: the reduction's, plus Martello and Toth's bound L2 on the rest.
+
+    Items over half the capacity need a bin each. And for any small length, the items that leave
+    less room than that share no bin with those that are at least as long.
+    """
+    fixed, left = fix_dominant_bins(counts)
+    capacity = len(counts) - 1
+    items_from, volume_from = (
+        np.append(np.cumsum(values[::-1])[::-1], 0)
+        for values in (left, left * np.arange(capacity + 1))
+    )
+    small = np.arange(capacity // 2 + 1)
+    alone = capacity + 1 - small
+    shared = -((volume_from[alone] - volume_from[small]) // capacity)
+    needed = max(items_from[capacity // 2 + 1], (items_from[alone] + shared).max())
+    return sum(count for _, count in fixed) + int(needed)

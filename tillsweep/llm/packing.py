@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsweep.llm.bins import best_fit, fix_dominant_bins
+from tillsweep.llm.bins import best_fit, fewest_bins_possible, fix_dominant_bins
 from tillsweep.llm.tokens import ID_BYTES, Encoder
-from tillsweep.operators.ordered import OrderedGroups, position
+from tillsweep.operators.ordered import OrderedGroups, position, running_sum
 from tillsweep.sources.scratch import materialize
 
 # The places of the pieces of one size from `first` to `last` in rank, `copies` to a sequence.
@@ -62,13 +62,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
             F.struct("*").alias("row"),
         )
     )
-    length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
-    counts = np.zeros(capacity + 1, np.int64)
-    for size, count in stored.groupBy(length).count().collect():
-        counts[size] = count
-    if counts[0]:
-        raise ValueError(f"{counts[0]} pieces have no length from 1 to {capacity}")
-
+    counts = _count_lengths(stored, capacity)
     places = F.broadcast(pieces.sparkSession.createDataFrame(_lay_out(counts)))
     ranked = OrderedGroups.of(stored, ["length"], ["doc_id", "piece", "copy"])
     is_mine = F.expr("length = size AND rank BETWEEN first AND last")
@@ -91,6 +85,47 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
+def audit_packing(packed: DataFrame, capacity: int = 2048) -> DataFrame:
+    """One row on a stored (sequence_id, offset, length): is it sound, and could any be tighter?
+
+    It counts `n_pieces`, `n_tokens` and `n_sequences`. No packing of these pieces has fewer than
+    `fewest_possible`, and `fill` is the share of the room that is used, null without pieces.
+    `n_misplaced` counts the pieces that lack a place, pass the capacity or do not begin where
+    those before them add up to, as a repeated row does not. Lengths must be as for `pack`, and
+    other columns are ignored.
+    """
+    fewest = fewest_bins_possible(_count_lengths(packed, capacity))
+    places = materialize(packed.groupBy("sequence_id", "offset", "length").count())
+    tokens = F.col("length") * F.col("count")
+    in_order = OrderedGroups.of(places, ["sequence_id"], ["offset", "length"])
+    is_placed = (
+        F.isnotnull("sequence_id")
+        & (F.col("offset") == F.col("filled") - tokens)
+        & (F.col("offset") + F.col("length") <= capacity)
+    )
+    sums = {
+        "n_pieces": F.col("count"),
+        "n_misplaced": F.col("count") - F.when(is_placed, 1).otherwise(0),
+        "n_tokens": tokens,
+    }
+    totals = in_order.measure(filled=running_sum(tokens)).rows.agg(
+        *(F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in sums.items()),
+        F.count_if(F.isnotnull("sequence_id") & (F.col("filled") == tokens)).alias("n_sequences"),
+        F.lit(fewest).cast("bigint").alias("fewest_possible"),
+    )
+    return totals.withColumn("fill", F.try_divide("n_tokens", F.col("n_sequences") * capacity))
+
+
+def _count_lengths(pieces: DataFrame, capacity: int) -> np.ndarray:
+    length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
+    counts = np.zeros(capacity + 1, np.int64)
+    for size, count in pieces.groupBy(length).count().collect():
+        counts[size] = count
+    if counts[0]:
+        raise ValueError(f"{counts[0]} pieces have no length from 1 to {capacity}")
+    return counts
+
+
 def _lay_out(counts: np.ndarray) -> pa.Table:
     """The places of all pieces. There are a few kinds of sequence per length at most."""
     fixed, left = fix_dominant_bins(counts)

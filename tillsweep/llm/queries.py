@@ -11,7 +11,7 @@ from tillsweep.llm.chat_digests import read_back
 from tillsweep.llm.collocations import mine_collocations
 from tillsweep.llm.corpus import SCHEMAS, read_corpus
 from tillsweep.llm.negatives import Mining, mine_negatives
-from tillsweep.llm.packing import assemble, cut_pieces, pack
+from tillsweep.llm.packing import assemble, audit_packing, cut_pieces, pack
 from tillsweep.llm.phrase_counts import Counting
 from tillsweep.llm.pii_labelers import PROVEN_KINDS
 from tillsweep.llm.spans import listing
@@ -181,6 +181,12 @@ def training_sequences(
     return assemble(pack(_pieces(spark, data_dir, model_path), SEQUENCE_TOKENS))
 
 
+def packing_audit(spark: SparkSession, packed_path: str) -> DataFrame:
+    """Whether stored `packed_pieces` are sound, and how near they are to the fewest sequences."""
+    places = dict.fromkeys(["sequence_id", "offset", "length"], "bigint")
+    return audit_packing(read_table(spark, packed_path, places), SEQUENCE_TOKENS)
+
+
 def _pieces(spark: SparkSession, data_dir: str, model_path: str | None) -> DataFrame:
     documents = read_corpus(spark, data_dir, "documents")
     return cut_pieces(documents, Encoder.load(model_path), SEQUENCE_TOKENS, end_id=0)
