@@ -140,3 +140,24 @@ def test_the_plan_stays_small_with_thousands_of_cuts(spark, monkeypatch):
     assert 12 < final_plan(assigned[0]).count("CASE WHEN") < 60
     assert final_plan(wrong).count("CASE WHEN") == 0
     assert wrong.isEmpty()
+
+
+@pytest.mark.parametrize(("hot_rows", "is_cut"), [(0, False), (3000, False), (20_000, True)])
+def test_the_sample_is_searched_only_if_a_group_may_exceed_a_slice(spark, hot_rows, is_cut):
+    rows = spark.range(60_000).selectExpr("id", f"IF(id < {hot_rows}, NULL, id % 999) AS key")
+    context, group = spark.sparkContext, f"slicing {hot_rows}"
+    context.setJobGroup(group, group)
+    try:
+        cuts = ordered._Cuts.choose(rows, ["key"], ["id"])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert bool(cuts) == is_cut
+    assert (len(context.statusTracker().getJobIdsForGroup(group)) > 1) == is_cut
+
+
+def test_the_census_estimates_the_table_and_its_largest_group(spark, monkeypatch):
+    monkeypatch.setattr(ordered._Cuts, "_among", lambda sample, census, *_: census)
+    rows = spark.range(500_000).selectExpr("id", "IF(id % 16 = 1, -1, id) AS key")
+    census = ordered._Cuts.choose(rows, ["key"], ["id"])
+    assert census.row_count == pytest.approx(500_000, rel=0.05)
+    assert census.largest_group() == pytest.approx(500_000 / 16, rel=0.12)

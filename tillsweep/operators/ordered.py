@@ -9,6 +9,7 @@ which are stored, and for the others.
 """
 
 import math
+import struct
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -28,6 +29,8 @@ _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 32
 _SAMPLE_HEAD_ROWS = 2048
 _SAMPLES_PER_TASK = 1 << 20
+_COUNTED_PER_SLICE = 256
+_KEY_COUNTERS = 512
 _TIME_OPTION, _TIME_FORMAT = "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
@@ -178,6 +181,30 @@ class OrderedGroups:
         )
 
 
+@dataclass(frozen=True)
+class _Census:
+    """What is observed while the sample is drawn, at no job of its own."""
+
+    sampled: int
+    row_count: float | None
+    heaviest: float | None
+    # A count-min sketch of the keys of one row in `stride`. Its one line of counters comes last.
+    key_sketch: bytes
+    stride: float
+
+    @staticmethod
+    def metric(keys: Sequence[str], stride: float) -> Column:
+        totals = (f"{name}(IF(_drawn, _weight, NULL))" for name in ("count", "sum", "max"))
+        counted = f"IF(_counted, {_key_hash(keys)}, NULL)"
+        sketch = f"count_min_sketch({counted}, {2 / _KEY_COUNTERS}D, 0.5D, 0)"
+        return F.expr(f"struct({', '.join(totals)}, {sketch}, {stride}D) AS census")
+
+    def largest_group(self) -> float:
+        """An estimate that errs on the high side, since several keys share each counter."""
+        counters = struct.unpack(f">{_KEY_COUNTERS}q", self.key_sketch[-8 * _KEY_COUNTERS :])
+        return max(counters) * self.stride
+
+
 @dataclass(frozen=True)
 class _Cuts:
     """The sorted (key, order) points at which a new slice begins.
@@ -198,39 +225,47 @@ class _Cuts:
         # The sample is only cached: if part of it is lost and drawn anew, that serves as well.
         place = f"monotonically_increasing_id() % {1 << 33}"
         weight = f"greatest({place} / {_SAMPLE_HEAD_ROWS}, 1D) AS _weight"
-        weighted = rows.selectExpr(*(f"`{name}`" for name in (*keys, *order)), weight)
-        sample = weighted.where("rand(0) * _weight < 1").cache()
+        least_rows = int(rows.sparkSession.conf.get(MIN_SLICE_SETTING, str(MIN_SLICE_ROWS)))
+        stride, seen = max(least_rows / _COUNTED_PER_SLICE, 1), Observation()
+        lots = "rand(0) * _weight < 1 AS _drawn", f"rand({1 << 33}) * {stride}D < 1 AS _counted"
+        sample = (
+            rows.selectExpr(*(f"`{name}`" for name in (*keys, *order)), weight, *lots)
+            .where("_drawn OR _counted")
+            .observe(seen, _Census.metric(keys, stride))
+            .where("_drawn")
+            .cache()
+        )
         try:
-            return cls._among(sample, keys, order)
+            sample.write.save(format="noop", mode="append")
+            return cls._among(sample, _Census(*seen.get["census"]), least_rows, keys, order)
         finally:
             sample.unpersist()
 
     @classmethod
-    def _among(cls, sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self | None:
-        """Each row of the sample stands for `_weight` rows. Its totals are seen as it is drawn."""
-        conf, totals = sample.sparkSession.conf, Observation()
-        names = "count", "sum", "max"
-        measures = (F.expr(f"{name}(_weight) AS {name}") for name in names)
-        sample.observe(totals, *measures).write.save(format="noop", mode="append")
-        sampled, row_count, heaviest = map(totals.get.get, names)
-        if not sampled:
+    def _among(
+        cls,
+        sample: DataFrame,
+        census: _Census,
+        least_rows: int,
+        keys: Sequence[str],
+        order: Sequence[str],
+    ) -> Self | None:
+        """Each sampled row stands for `_weight` rows. None is read unless a group may need cuts."""
+        if not census.sampled:
             return None
-        partitions = int(conf.get("spark.sql.shuffle.partitions"))
-        slice_rows = max(
-            row_count / min(partitions * _SLICES_PER_PARTITION, MAX_SLICES),
-            int(conf.get(MIN_SLICE_SETTING, str(MIN_SLICE_ROWS))),
-            2 * heaviest,
-        )
-        if row_count < slice_rows:
+        partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_slices = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES)
+        slice_rows = max(census.row_count / n_slices, least_rows, 2 * census.heaviest)
+        if census.largest_group() < slice_rows:
             return None
         # Now that the size is known, the sample is thinned to a fixed number of rows per slice.
         unit = slice_rows / _SAMPLES_PER_SLICE
         weight, point = f"greatest(_weight, {unit}D)", _sort_key([*keys, *order])
-        key_hash = f"xxhash64({_listed(keys) or 0})"
+        key_hash = _key_hash(keys)
         so_far = f"sum({weight}) OVER ({_window_sql(keys, order)} ROWS UNBOUNDED PRECEDING)"
         begins_slice = f"{so_far} % {slice_rows}D < {weight}"
         marked = (
-            sample.coalesce(math.ceil(sampled / _SAMPLES_PER_TASK))
+            sample.coalesce(math.ceil(census.sampled / _SAMPLES_PER_TASK))
             .where(f"rand({1 << 32}) * {unit}D < _weight")
             .selectExpr(f"IF({begins_slice}, struct({point} point, {key_hash} hash), NULL) cut")
         )
@@ -281,6 +316,10 @@ def _sort_key(order: Sequence[str]) -> str:
     return f"struct({', '.join(fields)})"
 
 
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({_listed(keys) or 0})"
+
+
 def _listed(names: Sequence[str]) -> str:
     return ", ".join(f"`{name}`" for name in names)
 
