@@ -1,5 +1,7 @@
 """Running an operator from the command line."""
 
+import pytest
+
 from tests.helpers import rows_of
 from tests.llm.corpora import documents, stored
 from tillsweep.llm.__main__ import main
@@ -28,3 +30,30 @@ def test_ablations_need_only_the_stored_ledger(spark, tmp_path, capsys):
     main(["quality_ledger", "--input", f"{tmp_path}/in", "--output", f"{tmp_path}/ledger"], spark)
     main(["quality_ablations", "--input", f"{tmp_path}/ledger"], spark)
     assert "|too_short|2|2|3|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_mining_takes_its_window_and_its_anchors_as_options(spark, tmp_path):
+    rows = [(7, [1.0], 0), (1, [1.0], 0), (2, [0.9375], 1), (3, [0.5], 1)]
+    embeddings = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    embeddings.write.parquet(f"{tmp_path}/embeddings.parquet")
+    options = ["--anchor-every", "7", "--mining", "negatives=1,most_percent=95"]
+    main(["hard_negatives", "--input", str(tmp_path), "--output", f"{tmp_path}/o", *options], spark)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/o")) == [(7, 1, 1, 2, 256 * 256, 256 * 240)]
+
+
+def test_phrases_and_packing_take_their_sizes_as_options(spark, tmp_path):
+    texts = ["new york. old town"] * 2 + ["old"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    source, phrases, packed = ["--input", str(tmp_path)], f"{tmp_path}/a", f"{tmp_path}/b"
+    sizes = ["--counting", "min_count=2,longest=2,n_shards=1", "--top", "1"]
+    main(["collocations", *source, *sizes, "--output", phrases], spark)
+    assert rows_of(spark.read.parquet(phrases), "phrase", "a") == [("new york", 2)]
+    main(["packed_pieces", *source, "--capacity", "3", "--output", packed], spark)
+    assert max(map(sum, rows_of(spark.read.parquet(packed), "offset", "length"))) == 3
+
+
+@pytest.mark.parametrize("change", ["negatives=0", "unknown=1", "negatives", "positives=many"])
+def test_a_bad_setting_is_refused_before_any_work(change, capsys):
+    with pytest.raises(SystemExit):
+        main(["hard_negatives", "--input", "unread", "--mining", change])
+    assert "invalid settings value" in capsys.readouterr().err

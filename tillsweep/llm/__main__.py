@@ -2,11 +2,14 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from tillsweep.llm import queries
+from tillsweep.llm.negatives import Mining
+from tillsweep.llm.phrase_counts import Counting
 from tillsweep.llm.secret_scan import SecretRule
 from tillsweep.session import build_session
 
@@ -32,11 +35,28 @@ JOBS = (
     queries.training_sequences,
     queries.packing_audit,
 )
+
+
+def _changing(defaults: Mining | Counting) -> Callable[[str], Mining | Counting]:
+    """A reader of `name=number,...` that leaves the settings not named as they are."""
+
+    def settings(text: str) -> Mining | Counting:
+        changes = (change.split("=") for change in text.split(","))
+        return replace(defaults, **{name: int(number) for name, number in changes})
+
+    return settings
+
+
 # The option for each further parameter that a job may have.
 _OPTIONS = {
     "model_path": {"help": "tokenizer file; default: the usual one in TOKENIZER_DIR"},
     "labels_path": {"help": "Parquet table of page_id and blocked to learn from"},
     "index_path": {"help": "stored result of trigram_index"},
+    "mining": {"type": _changing(queries.TRIPLETS), "help": "such as positives=1,most_percent=95"},
+    "anchor_every": {"type": int, "help": "mine for the ids that this divides; default: 100"},
+    "counting": {"type": _changing(queries.PHRASES), "help": "such as min_count=100,longest=5"},
+    "top": {"type": int, "help": "phrases to list per language; default: 2000"},
+    "capacity": {"type": int, "help": "tokens in a sequence; default: 2048"},
     "rules": {
         "nargs": "+",
         "metavar": "KIND=PATTERN",
@@ -56,7 +76,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         command.add_argument("--output", help="new folder for the result; default: print it")
         for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
             required = parameter.default is parameter.empty
-            command.add_argument(f"--{name.replace('_', '-')}", required=required, **_OPTIONS[name])
+            need = {"required": True} if required else {"default": parameter.default}
+            command.add_argument(f"--{name.replace('_', '-')}", **need, **_OPTIONS[name])
     options = vars(parser.parse_args(argv))
     job, folder, output = map(options.pop, ("job", "input", "output"))
     result = job(spark or build_session(), folder, **options)

@@ -31,6 +31,8 @@ SITE_RULES = (
 NEAR_COPIES = simhash.SimHash(shingle_words=3, max_distance=2)
 TRAINING_MIX = mixing.Mix(weights=(5, 2, 1), budget=1.5, max_repeats=2)
 TRIPLETS = Mining(positives=5, negatives=10, least_percent=30, most_percent=90, scale=256)
+ANCHOR_EVERY = 100
+PHRASES = Counting(min_count=30, longest=4)
 SEQUENCE_TOKENS = 2048
 
 
@@ -152,44 +154,59 @@ def labelled_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus(spark, data_dir, "embeddings", label="bigint")
 
 
-def sampled_negatives(embeddings: DataFrame) -> DataFrame:
-    """Ten hard negatives for each of the five best positives of every hundredth embedding."""
-    return mine_negatives(embeddings, F.col("vec_id") % 100 == 0, TRIPLETS)
+def sampled_negatives(
+    embeddings: DataFrame, mining: Mining = TRIPLETS, anchor_every: int = ANCHOR_EVERY
+) -> DataFrame:
+    """Hard negatives for the best positives of each embedding whose id `anchor_every` divides."""
+    return mine_negatives(embeddings, F.col("vec_id") % anchor_every == 0, mining)
 
 
-def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+def hard_negatives(
+    spark: SparkSession, data_dir: str, mining: Mining = TRIPLETS, anchor_every: int = ANCHOR_EVERY
+) -> DataFrame:
     """Training triplets from the embeddings and their labels."""
-    return sampled_negatives(labelled_embeddings(spark, data_dir))
+    return sampled_negatives(labelled_embeddings(spark, data_dir), mining, anchor_every)
 
 
-def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each language's 2,000 most cohesive phrases of two to four words."""
-    documents = read_corpus(spark, data_dir, "documents")
-    return mine_collocations(documents, Counting(min_count=30, longest=4), top=2000)
+def collocations(
+    spark: SparkSession, data_dir: str, counting: Counting = PHRASES, top: int = 2000
+) -> DataFrame:
+    """Each language's most cohesive phrases, by default 2,000 of two to four words."""
+    return mine_collocations(read_corpus(spark, data_dir, "documents"), counting, top)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    capacity: int = SEQUENCE_TOKENS,
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
-    digested = _pieces(spark, data_dir, model_path).withColumn("ids_crc32", F.crc32("ids"))
-    return pack(digested.drop("ids"), SEQUENCE_TOKENS)
+    cut = _pieces(spark, data_dir, model_path, capacity)
+    return pack(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
 def training_sequences(
-    spark: SparkSession, data_dir: str, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    capacity: int = SEQUENCE_TOKENS,
 ) -> DataFrame:
     """The documents' token ids, packed into sequences."""
-    return assemble(pack(_pieces(spark, data_dir, model_path), SEQUENCE_TOKENS))
+    return assemble(pack(_pieces(spark, data_dir, model_path, capacity), capacity))
 
 
-def packing_audit(spark: SparkSession, packed_path: str) -> DataFrame:
+def packing_audit(
+    spark: SparkSession, packed_path: str, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
     """Whether stored `packed_pieces` are sound, and how near they are to the fewest sequences."""
     places = dict.fromkeys(["sequence_id", "offset", "length"], "bigint")
-    return audit_packing(read_table(spark, packed_path, places), SEQUENCE_TOKENS)
+    return audit_packing(read_table(spark, packed_path, places), capacity)
 
 
-def _pieces(spark: SparkSession, data_dir: str, model_path: str | None) -> DataFrame:
+def _pieces(spark: SparkSession, data_dir: str, model_path: str | None, capacity: int) -> DataFrame:
     documents = read_corpus(spark, data_dir, "documents")
-    return cut_pieces(documents, Encoder.load(model_path), SEQUENCE_TOKENS, end_id=0)
+    return cut_pieces(documents, Encoder.load(model_path), capacity, end_id=0)
 
 
 def _span_report(found: DataFrame, base_kinds: list[str]) -> DataFrame:
