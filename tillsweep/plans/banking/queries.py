@@ -13,7 +13,8 @@ from tillsweep.plans.banking.bank_file import Envelope, detail_line, footer_line
 from tillsweep.plans.banking.layout import FILE_PREFIX
 from tillsweep.plans.banking.publishing import Dispatch, pay_and_publish
 from tillsweep.plans.banking.recovery import recover_crashed_days
-from tillsweep.plans.banking.register import filed_entries
+from tillsweep.plans.banking.register import filed_entries, names_in, paths_in
+from tillsweep.plans.banking.restore import restore_files
 from tillsweep.plans.defaults import AS_OF, FILE_TAG, SUMMARY_DATE, TO_DATE
 from tillsweep.plans.settlement.books import LEDGER, Books
 from tillsweep.plans.settlement.ledger import control_totals
@@ -125,6 +126,20 @@ def bank_file_reissue(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def bank_file_restore(spark: SparkSession, source: Source, period: Period = TO_DATE) -> DataFrame:
+    """Prove that the books could replace a lost bank folder, byte for byte.
+
+    The sound days are published to one folder and restored into another, which is read back.
+    """
+    books, spare = Books.trial(spark, source), work_folder(spark, "bank")
+    reissue.reissue_bank_files(books, _trial_dispatch(books, FILE_TAG))
+    report = restore_files(books, spare, period)
+    checked = records.validate_files(read_documents(spark, paths_in(spare, names_in(spark, spare))))
+    return report.join(checked, "file_name", "left").select(
+        "business_date", "file_name", "outcome", "detail_count", "credit_cents", "is_valid"
+    )
+
+
 def bank_file_scan(spark: SparkSession, source: Source) -> DataFrame:
     """The payment records of the archived bank files; malformed lines are quarantined."""
     store = Store(spark, work_folder(spark, "bank-scan"))
