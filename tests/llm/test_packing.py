@@ -2,13 +2,16 @@
 
 import os
 import random
+import string
 import struct
 import zlib
 from collections import Counter
 from functools import cache
 from itertools import accumulate, groupby
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,7 +20,7 @@ from tokenizers import Tokenizer
 
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, plan_of, prose, stored, with_clashing_columns
-from tillsweep.llm import queries
+from tillsweep.llm import queries, tokens
 from tillsweep.llm.__main__ import main
 from tillsweep.llm.bins import best_fit, dominant_set, fewest_bins_possible, fix_dominant_bins
 from tillsweep.llm.packing import assemble, audit_packing, cut_pieces, pack
@@ -87,6 +90,46 @@ def test_ids_equal_the_tokenizers_own_on_jumbled_texts(spark, name):
     assert found == [(i, ids_of(text, name)) for i, text in enumerate(texts)]
 
 
+def test_accented_and_punctuated_words_are_merged_once_and_never_normalised():
+    watched = Mock(wraps=tokenizer(DEFAULT_FILE))
+    known = tokens._KnownWords(watched)
+    stems, tails = ["café", "straße", "слово", "plain"], [",", "$$$", ")."]
+    text = " ".join(stem + tail for stem in stems for tail in ["", *tails]) + " Café, PLAIN$$$"
+    for _ in range(2):
+        assert known.encode_words(pa.array([text])).to_pylist() == [ids_of(text)]
+    encoded = [call.args[0] for call in watched.encode.call_args_list]
+    assert sorted(filter(None, encoded)) == sorted(tails)
+    assert watched.model.tokenize.call_count == len(stems)
+
+
+def test_every_letter_and_mark_gets_the_tokenizers_own_ids():
+    rng = random.Random(3)
+    characters = [*map(chr, range(0x3100))]
+    texts = [f"{c} a{c} {c}S{c}{c} {c}{rng.choice(string.punctuation)}" for c in characters]
+    texts += ["".join(rng.choices(characters[at : at + 128], k=4)) for at in range(0x3000)]
+    texts += [f"é{a}{b}" for a in string.punctuation for b in string.punctuation]
+    texts += ["\u1100\u1161\u11a8", "ΟΔΟΣ.", "<|ENDOFTEXT|>", "é<|endoftext|>", "a=\u0338"]
+    found = tokens._KnownWords(tokenizer(DEFAULT_FILE)).encode_words(pa.array(texts))
+    assert found.to_pylist() == [ids_of(text) for text in texts]
+
+
+def test_known_words_outlive_a_task_but_stay_bounded(monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHE_BYTES", 2000)
+    rng, encode = random.Random(4), tokens._encoding(Encoder.load().definition)
+    for text in (prose(rng, 50) for _ in range(100)):
+        assert encode(pa.array([text])).to_pylist() == [ids_of(text)]
+    known = tokens._encoding(Encoder.load().definition).__self__
+    assert known is encode.__self__
+    assert 1000 < known.words.nbytes + known.ids.nbytes < 4000
+
+
+def test_an_added_token_is_not_parted_from_its_punctuation():
+    extended = Tokenizer.from_str(Encoder.load().definition)
+    extended.add_tokens(["c++"])
+    found = tokens._encoding(extended.to_str())(pa.array(["c++"]))
+    assert found.to_pylist() == [struct.pack("<I", extended.token_to_id("c++"))]
+
+
 def test_odd_long_and_repeated_documents_come_back_from_their_sequences(spark, slicing):
     rng = random.Random(2)
     texts = [*ODD_TEXTS, prose(rng, 20_000), *(prose(rng, n % 23) for n in range(150))]

@@ -1,9 +1,11 @@
 """Token ids from a `tokenizers` file, as unsigned 32-bit numbers with the lowest byte first."""
 
 import os
+import string
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from pathlib import Path
 from typing import Self
 
@@ -19,8 +21,9 @@ ID_BYTES = 4
 DEFAULT_FILE = "word_bpe_49k.json"
 
 _SLICE_BYTES = 8 * 2**20
-_CACHE_BYTES = 128 * 2**20
-_PUNCTUATION = ".,;:!?"
+_CACHE_BYTES = 16 * 2**20
+# The alphabets except Hangul's jamo. No two of these compose, so each can be normalised alone.
+_LETTERS = [c for c in map(chr, [*range(0x1100), *range(0x1200, 0x2000)]) if c.isalpha()]
 _PROBE = " It's  NOT unbelievable,\tis it?!\r\nÉtés 2024\v(x\u0301 \u0301)\fend. "
 
 
@@ -38,15 +41,12 @@ class Encoder:
     def ids(self, text: Column) -> Column:
         """The ids of a whole text, without added special tokens. A null text has none.
 
-        A tokenizer that folds case and encodes words one by one sees each distinct word just once.
+        A tokenizer that folds case and encodes words one by one sees only words not met lately.
         """
 
         @F.arrow_udf("binary")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            known = _KnownWords(Tokenizer.from_str(self.definition))
-            probe = pa.array([_PROBE])
-            by_word = known.encode_words(probe) == known.encode_whole(probe)
-            encode = known.encode_words if by_word else known.encode_whole
+            encode = _encoding(self.definition)
             for texts in batches:
                 for part in text_slices(texts, _SLICE_BYTES, len(texts)):
                     yield encode(texts[part].fill_null(""))
@@ -54,41 +54,78 @@ class Encoder:
         return token_ids(text)
 
 
-class _KnownWords(dict):
-    """The ids of the words met lately; asking for another encodes it."""
+@lru_cache(maxsize=1)
+def _encoding(definition: str) -> Callable[[pa.Array], pa.Array]:
+    """The way from texts to ids. A worker keeps it, with the words it knows, from task to task."""
+    tokenizer = Tokenizer.from_str(definition)
+    known = _KnownWords(tokenizer)
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = pa.array([_PROBE, *added])
+    by_word = known.encode_words(probe) == known.encode_whole(probe)
+    return known.encode_words if by_word else known.encode_whole
+
+
+class _KnownWords:
+    """The ids of the words met lately; asking for others encodes them.
+
+    Normalising and splitting a word costs several times as much as merging it. So the tokenizer is
+    asked once how it spells each letter, and a run of letters then goes straight to its model.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.tokenizer, self.merge, self.n_bytes = tokenizer, tokenizer.model.tokenize, 0
+        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        alone = ((c, "".join(self._split(c))) for c in _LETTERS)
+        self.spelling = {ord(c): s for c, s in alone if self._split(f"a{c}a") == [f"a{s}a"]}
+        self.letters = "".join(map(chr, self.spelling))
+        self.marks = "".join(c for c in string.punctuation if self._split(f"a{c}") == ["a", c])
 
     def encode_whole(self, texts: pa.Array) -> pa.Array:
         return pa.array(map(self._encode, texts.to_pylist()), pa.binary())
 
     def encode_words(self, texts: pa.Array) -> pa.Array:
-        if self.n_bytes > _CACHE_BYTES:
-            self.clear()
-            self.n_bytes = 0
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array([self[word] for word in distinct], pa.binary()).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
-
-    def __missing__(self, word: str) -> bytes:
-        stem = word.rstrip(_PUNCTUATION)
-        # Other letters may be folded into a combining mark, which would join the punctuation.
-        if stem != word and stem.isalpha() and stem[-1].isascii():
-            ids = self[stem] + self[word[len(stem) :]]
-        elif not (word.isalpha() and word.isascii()):
-            ids = self._encode(word)
-        elif word.islower():
-            ids = _packed([token.id for token in self.merge(word)])
-        else:
-            ids = self[word.lower()]
-        self[word] = ids
-        self.n_bytes += len(word) + len(ids) + 128
-        return ids
+        stems, tails = self._stems_and_tails(words.dictionary.cast(pa.string()))
+        parts = self._ids_of(pa.concat_arrays([stems, tails]))
+        ids = pc.binary_join_element_wise(parts[: len(stems)], parts[len(stems) :], b"")
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"")
+
+    def _stems_and_tails(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Letters and the punctuation after them. A word of any other form is its own stem."""
+        tails = pc.utf8_ltrim(words, self.letters)
+        is_plain = pc.equal(pc.ascii_ltrim(tails, self.marks), "")
+        stems = pc.ascii_lower(pc.ascii_rtrim(words, self.marks))
+        return pc.if_else(is_plain, stems, words), pc.if_else(is_plain, tails, "")
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        # Common words tend to be met first, so the later half makes room.
+        while self.words.nbytes + self.ids.nbytes > _CACHE_BYTES:
+            half = len(self.words) // 2
+            self.words, self.ids = self.words[:half], self.ids[:half]
+        n_known = len(self.words)
+        numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
+        ids = pa.concat_arrays([self.ids, self._encode_new(numbered.dictionary[n_known:])])
+        self.words, self.ids = numbered.dictionary, ids
+        return ids.take(numbered.indices[n_known:])
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        only_letters = pc.equal(pc.utf8_ltrim(words, self.letters), "")
+        pairs = zip(*(values.to_numpy(zero_copy_only=False) for values in (words, only_letters)))
+        ids = [self._merge(word) if word and plain else self._encode(word) for word, plain in pairs]
+        return pa.array(ids, pa.binary())
+
+    def _split(self, text: str) -> list[str]:
+        """A text as the tokenizer's model gets it."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
+    def _merge(self, letters: str) -> bytes:
+        spelled = letters if letters.isascii() else letters.translate(self.spelling)
+        return _packed([token.id for token in self.merge(spelled)])
 
     def _encode(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
