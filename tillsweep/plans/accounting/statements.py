@@ -1,6 +1,8 @@
 """What each merchant took, what it was paid for, and how long it waited."""
 
 from datetime import date
+from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from tillsweep.operators.joins import lookup, sum_by_merchant, with_merchant
 WEEK_DAYS = 7
 MONTH_DAYS = 30
 
+_TRANSACTIONS_PER_TASK = 500_000
+
 
 def payments(ledger: DataFrame) -> DataFrame:
     """One row per credited lodgement number, however often it was booked."""
@@ -147,25 +151,35 @@ def settlement_delay(transactions: DataFrame, owners: DataFrame, ledger: DataFra
 
 
 def turnover_rollup(transactions: DataFrame, owners: DataFrame) -> DataFrame:
-    """Monthly turnover and exact distinct cards per terminal, merchant, month and in all."""
-    levels = "month_start", "merchant_id", "terminal_id"
-    level = F.get(F.lit(["terminal", "merchant", "month", "all"]), F.bit_count(F.grouping_id()))
+    """Monthly turnover and exact distinct cards per terminal, merchant, month and in all.
+
+    A distinct count keeps an entry for each card of each group in a task. The tasks therefore grow
+    in number with the transactions, and each counts one level, where `rollup` would hold all four.
+    """
+    keys = "month_start", "merchant_id", "terminal_id"
+    # Spark shares one scan and shuffle among the levels only if their union starts without keys.
+    levels = {"all": (), "month": keys[:1], "merchant": keys[:2], "terminal": keys}
     sums = "txn_count", "purchase_cents", "refund_cents"
     visits = (
         transactions.where(present("txn_ts"))
         .groupBy(month_of("txn_ts").alias("month_start"), "terminal_id", "card_id")
         .agg(*_turnover())
     )
-    return (
-        with_merchant(visits, owners)
-        .rollup(*levels)
-        .agg(
-            level.alias("rollup_level"),
+    n_cores = transactions.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, ceil(transactions.count() / _TRANSACTIONS_PER_TASK))
+    dealt = with_merchant(visits, owners).repartition(n_tasks, *levels["merchant"], "card_id")
+    totals = (
+        dealt.groupBy(*by).agg(
+            F.lit(level).alias("rollup_level"),
             *(F.sum(name).alias(name) for name in sums),
             F.count_distinct("card_id").alias("card_count"),
         )
+        for level, by in levels.items()
+    )
+    return (
+        reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), totals)
         .where(F.col("txn_count") > 0)
-        .select("rollup_level", *levels, *sums, "card_count")
+        .select("rollup_level", *keys, *sums, "card_count")
     )
 
 
